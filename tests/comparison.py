@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -41,3 +42,13 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
                 for side in ("actual", "expected")
             )
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
+
+
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    with connect(data_dir) as database:
+        return database.sql(sql).df()
+
+
+def rows_of(frame: DataFrame) -> list[tuple]:
+    """All rows as plain tuples, in an order that does not depend on Spark."""
+    return sorted((tuple(row.values()) for row in frame.toArrow().to_pylist()), key=repr)

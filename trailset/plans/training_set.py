@@ -110,6 +110,7 @@ def backfill(
     actions = valid_actions(ActionLogs(clicks, carts, orders))
     shown = shown_items(conform(impressions, "impression_log").where(in_partitions("dt", first_day, last_day)))
     records = Folder(impressions.sparkSession, f"{output}/_complete")
+    records.create()
     pending = _rows_by_day(shown.where(~F.col("dt").isin(records.names())))
     days = sorted(pending)
     for start in range(0, len(days), days_per_step):

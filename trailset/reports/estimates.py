@@ -91,10 +91,11 @@ def heavy_keys(actions: DataFrame, min_share: float = 0.005) -> DataFrame:
         F.count("*").alias("actions"),
         *[F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias(kind) for kind, column in kinds.items()],
     )
-    tops = partial.agg(
+    # Grouping by a constant gives no row for no input, where the sketches would have nothing to combine.
+    tops = partial.groupBy(F.lit("all")).agg(
         F.sum("actions").alias("total_actions"),
         *[F.expr(f"approx_top_k_combine({kind}, {tracked})").alias(kind) for kind in kinds],
-    ).where("total_actions > 0")
+    )
     by_kind = ", ".join(f"'{kind}', approx_top_k_estimate({kind}, {most})" for kind in kinds)
     return (
         tops.selectExpr("total_actions", f"stack({len(kinds)}, {by_kind}) AS (key_kind, top)")

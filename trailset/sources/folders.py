@@ -19,6 +19,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self.exists():
