@@ -1,7 +1,9 @@
 """Expressions over action sequences.
 
-A history travels as an ``entries`` column: an array of ``(action_time, action_type, item_id)`` structs. The
-field order is the tie rule, so sorting the structs in descending order gives "newest first".
+A history has two forms. While it is being ordered or merged it is an ``entries`` column, an array of
+``(action_time, action_type, item_id)`` structs; the field order is the tie rule, so sorting the structs in
+descending order gives "newest first". Once in order it becomes one *aligned array* per field, which takes half the
+space and is much faster to slice and to store.
 """
 
 from __future__ import annotations
@@ -11,9 +13,14 @@ from pyspark.sql import functions as F
 
 from trailset.settings import PADDING
 
-ENTRY_FIELDS = ("action_time", "action_type", "item_id")
+# Each aligned array and the field of an entry that it holds, in the order of the tie rule.
+ALIGNED_FIELDS = {"action_times": "action_time", "action_types": "action_type", "action_items": "item_id"}
+ENTRY_FIELDS = tuple(ALIGNED_FIELDS.values())
 ENTRIES_TYPE = "array<struct<action_time:timestamp_ntz,action_type:int,item_id:bigint>>"
 
+# The two arrays that a model reads.
+SEQUENCES = ("action_items", "action_types")
+
 
 def newest(entries: Column, max_actions: int) -> Column:
     """The newest ``max_actions`` entries of an array, newest first."""
@@ -25,16 +32,21 @@ def merge_newest(max_actions: int) -> Column:
     return newest(F.flatten(F.collect_list("entries")), max_actions).alias("entries")
 
 
-def items_and_types(entries: str = "entries") -> list[Column]:
-    """The aligned ``action_items`` and ``action_types`` arrays of a history."""
-    return [
-        F.col(f"{entries}.item_id").alias("action_items"),
-        F.col(f"{entries}.action_type").alias("action_types"),
-    ]
+def aligned_arrays(*names: str, entries: str = "entries") -> list[Column]:
+    """The aligned arrays of these names, taken from an array of structs.
+
+    There are no nulls to remove: ``array_compact`` only records that fact in the type, for the Parquet writer.
+    """
+    return [F.array_compact(f"{entries}.{ALIGNED_FIELDS[name]}").alias(name) for name in names]
+
+
+def zipped_entries() -> Column:
+    """The ``entries`` that the three aligned arrays hold."""
+    return F.arrays_zip(*[F.col(name).alias(field) for name, field in ALIGNED_FIELDS.items()]).alias("entries")
 
 
 def last_action_time() -> Column:
-    """The time of a history's newest entry, null for an empty history."""
+    """The time of the newest of ``entries``, null if there are none."""
     return F.get("entries", 0)["action_time"].alias("last_action_time")
 
 

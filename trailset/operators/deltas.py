@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailset.functions.clock import day_text, midnight
-from trailset.operators.histories import fill_spans, lookback_spans, newest_in_spans
+from trailset.functions.clock import day_text
+from trailset.operators.histories import cut_histories, day_range, lookback_spans, period_blocks
 from trailset.settings import DEFAULT_SPEC, HistorySpec
 
 DELTA_SCHEMA = (
     "dt string, customer_id bigint, previous_dt string, "
     "delta_items array<bigint>, delta_types array<int>, delta_times array<timestamp_ntz>"
 )
+_ARRAYS = ("items", "types", "times")
 
 
 def delta_spans(customer_days: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
@@ -24,32 +25,25 @@ def delta_spans(customer_days: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> D
 
 def encode_deltas(actions: DataFrame, customer_days: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
     """One row of ``DELTA_SCHEMA`` per customer-day. No action is stored twice."""
-    return newest_in_spans(actions, delta_spans(customer_days, spec), spec.max_actions).select(
+    blocks = period_blocks(actions, day_range(customer_days), spec)
+    return cut_histories(blocks, delta_spans(customer_days, spec), spec.max_actions).select(
         day_text("day").alias("dt"),
         "customer_id",
         day_text("previous_day").alias("previous_dt"),
-        F.col("entries.item_id").alias("delta_items"),
-        F.col("entries.action_type").alias("delta_types"),
-        F.col("entries.action_time").alias("delta_times"),
+        *[F.col(f"action_{name}").alias(f"delta_{name}") for name in _ARRAYS],
     )
 
 
 def decode_deltas(deltas: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
-    """``(customer_id, day, entries, deltas_used)``: the full histories, from the deltas alone.
+    """The point-in-time history of each customer-day from the deltas alone, and the number of ``deltas_used``.
 
-    Each delta is a block that ends on the day before its ``dt``. The oldest one in use may reach beyond the
-    look-back, so entries are checked against it afterwards.
+    A customer's deltas do not overlap in time, so they serve as the blocks of the timeline just as they are.
     """
     dated = deltas.withColumn("day", F.col("dt").cast("date"))
-    entries = F.arrays_zip(
-        F.col("delta_times").alias("action_time"),
-        F.col("delta_types").alias("action_type"),
-        F.col("delta_items").alias("item_id"),
-        F.array_repeat("day", F.array_size("delta_items")).alias("delta_day"),
-    )
-    blocks = dated.select("customer_id", entries.alias("entries"), F.date_sub("day", 1).alias("day"))
-    filled = fill_spans(blocks, lookback_spans(dated.select("customer_id", "day"), spec), spec.max_actions)
-    current = F.filter("entries", lambda entry: entry["action_time"] >= midnight(F.col("since")))
-    return filled.select("customer_id", "day", current.alias("entries")).withColumn(
-        "deltas_used", F.array_size(F.array_distinct("entries.delta_day"))
+    blocks = dated.where("size(delta_times) > 0").selectExpr(
+        "customer_id",
+        *[f"delta_{name} AS action_{name}" for name in _ARRAYS],
+        "array_repeat(day, size(delta_times)) AS delta_days",
     )
+    histories = cut_histories(blocks, lookback_spans(dated.select("customer_id", "day"), spec), spec.max_actions)
+    return histories.withColumn("deltas_used", F.size(F.array_distinct("delta_days"))).drop("since", "delta_days")

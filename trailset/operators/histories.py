@@ -1,54 +1,51 @@
 """Action histories: each customer's newest actions, as of one day or of every impression day.
 
-Both kinds are built in two steps. Actions are first packed into *blocks* of at most ``max_actions`` entries,
-and a history is then merged from a bounded number of blocks. This is exact, because the newest k of a union
-are among the newest k of its parts, and no task ever receives all rows of a very active customer.
+Both kinds are built in two steps. A customer's actions are split into groups, and each group is packed into a
+*block* of its newest ``max_actions``. Histories are then made from the customer's few blocks. This is exact,
+because the newest k of a union are among the newest k of its parts, and no task ever receives all rows of a very
+active customer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailset.functions.sequences import ENTRY_FIELDS, merge_newest
+from trailset.functions.clock import day_literal, midnight
+from trailset.functions.sequences import ENTRY_FIELDS, aligned_arrays, merge_newest
 from trailset.operators.actions import timed_between
+from trailset.operators.ranking import top_per_group
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec
 
-# How many ways one customer, or one day of one customer, is split before the final merge.
-CUSTOMER_SALTS = 128
-DAY_SALTS = 16
+# How many ways one customer is split before the final merge.
+SALTS = 32
 
+DayRange = tuple[Day, Day]
 
-def pack_blocks(actions: DataFrame, keys: Sequence[str], max_actions: int, salts: int) -> DataFrame:
-    """Up to ``salts`` rows ``(*keys, entries)`` per key, which together hold its newest ``max_actions``.
 
-    Spark applies the rank limit before the shuffle as well, so a task sends at most ``max_actions`` rows per
-    key. The salt comes from the task, not the row: that keeps this trimming fully effective and splits even
-    identical rows. Any assignment of rows to salts gives the same merged history.
-    """
-    group = [*keys, "salt"]
-    newest_first = Window.partitionBy(*group).orderBy(*map(F.desc, ENTRY_FIELDS))
-    return (
-        actions.select(*keys, *ENTRY_FIELDS)
-        .withColumn("salt", F.spark_partition_id() % salts)
-        .withColumn("place", F.row_number().over(newest_first))
-        .where(F.col("place") <= max_actions)
-        .groupBy(*group)
-        .agg(F.collect_list(F.struct(*ENTRY_FIELDS)).alias("entries"))
-        .drop("salt")
-    )
+def pack_blocks(actions: DataFrame, keys: Sequence[str], max_actions: int) -> DataFrame:
+    """One row ``(*keys, entries)`` per key with its newest ``max_actions`` entries, in no particular order."""
+    newest_first = [F.desc(field) for field in ENTRY_FIELDS]
+    kept = top_per_group(actions.select(*keys, *ENTRY_FIELDS), keys, newest_first, max_actions, "place")
+    return kept.groupBy(*keys).agg(F.collect_list(F.struct(*ENTRY_FIELDS)).alias("entries"))
+
 
+def salted_blocks(actions: DataFrame, keys: Sequence[str], max_actions: int) -> DataFrame:
+    """Up to ``SALTS`` blocks ``(*keys, entries)`` per key, which together hold its newest ``max_actions``.
 
-def customer_blocks(actions: DataFrame, max_actions: int) -> DataFrame:
-    """Blocks ``(customer_id, entries)`` that hold each customer's newest actions."""
-    return pack_blocks(actions, ["customer_id"], max_actions, CUSTOMER_SALTS)
+    The salt comes from the task, not the row. That splits even identical rows, and a task still sends at most
+    ``max_actions`` rows per key. Any assignment of rows to salts gives the same merged history.
+    """
+    salted = actions.withColumn("salt", F.spark_partition_id() % SALTS)
+    return pack_blocks(salted, [*keys, "salt"], max_actions).drop("salt")
 
 
 def newest_actions(actions: DataFrame, max_actions: int) -> DataFrame:
     """``(customer_id, entries)``: the newest ``max_actions`` of each customer who has any."""
-    return customer_blocks(actions, max_actions).groupBy("customer_id").agg(merge_newest(max_actions))
+    return salted_blocks(actions, ["customer_id"], max_actions).groupBy("customer_id").agg(merge_newest(max_actions))
 
 
 def histories_as_of(actions: DataFrame, day: Day, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
@@ -74,47 +71,76 @@ def lookback_spans(customer_days: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -
 
 
 def point_in_time_histories(
-    actions: DataFrame, customer_days: DataFrame, spec: HistorySpec = DEFAULT_SPEC
+    actions: DataFrame, customer_days: DataFrame, spec: HistorySpec = DEFAULT_SPEC, days: DayRange | None = None
 ) -> DataFrame:
-    """``(customer_id, day, entries)`` for each distinct customer-day: what was known before that midnight."""
-    return newest_in_spans(actions, lookback_spans(customer_days, spec), spec.max_actions).drop("since")
+    """Add to each distinct ``(customer_id, day)`` what was known before that midnight, newest first.
+
+    The history comes as the aligned arrays ``action_items``, ``action_types`` and ``action_times``, which are empty
+    if there is none. ``days`` are the first and the last day that occur; a small job finds them if not given.
+    """
+    blocks = period_blocks(actions, days or day_range(customer_days), spec)
+    return cut_histories(blocks, lookback_spans(customer_days, spec), spec.max_actions).drop("since")
 
 
-def newest_in_spans(actions: DataFrame, spans: DataFrame, max_actions: int) -> DataFrame:
-    """Add to each span the ``entries`` of its newest actions, an empty array if it has none."""
-    dated = actions.withColumn("day", F.to_date("action_time"))
-    return fill_spans(pack_blocks(dated, ["customer_id", "day"], max_actions, DAY_SALTS), spans, max_actions)
+def day_range(rows: DataFrame) -> DayRange:
+    """The first and the last ``day`` of ``rows``. Without rows any range will do."""
+    first, last = rows.agg(F.min("day"), F.max("day")).first()
+    return first or date.min, last or date.min
 
 
-def fill_spans(blocks: DataFrame, spans: DataFrame, max_actions: int) -> DataFrame:
-    """Merge blocks ``(customer_id, day, entries)`` into the spans that cover their day.
+def period_blocks(actions: DataFrame, days: DayRange, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
+    """Blocks of aligned arrays that serve all histories from the first to the last of ``days``.
 
-    A range join would pair every block with every span of its customer. Instead, one pass walks back through
-    each customer's blocks and spans, counting the entries it has passed. A block is handed only to the spans
-    that are still short of ``max_actions`` when it is reached, so the work follows the size of the result.
-    The pass sees a few rows per calendar day, however many actions the customer has.
+    A history must end between two blocks, so there is one per customer and day within the range, and one per
+    month for the look-back before it. Actions that no such history reaches are dropped at the scan.
     """
+    first, last = map(day_literal, days)
+    time, day = F.col("action_time"), F.to_date("action_time")
+    in_reach = actions.where((time >= midnight(F.date_sub(first, spec.lookback_days))) & (time < midnight(last)))
+    dated = in_reach.withColumn("period", F.when(day >= first, day).otherwise(F.trunc(day, "month")))
+    blocks = pack_blocks(dated, ["customer_id", "period"], spec.max_actions)
+    in_order = blocks.select("customer_id", F.sort_array("entries", asc=False).alias("entries"))
+    return in_order.select("customer_id", *aligned_arrays("action_items", "action_types", "action_times"))
+
+
+def cut_histories(blocks: DataFrame, spans: DataFrame, max_actions: int) -> DataFrame:
+    """Add to each span the newest ``max_actions`` entries that it covers, under the names of the blocks' arrays.
+
+    ``blocks`` has ``customer_id`` and non-empty aligned arrays, ``action_times`` among them, newest first. A
+    customer's blocks must not overlap in time. Laid end to end they form one timeline, which the calendar bounds
+    however active the customer is, and every history is a slice of it. No action is paired with a span.
+    """
+    arrays = [name for name in blocks.columns if name != "customer_id"]
     span_columns = [name for name in spans.columns if name != "customer_id"]
-    timeline = blocks.unionByName(
-        spans.select("customer_id", "day", F.struct(*span_columns).alias("span")), allowMissingColumns=True
+    block = F.struct(F.col("action_times")[0].alias("newest"), *arrays)
+    customers = (
+        blocks.select("customer_id", block.alias("block"))
+        .unionByName(spans.select("customer_id", F.struct(*span_columns).alias("span")), allowMissingColumns=True)
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_list("block"), asc=False).alias("blocks"), F.collect_list("span").alias("spans"))
+        .where("size(spans) > 0")
     )
-    is_span = F.col("span").isNotNull()
-    # Going back in time, a day's blocks come before its span, so the span does not see its own day. Blocks of
-    # one day overlap in time and are peers: they have passed the same entries and are handed over together.
-    backwards = Window.partitionBy("customer_id").orderBy("step")
-    passed = F.sum(F.array_size("entries")).over(backwards.rangeBetween(Window.unboundedPreceding, -1))
-    walked = (
-        timeline.withColumn("step", is_span.cast("int") - 2 * F.unix_date("day"))
-        .withColumn("passed", F.coalesce(passed, F.lit(0)))
-        .withColumn("started", F.collect_list(F.when(is_span, F.struct("span", "passed"))).over(backwards))
+    cut = f"struct(span, {_entries_from('span.day')} AS too_new, {_entries_from('span.since')} AS in_reach)"
+    timelines = customers.selectExpr(
+        "customer_id",
+        f"transform(spans, span -> {cut}) AS cuts",
+        *[f"flatten(blocks.{name}) AS {name}" for name in arrays],
     )
-    hungry = F.filter(
-        "started",
-        lambda start: (F.col("passed") - start["passed"] < max_actions) & (F.col("day") >= start["span"]["since"]),
+    # A plain inline would add a test for empty arrays, and so work out the cuts a second time.
+    return timelines.select("customer_id", F.inline_outer("cuts"), *arrays).selectExpr(
+        "customer_id",
+        "span.*",
+        *[f"slice({name}, too_new + 1, least(in_reach - too_new, {max_actions})) AS {name}" for name in arrays],
     )
-    receivers = F.when(is_span, F.array("span")).otherwise(hungry["span"])
-    handed = walked.select("customer_id", F.inline(receivers), "entries")
-    return handed.groupBy("customer_id", *span_columns).agg(merge_newest(max_actions))
+
+
+def _entries_from(day: str) -> str:
+    """SQL that counts the entries of ``blocks`` timed on or after ``day``; it looks inside one block at most."""
+    start = f"CAST({day} AS timestamp_ntz)"
+    return f"""aggregate(blocks, 0, (entries, block) -> entries + CASE
+        WHEN block.newest < {start} THEN 0
+        WHEN element_at(block.action_times, -1) >= {start} THEN size(block.action_times)
+        ELSE size(filter(block.action_times, moment -> moment >= {start})) END)"""
 
 
 def count_in_spans(actions: DataFrame, customer_days: DataFrame, starts: dict[str, str]) -> DataFrame:

@@ -54,11 +54,13 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``facts.join(lookup, keys, how)`` with the hot keys of ``facts`` salted.
 
     ``lookup`` should hold few rows per key, in the same key types. ``how`` is inner, left, semi or anti.
-    Lower ``rows_per_salt`` when the looked-up values are wide.
+    When the looked-up values are wide, lower ``rows_per_salt`` and fix the number of ``partitions``: Spark
+    would otherwise size the tasks by what they read, which is far less than what they produce.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would return the salted copies of unmatched lookup rows")
@@ -66,8 +68,10 @@ def lookup_join(
         if facts.schema[key].dataType != lookup.schema[key].dataType:
             raise ValueError(f"{key} must have the same type on both sides to hash alike")
     hot = hot_keys(facts, keys, rows_per_salt)
-    copies = replicate(lookup, keys, hot).hint("merge")
-    return scatter(facts, keys, hot).join(copies, [*keys, "salt"], how).drop("salt")
+    spread, copies = scatter(facts, keys, hot), replicate(lookup, keys, hot)
+    if partitions is not None:
+        spread, copies = (side.repartition(partitions, *keys, "salt") for side in (spread, copies))
+    return spread.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def prune_to_customers(rows: DataFrame, wanted: DataFrame, limit: int = MAX_BROADCAST_IDS) -> DataFrame:

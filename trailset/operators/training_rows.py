@@ -6,20 +6,19 @@ last step, and finished rows are never shuffled or sorted.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailset.functions.sequences import or_empty, padded
+from trailset.functions.sequences import SEQUENCES, or_empty, padded
 from trailset.operators.histories import point_in_time_histories
 from trailset.operators.impressions import order_label
 from trailset.operators.skew import hot_keys, lookup_join, replicate, scatter
 from trailset.settings import DEFAULT_SPEC, HistorySpec
 
-SEQUENCES = ("action_items", "action_types")
 CUSTOMER_DAY = ("day", "customer_id")
 
 # Every fact that meets a history grows by kilobytes, so keys count as hot much earlier than in other joins.
@@ -30,33 +29,29 @@ MIN_ROWS_PER_FILE = 250
 TARGET_ROWS_PER_FILE = 1_000_000
 
 
-def as_sequences(histories: DataFrame, entries: str = "entries") -> DataFrame:
-    """Replace an array of structs by ``action_items`` and ``action_types``, a fraction of its size.
-
-    There are no nulls to remove: ``array_compact`` only records that fact in the type, for the Parquet writer.
-    """
-    fields = zip(SEQUENCES, ("item_id", "action_type"))
-    arrays = {name: F.array_compact(f"{entries}.{field}") for name, field in fields}
-    return histories.withColumns(arrays).drop(entries)
+def join_histories(facts: DataFrame, histories: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each fact the history of its key, or nulls, in as many tasks as the session shuffles to."""
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lookup_join(facts, histories, keys, "left", WIDE_ROWS_PER_SALT, partitions)
 
 
 def with_sequences(facts: DataFrame, actions: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
     """Add to each row the unpadded point-in-time sequences of its ``customer_id`` and ``day``."""
     histories = point_in_time_histories(actions, facts.select(*CUSTOMER_DAY).distinct(), spec)
-    return lookup_join(facts, as_sequences(histories), CUSTOMER_DAY, "left", WIDE_ROWS_PER_SALT)
+    return join_histories(facts, histories.drop("action_times"), CUSTOMER_DAY)
 
 
 def training_rows(shown: DataFrame, sequences: DataFrame, length: int) -> DataFrame:
     """One row per shown item with the sequences of its customer-day, cut and padded to ``length``."""
     cut = sequences.select(*CUSTOMER_DAY, *[F.slice(name, 1, length).alias(name) for name in SEQUENCES])
-    rows = _finished(lookup_join(_needed(shown), cut, CUSTOMER_DAY, "left", WIDE_ROWS_PER_SALT), length)
+    rows = _finished(join_histories(_needed(shown), cut, CUSTOMER_DAY), length)
     return rows.withColumn("dt", F.col("dt").cast("string"))
 
 
 def single_history_rows(elements: DataFrame, sequences: DataFrame, length: int) -> DataFrame:
     """One row per list element with its customer's one pair of sequences, which are null if there is none."""
     cut = sequences.select("customer_id", *[F.slice(name, 1, length).alias(name) for name in SEQUENCES])
-    return lookup_join(elements, cut, ["customer_id"], "left", WIDE_ROWS_PER_SALT).select(
+    return join_histories(elements, cut, ["customer_id"]).select(
         "dt",
         "customer_id",
         "ranking_id",

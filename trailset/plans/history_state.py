@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailset.functions.clock import day_literal, midnight
-from trailset.functions.sequences import ENTRIES_TYPE, items_and_types, last_action_time, merge_newest
+from trailset.functions.sequences import ENTRIES_TYPE, SEQUENCES, aligned_arrays, last_action_time, merge_newest
 from trailset.operators.actions import timed_between, valid_actions
-from trailset.operators.histories import CUSTOMER_SALTS, pack_blocks
+from trailset.operators.histories import salted_blocks
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec, as_date
 from trailset.sources.logs import ActionLogs
 from trailset.sources.versioned import VersionedTable
@@ -54,7 +54,7 @@ class HistoryState:
     def histories(self) -> DataFrame:
         """``(customer_id, last_action_time, action_items, action_types)`` for each non-empty history."""
         current = self.table.read().where("waiting_for IS NULL")
-        return current.select("customer_id", last_action_time(), *items_and_types())
+        return current.select("customer_id", last_action_time(), *aligned_arrays(*SEQUENCES))
 
     def _take_in(self, partitions: ActionLogs, last_day: date) -> None:
         window_start = self.spec.window_start(last_day + ONE_DAY)
@@ -63,7 +63,7 @@ class HistoryState:
 
         arrived = timed_between(valid_actions(partitions), window_start)
         arrived = arrived.withColumn("waiting_for", F.to_date("action_time")).withColumn("waiting_for", still_waiting)
-        blocks = pack_blocks(arrived, keys, self.spec.max_actions, CUSTOMER_SALTS)
+        blocks = salted_blocks(arrived, keys, self.spec.max_actions)
         stored = self.table.read().withColumn("waiting_for", still_waiting)
         merged = stored.unionByName(blocks).groupBy(*keys).agg(merge_newest(self.spec.max_actions))
 

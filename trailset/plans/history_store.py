@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailset.functions.clock import day_text
-from trailset.functions.sequences import items_and_types, padded
+from trailset.functions.sequences import SEQUENCES, padded
 from trailset.operators.actions import valid_actions
 from trailset.operators.deltas import DELTA_SCHEMA, decode_deltas, encode_deltas
 from trailset.operators.histories import point_in_time_histories
 from trailset.operators.impressions import customer_days, shown_items
-from trailset.operators.training_rows import SEQUENCES, training_rows
+from trailset.operators.training_rows import training_rows
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec
 from trailset.sources.logs import ActionLogs
 from trailset.sources.parquet import read_days, sized_by_day, write_days
@@ -32,7 +32,7 @@ def write_sparse_histories(
     """Write the unpadded history of every customer-day by ``dt``, and return the table as written."""
     histories = point_in_time_histories(valid_actions(logs), customer_days(impressions), spec)
     rows = histories.select(
-        day_text("day").alias("dt"), "customer_id", F.size("entries").alias("history_length"), *items_and_types()
+        day_text("day").alias("dt"), "customer_id", F.size("action_items").alias("history_length"), *SEQUENCES
     )
     write_days(sized_by_day(rows), path)
     return read_days(impressions.sparkSession, path, HISTORY_SCHEMA)
@@ -67,5 +67,5 @@ def write_deltas(
 def rebuild_from_deltas(spark: SparkSession, path: str, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
     """The padded history of every customer-day from a delta store alone, and how many deltas it drew on."""
     histories = decode_deltas(read_days(spark, path, DELTA_SCHEMA), spec)
-    rows = histories.select(day_text("day").alias("dt"), "customer_id", "deltas_used", *items_and_types())
+    rows = histories.select(day_text("day").alias("dt"), "customer_id", "deltas_used", *SEQUENCES)
     return rows.withColumns({name: padded(F.col(name), spec.max_actions) for name in SEQUENCES})

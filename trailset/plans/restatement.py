@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailset.functions.clock import day_text
-from trailset.functions.sequences import items_and_types, merge_newest, newest
+from trailset.functions.sequences import SEQUENCES, aligned_arrays, merge_newest, newest, zipped_entries
 from trailset.operators.actions import valid_actions
-from trailset.operators.histories import DAY_SALTS, lookback_spans, pack_blocks, point_in_time_histories
+from trailset.operators.histories import lookback_spans, pack_blocks, point_in_time_histories
 from trailset.operators.impressions import customer_days
 from trailset.settings import DEFAULT_SPEC, HistorySpec
 from trailset.sources.folders import stage
@@ -39,7 +39,7 @@ class RestatableHistories:
         actions, days = valid_actions(logs), customer_days(impressions)
         punctual = point_in_time_histories(actions.where(~_delayed()), days, self.spec)
         just_in_time = self._delayed_blocks(actions, days, arrived=F.col("arrival_day") < F.col("day"))
-        self.table.replace(self._merged(punctual.unionByName(just_in_time), late=False))
+        self.table.replace(self._merged(punctual.select("customer_id", "day", zipped_entries()).unionByName(just_in_time), late=False))
 
     def merge_late_actions(self, logs: ActionLogs) -> DataFrame:
         """Upsert the histories that late actions change, and return those whose sequences now differ."""
@@ -69,11 +69,11 @@ class RestatableHistories:
             "customer_id",
             "old_length",
             F.size("entries").alias("new_length"),
-            *items_and_types(),
+            *aligned_arrays(*SEQUENCES),
         )
 
     def histories(self) -> DataFrame:
-        return self.table.read().select(day_text("dt").alias("dt"), "customer_id", *items_and_types())
+        return self.table.read().select(day_text("dt").alias("dt"), "customer_id", *aligned_arrays(*SEQUENCES))
 
     def _delayed_blocks(self, actions: DataFrame, days: DataFrame, arrived: Column) -> DataFrame:
         """``(customer_id, day, entries)``: the blocks of delayed actions that can enter each day's history.
@@ -81,7 +81,7 @@ class RestatableHistories:
         Whether a block counts depends on the day it is for, so these few blocks take a range join.
         """
         delayed = actions.where(_delayed()).withColumn("action_day", F.to_date("action_time"))
-        blocks = pack_blocks(delayed, ["customer_id", "action_day", "arrival_day"], self.spec.max_actions, DAY_SALTS)
+        blocks = pack_blocks(delayed, ["customer_id", "action_day", "arrival_day"], self.spec.max_actions)
         in_span = (F.col("action_day") >= F.col("since")) & (F.col("action_day") < F.col("day"))
         later_days = (
             Window.partitionBy("customer_id", "day")

@@ -15,10 +15,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailset.functions.sequences import SEQUENCES, aligned_arrays
 from trailset.operators.actions import unified_actions
 from trailset.operators.histories import histories_since_cutoff
 from trailset.operators.impressions import list_elements
-from trailset.operators.training_rows import as_sequences, single_history_rows
+from trailset.operators.training_rows import single_history_rows
 from trailset.plans.training_set import TWO_LEVEL_LISTS, JobResult, reported
 from trailset.session import overridden
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec
@@ -45,7 +46,8 @@ def recent_actions(
     """
     timed = actions.withColumnRenamed("timestamp", "action_time")
     histories = histories_since_cutoff(timed, cutoff or date.today(), HistorySpec(lookback_days, max_actions))
-    return histories.select("customer_id", F.arrays_zip("entries.item_id", "entries.action_type").alias("recent_actions"))
+    listed = F.arrays_zip("entries.item_id", "entries.action_type")
+    return histories.select("customer_id", listed.alias("recent_actions"))
 
 
 def explode_impressions(impressions: DataFrame) -> DataFrame:
@@ -57,7 +59,8 @@ def attach_recent_actions(
     elements: DataFrame, recent: DataFrame, length: int = DEFAULT_SPEC.max_actions
 ) -> DataFrame:
     """Stage 4: join the results of stages 3 and 2, and split each history into two padded arrays."""
-    return single_history_rows(elements, as_sequences(recent, "recent_actions"), length)
+    sequences = recent.select("customer_id", *aligned_arrays(*SEQUENCES, entries="recent_actions"))
+    return single_history_rows(elements, sequences, length)
 
 
 def run_single_cutoff(

@@ -15,13 +15,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailset.functions.clock import day_literal, midnight
 from trailset.functions.sequences import occurrences
 from trailset.operators.actions import valid_actions
 from trailset.operators.histories import point_in_time_histories
 from trailset.operators.impressions import shown_items
 from trailset.operators.skew import prune_to_customers
-from trailset.operators.training_rows import CUSTOMER_DAY, as_sequences, plan_files, training_rows_by_file
+from trailset.operators.training_rows import CUSTOMER_DAY, plan_files, training_rows_by_file
 from trailset.session import overridden
 from trailset.settings import ACTION_TYPES, DEFAULT_SPEC, Day, HistorySpec, as_date
 from trailset.sources.folders import Folder
@@ -171,12 +170,10 @@ def _write_counted(
     if not rows_by_day:
         write_days(no_rows(spark, TRAINING_SET), output, replace)
         return
-    earliest = midnight(F.date_sub(day_literal(min(rows_by_day)), spec.lookback_days))
-    latest = midnight(day_literal(max(rows_by_day)))
-    in_reach = actions.where((F.col("action_time") >= earliest) & (F.col("action_time") < latest))
-    histories = point_in_time_histories(in_reach, shown.select(*CUSTOMER_DAY).distinct(), spec)
+    days = min(rows_by_day), max(rows_by_day)
+    histories = point_in_time_histories(actions, shown.select(*CUSTOMER_DAY).distinct(), spec, days)
     files_by_day = plan_files(rows_by_day, spark.sparkContext.defaultParallelism)
-    rows = training_rows_by_file(shown, as_sequences(histories), spec.max_actions, files_by_day)
+    rows = training_rows_by_file(shown, histories, spec.max_actions, files_by_day)
     with overridden(spark, TWO_LEVEL_LISTS):
         if batch_id is None:
             write_days(rows, output, replace)

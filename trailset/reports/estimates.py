@@ -69,7 +69,8 @@ def history_age_quantiles(
     age = (midnight(F.col("day")) - F.col("action_time")).cast("bigint")
     quantiles = F.percentile_approx(age, [percent / 100 for percent in percents], accuracy=1000)
     summary = (
-        histories.select("day", F.inline("entries"))
+        histories.selectExpr("day", "posexplode(action_times) AS (place, action_time)", "action_types")
+        .withColumn("action_type", F.expr("action_types[place]"))
         .groupBy("action_type")
         .agg(F.count("*").alias("entries"), quantiles.alias("age_seconds"))
         .withColumn("pct", F.lit(list(percents)))

@@ -8,23 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailset.functions.clock import day_text, midnight
-from trailset.functions.sequences import items_and_types, last_action_time, occurrences
+from trailset.functions.sequences import occurrences
 from trailset.operators.deltas import delta_spans
-from trailset.operators.histories import (
-    count_in_spans,
-    histories_since_cutoff,
-    point_in_time_histories,
-)
+from trailset.operators.histories import count_in_spans, histories_since_cutoff, point_in_time_histories
 from trailset.operators.impressions import customer_days, shown_carousels, valid_carousels
-from trailset.operators.skew import lookup_join
-from trailset.operators.training_rows import WIDE_ROWS_PER_SALT
+from trailset.operators.training_rows import join_histories
 from trailset.settings import ACTION_TYPES, DEFAULT_SPEC, ORDER, Day, HistorySpec
 
 
 def coverage_by_day(impressions: DataFrame, actions: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
     """Per impression day: cold and full histories, their median length, their mix and their idle time."""
     histories = point_in_time_histories(actions, customer_days(impressions), spec)
-    measured = histories.select("day", F.size("entries").alias("length"), last_action_time(), *items_and_types())
+    measured = histories.selectExpr(
+        "day", "action_types", "size(action_types) AS length", "get(action_times, 0) AS last_action_time"
+    )
     return measured.groupBy(day_text("day").alias("dt")).agg(
         F.count("*").alias("customers"),
         F.count_if(F.col("length") == 0).alias("cold_customers"),
@@ -81,7 +78,7 @@ def leak_audit(
     carousels = shown_carousels(impressions).select("dt", "day", "customer_id", "impressions")
     leaked = F.filter("entries", lambda entry: entry["action_time"] >= midnight(F.col("day")))
     per_customer = (
-        lookup_join(carousels, histories, ["customer_id"], "left", WIDE_ROWS_PER_SALT)
+        join_histories(carousels, histories, ["customer_id"])
         .withColumn("leaked", F.coalesce(leaked, F.array()))
         .withColumn("ordered", F.expr("filter(impressions, shown -> shown.is_order).item_id"))
         .withColumn(

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trailset.functions.sequences import ENTRIES_TYPE, items_and_types, last_action_time, merge_newest
+from trailset.functions.sequences import ENTRIES_TYPE, SEQUENCES, aligned_arrays, last_action_time, merge_newest
 from trailset.operators.actions import log_rows, timed_between, valid_actions
-from trailset.operators.histories import customer_blocks
+from trailset.operators.histories import salted_blocks
 from trailset.settings import DEFAULT_SPEC, Day
 from trailset.sources.logs import ActionLogs
 from trailset.streaming.runtime import StreamRun, UpsertTable
@@ -54,7 +54,7 @@ def start_recent_actions(
         parts = (
             table.read(keys_of=seen)
             .unionByName(seen, allowMissingColumns=True)
-            .unionByName(customer_blocks(actions, max_actions), allowMissingColumns=True)
+            .unionByName(salted_blocks(actions, ["customer_id"], max_actions), allowMissingColumns=True)
         )
         totals = [F.sum("actions_seen").alias("actions_seen"), merge_newest(max_actions)]
         table.upsert(parts.groupBy("customer_id").agg(*totals), batch_id)
@@ -66,7 +66,7 @@ def start_recent_actions(
 def read_recent_actions(spark: SparkSession, path: str) -> DataFrame:
     """The table of ``start_recent_actions`` with each history as two aligned arrays."""
     current = recent_actions_table(spark, path).read()
-    return current.select("customer_id", "actions_seen", last_action_time(), *items_and_types())
+    return current.select("customer_id", "actions_seen", last_action_time(), *aligned_arrays(*SEQUENCES))
 
 
 def start_hourly_volumes(logs: ActionLogs, path: str, run: StreamRun) -> StreamingQuery:
