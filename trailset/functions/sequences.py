@@ -65,8 +65,7 @@ def occurrences(name: str, value: Column | int) -> Column:
 
 
 def neighbouring_items() -> Column:
-    """``(earlier, later)`` structs: the items of each two entries that follow one another in a history."""
-    pairs = F.greatest(F.size("entries") - 1, F.lit(0))
-    return F.arrays_zip(
-        F.slice("entries.item_id", 2, pairs).alias("earlier"), F.slice("entries.item_id", 1, pairs).alias("later")
-    )
+    """``(earlier, later)`` structs: each two of ``action_items`` that follow one another in time."""
+    pairs = F.greatest(F.size("action_items") - 1, F.lit(0))
+    earlier, later = (F.slice("action_items", start, pairs) for start in (2, 1))
+    return F.arrays_zip(earlier.alias("earlier"), later.alias("later"))

@@ -10,18 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailset.functions.sequences import neighbouring_items
+from trailset.functions.sequences import aligned_arrays, neighbouring_items
 from trailset.operators.graphs import Links
-from trailset.operators.skew import lookup_join
+from trailset.operators.skew import counted_join
 from trailset.sources.folders import stage
 
 
 def item_vectors(histories: DataFrame, dimensions: int = 32, min_entries: int = 5, rounds: int = 4) -> DataFrame:
     """``(item_id, occurrences, embedding)``, of length 1, for each item with ``min_entries`` history entries."""
-    histories = stage(histories, "histories")
-    counts = histories.select(F.explode("entries.item_id").alias("node")).groupBy("node").count()
+    sequences = stage(histories.select(*aligned_arrays("action_items")), "histories")
+    counts = sequences.select(F.explode("action_items").alias("node")).groupBy("node").count()
     items = stage(counts.where(F.col("count") >= min_entries), "items")
-    links = Links(_neighbour_edges(histories, items), items.count(), value_bytes=8 * dimensions)
+    size = items.count()
+    links = Links(_neighbour_edges(sequences, items, size), size, values_per_node=dimensions)
 
     vectors = items.select("node", _unit(_random_vector(dimensions)).alias("vector"))
     pulled = F.array(*[F.expr(f"sum(weight * vector[{axis}])") for axis in range(dimensions)])
@@ -31,20 +32,20 @@ def item_vectors(histories: DataFrame, dimensions: int = 32, min_entries: int =
     return vectors.join(items, "node").selectExpr("node AS item_id", "count AS occurrences", "vector AS embedding")
 
 
-def _neighbour_edges(histories: DataFrame, items: DataFrame) -> DataFrame:
+def _neighbour_edges(sequences: DataFrame, items: DataFrame, size: int) -> DataFrame:
     """Edges both ways between neighbours, and from each item to itself so that one without neighbours stays.
 
     Bestsellers stand next to everything, so an edge counts less the more frequent its source is.
     """
-    neighbours = histories.select(F.inline(neighbouring_items())).where("earlier != later")
+    neighbours = sequences.select(F.inline(neighbouring_items())).where("earlier != later")
     edges = (
         neighbours.selectExpr("stack(2, earlier, later, later, earlier) AS (source, target)")
         .union(items.select("node", "node"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("meetings"))
     )
-    edges = lookup_join(stage(edges, "neighbours"), items.selectExpr("node AS target"), ["target"], "semi")
-    return lookup_join(edges, items.withColumnRenamed("node", "source"), ["source"]).selectExpr(
+    edges = counted_join(stage(edges, "neighbours"), items.selectExpr("node AS target"), size, ["target"], "semi")
+    return counted_join(edges, items.withColumnRenamed("node", "source"), size, ["source"]).selectExpr(
         "source", "target", "meetings / sqrt(count) AS weight"
     )
 

@@ -12,21 +12,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailset.functions.sequences import neighbouring_items
-from trailset.operators.histories import ranked_entries
+from trailset.functions.sequences import SEQUENCES, aligned_arrays, neighbouring_items
 from trailset.operators.ranking import top_per_group
 from trailset.operators.skew import lookup_join
 from trailset.sources.folders import stage
 
+# Popularity only fills the places that a customer's own history leaves open.
+POPULARITY_WEIGHT = 0.01
+# Scores are rounded, so that the order of additions does not decide between equal ones.
+DIGITS = 12
+
 
 @dataclass(frozen=True)
 class Weights:
-    """An entry at rank r weighs ``by_type / r ** decay``; the last two scale the weaker explanations."""
+    """An entry at rank r weighs ``by_type / r ** decay``, with a value each for click, cart and order."""
 
     decay: float
     by_type: tuple[float, float, float]
-    moving_on: float = 1.0
-    popularity: float = 0.01
 
 
 # The very next action mostly follows from the last few, while taste builds up over the whole history.
@@ -36,7 +38,7 @@ TASTE = Weights(decay=0.5, by_type=(1.0, 2.0, 2.0))
 
 def recommend(histories: DataFrame, k: int = 10, weights: Weights = TASTE) -> DataFrame:
     """``(customer_id, item_rank, item_id, score)``: the best ``k`` items for each non-empty history."""
-    return _best_items(stage(histories, "histories"), k, weights)
+    return _best_items(stage(histories.select("customer_id", *aligned_arrays(*SEQUENCES)), "histories"), k, weights)
 
 
 def predict_hidden_entries(histories: DataFrame, k: int = 10, weights: Weights = NEXT_ACTION) -> DataFrame:
@@ -44,7 +46,7 @@ def predict_hidden_entries(histories: DataFrame, k: int = 10, weights: Weights =
     split = histories.where(F.size("entries") >= 2).selectExpr(
         "customer_id", "entries[0].item_id AS actual_item", "slice(entries, 2, size(entries)) AS entries"
     )
-    split = stage(split, "histories")
+    split = stage(split.select("customer_id", "actual_item", *aligned_arrays(*SEQUENCES)), "histories")
     guesses = (
         _best_items(split.drop("actual_item"), k, weights)
         .groupBy("customer_id")
@@ -53,36 +55,51 @@ def predict_hidden_entries(histories: DataFrame, k: int = 10, weights: Weights =
     return split.select("customer_id", "actual_item").join(guesses, "customer_id")
 
 
-def _best_items(histories: DataFrame, k: int, weights: Weights) -> DataFrame:
-    """Scores are maxima, so the best ``k`` of each explanation contain the best ``k`` of the whole catalogue."""
-    entries = ranked_entries(histories)
-    weight = F.element_at(F.lit(list(weights.by_type)), F.col("action_type")) / F.pow("action_rank", weights.decay)
-    affinities = (
-        entries.groupBy("customer_id", "item_id")
-        .agg(F.sum(weight).alias("weight"))
-        .withColumn("score", F.col("weight") / F.sum("weight").over(Window.partitionBy("customer_id")))
-        .drop("weight")
-    )
-    moving_on = lookup_join(affinities, _likely_moves(histories, k), ["item_id"]).select(
-        "customer_id", "later", weights.moving_on * F.col("score") * F.col("chance")
+def _best_items(sequences: DataFrame, k: int, weights: Weights) -> DataFrame:
+    """The best ``k`` of the whole catalogue, found among a few candidates per customer.
+
+    Scores are maxima, so the best ``k`` of each explanation suffice. A move scores less than the item it starts
+    from, so only moves from the customer's ``k`` favourites can be among them.
+    """
+    favourites = stage(_favourites(sequences, k, weights), "favourites")
+    moving_on = lookup_join(favourites, _likely_moves(sequences, k), ["item_id"]).select(
+        "customer_id", "later", F.col("score") * F.col("chance")
     )
-    popular = histories.select("customer_id", F.inline(_bestsellers(entries, k).scalar())).select(
-        "customer_id", "item_id", weights.popularity * F.col("share")
+    popular = sequences.select("customer_id", F.inline_outer(_bestsellers(sequences, k).scalar())).select(
+        "customer_id", "item_id", POPULARITY_WEIGHT * F.col("share")
     )
-    # Rounding keeps the order of additions from deciding between equal scores.
     scored = (
-        affinities.union(moving_on)
+        favourites.union(moving_on)
         .union(popular)
+        .repartition("customer_id")
         .groupBy("customer_id", "item_id")
-        .agg(F.round(F.max("score"), 12).alias("score"))
+        .agg(F.round(F.max("score"), DIGITS).alias("score"))
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "item_id"], k, "item_rank")
     return best.select("customer_id", "item_rank", "item_id", "score")
 
 
-def _likely_moves(histories: DataFrame, k: int) -> DataFrame:
+def _favourites(sequences: DataFrame, k: int, weights: Weights) -> DataFrame:
+    """``(customer_id, item_id, score)``: each customer's ``k`` highest affinities.
+
+    Histories are shuffled whole, before they are exploded, and everything after that is local to a customer.
+    """
+    entries = sequences.repartition("customer_id").select(
+        "customer_id", "action_types", F.posexplode("action_items").alias("place", "item_id")
+    )
+    by_type = F.element_at(F.lit(list(weights.by_type)), F.expr("action_types[place]"))
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("customer_id"))
+    affinities = (
+        entries.groupBy("customer_id", "item_id")
+        .agg(F.sum(by_type / F.pow(F.col("place") + 1, weights.decay)).alias("weight"))
+        .select("customer_id", "item_id", F.round(share, DIGITS).alias("score"))
+    )
+    return top_per_group(affinities, ["customer_id"], [F.desc("score"), "item_id"], k, "place").drop("place")
+
+
+def _likely_moves(sequences: DataFrame, k: int) -> DataFrame:
     """``(item_id, later, chance)`` for each item's ``k`` most frequent successors."""
-    moves = histories.select(F.inline(neighbouring_items())).where("earlier != later")
+    moves = sequences.select(F.inline(neighbouring_items())).where("earlier != later")
     counts = moves.groupBy(F.col("earlier").alias("item_id"), "later").count()
     totals = counts.groupBy("item_id").agg(F.sum("count").alias("total"))
     best = top_per_group(counts, ["item_id"], [F.desc("count"), "later"], k, "place")
@@ -90,8 +107,9 @@ def _likely_moves(histories: DataFrame, k: int) -> DataFrame:
     return best.join(totals, "item_id").selectExpr("item_id", "later", "count / (total + 1) AS chance")
 
 
-def _bestsellers(entries: DataFrame, k: int) -> DataFrame:
+def _bestsellers(sequences: DataFrame, k: int) -> DataFrame:
     """One row with an array of the ``k`` most frequent items and their shares among these."""
-    top = entries.groupBy("item_id").count().orderBy(F.desc("count"), "item_id").limit(k)
+    counts = sequences.select(F.explode("action_items").alias("item_id")).groupBy("item_id").count()
+    top = counts.orderBy(F.desc("count"), "item_id").limit(k)
     listed = top.agg(F.collect_list(F.struct("item_id", "count")).alias("top"), F.sum("count").alias("total"))
     return listed.selectExpr("transform(top, item -> struct(item.item_id AS item_id, item.count / total AS share))")

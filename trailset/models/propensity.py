@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,15 +50,16 @@ def feature_rows(impressions: DataFrame, actions: DataFrame, spec: HistorySpec =
 def train(rows: DataFrame, model_path: str) -> None:
     """Fit on ``feature_rows`` and save the model to the new folder ``model_path``.
 
+    With so few features, reweighted least squares needs far fewer passes over the rows than gradient steps do.
     One featureless row of each label acts as a prior, so a period with one label or no rows still gives a model.
     """
     prior = rows.sparkSession.range(2, numPartitions=1).selectExpr("int(id)", f"array_repeat(0D, {len(FEATURES)})")
     examples = rows.select("is_order", "features").union(prior).withColumn("features", array_to_vector("features"))
-    LogisticRegression(labelCol="is_order", regParam=1e-3, maxIter=30, tol=1e-4).fit(examples).save(model_path)
+    learner = GeneralizedLinearRegression(family="binomial", labelCol="is_order", regParam=1e-3, tol=1e-2)
+    learner.fit(examples).save(model_path)
 
 
 def score(rows: DataFrame, model_path: str) -> DataFrame:
     """Replace the ``features`` of ``feature_rows`` by the saved model's probability of an order."""
-    model = LogisticRegressionModel.load(model_path)
-    predicted = model.transform(rows.withColumn("features", array_to_vector("features")))
-    return predicted.select(*rows.drop("features").columns, vector_to_array("probability")[1].alias("score"))
+    model = GeneralizedLinearRegressionModel.load(model_path).setPredictionCol("score")
+    return model.transform(rows.withColumn("features", array_to_vector("features"))).drop("features")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trailset.operators import overlap_counts
 from trailset.operators.ranking import top_per_group
-from trailset.operators.skew import lookup_join
+from trailset.operators.skew import counted_join
 from trailset.session import ship_to_executors
 from trailset.sources.folders import stage
 
@@ -39,15 +39,16 @@ def top_shared_audiences(histories: DataFrame, k: int = 10, work_per_tile: int =
     spark = histories.sparkSession
     ship_to_executors(overlap_counts)
     baskets = _baskets(histories)
-    members = baskets.select("customer_id", F.size("basket").alias("work"), F.explode("basket").alias("item_id"))
-    items = stage(members.groupBy("item_id").agg(F.expr("count(*) AS audience"), F.expr("sum(work) AS work")), "items")
-    total_work = items.agg(F.sum("work")).first()[0] or 1
+    members = baskets.selectExpr("customer_id", "size(basket) AS work", "explode(basket) AS item_id")
+    sized = members.groupBy("item_id").agg(F.count("*").alias("audience"), F.sum("work").alias("work"))
+    items = stage(sized, "items")
+    catalogue_size, total_work = items.selectExpr("count(*)", "coalesce(sum(work), 1)").first()
     tiles = max(ceil(total_work / work_per_tile), spark.sparkContext.defaultParallelism)
 
     parts = items.select("item_id", F.ceil(F.col("work") / (total_work / tiles / 4)).alias("parts"))
     tile = F.pmod(F.xxhash64("item_id", F.pmod(F.xxhash64("customer_id"), "parts")), F.lit(tiles)).cast("int")
     assignments = (
-        lookup_join(members.drop("work"), parts, ["item_id"])
+        counted_join(members.drop("work"), parts, catalogue_size, ["item_id"])
         .groupBy("customer_id", tile.alias("tile"))
         .agg(
             F.expr("collect_list(item_id) FILTER (WHERE parts = 1) AS whole_items"),
@@ -61,12 +62,10 @@ def top_shared_audiences(histories: DataFrame, k: int = 10, work_per_tile: int =
         .applyInArrow(overlap_counts.tile_counter(k), "item_id bigint, other_item bigint, shared bigint")
     )
     totals = counted.groupBy("item_id", "other_item").agg(F.sum("shared").alias("shared_customers"))
-    best = stage(
-        top_per_group(totals, ["item_id"], [F.desc("shared_customers"), "other_item"], k, "neighbour_rank"), "partners"
-    )
+    best = top_per_group(totals, ["item_id"], [F.desc("shared_customers"), "other_item"], k, "neighbour_rank")
     others = items.selectExpr("item_id AS other_item", "audience AS other_audience")
     return (
-        lookup_join(best, others, ["other_item"])
+        counted_join(stage(best, "partners"), others, catalogue_size, ["other_item"])
         .join(items, "item_id")
         .selectExpr(
             "item_id",
@@ -114,5 +113,6 @@ def _band_buckets(members: DataFrame) -> DataFrame:
     for band in range(BANDS):
         seeds = range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND)
         bands.append("xxhash64({})".format(", ".join(f"min(xxhash64({seed}, customer_id))" for seed in seeds)))
-    signed = members.groupBy("item_id").agg(F.expr("count(*) AS audience"), F.expr(f"array({', '.join(bands)}) AS bands"))
+    signature = F.expr(f"array({', '.join(bands)})")
+    signed = members.groupBy("item_id").agg(F.count("*").alias("audience"), signature.alias("bands"))
     return signed.select("item_id", "audience", F.explode("bands").alias("bucket"))

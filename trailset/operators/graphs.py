@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailset.operators.skew import hot_keys, lookup_join, replicate, scatter
+from trailset.operators.skew import counted_join, fits_broadcast, hot_keys, replicate, scatter
 from trailset.sources.folders import stage
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROUNDS_PER_STAGE = 5
 
 
 class Links:
     """Edges ``(source, target, ...)`` prepared for sending node values along them round after round.
 
-    The values are broadcast if ``nodes`` times ``value_bytes`` is small enough. Otherwise they are joined in a
-    shuffle, with the edges of hubs salted once in advance. A null id is a node like any other.
+    The values are broadcast if ``nodes`` rows of ``values_per_node`` numbers fit. Otherwise they are joined in a
+    shuffle, with the edges of hubs salted. A null id is a node like any other.
     """
 
-    def __init__(
-        self, edges: DataFrame, nodes: int, value_bytes: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-    ) -> None:
+    def __init__(self, edges: DataFrame, nodes: int, values_per_node: int) -> None:
         self.edges = stage(edges, "links")
         self._hubs = None
-        if nodes * value_bytes > max_broadcast_bytes:
+        if not fits_broadcast(nodes, 1 + values_per_node):
             self._hubs = stage(hot_keys(self.edges, ["source"]), "hubs")
             self.edges = scatter(self.edges, ["source"], self._hubs)
 
@@ -40,14 +35,8 @@ class Links:
         return joined.drop("node", "salt", "copy")
 
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    rounds: int = 20,
-    damping: float = 0.85,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
-    """``(node, score)`` after ``rounds`` of PageRank over distinct ``nodes`` and ``(source, target, weight)``.
+def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+    """``(node, score)`` after ``rounds`` of PageRank over ``nodes`` and the edges ``(source, target, weight)``.
 
     What is spread evenly in a round, the random jumps and the scores of dead ends, is held by one extra node,
     the *pool*, which has a null id and an edge to every node. Whatever flows into a dead end also flows into
@@ -55,30 +44,27 @@ def page_rank(
     """
     sent = edges.selectExpr("source AS node", "weight").unionByName(nodes.withColumn("weight", F.lit(0)))
     outflow = stage(sent.groupBy("node").agg(F.sum("weight").alias("outflow")), "outflow")
-    size = outflow.count()
+    size, dead_ends = outflow.agg(F.count("*"), F.count_if(F.col("outflow") == 0)).first()
     start, pool = 1 / max(size, 1), F.lit(None).cast("bigint")
-    dead_ends = outflow.where("outflow = 0")
 
-    followed = lookup_join(edges, outflow.withColumnRenamed("node", "source"), ["source"]).select(
+    followed = counted_join(edges, outflow.withColumnRenamed("node", "source"), size, ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
     )
     flows = followed.union(outflow.select(pool, "node", F.lit(start)))
     refills = (
-        lookup_join(flows, dead_ends.selectExpr("node AS target"), ["target"], "semi")
+        counted_join(flows, outflow.where("outflow = 0").selectExpr("node AS target"), dead_ends, ["target"], "semi")
         .groupBy("source")
         .agg(pool.alias("target"), (damping * F.sum("share")).alias("share"))
     )
     # Without dead ends nothing flows into the pool; an idle edge keeps its row alive all the same.
-    idle = outflow.limit(1).select(pool, pool, F.lit(0.0))
-    links = Links(flows.union(refills).union(idle), size, 16, max_broadcast_bytes)
+    one_row = nodes.sparkSession.range(1, numPartitions=1)
+    links = Links(flows.union(refills).union(one_row.select(pool, pool, F.lit(0.0))), size, values_per_node=1)
 
-    jumps = F.when(F.isnull("node"), 1 - damping).otherwise(0.0)
-    scores = outflow.select("node", F.lit(start).alias("score")).union(
-        dead_ends.agg(pool, 1 - damping + damping * start * F.count("*"))
-    )
+    pooled = one_row.select(pool, F.lit(1 - damping + damping * start * dead_ends))
+    scores = outflow.select("node", F.lit(start).alias("score")).union(pooled)
+    score = F.sum(F.col("share") * F.col("score")) + F.when(F.isnull("target"), 1 - damping).otherwise(0.0)
     for done in range(1, rounds + 1):
-        inflow = links.carrying(scores).groupBy(F.col("target").alias("node")).agg(F.expr("sum(share * score) AS inflow"))
-        scores = inflow.select("node", (F.col("inflow") + jumps).alias("score"))
+        scores = links.carrying(scores).groupBy("target").agg(score).toDF("node", "score")
         if done % ROUNDS_PER_STAGE == 0:
             scores = stage(scores, "scores")
     return scores.where("node IS NOT NULL")
@@ -91,25 +77,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the member of its neighbourhood with the smallest hash. The graph shrinks by a constant factor per round
     in expectation, so even long chains take logarithmically many rounds, and hubs never pair up their neighbours.
     """
-    merges: list[DataFrame] = []
+    merges: list[tuple[DataFrame, int]] = []
     edges = stage(edges.where("a != b"), "edges")
-    for seed in count():
-        if merges and edges.isEmpty():
-            break
-        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        draws = [F.struct(F.xxhash64(name, F.lit(seed)).alias("draw"), F.col(name).alias("id")) for name in ("node", "other")]
-        merge = stage(both_ways.groupBy("node").agg(F.min(F.least(*draws))["id"].alias("component")), "merges")
-        merges.append(merge)
+    while not merges or not edges.isEmpty():
+        merge = stage(_merge_targets(edges, seed=len(merges)), "merges")
+        merges.append((merge, merge.count()))
         for end in ("a", "b"):
-            edges = _relabelled(edges, end, merge)
-        edges = stage(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+            edges = _relabelled(edges, end, *merges[-1])
+        remaining = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = stage(remaining.distinct(), "edges")
 
-    components = merges.pop()
-    for merge in reversed(merges):
-        components = _relabelled(merge, "component", components)
+    components, size = merges.pop()
+    for merge, merge_size in reversed(merges):
+        components, size = _relabelled(merge, "component", components, size), merge_size
     return components
 
 
-def _relabelled(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    renamed = lookup_join(rows, merge.selectExpr(f"node AS {column}", "component AS merged_into"), [column], "left")
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """``(node, component)``: of each node and its neighbours, the one that draws the smallest hash."""
+    own, other = (f"struct(xxhash64({name}, {seed}) AS draw, {name} AS id)" for name in ("node", "other"))
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    return both_ways.groupBy("node").agg(F.expr(f"min(least({own}, {other})).id AS component"))
+
+
+def _relabelled(rows: DataFrame, column: str, merge: DataFrame, merge_size: int) -> DataFrame:
+    targets = merge.selectExpr(f"node AS {column}", "component AS merged_into")
+    renamed = counted_join(rows, targets, merge_size, [column], "left")
     return renamed.withColumn(column, F.coalesce("merged_into", column)).select(rows.columns)

@@ -11,8 +11,12 @@ ROWS_PER_SALT = 20_000
 MAX_SALTS = 16_384
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
-# 64-bit ids, so at most 16 MB of values.
-MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def fits_broadcast(rows: int, values_per_row: int) -> bool:
+    """Whether a counted table of numbers, eight bytes each at most, is small enough to send to every executor."""
+    return 8 * rows * values_per_row <= MAX_BROADCAST_BYTES
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
@@ -23,7 +27,8 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PE
     """
     heavy = facts.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(F.col("count") > rows_per_salt)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
-    return heavy.orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS).select("key_hash", salts.alias("salts"))
+    heaviest = heavy.orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS)
+    return heaviest.select("key_hash", salts.alias("salts"))
 
 
 def _with_salt_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
@@ -74,12 +79,21 @@ def lookup_join(
     return spread.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
-def prune_to_customers(rows: DataFrame, wanted: DataFrame, limit: int = MAX_BROADCAST_IDS) -> DataFrame:
+def counted_join(
+    facts: DataFrame, lookup: DataFrame, lookup_rows: int, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a ``lookup`` of numbers that has at most ``lookup_rows`` rows: broadcast if it fits, salted if not."""
+    if fits_broadcast(lookup_rows, len(lookup.columns)):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(facts, lookup, keys, how)
+
+
+def prune_to_customers(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop other customers' rows right at the scan, if ``wanted`` has few enough customers to broadcast.
 
-    Beyond ``limit`` the rows come back unchanged, so this only saves work for a later join on the customer.
+    Otherwise the rows come back unchanged, so this only saves work for a later join on the customer.
     """
     customers = wanted.select("customer_id").distinct()
-    if customers.count() > limit:
+    if not fits_broadcast(customers.count(), 1):
         return rows
     return rows.join(F.broadcast(customers), "customer_id", "semi")

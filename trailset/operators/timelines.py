@@ -15,6 +15,7 @@ from trailset.functions.sequences import ENTRY_FIELDS
 from trailset.operators.actions import ACTION_COLUMNS, counts_by_type
 from trailset.operators.skew import lookup_join
 from trailset.settings import ACTION_TYPES, DEFAULT_SPEC, ORDER
+from trailset.sources.folders import stage
 
 SLOT_MINUTES = 30
 PAIR = ["customer_id", "item_id"]
@@ -87,7 +88,7 @@ def attribute_orders(actions: DataFrame, lookback_days: int = DEFAULT_SPEC.lookb
     touches = lookup_join(touches, orders.select(*PAIR).distinct(), PAIR, "semi")
 
     before_opening = F.col("order_time") - lookback - F.expr("INTERVAL 1 MICROSECOND")
-    readings = orders.select(*PAIR, "order_time", F.explode(F.array("order_time", before_opening)).alias("action_time"))
+    readings = orders.withColumn("action_time", F.explode(F.array("order_time", before_opening)))
     moments = (
         touches.unionByName(readings, allowMissingColumns=True)
         .groupBy(*PAIR, "action_time", "order_time")
@@ -95,7 +96,7 @@ def attribute_orders(actions: DataFrame, lookback_days: int = DEFAULT_SPEC.lookb
     )
     is_order = F.col("action_time") == F.col("order_time")
     per_order = (
-        _running_totals(moments)
+        _running_totals(stage(moments, "moments"))
         .where("order_time IS NOT NULL")
         .groupBy(*PAIR, "order_time")
         .agg(

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailset.functions.clock import day_text
+from trailset.functions.clock import day_literal, day_text
 from trailset.functions.sequences import SEQUENCES, aligned_arrays, merge_newest, newest, zipped_entries
 from trailset.operators.actions import valid_actions
-from trailset.operators.histories import lookback_spans, pack_blocks, point_in_time_histories
+from trailset.operators.histories import day_range, lookback_spans, pack_blocks, point_in_time_histories
 from trailset.operators.impressions import customer_days
-from trailset.settings import DEFAULT_SPEC, HistorySpec
+from trailset.settings import DEFAULT_SPEC, Day, HistorySpec
 from trailset.sources.folders import stage
 from trailset.sources.logs import ActionLogs
 from trailset.sources.versioned import VersionedTable
@@ -35,18 +35,24 @@ class RestatableHistories:
         self.spec = spec
 
     def write_first_version(self, impressions: DataFrame, logs: ActionLogs) -> None:
-        """Store each customer-day's history from the actions that had arrived before that day."""
-        actions, days = valid_actions(logs), customer_days(impressions)
-        punctual = point_in_time_histories(actions.where(~_delayed()), days, self.spec)
-        just_in_time = self._delayed_blocks(actions, days, arrived=F.col("arrival_day") < F.col("day"))
-        self.table.replace(self._merged(punctual.select("customer_id", "day", zipped_entries()).unionByName(just_in_time), late=False))
+        """Store each customer-day's history from the actions that had arrived before that day.
+
+        Most actions were there in time for every day that can use them. Only those that were both delayed and
+        delivered within the range of impression days need checking day by day.
+        """
+        days = customer_days(impressions)
+        first, last = day_range(days)
+        doubtful = _delayed() & (F.col("arrival_day") >= day_literal(first))
+        certain = point_in_time_histories(valid_actions(logs).where(~doubtful), days, self.spec, (first, last))
+        just_in_time = self._delayed_blocks(logs, days, first, arrived=F.col("arrival_day") < F.col("day"))
+        parts = certain.select("customer_id", "day", zipped_entries()).unionByName(just_in_time)
+        self.table.replace(self._merged(parts, late=False))
 
     def merge_late_actions(self, logs: ActionLogs) -> DataFrame:
         """Upsert the histories that late actions change, and return those whose sequences now differ."""
         stored = self.table.read()
-        actions = valid_actions(logs.arrived_between(min(self.table.partitions(), default=None), None))
-        days = stored.select("customer_id", F.col("dt").alias("day"))
-        blocks = self._delayed_blocks(actions, days, arrived=F.col("arrival_day") >= F.col("day"))
+        days, first = stored.selectExpr("customer_id", "dt AS day"), min(self.table.partitions(), default=None)
+        blocks = self._delayed_blocks(logs, days, first, arrived=F.col("arrival_day") >= F.col("day"))
         on_time = F.filter("old_entries", lambda entry: ~entry["late"])
         corrected = (
             stored.withColumnRenamed("entries", "old_entries")
@@ -75,11 +81,12 @@ class RestatableHistories:
     def histories(self) -> DataFrame:
         return self.table.read().select(day_text("dt").alias("dt"), "customer_id", *aligned_arrays(*SEQUENCES))
 
-    def _delayed_blocks(self, actions: DataFrame, days: DataFrame, arrived: Column) -> DataFrame:
-        """``(customer_id, day, entries)``: the blocks of delayed actions that can enter each day's history.
+    def _delayed_blocks(self, logs: ActionLogs, days: DataFrame, first: Day | None, arrived: Column) -> DataFrame:
+        """``(customer_id, day, entries)``: blocks of the delayed actions delivered from ``first`` on, for each day.
 
-        Whether a block counts depends on the day it is for, so these few blocks take a range join.
+        Whether a block had ``arrived`` depends on the day it is for, so these few blocks take a range join.
         """
+        actions = valid_actions(logs.arrived_between(first, None))
         delayed = actions.where(_delayed()).withColumn("action_day", F.to_date("action_time"))
         blocks = pack_blocks(delayed, ["customer_id", "action_day", "arrival_day"], self.spec.max_actions)
         in_span = (F.col("action_day") >= F.col("since")) & (F.col("action_day") < F.col("day"))
@@ -98,7 +105,8 @@ class RestatableHistories:
 
     def _merged(self, blocks: DataFrame, late: bool) -> DataFrame:
         merged = blocks.groupBy(F.col("day").alias("dt"), "customer_id").agg(merge_newest(self.spec.max_actions))
-        return merged.withColumn("entries", F.transform("entries", lambda entry: entry.withField("late", F.lit(late))))
+        flagged = F.transform("entries", lambda entry: entry.withField("late", F.lit(late)))
+        return merged.withColumn("entries", flagged)
 
 
 def _delayed() -> Column:

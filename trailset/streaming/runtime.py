@@ -19,8 +19,15 @@ from trailset.sources.schemas import INPUT_SCHEMAS
 from trailset.sources.versioned import VersionedTable
 
 MAX_FILES_PER_BATCH = 10_000
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that waits for any late row outgrows the heap, so it lives in RocksDB. A batch uploads only its changes,
+# and both sides of a join share one store per partition.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
@@ -54,9 +61,9 @@ class StreamRun:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def start_with_state(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start with the state in RocksDB, because state that waits for any late row outgrows the heap."""
+        """Start a stream that aggregates or joins."""
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions), _STATE_STORE_SETTING: _ROCKSDB}):
+        with overridden(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
             return self.start(writer)
 
 
