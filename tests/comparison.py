@@ -34,7 +34,8 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
 
         exact = ", ".join(f'"{name}"::VARCHAR' for name, kind in columns if kind != "DOUBLE")
         for left, right in (("actual", "expected"), ("expected", "actual")):
-            extra = database.sql(f"SELECT {exact} FROM {left} EXCEPT ALL SELECT {exact} FROM {right}").limit(3).fetchall()
+            difference = database.sql(f"SELECT {exact} FROM {left} EXCEPT ALL SELECT {exact} FROM {right}")
+            extra = difference.limit(3).fetchall()
             assert not extra, f"rows only in {left}: {[str(row)[:300] for row in extra]}"
         for name in (name for name, kind in columns if kind == "DOUBLE"):
             got, wanted = (

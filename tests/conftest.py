@@ -56,7 +56,8 @@ def result_of(
         return queries[query](spark.newSession(), shops[shop]).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
-    cases = [(p["query"], p["shop"]) for p in (item.callspec.params for item in selected) if {"query", "shop"} <= set(p)]
+    parameters = [item.callspec.params for item in selected]
+    cases = [(given["query"], given["shop"]) for given in parameters if {"query", "shop"} <= set(given)]
     pool = ThreadPoolExecutor(4)
     started = {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
     yield lambda *case: started[case].result() if case in started else run(*case)

@@ -85,7 +85,8 @@ def frame(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
 
 
 def four_inputs(spark: SparkSession, **shop: list[tuple]) -> list[DataFrame]:
-    return [frame(spark, table, shop.get(table, [])) for table in ("impression_log", "click_log", "cart_log", "order_log")]
+    tables = ("impression_log", "click_log", "cart_log", "order_log")
+    return [frame(spark, table, shop.get(table, [])) for table in tables]
 
 
 def action_logs(spark: SparkSession, **shop: list[tuple]) -> ActionLogs:
@@ -154,8 +155,9 @@ def awkward_shop(seed: int = 1) -> Shop:
     # One guest day that overflows a history by itself, once on time and once delivered late.
     for day, arrived in (("2025-02-27", "2025-02-27"), ("2025-02-14", "2025-02-16")):
         clicks += [(arrived, GUEST, item(), at(day) + timedelta(seconds=rng.randrange(300))) for _ in range(1100)]
+    odd_lists = [None, [None, (11, True)]]
     carousels = [
-        (rarely(BAD_DAYS, rng.choice(SHOWN_DAYS)), ranking_id(), customer(), rarely([None, [None, (11, True)]], elements()))
+        (rarely(BAD_DAYS, rng.choice(SHOWN_DAYS)), ranking_id(), customer(), rarely(odd_lists, elements()))
         for _ in range(160)
     ]
     carousels += carousels[:8] + [("2025-02-28", "twins", 99, shown) for shown in (None, [], [None], [(None, None)])]

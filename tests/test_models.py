@@ -60,9 +60,12 @@ def test_propensity_scores_the_later_days(result_of, shops, query, shop):
 
 @pytest.mark.parametrize(("query", "shop"), [("order_propensity_baseline", "awkward")])
 def test_held_out_labels_do_not_move_propensity_scores(spark, result_of, tmp_path, query, shop):
+    def flip(shown):
+        return shown and [element and (element[0], not element[1]) for element in shown]
+
     logs = awkward_shop()
     logs["impression_log"] = [
-        (dt, ranking, customer, [e and (e[0], not e[1]) for e in shown] if shown and (dt or "") >= LAST_WEEK_START else shown)
+        (dt, ranking, customer, flip(shown) if (dt or "") >= LAST_WEEK_START else shown)
         for dt, ranking, customer, shown in logs["impression_log"]
     ]
     flipped = learning.order_propensity_baseline(spark, write_shop(tmp_path, logs, files=3)).toArrow()
@@ -84,7 +87,9 @@ def test_next_item_guesses_beat_the_bestsellers_twice_over(result_of, shops, que
 
 def test_hidden_entries_do_not_move_the_guesses(spark, shops):
     histories = read_histories(spark, shops["awkward"], DAY_AFTER_PERIOD)
-    swapped = F.transform("entries", lambda e, place: F.when(place > 0, e).otherwise(e.withField("item_id", F.expr("5L"))))
+    swapped = F.transform(
+        "entries", lambda entry, place: F.when(place > 0, entry).otherwise(entry.withField("item_id", F.expr("5L")))
+    )
     plain, other = (
         rows_of(neighbourhood.predict_hidden_entries(given).drop("actual_item"))
         for given in (histories, histories.withColumn("entries", swapped))

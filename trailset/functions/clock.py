@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,15 @@ def day_text(name: str) -> Column:
     return F.col(name).cast("date").cast("string")
 
 
+def period_start(day: Column, grain: str) -> Column:
+    """The first day of a date's ``day``, ``week`` or ``month``, for naming a partition.
+
+    Dates outside the years 1 to 9999 join the outermost periods, so that the names still sort as text.
+    """
+    start = day if grain == "day" else F.trunc(day, grain)
+    return F.least(F.greatest(start, day_literal(date.min)), day_literal(date.max))
+
+
 def slot_start(name: str, minutes: int) -> Column:
     """Round a timestamp column down to a whole multiple of ``minutes`` after its midnight."""
     minute_of_day = f"hour(`{name}`) * 60 + minute(`{name}`)"

@@ -18,8 +18,9 @@ ALIGNED_FIELDS = {"action_times": "action_time", "action_types": "action_type",
 ENTRY_FIELDS = tuple(ALIGNED_FIELDS.values())
 ENTRIES_TYPE = "array<struct<action_time:timestamp_ntz,action_type:int,item_id:bigint>>"
 
-# The two arrays that a model reads.
-SEQUENCES = ("action_items", "action_types")
+# The two arrays that a model reads, and the type of their values.
+SEQUENCE_TYPES = {"action_items": "bigint", "action_types": "int"}
+SEQUENCES = tuple(SEQUENCE_TYPES)
 
 
 def newest(entries: Column, max_actions: int) -> Column:
@@ -40,9 +41,10 @@ def aligned_arrays(*names: str, entries: str = "entries") -> list[Column]:
     return [F.array_compact(f"{entries}.{ALIGNED_FIELDS[name]}").alias(name) for name in names]
 
 
-def zipped_entries() -> Column:
-    """The ``entries`` that the three aligned arrays hold."""
-    return F.arrays_zip(*[F.col(name).alias(field) for name, field in ALIGNED_FIELDS.items()]).alias("entries")
+def zipped_entries(*further: str) -> Column:
+    """The ``entries`` that the three aligned arrays hold, with one more field for each ``further`` array."""
+    fields = [F.col(name).alias(field) for name, field in ALIGNED_FIELDS.items()]
+    return F.arrays_zip(*fields, *further).alias("entries")
 
 
 def last_action_time() -> Column:
@@ -50,13 +52,18 @@ def last_action_time() -> Column:
     return F.get("entries", 0)["action_time"].alias("last_action_time")
 
 
-def or_empty(name: str) -> Column:
-    return F.coalesce(F.col(name), F.array())
+def padded_sequences(length: int, keep_null: bool = False) -> list[Column]:
+    """Both sequences, of at most ``length`` values, filled up to ``length`` with zeros at the tail.
 
-
-def padded(values: Column, length: int) -> Column:
-    """Fill an array of at most ``length`` values up to ``length`` with zeros at the tail; null stays null."""
-    return F.concat(values, F.array_repeat(F.lit(PADDING), length - F.size(values)))
+    A missing history becomes all zeros, or stays null with ``keep_null``.
+    """
+    columns = []
+    for name, value_type in SEQUENCE_TYPES.items():
+        values = name if keep_null else f"coalesce({name}, array())"
+        # A zero of the values' own type spares Spark a cast of every slot.
+        zeros = f"array_repeat({value_type}({PADDING}), {length} - size({values}))"
+        columns.append(F.expr(f"concat({values}, {zeros})").alias(name))
+    return columns
 
 
 def occurrences(name: str, value: Column | int) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trailset.functions.sequences import aligned_arrays, neighbouring_items
 from trailset.operators.graphs import Links
 from trailset.operators.skew import counted_join
-from trailset.sources.folders import stage
+from trailset.sources.scratch import stage
 
 
 def item_vectors(histories: DataFrame, dimensions: int = 32, min_entries: int = 5, rounds: int = 4) -> DataFrame:

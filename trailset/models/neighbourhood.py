@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trailset.functions.sequences import SEQUENCES, aligned_arrays, neighbouring_items
 from trailset.operators.ranking import top_per_group
 from trailset.operators.skew import lookup_join
-from trailset.sources.folders import stage
+from trailset.sources.scratch import stage
 
 # Popularity only fills the places that a customer's own history leaves open.
 POPULARITY_WEIGHT = 0.01

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailset.functions.sequences import occurrences
-from trailset.operators.impressions import order_label, shown_items
+from trailset.operators.impressions import order_label, shown_carousels
 from trailset.operators.training_rows import with_sequences
 from trailset.settings import CART, CLICK, DEFAULT_SPEC, ORDER, HistorySpec
 
@@ -29,12 +29,13 @@ FEATURES = {
 
 def feature_rows(impressions: DataFrame, actions: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
     """The training rows with ``features`` in place of the sequences. They depend on item and history alone."""
-    located = with_sequences(shown_items(impressions).drop("list_position"), actions, spec).withColumns(
+    carousels = with_sequences(shown_carousels(impressions), actions, spec).withColumns(
+        {"length": F.array_size("action_items"), "order_entries": occurrences("action_types", ORDER)}
+    )
+    located = carousels.select("*", F.inline_outer("impressions")).withColumns(
         {
-            "length": F.array_size("action_items"),
             "place": F.expr("int(array_position(action_items, item_id))"),
-            "item_entries": occurrences("action_items", F.col("item_id")),
-            "order_entries": occurrences("action_types", ORDER),
+            "item_entries": F.when(F.col("place") > 0, occurrences("action_items", F.col("item_id"))).otherwise(0),
         }
     )
     return located.withColumn("last_type", F.get("action_types", F.col("place") - 1)).select(

@@ -27,8 +27,9 @@ from trailset.operators.impressions import shown_carousels
 from trailset.operators.training_rows import with_sequences
 from trailset.session import ship_to_executors
 from trailset.settings import DEFAULT_SPEC, HistorySpec
-from trailset.sources.folders import Folder, stage
+from trailset.sources.folders import Folder
 from trailset.sources.parquet import write_table
+from trailset.sources.scratch import stage
 
 # The weights are broadcast as 32-bit floats, so this bounds them at 256 MB.
 MAX_WEIGHTS = 64 * 1024 * 1024

@@ -11,7 +11,7 @@ from trailset.operators import overlap_counts
 from trailset.operators.ranking import top_per_group
 from trailset.operators.skew import counted_join
 from trailset.session import ship_to_executors
-from trailset.sources.folders import stage
+from trailset.sources.scratch import stage
 
 # Basket entries that one task counts at a time; at most about 160 MB of ids.
 WORK_PER_TILE = 20_000_000

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailset.operators.skew import counted_join, fits_broadcast, hot_keys, replicate, scatter
-from trailset.sources.folders import stage
+from trailset.sources.scratch import stage
 
 ROUNDS_PER_STAGE = 5
 

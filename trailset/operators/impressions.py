@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from trailset.functions.parsing import parse_day
 
+# A purchase counts for a carousel on the day it was shown and on the next.
+PURCHASE_DAYS = 2
+
 
 def list_elements(impressions: DataFrame) -> DataFrame:
     """One unchecked row ``(dt, ranking_id, customer_id, item_id, is_order)`` per element of every list."""
@@ -34,7 +37,8 @@ def shown_items(impressions: DataFrame) -> DataFrame:
 def shown_carousels(impressions: DataFrame) -> DataFrame:
     """The same items as ``shown_items``, still nested: valid carousels without the elements that lack an item."""
     with_item = F.filter("impressions", lambda element: element["item_id"].isNotNull())
-    return valid_carousels(impressions).withColumn("impressions", with_item).where("array_size(impressions) > 0")
+    with_any_item = valid_carousels(impressions).where("array_max(impressions.item_id) IS NOT NULL")
+    return with_any_item.withColumn("impressions", with_item)
 
 
 def customer_days(impressions: DataFrame) -> DataFrame:
@@ -42,6 +46,11 @@ def customer_days(impressions: DataFrame) -> DataFrame:
     return valid_carousels(impressions).select("customer_id", "day").distinct()
 
 
+def credited_days(order_time: str) -> Column:
+    """One row for each impression day whose carousels an order at this time can confirm."""
+    return F.explode(F.array(*[F.date_sub(F.to_date(order_time), back) for back in range(PURCHASE_DAYS)]))
+
+
 def order_label() -> Column:
     """``is_order`` as a model reads it: 1 for a purchase, 0 for none or an unknown outcome."""
     return F.when(F.col("is_order"), 1).otherwise(0).alias("is_order")

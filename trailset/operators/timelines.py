@@ -15,7 +15,7 @@ from trailset.functions.sequences import ENTRY_FIELDS
 from trailset.operators.actions import ACTION_COLUMNS, counts_by_type
 from trailset.operators.skew import lookup_join
 from trailset.settings import ACTION_TYPES, DEFAULT_SPEC, ORDER
-from trailset.sources.folders import stage
+from trailset.sources.scratch import stage
 
 SLOT_MINUTES = 30
 PAIR = ["customer_id", "item_id"]

@@ -13,7 +13,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailset.functions.sequences import SEQUENCES, or_empty, padded
+from trailset.functions.clock import day_text
+from trailset.functions.sequences import SEQUENCES, padded_sequences
 from trailset.operators.histories import point_in_time_histories
 from trailset.operators.impressions import order_label
 from trailset.operators.skew import hot_keys, lookup_join, replicate, scatter
@@ -22,7 +23,7 @@ from trailset.settings import DEFAULT_SPEC, HistorySpec
 CUSTOMER_DAY = ("day", "customer_id")
 
 # Every fact that meets a history grows by kilobytes, so keys count as hot much earlier than in other joins.
-WIDE_ROWS_PER_SALT = 200
+WIDE_ROWS_PER_SALT = 100
 
 MAX_FILES_PER_DAY = 200
 MIN_ROWS_PER_FILE = 250
@@ -44,8 +45,8 @@ def with_sequences(facts: DataFrame, actions: DataFrame, spec: HistorySpec = DEF
 def training_rows(shown: DataFrame, sequences: DataFrame, length: int) -> DataFrame:
     """One row per shown item with the sequences of its customer-day, cut and padded to ``length``."""
     cut = sequences.select(*CUSTOMER_DAY, *[F.slice(name, 1, length).alias(name) for name in SEQUENCES])
-    rows = _finished(join_histories(_needed(shown), cut, CUSTOMER_DAY), length)
-    return rows.withColumn("dt", F.col("dt").cast("string"))
+    joined = join_histories(shown.select(*CUSTOMER_DAY, "ranking_id", "item_id", "is_order"), cut, CUSTOMER_DAY)
+    return joined.select(day_text("day").alias("dt"), *_item_columns(), *padded_sequences(length))
 
 
 def single_history_rows(elements: DataFrame, sequences: DataFrame, length: int) -> DataFrame:
@@ -57,7 +58,7 @@ def single_history_rows(elements: DataFrame, sequences: DataFrame, length: int)
         "ranking_id",
         F.col("item_id").alias("impression_item"),
         "is_order",
-        *[padded(F.col(name), length).alias(name) for name in SEQUENCES],
+        *padded_sequences(length, keep_null=True),
     )
 
 
@@ -69,24 +70,30 @@ def plan_files(rows_by_day: Mapping[str, int], cores: int) -> dict[str, int]:
 
 
 def training_rows_by_file(
-    shown: DataFrame, sequences: DataFrame, length: int, files_by_day: Mapping[str, int]
+    carousels: DataFrame, sequences: DataFrame, length: int, files_by_day: Mapping[str, int]
 ) -> DataFrame:
-    """Like ``training_rows`` for sequences of at most ``length``, with one partition per planned file.
+    """The training rows of ``shown_carousels`` and sequences of at most ``length``, one partition per planned file.
 
     Both sides are sent straight to their file's partition and joined there, so a history travels once per
-    file, not once per row. The merge join leaves the rows ordered by ``dt``, and ``dt`` stays a date, which
-    together spare the partitioned writer its own sort. Equal histories lie side by side and compress well.
+    file and is padded once per carousel, not once per row. The merge join leaves the rows ordered by ``dt``, and
+    ``dt`` stays a date, which together spare the partitioned writer its own sort. Equal histories lie side by
+    side and compress well.
     """
-    shown = _needed(shown)
-    hot = hot_keys(shown, CUSTOMER_DAY, WIDE_ROWS_PER_SALT)
+    carousels = carousels.select(*CUSTOMER_DAY, "ranking_id", "impressions")
+    hot = hot_keys(carousels, CUSTOMER_DAY, WIDE_ROWS_PER_SALT)
 
     def placed(rows: DataFrame) -> DataFrame:
         numbered = rows.withColumn("file", _file_number(files_by_day))
         return numbered.repartitionById(sum(files_by_day.values()), "file")
 
-    facts = placed(scatter(shown, CUSTOMER_DAY, hot))
+    facts = placed(scatter(carousels, CUSTOMER_DAY, hot))
     copies = placed(replicate(sequences, CUSTOMER_DAY, hot))
-    return _finished(facts.join(copies.hint("merge"), [*CUSTOMER_DAY, "salt", "file"], "left"), length)
+    return (
+        facts.join(copies.hint("merge"), [*CUSTOMER_DAY, "salt", "file"], "left")
+        .select(*carousels.columns, *padded_sequences(length))
+        .select("*", F.inline_outer("impressions"))
+        .select(F.col("day").alias("dt"), *_item_columns(), *SEQUENCES)
+    )
 
 
 def _file_number(files_by_day: Mapping[str, int]) -> Column:
@@ -101,16 +108,5 @@ def _file_number(files_by_day: Mapping[str, int]) -> Column:
     return F.expr(f"{of_day(first_file)} + int(pmod(bigint(hash(customer_id)) + salt, {of_day(files)}))")
 
 
-def _needed(shown: DataFrame) -> DataFrame:
-    return shown.select(*CUSTOMER_DAY, "ranking_id", "item_id", "is_order")
-
-
-def _finished(joined: DataFrame, length: int) -> DataFrame:
-    return joined.select(
-        F.col("day").alias("dt"),
-        "customer_id",
-        "ranking_id",
-        F.col("item_id").alias("impression_item"),
-        order_label(),
-        *[padded(or_empty(name), length).alias(name) for name in SEQUENCES],
-    )
+def _item_columns() -> list[Column | str]:
+    return ["customer_id", "ranking_id", F.col("item_id").alias("impression_item"), order_label()]

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailset.functions.clock import period_start
 from trailset.operators.actions import ACTION_COLUMNS, timed_between, valid_actions
 from trailset.operators.feeds import accepted_lines, type_action_feed
 from trailset.plans.text_feeds import add_to_quarantine
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec
 from trailset.sources.logs import LAYOUTS, ActionLogs
-from trailset.sources.parquet import read_days, sized_by_day, write_days
+from trailset.sources.parquet import read_days, write_days
+from trailset.sources.scratch import cached
 from trailset.sources.versioned import VersionedTable
 
 ACTION_SCHEMA = "customer_id bigint, item_id bigint, action_time timestamp_ntz, action_type int"
@@ -19,8 +21,7 @@ SMALL_FILE_BYTES = 16 * 1024 * 1024
 
 def write_by_arrival_day(logs: ActionLogs, path: str) -> None:
     """Write all valid actions under ``dt=<arrival day>``; those without one go to the null partition."""
-    rows = valid_actions(logs).withColumnRenamed("arrival_day", "dt")
-    write_days(sized_by_day(rows), path)
+    write_days(valid_actions(logs).withColumnRenamed("arrival_day", "dt"), path)
 
 
 def read_arrival_days(spark: SparkSession, path: str, first: Day, last: Day) -> DataFrame:
@@ -60,9 +61,9 @@ class ActionStore:
 
     def merge_feed(self, feed: DataFrame, quarantine: str) -> None:
         """Insert each distinct action of a text feed that the store lacks, and quarantine the bad lines."""
-        typed = type_action_feed(feed)
-        add_to_quarantine(typed, quarantine)
-        self.table.insert_missing(self._placed(accepted_lines(typed), origin="feed"), ACTION_COLUMNS)
+        with cached(type_action_feed(feed)) as typed:
+            add_to_quarantine(typed, quarantine)
+            self.table.insert_missing(self._placed(accepted_lines(typed), origin="feed"), ACTION_COLUMNS)
 
     def expire(self, earliest_served_day: Day, spec: HistorySpec = DEFAULT_SPEC) -> None:
         """Delete the actions that no history from ``earliest_served_day`` on can reach.
@@ -93,8 +94,5 @@ class ActionStore:
         )
 
     def _placed(self, actions: DataFrame, origin: str) -> DataFrame:
-        day = F.to_date("action_time")
-        period = day if self.grain == "day" else F.trunc(day, self.grain)
-        # Times outside the years 1 to 9999 join the outermost periods, whose names then still sort as text.
-        period = F.least(F.greatest(period, F.expr("DATE'0001-01-01'")), F.expr("DATE'9999-12-31'"))
+        period = period_start(F.to_date("action_time"), self.grain)
         return actions.select(*ACTION_COLUMNS, F.lit(origin).alias("origin"), period.alias("period"))

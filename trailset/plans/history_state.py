@@ -12,10 +12,11 @@ from trailset.functions.sequences import ENTRIES_TYPE, SEQUENCES, aligned_arrays
 from trailset.operators.actions import timed_between, valid_actions
 from trailset.operators.histories import salted_blocks
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec, as_date
+from trailset.sources.keyed import UpsertTable
 from trailset.sources.logs import ActionLogs
-from trailset.sources.versioned import VersionedTable
 
-SCHEMA = f"customer_id bigint, waiting_for date, entries {ENTRIES_TYPE}"
+SCHEMA = f"customer_id bigint, waiting_for date, due date, entries {ENTRIES_TYPE}"
+KEY = ["customer_id", "waiting_for"]
 ONE_DAY = timedelta(days=1)
 
 
@@ -25,49 +26,57 @@ class HistoryState:
     Keeping only ``max_actions`` entries loses nothing: whatever they displaced is older and expires first.
     An action that arrives before its own day must not displace anything yet, so it is parked in a row of its
     own whose ``waiting_for`` names that day. The row with a null ``waiting_for`` is the history.
+
+    A day rewrites only the customers it concerns: those with a new action, and those with a row that is ``due``
+    because its oldest entry expires or its wait is over. Every ``fold_every`` days superseded rows are cleared out.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: HistorySpec = DEFAULT_SPEC) -> None:
-        self.table = VersionedTable(spark, path, SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, spec: HistorySpec = DEFAULT_SPEC, fold_every: int = 14) -> None:
+        self.table = UpsertTable(spark, path, SCHEMA, KEY, fold_every)
         self.spec = spec
 
     @property
     def last_day(self) -> date | None:
         """The last partition day taken in, or ``None`` before ``start``."""
-        day = self.table.progress.get("last_day")
-        return as_date(day) if day else None
+        return None if self.table.last_batch is None else date.fromordinal(self.table.last_batch)
 
     def start(self, logs: ActionLogs, before: Day) -> None:
         """Fill a new table from all partition days before ``before``. A started table is left as it is."""
         if self.last_day is None:
-            last_day = as_date(before) - ONE_DAY
-            self._take_in(logs.arrived_between(None, last_day), last_day)
+            day = as_date(before) - ONE_DAY
+            self._upsert(self._blocks(valid_actions(logs.arrived_between(None, day)), day), day)
 
     def apply_day(self, logs: ActionLogs, day: Day) -> None:
         """Take in the next partition day, reading no other. A day that was applied before is skipped."""
         day = as_date(day)
         if self.last_day is None or day > self.last_day + ONE_DAY:
             raise ValueError(f"cannot apply {day}: the last day applied is {self.last_day}")
-        if day > self.last_day:
-            self._take_in(logs.arrived_between(day, day), day)
+        if day <= self.last_day:
+            return
+        arrived, today = valid_actions(logs.arrived_between(day, day)), day_literal(day)
+        due = self.table.versions().where(F.col("due") == today)
+        stored = (
+            self.table.read(matching=arrived.select("customer_id").union(due.select("customer_id")))
+            .where(F.isnull("waiting_for") | (F.col("waiting_for") >= today))
+            .select("customer_id", F.nullif("waiting_for", today).alias("waiting_for"), "entries")
+        )
+        self._upsert(stored.unionByName(self._blocks(arrived, day)), day)
 
     def histories(self) -> DataFrame:
         """``(customer_id, last_action_time, action_items, action_types)`` for each non-empty history."""
-        current = self.table.read().where("waiting_for IS NULL")
+        current = self.table.read().where("waiting_for IS NULL AND size(entries) > 0")
         return current.select("customer_id", last_action_time(), *aligned_arrays(*SEQUENCES))
 
-    def _take_in(self, partitions: ActionLogs, last_day: date) -> None:
-        window_start = self.spec.window_start(last_day + ONE_DAY)
-        still_waiting = F.when(F.col("waiting_for") > day_literal(last_day), F.col("waiting_for"))
-        keys = ["customer_id", "waiting_for"]
-
-        arrived = timed_between(valid_actions(partitions), window_start)
-        arrived = arrived.withColumn("waiting_for", F.to_date("action_time")).withColumn("waiting_for", still_waiting)
-        blocks = salted_blocks(arrived, keys, self.spec.max_actions)
-        stored = self.table.read().withColumn("waiting_for", still_waiting)
-        merged = stored.unionByName(blocks).groupBy(*keys).agg(merge_newest(self.spec.max_actions))
-
-        oldest = midnight(day_literal(window_start))
-        alive = merged.where(F.col("entries")[0]["action_time"] >= oldest)
-        unexpired = alive.withColumn("entries", F.filter("entries", lambda entry: entry["action_time"] >= oldest))
-        self.table.replace(unexpired, last_day=last_day.isoformat())
+    def _blocks(self, arrived: DataFrame, day: date) -> DataFrame:
+        own_day = F.to_date("action_time")
+        unexpired = timed_between(arrived, self.spec.window_start(day + ONE_DAY))
+        keyed = unexpired.withColumn("waiting_for", F.when(own_day > day_literal(day), own_day))
+        return salted_blocks(keyed, KEY, self.spec.max_actions)
+
+    def _upsert(self, blocks: DataFrame, day: date) -> None:
+        oldest = midnight(day_literal(self.spec.window_start(day + ONE_DAY)))
+        unexpired = F.filter(merge_newest(self.spec.max_actions), lambda entry: entry["action_time"] >= oldest)
+        expiry = F.date_add(F.expr("to_date(try_element_at(entries, -1).action_time)"), self.spec.lookback_days)
+        rows = blocks.groupBy(*KEY).agg(unexpired.alias("entries")).withColumn("due", F.coalesce("waiting_for", expiry))
+        # Histories that have run empty and parked rows that have been merged are never due again.
+        self.table.upsert(rows, batch_id=day.toordinal(), keep=F.col("due") > day_literal(day))

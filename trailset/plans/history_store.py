@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailset.functions.clock import day_text
-from trailset.functions.sequences import SEQUENCES, padded
+from trailset.functions.sequences import SEQUENCES, padded_sequences
 from trailset.operators.actions import valid_actions
 from trailset.operators.deltas import DELTA_SCHEMA, decode_deltas, encode_deltas
 from trailset.operators.histories import point_in_time_histories
@@ -18,7 +18,7 @@ from trailset.operators.impressions import customer_days, shown_items
 from trailset.operators.training_rows import training_rows
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec
 from trailset.sources.logs import ActionLogs
-from trailset.sources.parquet import read_days, sized_by_day, write_days
+from trailset.sources.parquet import read_days, write_days
 
 HISTORY_SCHEMA = (
     "dt string, customer_id bigint, history_length int, action_items array<bigint>, action_types array<int>"
@@ -34,7 +34,7 @@ def write_sparse_histories(
     rows = histories.select(
         day_text("day").alias("dt"), "customer_id", F.size("action_items").alias("history_length"), *SEQUENCES
     )
-    write_days(sized_by_day(rows), path)
+    write_days(rows, path)
     return read_days(impressions.sparkSession, path, HISTORY_SCHEMA)
 
 
@@ -43,7 +43,7 @@ def write_sparse_training_set(
 ) -> None:
     """Store a training set as the two tables ``folder/histories`` and ``folder/shown_items``."""
     write_sparse_histories(impressions, logs, f"{folder}/histories", spec)
-    write_days(sized_by_day(shown_items(impressions).drop("day", "list_position")), f"{folder}/shown_items")
+    write_days(shown_items(impressions).drop("day", "list_position"), f"{folder}/shown_items")
 
 
 def read_dense_training_set(
@@ -60,12 +60,13 @@ def write_deltas(
     impressions: DataFrame, logs: ActionLogs, path: str, spec: HistorySpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Write the delta of every customer-day by ``dt``, and return the table as written."""
-    write_days(sized_by_day(encode_deltas(valid_actions(logs), customer_days(impressions), spec)), path)
+    write_days(encode_deltas(valid_actions(logs), customer_days(impressions), spec), path)
     return read_days(impressions.sparkSession, path, DELTA_SCHEMA)
 
 
 def rebuild_from_deltas(spark: SparkSession, path: str, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
     """The padded history of every customer-day from a delta store alone, and how many deltas it drew on."""
     histories = decode_deltas(read_days(spark, path, DELTA_SCHEMA), spec)
-    rows = histories.select(day_text("day").alias("dt"), "customer_id", "deltas_used", *SEQUENCES)
-    return rows.withColumns({name: padded(F.col(name), spec.max_actions) for name in SEQUENCES})
+    return histories.select(
+        day_text("day").alias("dt"), "customer_id", "deltas_used", *padded_sequences(spec.max_actions)
+    )

@@ -9,8 +9,8 @@ from trailset.functions.parsing import parse_day
 from trailset.operators.feeds import accepted_lines, latest_rankings, type_impression_feed
 from trailset.operators.skew import lookup_join
 from trailset.plans.text_feeds import add_to_quarantine
-from trailset.sources.folders import stage
 from trailset.sources.schemas import conform
+from trailset.sources.scratch import cached, stage
 from trailset.sources.versioned import VersionedTable
 
 SCHEMA = (
@@ -41,15 +41,14 @@ class ImpressionStore:
 
     def upsert_feed(self, feed: DataFrame, quarantine: str) -> None:
         """Let the last line of each ranking replace all its stored rows, rewriting only the days concerned."""
-        typed = type_impression_feed(feed)
-        add_to_quarantine(typed, quarantine)
-        updates = latest_rankings(accepted_lines(typed).where("ranking_id IS NOT NULL"))
-
-        stored = self.table.read()
-        delivery = F.struct("received_at", "line_id")
+        stored, delivery = self.table.read(), F.struct("received_at", "line_id")
         applied = stored.where("line_id IS NOT NULL").select("ranking_id", delivery.alias("applied"))
-        newer = updates.join(applied, "ranking_id", "left").where(F.isnull("applied") | (delivery > F.col("applied")))
-        winners = stage(_dated(newer).select(stored.columns), "ranking-updates")
+        is_newer = F.isnull("applied") | (delivery > F.col("applied"))
+        with cached(type_impression_feed(feed)) as typed:
+            add_to_quarantine(typed, quarantine)
+            updates = latest_rankings(accepted_lines(typed).where("ranking_id IS NOT NULL"))
+            newer = updates.join(applied, "ranking_id", "left").where(is_newer)
+            winners = stage(_dated(newer).select(stored.columns), "ranking-updates")
 
         replaced = stored.select("ranking_id", "day").distinct().join(winners, "ranking_id", "semi")
         touched = self.table.partitions_of(replaced.select("day").union(winners.select("day")))

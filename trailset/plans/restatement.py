@@ -11,18 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailset.functions.clock import day_literal, day_text
-from trailset.functions.sequences import SEQUENCES, aligned_arrays, merge_newest, newest, zipped_entries
+from trailset.functions.sequences import ALIGNED_FIELDS, SEQUENCES, aligned_arrays, merge_newest, newest, zipped_entries
 from trailset.operators.actions import valid_actions
 from trailset.operators.histories import day_range, lookback_spans, pack_blocks, point_in_time_histories
 from trailset.operators.impressions import customer_days
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec
-from trailset.sources.folders import stage
 from trailset.sources.logs import ActionLogs
+from trailset.sources.scratch import stage
 from trailset.sources.versioned import VersionedTable
 
+# ``late`` is aligned with the other arrays and true for late entries; it is empty while there are none.
 SCHEMA = (
     "dt date, customer_id bigint, "
-    "entries array<struct<action_time:timestamp_ntz,action_type:int,item_id:bigint,late:boolean>>"
+    "action_times array<timestamp_ntz>, action_types array<int>, action_items array<bigint>, late array<boolean>"
 )
 KEY = ["dt", "customer_id"]
 
@@ -43,29 +44,35 @@ class RestatableHistories:
         days = customer_days(impressions)
         first, last = day_range(days)
         doubtful = _delayed() & (F.col("arrival_day") >= day_literal(first))
-        certain = point_in_time_histories(valid_actions(logs).where(~doubtful), days, self.spec, (first, last))
-        just_in_time = self._delayed_blocks(logs, days, first, arrived=F.col("arrival_day") < F.col("day"))
-        parts = certain.select("customer_id", "day", zipped_entries()).unionByName(just_in_time)
-        self.table.replace(self._merged(parts, late=False))
+        just_in_time = self._delayed_entries(logs, days, first, arrived=F.col("arrival_day") < F.col("day"))
+        spans = days.join(just_in_time.hint("merge"), ["customer_id", "day"], "left")
+        certain = point_in_time_histories(valid_actions(logs).where(~doubtful), spans, self.spec, (first, last))
+        # Without delayed entries the merge is null, and the history stays as it was cut.
+        merged = certain.withColumn("entries", newest(F.concat("entries", zipped_entries()), self.spec.max_actions))
+        arrays = {name: F.coalesce(*aligned_arrays(name), name) for name in ALIGNED_FIELDS}
+        self.table.replace(merged.withColumns({**arrays, "dt": F.col("day"), "late": F.array().cast("array<boolean>")}))
 
     def merge_late_actions(self, logs: ActionLogs) -> DataFrame:
         """Upsert the histories that late actions change, and return those whose sequences now differ."""
         stored = self.table.read()
         days, first = stored.selectExpr("customer_id", "dt AS day"), min(self.table.partitions(), default=None)
-        blocks = self._delayed_blocks(logs, days, first, arrived=F.col("arrival_day") >= F.col("day"))
-        on_time = F.filter("old_entries", lambda entry: ~entry["late"])
+        delayed = self._delayed_entries(logs, days, first, arrived=F.col("arrival_day") >= F.col("day"))
+        late = F.transform("entries", lambda entry: entry.withField("late", F.lit(True)))
+        on_time = F.filter("old", lambda entry: entry["late"].isNull())
         corrected = (
-            stored.withColumnRenamed("entries", "old_entries")
-            .join(self._merged(blocks, late=True).hint("merge"), KEY)
-            .withColumn("entries", newest(F.concat(on_time, "entries"), self.spec.max_actions))
-        )
-        differs = "entries.item_id != old_entries.item_id OR entries.action_type != old_entries.action_type"
-        changed = stage(
-            corrected.where("entries != old_entries").selectExpr(
-                *KEY, "entries", "size(old_entries) AS old_length", f"({differs}) AS restated"
-            ),
-            "restated-histories",
+            stored.join(delayed.withColumnRenamed("day", "dt").hint("merge"), KEY)
+            .withColumn("old", zipped_entries("late"))
+            .withColumn("entries", newest(F.concat(on_time, late), self.spec.max_actions))
+            .select(
+                *KEY,
+                *aligned_arrays(*ALIGNED_FIELDS),
+                "entries.late",
+                F.size("old").alias("old_length"),
+                F.expr("entries != old AS changed"),
+                F.expr("entries.item_id != old.item_id OR entries.action_type != old.action_type AS restated"),
+            )
         )
+        changed = stage(corrected, "corrected-histories").where("changed")
         touched = self.table.partitions_of(changed)
         if touched:
             unchanged = self.table.read(touched).join(changed, KEY, "anti")
@@ -74,17 +81,19 @@ class RestatableHistories:
             day_text("dt").alias("dt"),
             "customer_id",
             "old_length",
-            F.size("entries").alias("new_length"),
-            *aligned_arrays(*SEQUENCES),
+            F.size("action_items").alias("new_length"),
+            *SEQUENCES,
         )
 
     def histories(self) -> DataFrame:
-        return self.table.read().select(day_text("dt").alias("dt"), "customer_id", *aligned_arrays(*SEQUENCES))
+        """``(dt, customer_id, action_items, action_types)`` as currently stored."""
+        return self.table.read().select(day_text("dt").alias("dt"), "customer_id", *SEQUENCES)
 
-    def _delayed_blocks(self, logs: ActionLogs, days: DataFrame, first: Day | None, arrived: Column) -> DataFrame:
-        """``(customer_id, day, entries)``: blocks of the delayed actions delivered from ``first`` on, for each day.
+    def _delayed_entries(self, logs: ActionLogs, days: DataFrame, first: Day | None, arrived: Column) -> DataFrame:
+        """``(customer_id, day, entries)``: for each day, the newest delayed actions delivered from ``first`` on.
 
-        Whether a block had ``arrived`` depends on the day it is for, so these few blocks take a range join.
+        Whether an action had ``arrived`` depends on the day it is for, so these few take a range join, packed into
+        blocks. Blocks that lie behind a full history of newer ones are left out of the merge.
         """
         actions = valid_actions(logs.arrived_between(first, None))
         delayed = actions.where(_delayed()).withColumn("action_day", F.to_date("action_time"))
@@ -100,14 +109,10 @@ class RestatableHistories:
             .where(in_span & arrived)
             .withColumn("newer", F.coalesce(F.sum(F.size("entries")).over(later_days), F.lit(0)))
             .where(F.col("newer") < self.spec.max_actions)
-            .select("customer_id", "day", "entries")
+            .groupBy("customer_id", "day")
+            .agg(merge_newest(self.spec.max_actions))
         )
 
-    def _merged(self, blocks: DataFrame, late: bool) -> DataFrame:
-        merged = blocks.groupBy(F.col("day").alias("dt"), "customer_id").agg(merge_newest(self.spec.max_actions))
-        flagged = F.transform("entries", lambda entry: entry.withField("late", F.lit(late)))
-        return merged.withColumn("entries", flagged)
-
 
 def _delayed() -> Column:
     """Whether an action arrived after its own day. One with no known arrival day counts as punctual."""

@@ -20,13 +20,12 @@ from trailset.operators.actions import unified_actions
 from trailset.operators.histories import histories_since_cutoff
 from trailset.operators.impressions import list_elements
 from trailset.operators.training_rows import single_history_rows
-from trailset.plans.training_set import TWO_LEVEL_LISTS, JobResult, reported
-from trailset.session import overridden
+from trailset.plans.training_set import JobResult, reported
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec
-from trailset.sources.folders import stage
 from trailset.sources.logs import ActionLogs
-from trailset.sources.parquet import write_table
+from trailset.sources.parquet import PADDED_ROWS, write_table
 from trailset.sources.schemas import conform
+from trailset.sources.scratch import stage
 
 
 def unify_actions(clicks: DataFrame, carts: DataFrame, orders: DataFrame) -> DataFrame:
@@ -96,6 +95,5 @@ def run_single_cutoff(
     with timed("training_data_creation_sec"):
         rows = attach_recent_actions(elements, recent, spec.max_actions)
         if output is not None:
-            with overridden(rows.sparkSession, TWO_LEVEL_LISTS):
-                rows = write_table(rows, output)
+            rows = write_table(rows, output, **PADDED_ROWS)
     return reported("single-cutoff run", rows, metrics)

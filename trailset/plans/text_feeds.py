@@ -14,10 +14,10 @@ from trailset.operators.feeds import (
     type_action_feed,
     type_impression_feed,
 )
-from trailset.operators.impressions import shown_items
 from trailset.plans.training_set import JobResult, read_training_set, reported, write_training_rows
 from trailset.settings import DEFAULT_SPEC, HistorySpec
 from trailset.sources.parquet import count_rows, write_table
+from trailset.sources.scratch import cached
 from trailset.sources.versioned import VersionedTable
 
 
@@ -33,10 +33,11 @@ class SortedLines(NamedTuple):
 
 def write_sorted_lines(typed: DataFrame, folder: str) -> SortedLines:
     """Write a typed feed to ``folder/accepted`` and, with original text and reason, ``folder/quarantine``."""
-    return SortedLines(
-        accepted=write_table(accepted_lines(typed), f"{folder}/accepted"),
-        quarantine=write_table(rejected_lines(typed), f"{folder}/quarantine"),
-    )
+    with cached(typed):
+        return SortedLines(
+            accepted=write_table(accepted_lines(typed), f"{folder}/accepted"),
+            quarantine=write_table(rejected_lines(typed), f"{folder}/quarantine"),
+        )
 
 
 def add_to_quarantine(typed: DataFrame, path: str) -> VersionedTable:
@@ -55,8 +56,8 @@ def build_training_set_from_feeds(
     """
     typed = {"impression_feed": type_impression_feed(impression_feed), "action_feed": type_action_feed(action_feed)}
     lines = {feed: write_sorted_lines(rows, f"{folder}/{feed}") for feed, rows in typed.items()}
-    shown = shown_items(latest_rankings(lines["impression_feed"].accepted))
-    write_training_rows(shown, lines["action_feed"].accepted, f"{folder}/training_set", spec)
+    rankings = latest_rankings(lines["impression_feed"].accepted)
+    write_training_rows(rankings, lines["action_feed"].accepted, f"{folder}/training_set", spec)
     written = read_training_set(impression_feed.sparkSession, f"{folder}/training_set")
 
     tables = {"training_rows": written}

@@ -18,22 +18,17 @@ from pyspark.sql import functions as F
 from trailset.functions.sequences import occurrences
 from trailset.operators.actions import valid_actions
 from trailset.operators.histories import point_in_time_histories
-from trailset.operators.impressions import shown_items
+from trailset.operators.impressions import shown_carousels, shown_items
 from trailset.operators.skew import prune_to_customers
 from trailset.operators.training_rows import CUSTOMER_DAY, plan_files, training_rows_by_file
-from trailset.session import overridden
 from trailset.settings import ACTION_TYPES, DEFAULT_SPEC, Day, HistorySpec, as_date
 from trailset.sources.folders import Folder
 from trailset.sources.logs import ActionLogs, in_partitions
-from trailset.sources.parquet import count_rows, no_rows, read_days, write_days
+from trailset.sources.parquet import PADDED_ROWS, count_rows, no_rows, read_days, write_parquet
 from trailset.sources.schemas import TRAINING_SET, conform
 
 logger = logging.getLogger(__name__)
 
-# Parquet's two-level list layout, which Spark, Arrow and DuckDB all read. It has no wrapper group around each
-# element, and that nearly halves the time of encoding the padded arrays, the largest cost of the job.
-TWO_LEVEL_LISTS = {"spark.sql.parquet.writeLegacyFormat": "true"}
-
 
 class VolumeError(RuntimeError):
     """The written output does not have one row per shown item."""
@@ -63,7 +58,7 @@ def build_training_set(
     """Write the training rows of all impression days to the new folder ``output``."""
     logs = ActionLogs(clicks, carts, orders)
     impressions = conform(impressions, "impression_log")
-    rows_by_day = write_training_rows(shown_items(impressions), valid_actions(logs), output, spec)
+    rows_by_day = write_training_rows(impressions, valid_actions(logs), output, spec)
     written = read_training_set(impressions.sparkSession, output)
     return reported("training set", written, _checked_volumes(impressions, logs, written, rows_by_day))
 
@@ -85,7 +80,7 @@ def run_day(
     logs = ActionLogs(clicks, carts, orders).arrived_between(spec.window_start(day), day - timedelta(days=1))
     impressions = conform(impressions, "impression_log").where(F.col("dt") == day.isoformat())
     actions = prune_to_customers(valid_actions(logs), impressions)
-    rows_by_day = write_training_rows(shown_items(impressions), actions, output, spec, replace=True)
+    rows_by_day = write_training_rows(impressions, actions, output, spec, replace=True)
     written = read_training_set(impressions.sparkSession, output, between=(day, day))
     return reported(f"run of {day}", written, _checked_volumes(impressions, logs, written, rows_by_day))
 
@@ -106,15 +101,17 @@ def backfill(
     One step reads the actions once for ``days_per_step`` days and then records those days under
     ``output/_complete``. Whatever a stopped step left behind has no record, so the next run replaces it.
     """
+    if days_per_step < 1:
+        raise ValueError(f"days_per_step must be positive, got {days_per_step}")
     actions = valid_actions(ActionLogs(clicks, carts, orders))
-    shown = shown_items(conform(impressions, "impression_log").where(in_partitions("dt", first_day, last_day)))
+    impressions = conform(impressions, "impression_log").where(in_partitions("dt", first_day, last_day))
     records = Folder(impressions.sparkSession, f"{output}/_complete")
     records.create()
-    pending = _rows_by_day(shown.where(~F.col("dt").isin(records.names())))
+    pending = _rows_by_day(impressions.where(~F.col("dt").isin(records.names())))
     days = sorted(pending)
     for start in range(0, len(days), days_per_step):
         step = {day: pending[day] for day in days[start : start + days_per_step]}
-        _write_counted(shown.where(F.col("dt").isin(list(step))), step, actions, output, spec, replace=True)
+        _write_counted(impressions.where(F.col("dt").isin(list(step))), step, actions, output, spec, replace=True)
         for day, rows in step.items():
             records.publish_text(day, json.dumps({"training_rows": rows}))
         logger.info("backfill completed %s to %s", min(step), max(step))
@@ -137,28 +134,28 @@ def daily_summary(training_set: DataFrame) -> DataFrame:
 
 
 def write_training_rows(
-    shown: DataFrame,
+    impressions: DataFrame,
     actions: DataFrame,
     output: str,
     spec: HistorySpec,
     replace: bool = False,
     batch_id: int | None = None,
 ) -> dict[str, int]:
-    """Write the rows for ``shown`` items and return how many each day has.
+    """Write a row for each shown item of ``impressions`` and return how many each day has.
 
     With a ``batch_id`` they go to a sub-folder of their day, beside those of a stream's other batches.
     """
-    rows_by_day = _rows_by_day(shown)
-    _write_counted(shown, rows_by_day, actions, output, spec, replace, batch_id)
+    rows_by_day = _rows_by_day(impressions)
+    _write_counted(impressions, rows_by_day, actions, output, spec, replace, batch_id)
     return rows_by_day
 
 
-def _rows_by_day(shown: DataFrame) -> dict[str, int]:
-    return dict(shown.groupBy("dt").count().collect())
+def _rows_by_day(impressions: DataFrame) -> dict[str, int]:
+    return dict(shown_items(impressions).groupBy("dt").count().collect())
 
 
 def _write_counted(
-    shown: DataFrame,
+    impressions: DataFrame,
     rows_by_day: Mapping[str, int],
     actions: DataFrame,
     output: str,
@@ -166,19 +163,16 @@ def _write_counted(
     replace: bool,
     batch_id: int | None = None,
 ) -> None:
-    spark = shown.sparkSession
+    spark = impressions.sparkSession
     if not rows_by_day:
-        write_days(no_rows(spark, TRAINING_SET), output, replace)
+        write_parquet(no_rows(spark, TRAINING_SET), output, ["dt"], replace)
         return
-    days = min(rows_by_day), max(rows_by_day)
-    histories = point_in_time_histories(actions, shown.select(*CUSTOMER_DAY).distinct(), spec, days)
+    carousels, days = shown_carousels(impressions), (min(rows_by_day), max(rows_by_day))
+    histories = point_in_time_histories(actions, carousels.select(*CUSTOMER_DAY).distinct(), spec, days)
     files_by_day = plan_files(rows_by_day, spark.sparkContext.defaultParallelism)
-    rows = training_rows_by_file(shown, histories, spec.max_actions, files_by_day)
-    with overridden(spark, TWO_LEVEL_LISTS):
-        if batch_id is None:
-            write_days(rows, output, replace)
-        else:
-            write_days(rows.withColumn("batch_id", F.lit(batch_id)), output, replace, ["dt", "batch_id"])
+    rows = training_rows_by_file(carousels, histories, spec.max_actions, files_by_day)
+    batch = {} if batch_id is None else {"batch_id": F.lit(batch_id)}
+    write_parquet(rows.withColumns(batch), output, ["dt", *batch], replace, **PADDED_ROWS)
 
 
 def _checked_volumes(

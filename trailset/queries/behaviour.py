@@ -77,7 +77,8 @@ OPEN_CARTS_POINT_IN_TIME_SQL = f"""
         FROM customer_days d JOIN cart_log USING (customer_id)
         WHERE config_id IS NOT NULL AND occurred_at >= day - 365 AND occurred_at < day GROUP BY ALL)
     SELECT dt, customer_id, item_id, last_cart_time, EXISTS (
-        SELECT 1 FROM shown s WHERE s.dt = c.dt AND s.customer_id = c.customer_id AND s.item_id = c.item_id) AS was_shown
+        SELECT 1 FROM shown s WHERE s.dt = c.dt AND s.customer_id = c.customer_id AND s.item_id = c.item_id
+    ) AS was_shown
     FROM carted c WHERE NOT EXISTS (
         SELECT 1 FROM order_log o WHERE o.customer_id = c.customer_id AND o.config_id = c.item_id
                                     AND o.occurred_at >= c.last_cart_time AND o.occurred_at < c.day)"""
@@ -128,13 +129,16 @@ def item_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 ITEM_MIX_DRIFT_SQL = f"""
     WITH {ACTION_TERMS},
     shares AS (
-        SELECT action_type, week, item_id, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY action_type, week) AS p
-        FROM (SELECT *, date_trunc('week', action_time)::DATE AS week FROM actions) GROUP BY action_type, week, item_id),
+        SELECT action_type, week, item_id, count(*) AS n,
+               count(*) / sum(count(*)) OVER (PARTITION BY action_type, week) AS p
+        FROM (SELECT *, date_trunc('week', action_time)::DATE AS week FROM actions)
+        GROUP BY action_type, week, item_id),
     compared AS (
         SELECT *, (coalesce(p, 0) + coalesce(q, 0)) / 2 AS middle
         FROM shares FULL JOIN (SELECT action_type, week + 7 AS week, item_id, p AS q FROM shares)
         USING (action_type, week, item_id))
-    SELECT action_type, week::VARCHAR AS week_start, sum(n)::BIGINT AS actions, count(*) FILTER (q IS NULL) AS entering_items,
+    SELECT action_type, week::VARCHAR AS week_start, sum(n)::BIGINT AS actions,
+           count(*) FILTER (q IS NULL) AS entering_items,
            (sum(p * log2(p / middle)) + sum(q * log2(q / middle))) / 2 AS divergence
     FROM compared GROUP BY action_type, week HAVING count(p) > 0 AND count(q) > 0"""
 

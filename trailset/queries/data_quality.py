@@ -14,10 +14,10 @@ from trailset.queries.common import (
 )
 from trailset.reports import quality, volumes
 from trailset.settings import Day
-from trailset.sources.folders import scratch_folder
 from trailset.sources.logs import read_action_logs, read_impressions
 from trailset.sources.parquet import write_table
 from trailset.sources.schemas import INPUT_SCHEMAS
+from trailset.sources.scratch import scratch_folder
 
 
 def run_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,8 @@ DAILY_VOLUME_CHECK_SQL = f"""
         FROM (SELECT source_table, raw_dt FROM log_rows UNION ALL SELECT 'impression_log', dt FROM impression_log)
         GROUP BY ALL),
     calendar AS (
-        SELECT source_table, min(day) AS first_day, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+        SELECT source_table, min(day) AS first_day,
+               unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
         FROM delivered GROUP BY source_table),
     counted AS (
         SELECT source_table, day::VARCHAR AS dt, coalesce(n, 0) AS row_count,

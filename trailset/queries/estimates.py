@@ -8,9 +8,9 @@ from trailset.operators.audiences import similar_audiences
 from trailset.queries.common import ACTION_TERMS, DAY_AFTER_PERIOD, TERMS, read_actions, read_histories
 from trailset.reports import estimates
 from trailset.settings import Day
-from trailset.sources.folders import scratch_folder
 from trailset.sources.logs import read_impressions
 from trailset.sources.parquet import write_table
+from trailset.sources.scratch import scratch_folder
 
 
 def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,8 @@ def approx_lookback_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXACT_LOOKBACK_REACH_SQL = f"""
     WITH {TERMS}
-    SELECT dt, count(action_time) AS actions, count(DISTINCT customer_id) AS customers, count(DISTINCT item_id) AS products
+    SELECT dt, count(action_time) AS actions,
+           count(DISTINCT customer_id) AS customers, count(DISTINCT item_id) AS products
     FROM (SELECT DISTINCT dt, day FROM carousels WHERE day IS NOT NULL)
     LEFT JOIN actions ON action_time >= day - 365 AND action_time < day GROUP BY dt"""
 

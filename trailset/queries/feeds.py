@@ -9,8 +9,8 @@ from trailset.plans.action_store import ActionStore
 from trailset.plans.impression_store import ImpressionStore
 from trailset.plans.text_feeds import build_training_set_from_feeds, write_sorted_lines
 from trailset.queries.common import ACTION_TERMS, ARRAYS, day_sql, entries_sql, read_actions, training_rows_sql
-from trailset.sources.folders import scratch_folder
-from trailset.sources.logs import read_feed, read_impressions
+from trailset.sources.logs import read_feed, read_feeds, read_impressions
+from trailset.sources.scratch import scratch_folder
 
 
 def _id_sql(text: str) -> str:
@@ -83,8 +83,7 @@ IMPRESSION_FEED_ENFORCE_SCHEMA_SQL = f"""
 
 def training_set_from_text_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write training rows from the two text feeds alone, setting malformed lines aside."""
-    feeds = [read_feed(spark, data_dir, table) for table in ("impression_feed", "action_feed")]
-    return build_training_set_from_feeds(*feeds, scratch_folder(spark, "feed-training-set")).rows
+    return build_training_set_from_feeds(*read_feeds(spark, data_dir), scratch_folder(spark, "feed-training-set")).rows
 
 
 TRAINING_SET_FROM_TEXT_FEEDS_SQL = f"""
@@ -124,6 +123,8 @@ def ranking_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RANKING_LABEL_UPSERT_SQL = f"""
     WITH {IMPRESSION_LINE_TERMS},
-    updates AS (SELECT dt, ranking_id, customer_id, impressions, line_id FROM last_versions WHERE ranking_id IS NOT NULL)
+    updates AS (
+        SELECT dt, ranking_id, customer_id, impressions, line_id FROM last_versions WHERE ranking_id IS NOT NULL)
     SELECT * FROM updates
-    UNION ALL SELECT dt, ranking_id, customer_id, impressions, NULL FROM impression_log ANTI JOIN updates USING (ranking_id)"""
+    UNION ALL
+    SELECT dt, ranking_id, customer_id, impressions, NULL FROM impression_log ANTI JOIN updates USING (ranking_id)"""

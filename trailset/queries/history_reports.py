@@ -42,7 +42,8 @@ HISTORY_LENGTH_TRADEOFF_SQL = f"""
     counted AS (
         SELECT lookback_days, count(action_time) AS n
         FROM (SELECT *, unnest([30, 90, 365]) AS lookback_days FROM customer_days) d
-        LEFT JOIN actions a ON a.customer_id = d.customer_id AND action_time >= day - lookback_days AND action_time < day
+        LEFT JOIN actions a
+          ON a.customer_id = d.customer_id AND action_time >= day - lookback_days AND action_time < day
         GROUP BY lookback_days, d.customer_id, day)
     SELECT lookback_days, max_actions, count(*) FILTER (n = 0) AS cold_days,
            count(*) FILTER (n > max_actions) AS truncated_days,
@@ -146,7 +147,8 @@ RANKING_QUALITY_BY_DAY_SQL = f"""
     WITH {TERMS}, {_LOCATED_TERM},
     ranked AS (
         SELECT *, row_number() OVER (
-            PARTITION BY carousel, ranker ORDER BY if(ranker = 'recency', first_place, 0) NULLS LAST, list_position) AS rank
+            PARTITION BY carousel, ranker
+            ORDER BY if(ranker = 'recency', first_place, 0) NULLS LAST, list_position) AS rank
         FROM (SELECT *, unnest(['logged', 'recency']) AS ranker FROM located)),
     hits AS (
         SELECT *, row_number() OVER (PARTITION BY carousel, ranker ORDER BY rank) AS ideal FROM ranked WHERE is_order),

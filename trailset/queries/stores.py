@@ -23,8 +23,8 @@ from trailset.queries.common import (
     ranked_sql,
 )
 from trailset.settings import Day, as_date
-from trailset.sources.folders import scratch_folder
 from trailset.sources.logs import read_action_logs, read_impressions
+from trailset.sources.scratch import scratch_folder
 
 MONTH_START = "2025-02-01"
 

@@ -8,11 +8,11 @@ from trailset.queries.common import ACTION_TERMS, ARRAYS, DAY_AFTER_PERIOD, IMPR
 from trailset.queries.feeds import ACTION_LINE_TERMS
 from trailset.queries.training_sets import TRAINING_SET_POINT_IN_TIME_SQL, UNIFY_ACTIONS_SQL
 from trailset.settings import DEFAULT_SPEC, Day
-from trailset.sources.folders import scratch_folder
 from trailset.sources.logs import read_action_logs
 from trailset.sources.parquet import read_if_written
 from trailset.sources.schemas import TRAINING_SET
-from trailset.streaming import ingest, live_tables
+from trailset.sources.scratch import scratch_folder
+from trailset.streaming import ingest, live_tables, purchases
 from trailset.streaming.runtime import StreamRun, stream_action_logs, stream_table
 
 
@@ -60,8 +60,8 @@ def stream_shown_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the stream of carousels with the stream of orders, to confirm purchases of shown items."""
     output, run = _output_and_run(spark, "order-matches")
     streams = [stream_table(spark, data_dir, table) for table in ("impression_log", "order_log")]
-    ingest.start_matching_orders(*streams, output, run).awaitTermination()
-    return read_if_written(spark, output, ingest.MATCH_SCHEMA)
+    purchases.start_matching_orders(*streams, output, run).awaitTermination()
+    return purchases.read_matches(spark, output)
 
 
 STREAM_SHOWN_ORDER_MATCH_SQL = f"""

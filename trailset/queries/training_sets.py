@@ -21,22 +21,14 @@ from trailset.queries.common import (
 )
 from trailset.reports.quality import validate_training_set
 from trailset.settings import Day
-from trailset.sources.folders import scratch_folder
-from trailset.sources.logs import read_action_logs, read_impressions, read_table
-
-
-def _action_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, table) for table in ("click_log", "cart_log", "order_log")]
-
-
-def _four_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_impressions(spark, data_dir), *_action_tables(spark, data_dir)]
+from trailset.sources.logs import read_action_logs, read_impressions, read_logs
+from trailset.sources.scratch import scratch_folder
 
 
 def training_set_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one training row per shown item, with the customer's last 1000 actions before that day."""
     output = scratch_folder(spark, "training-set")
-    return training_set.build_training_set(*_four_inputs(spark, data_dir), output).rows
+    return training_set.build_training_set(*read_logs(spark, data_dir), output).rows
 
 
 TRAINING_SET_POINT_IN_TIME_SQL = f"WITH {TERMS} {training_rows_sql()}"
@@ -44,7 +36,7 @@ TRAINING_SET_POINT_IN_TIME_SQL = f"WITH {TERMS} {training_rows_sql()}"
 
 def training_set_daily_run(spark: SparkSession, data_dir: str, day: Day = CUTOFF) -> DataFrame:
     """Write one day's training rows from the partitions that had arrived before that day."""
-    return training_set.run_day(*_four_inputs(spark, data_dir), scratch_folder(spark, "daily-run"), day).rows
+    return training_set.run_day(*read_logs(spark, data_dir), scratch_folder(spark, "daily-run"), day).rows
 
 
 TRAINING_SET_DAILY_RUN_SQL = f"""
@@ -57,7 +49,7 @@ TRAINING_SET_DAILY_RUN_SQL = f"""
 
 def training_set_backfill_resume(spark: SparkSession, data_dir: str, stop_after: Day = CUTOFF) -> DataFrame:
     """Backfill up to ``stop_after``, resume over all days, and summarise each written day."""
-    inputs, output = _four_inputs(spark, data_dir), scratch_folder(spark, "backfill")
+    inputs, output = read_logs(spark, data_dir), scratch_folder(spark, "backfill")
     training_set.backfill(*inputs, output, last_day=stop_after)
     training_set.backfill(*inputs, output)
     return training_set.daily_summary(training_set.read_training_set(spark, output))
@@ -85,7 +77,7 @@ TRAINING_SET_FROM_SPARSE_STORE_SQL = f"WITH {TERMS} {training_rows_sql(length=50
 
 def training_set_single_cutoff(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
     """One unchecked row per list element, with one history per customer for all impression days."""
-    return single_cutoff.run_single_cutoff(*_four_inputs(spark, data_dir), cutoff).rows
+    return single_cutoff.run_single_cutoff(*read_logs(spark, data_dir), cutoff).rows
 
 
 TRAINING_SET_SINGLE_CUTOFF_SQL = f"""
@@ -99,7 +91,7 @@ TRAINING_SET_SINGLE_CUTOFF_SQL = f"""
 def training_set_validation(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
     """Write the single-cutoff training set and count the written rows that fail each check."""
     output = scratch_folder(spark, "single-cutoff-set")
-    written = single_cutoff.run_single_cutoff(*_four_inputs(spark, data_dir), cutoff, output=output).rows
+    written = single_cutoff.run_single_cutoff(*read_logs(spark, data_dir), cutoff, output=output).rows
     return validate_training_set(written)
 
 
@@ -122,7 +114,7 @@ TRAINING_SET_VALIDATION_SQL = f"""
 
 def unify_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks, add-to-carts and orders with both ids as one typed table."""
-    return single_cutoff.unify_actions(*_action_tables(spark, data_dir))
+    return single_cutoff.unify_actions(*read_action_logs(spark, data_dir).by_name().values())
 
 
 UNIFY_ACTIONS_SQL = f"""

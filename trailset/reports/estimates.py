@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailset.functions.clock import day_text, midnight
@@ -16,11 +16,17 @@ from trailset.settings import DEFAULT_SPEC, HistorySpec
 
 # HyperLogLog with 2^14 registers: at most 16 KB, and a standard error of 0.8%.
 HLL_BITS = 14
-# Frequent-item sketches are merged in this many groups first, so no task meets one from every input split.
+# KLL sketches of this size place a quantile to within about 0.2% of its rank.
+KLL_SIZE = 2000
+# Sketches of a whole table are merged in this many groups first, so no task meets one from every input split.
 MERGE_GROUPS = 256
 
 
-def _reach_sketches() -> list:
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+
+
+def _reach_sketches() -> list[Column]:
     return [
         F.count("*").alias("actions"),
         F.hll_sketch_agg("customer_id", HLL_BITS).alias("customers"),
@@ -64,15 +70,18 @@ def history_age_quantiles(
     spec: HistorySpec = DEFAULT_SPEC,
     percents: Sequence[int] = (10, 25, 50, 75, 90, 99),
 ) -> DataFrame:
-    """Per action type: percentiles of the age of history entries in seconds, to within 0.1% of their rank."""
+    """Per action type: percentiles of the age of history entries in seconds."""
     histories = point_in_time_histories(actions, customer_days(impressions), spec)
     age = (midnight(F.col("day")) - F.col("action_time")).cast("bigint")
-    quantiles = F.percentile_approx(age, [percent / 100 for percent in percents], accuracy=1000)
+    ranks = F.lit([percent / 100 for percent in percents])
+    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch", KLL_SIZE), ranks)
     summary = (
-        histories.selectExpr("day", "posexplode(action_times) AS (place, action_time)", "action_types")
-        .withColumn("action_type", F.expr("action_types[place]"))
+        _with_merge_group(histories)
+        .selectExpr("merge_group", "day", "posexplode(action_times) AS (place, action_time)", "action_types")
+        .groupBy("merge_group", F.expr("action_types[place] AS action_type"))
+        .agg(F.count("*").alias("entries"), F.kll_sketch_agg_bigint(age, KLL_SIZE).alias("sketch"))
         .groupBy("action_type")
-        .agg(F.count("*").alias("entries"), quantiles.alias("age_seconds"))
+        .agg(F.sum("entries").alias("entries"), quantiles.alias("age_seconds"))
         .withColumn("pct", F.lit(list(percents)))
     )
     return summary.select("action_type", "entries", F.inline(F.arrays_zip("pct", "age_seconds"))).select(
@@ -88,7 +97,7 @@ def heavy_keys(actions: DataFrame, min_share: float = 0.005) -> DataFrame:
     most = ceil(2 / min_share)
     tracked = ceil(40 / min_share)
     kinds = {"customer": "customer_id", "item": "item_id"}
-    partial = actions.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("merge_group").agg(
+    partial = _with_merge_group(actions).groupBy("merge_group").agg(
         F.count("*").alias("actions"),
         *[F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias(kind) for kind, column in kinds.items()],
     )

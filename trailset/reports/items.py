@@ -13,7 +13,7 @@ from trailset.operators.ranking import top_per_group
 from trailset.operators.skew import lookup_join
 from trailset.operators.timelines import PAIR, transition_counts
 from trailset.settings import ACTION_TYPES, CART, CLICK, DEFAULT_SPEC, ORDER
-from trailset.sources.folders import stage
+from trailset.sources.scratch import stage
 
 
 def _time_if(action_type: int) -> Column:
@@ -71,10 +71,11 @@ def activity_before_shown(
     changes = visits.selectExpr("item_id", "time", f"inline(array({steps}))")
     readings = shown_items(impressions).selectExpr("item_id", "day", "true AS shown")
     measures = [*counts, "customers"]
+    sums = [F.sum(name).alias(name) for name in measures]
     daily = (
         changes.unionByName(readings, allowMissingColumns=True)
         .groupBy("item_id", "day")
-        .agg(*[F.sum(name).alias(name) for name in measures], F.max("time").alias("time"), F.max("shown").alias("shown"))
+        .agg(*sums, F.max("time").alias("time"), F.max("shown").alias("shown"))
     )
     so_far = Window.partitionBy("item_id").orderBy("day")
     totals = {name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in measures}
@@ -132,7 +133,9 @@ def weekly_drift(actions: DataFrame) -> DataFrame:
         .groupBy(*week, "now", "before")
         .agg(F.count("*").alias("items"))
     )
-    totals = histogram.groupBy(*week).agg(F.expr("sum(now * items) AS actions"), F.expr("sum(before * items) AS earlier"))
+    totals = histogram.groupBy(*week).agg(
+        F.expr("sum(now * items) AS actions"), F.expr("sum(before * items) AS earlier")
+    )
     p, q = F.col("now") / F.col("actions"), F.col("before") / F.col("earlier")
     bits = sum(F.when(share > 0, share * F.log2(2 * share / (p + q))).otherwise(0.0) for share in (p, q)) / 2
     return (

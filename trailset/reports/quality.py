@@ -110,7 +110,7 @@ def reused_ranking_ids(impressions: DataFrame) -> DataFrame:
 
 def item_coverage(impressions: DataFrame, logs: ActionLogs) -> DataFrame:
     """For each combination of logs: the products that occur in exactly those, and their mentions."""
-    flags = {"in_impressions": "impression_log", "in_clicks": "click_log", "in_carts": "cart_log", "in_orders": "order_log"}
+    flags = {f"in_{log}s": f"{log}_log" for log in ("impression", "click", "cart", "order")}
     shown = list_elements(impressions).selectExpr("item_id", "'impression_log'")
     products = (
         log_rows(logs)

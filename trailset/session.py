@@ -12,9 +12,13 @@ from pyspark.sql import SparkSession
 from trailset.settings import DEFAULT_SPEC, HistorySpec
 
 
-def build_session(spec: HistorySpec = DEFAULT_SPEC, app_name: str = "trailset") -> SparkSession:
-    """A session suited to the jobs. Master, memory and shuffle width are left to ``spark-submit``."""
+def build_session(spec: HistorySpec = DEFAULT_SPEC, app_name: str = "trailset", ui: bool = False) -> SparkSession:
+    """A session suited to the jobs. Master, memory and shuffle width are left to ``spark-submit``.
+
+    Spark's web page opens a port, so it is served only if ``ui`` asks for it.
+    """
     settings = {
+        "spark.ui.enabled": str(ui).lower(),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -1,11 +1,10 @@
-"""Small file operations on whichever file system Spark is configured for, and shared scratch space."""
+"""Small file operations on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -51,28 +50,3 @@ class Folder:
         final = self._new_path(self._path, name)
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another run")
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path that does not exist yet, under the shared folder named in ``spark.checkpoint.dir``.
-
-    Only a local session without that setting falls back to a temporary folder of its own.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="trailset-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/trailset/{label}-{uuid.uuid4().hex}"
-
-
-def stage(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once into shared scratch space and read it back.
-
-    This cuts the lineage in a way that survives lost executors, and gives the optimizer the true size.
-    """
-    path = scratch_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -92,6 +92,11 @@ def read_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "impression_log")
 
 
+def read_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Impressions, clicks, carts and orders, in the order in which the jobs take them."""
+    return [read_impressions(spark, data_dir), *(read_table(spark, data_dir, layout.table) for layout in LAYOUTS)]
+
+
 def read_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a text feed with its declared schema, so that partition values stay the text they were.
 
@@ -100,3 +105,8 @@ def read_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     path = table_path(data_dir, table)
     conform(spark.read.parquet(path), table)
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path).select(INPUT_SCHEMAS[table].names)
+
+
+def read_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The impression feed and the action feed."""
+    return [read_feed(spark, data_dir, table) for table in ("impression_feed", "action_feed")]

@@ -9,11 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trailset.session import overridden
 from trailset.settings import Day, as_date
 from trailset.sources.folders import Folder
 
 COMPRESSION = "zstd"
 
+# Parquet's two-level list layout, which Spark, Arrow and DuckDB all read. It has no wrapper group around each
+# element, and that halves the time of encoding long arrays, the largest cost of writing a training set.
+TWO_LEVEL_LISTS = {"spark.sql.parquet.writeLegacyFormat": "true"}
+
+# Write options for padded rows. They shrink some hundredfold on disk, so a row group of the usual size would
+# take gigabytes to decode. A thousand rows take about 12 MB.
+PADDED_ROWS = {"parquet.block.row.count.limit": "1000"}
+
 Schema = T.StructType | str
 
 
@@ -27,28 +36,42 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write an unpartitioned table to a new folder and return it as written."""
-    rows.write.parquet(path, compression=COMPRESSION)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def write_days(
-    rows: DataFrame, path: str, replace: bool = False, partition_by: Sequence[str] = ("dt",)
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False, **options: str | int
 ) -> None:
-    """Write ``rows`` by ``dt``, with the tasks and row order the caller has arranged.
+    """Write ``rows`` with the tasks and row order the caller has arranged.
 
     The folder must be new, unless ``replace`` asks Spark to swap exactly the partitions that ``rows`` holds.
     """
-    writer = rows.write.partitionBy(*partition_by).option("compression", COMPRESSION)
+    writer = rows.write.partitionBy(*partition_by).options(**{"compression": COMPRESSION, **options})
     if replace:
+        if not partition_by:
+            raise ValueError("only partitions can be replaced, never a whole folder")
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    with overridden(rows.sparkSession, TWO_LEVEL_LISTS):
+        writer.parquet(path)
+
+
+def write_table(rows: DataFrame, path: str, **options: str | int) -> DataFrame:
+    """Write an unpartitioned table to a new folder and return it as written."""
+    write_parquet(rows, path, **options)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a stream's micro-batch as a partition of its own, so that a replay replaces only itself."""
+    write_parquet(rows.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"], replace=True)
+
+
+def write_days(rows: DataFrame, path: str) -> None:
+    """Write a new folder by ``dt``. Small days make one file and large days are split evenly."""
+    write_parquet(rows.hint("rebalance", "dt"), path, ["dt"])
 
 
-def sized_by_day(rows: DataFrame) -> DataFrame:
-    """Arrange rows for ``write_days`` so that small days make one file and large days are split evenly."""
-    return rows.hint("rebalance", "dt")
+def read_as_written(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table in the types that its files have, for checking them. Partition values stay the text they are."""
+    with overridden(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        return spark.read.parquet(path).drop("batch_id")
 
 
 def read_if_written(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -65,7 +88,7 @@ def written_days(spark: SparkSession, path: str) -> list[str]:
 def read_days(
     spark: SparkSession, path: str, schema: Schema, between: tuple[Day, Day] | None = None
 ) -> DataFrame:
-    """Read a folder written by ``write_days``, or only the days ``between`` two dates, both included.
+    """Read a folder partitioned by ``dt``, or only the days ``between`` two dates, both included.
 
     Days outside the range are neither opened nor listed.
     """

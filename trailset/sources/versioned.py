@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailset.sources.folders import Folder
-from trailset.sources.parquet import COMPRESSION, Schema, as_struct, no_rows
+from trailset.sources.parquet import Schema, as_struct, no_rows, write_parquet
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -69,6 +69,10 @@ class VersionedTable:
         """The rows of this version, or of some partitions. Later changes do not affect the result."""
         return self._read(self._folders_in(partitions))
 
+    def read_alongside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just the partitions that ``rows`` fall in."""
+        return self.read(self.partitions_of(rows) if self.partition_by and self.folders else None)
+
     def append(self, rows: DataFrame, **progress: Any) -> None:
         self._publish(self._write(rows), removed=[], progress=progress)
 
@@ -78,8 +82,8 @@ class VersionedTable:
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append one row for each non-null key that the table lacks. Keys must determine the partition."""
-        stored = self.read(self.partitions_of(rows) if self.partition_by and self.folders else None)
-        self.append(rows.dropDuplicates(list(keys)).join(stored.select(*keys).distinct(), list(keys), "anti"))
+        stored = self.read_alongside(rows).select(*keys).distinct()
+        self.append(rows.dropDuplicates(list(keys)).join(stored, list(keys), "anti"))
 
     def compact(self, small_file_bytes: int) -> None:
         """Merge the small files of each partition that has several. Folders of large files stay as they are."""
@@ -120,8 +124,7 @@ class VersionedTable:
         rows = rows.select(self.schema.names)
         if partition_by:
             rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *self.sort_by)
-        writer = rows.write.options(compression=COMPRESSION, maxRecordsPerFile=self.max_rows_per_file)
-        writer.partitionBy(*partition_by).parquet(f"{self.path}/{write}")
+        write_parquet(rows, f"{self.path}/{write}", partition_by, maxRecordsPerFile=self.max_rows_per_file)
         return self._folders_of_write(write)
 
     def _publish(self, added: list[str], removed: Sequence[str], progress: dict[str, Any]) -> None:

@@ -1,40 +1,33 @@
-"""Streams that append rows: unified actions, sorted feed lines, training rows and confirmed purchases."""
+"""Streams that append rows: unified actions, sorted feed lines and training rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from trailset.functions.clock import day_text
 from trailset.operators.actions import unified_actions, valid_actions
 from trailset.operators.feeds import accepted_lines, rejected_lines, type_action_feed
-from trailset.operators.impressions import shown_items
 from trailset.operators.skew import prune_to_customers
 from trailset.plans.text_feeds import SortedLines
 from trailset.plans.training_set import write_training_rows
-from trailset.reports.labels import credited_days
 from trailset.settings import DEFAULT_SPEC, HistorySpec
 from trailset.sources.logs import ActionLogs
-from trailset.sources.parquet import COMPRESSION, no_rows, read_if_written, write_days
+from trailset.sources.parquet import COMPRESSION, no_rows, read_if_written, write_batch
 from trailset.sources.schemas import ACTION_FEED
+from trailset.sources.scratch import cached
 from trailset.streaming.runtime import StreamRun
 
 UNIFIED_SCHEMA = "customer_id bigint, item_id bigint, timestamp timestamp_ntz, dt string, action_type int"
-MATCH_SCHEMA = (
-    "dt string, ranking_id string, customer_id bigint, item_id bigint, is_order boolean, "
-    "simple_id bigint, order_time timestamp_ntz"
-)
-
-
-def _appending(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Spark's file sink, whose log of committed files makes each row appear exactly once."""
-    return rows.writeStream.format("parquet").options(path=path, compression=COMPRESSION)
 
 
 def start_unifying(logs: ActionLogs, path: str, run: StreamRun) -> StreamingQuery:
-    """Append the rows of three streaming logs to one action table of ``UNIFIED_SCHEMA``."""
-    return run.start(_appending(unified_actions(logs), path))
+    """Append the rows of three streaming logs to one action table of ``UNIFIED_SCHEMA``.
+
+    Spark's file sink keeps a log of committed files, which makes each row appear exactly once.
+    """
+    return run.start(unified_actions(logs).writeStream.format("parquet").options(path=path, compression=COMPRESSION))
 
 
 def start_sorting_lines(feed: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
@@ -45,9 +38,9 @@ def start_sorting_lines(feed: DataFrame, folder: str, run: StreamRun) -> Streami
     """
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        typed = type_action_feed(batch).withColumn("batch_id", F.lit(batch_id))
-        write_days(accepted_lines(typed), f"{folder}/accepted", replace=True, partition_by=["batch_id"])
-        write_days(rejected_lines(typed), f"{folder}/quarantine", replace=True, partition_by=["batch_id"])
+        with cached(type_action_feed(batch)) as typed:
+            write_batch(accepted_lines(typed), f"{folder}/accepted", batch_id)
+            write_batch(rejected_lines(typed), f"{folder}/quarantine", batch_id)
 
     return run.start(feed.writeStream.foreachBatch(route))
 
@@ -67,7 +60,9 @@ def line_outcomes(lines: SortedLines) -> DataFrame:
     return (
         lines.all_lines()
         .groupBy(day_text("received_at").alias("received_day"), outcome)
-        .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line"), F.max("line_id").alias("last_line"))
+        .agg(
+            F.count("*").alias("line_count"), F.min("line_id").alias("first_line"), F.max("line_id").alias("last_line")
+        )
     )
 
 
@@ -81,31 +76,8 @@ def start_training_rows(
     """
     actions = valid_actions(logs)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def add_rows(batch: DataFrame, batch_id: int) -> None:
         needed = prune_to_customers(actions, batch)
-        write_training_rows(shown_items(batch), needed, output, spec, replace=True, batch_id=batch_id)
-
-    return run.start(impressions.writeStream.foreachBatch(write_batch))
-
+        write_training_rows(batch, needed, output, spec, replace=True, batch_id=batch_id)
 
-def start_matching_orders(
-    impressions: DataFrame, orders: DataFrame, path: str, run: StreamRun, salts: int = 4
-) -> StreamingQuery:
-    """Append a row of ``MATCH_SCHEMA`` for each order of a shown item on the day it was shown or the next.
-
-    Either side may come first and any time later, so there is no watermark and both stay in the state. The day
-    is part of the join key, so a row is compared only with its true matches. The shown items of one key are
-    split ``salts`` ways, and the far rarer orders are repeated for each part; keep ``salts`` across restarts.
-    """
-    shown = shown_items(impressions)
-    shown = shown.withColumn("salt", F.pmod(F.hash(*shown.columns, F.spark_partition_id()), F.lit(salts)))
-    bought = (
-        orders.selectExpr("customer_id", "config_id AS item_id", "simple_id", "occurred_at AS order_time")
-        .dropna(subset=["customer_id", "item_id", "order_time"])
-        .withColumn("day", credited_days("order_time"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    matches = shown.join(bought, ["customer_id", "item_id", "day", "salt"]).select(
-        "dt", "ranking_id", "customer_id", "item_id", "is_order", "simple_id", "order_time"
-    )
-    return run.start_with_state(impressions.sparkSession, _appending(matches, path))
+    return run.start(impressions.writeStream.foreachBatch(add_rows))

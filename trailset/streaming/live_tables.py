@@ -15,8 +15,9 @@ from trailset.functions.sequences import ENTRIES_TYPE, SEQUENCES, aligned_arrays
 from trailset.operators.actions import log_rows, timed_between, valid_actions
 from trailset.operators.histories import salted_blocks
 from trailset.settings import DEFAULT_SPEC, Day
+from trailset.sources.keyed import UpsertTable
 from trailset.sources.logs import ActionLogs
-from trailset.streaming.runtime import StreamRun, UpsertTable
+from trailset.streaming.runtime import StreamRun
 
 
 def recent_actions_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -52,7 +53,7 @@ def start_recent_actions(
             return
         seen = actions.groupBy("customer_id").agg(F.count("*").alias("actions_seen"))
         parts = (
-            table.read(keys_of=seen)
+            table.read(matching=actions)
             .unionByName(seen, allowMissingColumns=True)
             .unionByName(salted_blocks(actions, ["customer_id"], max_actions), allowMissingColumns=True)
         )

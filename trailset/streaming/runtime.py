@@ -1,32 +1,24 @@
-"""What all streams share: file sources, starting a query, and a table that takes upserts."""
+"""What all streams share: file sources and the way a query is started."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trailset.operators.ranking import top_per_group
 from trailset.session import overridden
 from trailset.sources.folders import Folder
 from trailset.sources.logs import LAYOUTS, ActionLogs, table_path
-from trailset.sources.parquet import Schema, as_struct
 from trailset.sources.schemas import INPUT_SCHEMAS
-from trailset.sources.versioned import VersionedTable
 
 MAX_FILES_PER_BATCH = 10_000
-# State that waits for any late row outgrows the heap, so it lives in RocksDB. A batch uploads only its changes,
-# and both sides of a join share one store per partition.
+# State that waits for any late row outgrows the heap, so it lives in RocksDB. A batch uploads only its changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -61,43 +53,7 @@ class StreamRun:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def start_with_state(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a stream that aggregates or joins."""
+        """Start a stream that aggregates."""
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
         with overridden(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
             return self.start(writer)
-
-
-class UpsertTable:
-    """A keyed table for micro-batches, whose cost per batch follows the changed rows, not the whole table.
-
-    A batch appends the new versions of its keys, and readers take the newest version of each key. After
-    ``fold_every`` batches the versions are folded into one. Replaying a batch does not change what is read.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], fold_every: int = 32
-    ) -> None:
-        fields = [*as_struct(schema), T.StructField("batch_id", T.LongType())]
-        self.table = VersionedTable(spark, path, T.StructType(fields))
-        self.keys = list(keys)
-        self.fold_every = fold_every
-
-    def has_batch(self, batch_id: int) -> bool:
-        return batch_id <= self.table.progress.get("batch_id", -1)
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id=batch_id)
-        if len(self.table.folders) > self.fold_every:
-            self.table.replace(self._newest(self.table.read()))
-
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys_of``."""
-        versions = self.table.read()
-        if keys_of is not None:
-            versions = versions.join(keys_of.select(self.keys).distinct(), self.keys, "semi")
-        return self._newest(versions).drop("batch_id")
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        if len(self.table.folders) <= 1:
-            return versions
-        return top_per_group(versions, self.keys, [F.desc("batch_id")], 1, "age").drop("age")
