@@ -49,7 +49,7 @@ def test_folding_keeps_the_newest_version_of_each_key(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "id bigint, value int", ["id"], fold_every=2)
     for batch_id, keys in enumerate([3, 2, 1]):
         table.upsert(spark.range(keys).withColumn("value", F.lit(batch_id)), batch_id, keep="value != 1")
-    assert rows_of(table.versions()) == [(0, 2), (2, 0)]
+    assert rows_of(table.versions()) == [(0, 2, 2), (2, 0, 0)]
 
 
 def test_a_range_read_opens_only_its_own_days(spark, tmp_path):

@@ -57,6 +57,11 @@ CURVE_SCHEMA = (
 )
 
 
+def curve_table(spark: SparkSession, curve: list[Epoch]) -> DataFrame:
+    """The learning curve as a table, one row per epoch."""
+    return spark.createDataFrame(pa.Table.from_pylist([epoch._asdict() for epoch in curve]), CURVE_SCHEMA)
+
+
 def examples_from_logs(impressions: DataFrame, actions: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
     """The training rows of each carousel as one example: its ``items``, their ``labels`` and their one history."""
     carousels = shown_carousels(impressions).selectExpr(

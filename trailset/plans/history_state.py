@@ -11,6 +11,7 @@ from trailset.functions.clock import day_literal, midnight
 from trailset.functions.sequences import ENTRIES_TYPE, SEQUENCES, aligned_arrays, last_action_time, merge_newest
 from trailset.operators.actions import timed_between, valid_actions
 from trailset.operators.histories import salted_blocks
+from trailset.operators.skew import of_customers
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec, as_date
 from trailset.sources.keyed import UpsertTable
 from trailset.sources.logs import ActionLogs
@@ -54,9 +55,10 @@ class HistoryState:
         if day <= self.last_day:
             return
         arrived, today = valid_actions(logs.arrived_between(day, day)), day_literal(day)
-        due = self.table.versions().where(F.col("due") == today)
+        versions = self.table.versions()
+        concerned = versions.where(F.col("due") == today).select("customer_id").union(arrived.select("customer_id"))
         stored = (
-            self.table.read(matching=arrived.select("customer_id").union(due.select("customer_id")))
+            self.table.read(among=of_customers(versions, concerned))
             .where(F.isnull("waiting_for") | (F.col("waiting_for") >= today))
             .select("customer_id", F.nullif("waiting_for", today).alias("waiting_for"), "entries")
         )

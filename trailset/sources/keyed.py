@@ -38,19 +38,15 @@ class UpsertTable:
         """Take in a batch; a replay of it changes nothing that is read. A fold drops the rows that fail ``keep``."""
         self.table.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id=batch_id)
         if len(self.table.folders) > self.fold_every:
-            self.table.replace(self._newest(self.table.read()).where(keep))
+            self.table.replace(self._newest(self.versions()).where(keep))
 
     def versions(self) -> DataFrame:
-        """The current rows together with the superseded ones, which can be read without a shuffle."""
-        return self.table.read().drop("batch_id")
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in the key columns it has."""
-        versions = self.table.read()
-        if matching is not None:
-            shared = [key for key in self.keys if key in matching.columns]
-            versions = versions.join(matching.select(shared).distinct(), shared, "semi")
-        return self._newest(versions).drop("batch_id")
+        """The current rows and the superseded ones, each with its ``batch_id``. Reading them takes no shuffle."""
+        return self.table.read()
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those ``among`` the ``versions`` of some keys."""
+        return self._newest(self.versions() if among is None else among).drop("batch_id")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         if len(self.table.folders) <= 1:
