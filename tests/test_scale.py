@@ -19,6 +19,7 @@ from trailset.operators.impressions import customer_days
 from trailset.plans.training_set import build_training_set
 from trailset.queries.behaviour import ITEMS_SHARING_HISTORIES_SQL
 from trailset.queries.common import DAY_AFTER_PERIOD, read_actions, read_histories
+from trailset.sources import pruning
 from trailset.sources.logs import ActionLogs, read_impressions
 from trailset.sources.scratch import scratch_folder
 
@@ -80,12 +81,22 @@ def test_a_hot_customer_day_is_spread_over_files_with_small_row_groups(spark, tm
     assert files[0].schema.column(4).path == "action_items.array"
 
 
-def test_histories_are_trimmed_before_the_shuffle_and_need_no_join(spark, shops, plan_of):
+def test_histories_are_trimmed_before_the_shuffle_and_need_no_range_join(spark, shops, plan_of):
     days = customer_days(read_impressions(spark, shops["sample"]))
     plan = plan_of(point_in_time_histories(read_actions(spark, shops["sample"]), days))
     assert re.search(r"row_number\(\), 1000, Partial", plan)
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(click_time.*LessThan\(click_time", plan)
-    assert "Join" not in plan and "simple_id" not in plan
+    assert re.findall(r"Join type: (\w+)", plan) == ["LeftSemi"] * 3, "only the customer filter on each log"
+    assert "simple_id" not in plan
+
+
+@pytest.mark.parametrize(("words", "most_others"), [(pruning.FILTER_WORDS, 0), (200, 200), (1, 9000)])
+def test_pruning_keeps_every_wanted_customer_however_full_the_filter(spark, monkeypatch, words, most_others):
+    monkeypatch.setattr(pruning, "FILTER_WORDS", words)
+    rows = spark.range(-5000, 5000).toDF("customer_id")
+    wanted = rows.where("customer_id % 10 = 0").selectExpr("int(customer_id) AS customer_id")
+    kept = pruning.prune_to(rows, wanted).selectExpr("count_if(customer_id % 10 = 0)", "count(*)").first()
+    assert kept[0] == 1000 and kept[1] <= 1000 + most_others
 
 
 def test_date_ranges_prune_partition_folders(spark, tmp_path, plan_of):
@@ -105,7 +116,7 @@ def test_page_rank_without_broadcasts(spark, nothing_fits_a_broadcast):
     for _ in range(6):
         expected = 0.15 / 4 + 0.85 * expected @ moves
     graph = spark.range(4).toDF("node"), spark.createDataFrame(edges, "source bigint, target bigint, weight bigint")
-    np.testing.assert_allclose([score for _, score in rows_of(page_rank(*graph, rounds=6))], expected)
+    np.testing.assert_allclose([score for _, score in rows_of(page_rank(*graph, steps=6))], expected)
 
 
 def test_a_long_chain_and_a_hub_are_components_without_broadcasts(spark, nothing_fits_a_broadcast):

@@ -82,7 +82,8 @@ def interrupted(spark, shops, tmp_path_factory):
                 forget_commit(checkpoint, batch_id=1)
         return table.toArrow()
 
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(purchases, "COMPACT_EVERY", 2)
         yield {catch_up: pool.submit(run, catch_up, tmp_path_factory.mktemp("stream")) for catch_up in EXPECTED}
 
 

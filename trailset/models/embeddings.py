@@ -16,7 +16,7 @@ from trailset.operators.skew import counted_join
 from trailset.sources.scratch import stage
 
 
-def item_vectors(histories: DataFrame, dimensions: int = 32, min_entries: int = 5, rounds: int = 4) -> DataFrame:
+def item_vectors(histories: DataFrame, dimensions: int = 32, min_entries: int = 5, steps: int = 4) -> DataFrame:
     """``(item_id, occurrences, embedding)``, of length 1, for each item with ``min_entries`` history entries."""
     sequences = stage(histories.select(*aligned_arrays("action_items")), "histories")
     counts = sequences.select(F.explode("action_items").alias("node")).groupBy("node").count()
@@ -26,7 +26,7 @@ def item_vectors(histories: DataFrame, dimensions: int = 32, min_entries: int =
 
     vectors = items.select("node", _unit(_random_vector(dimensions)).alias("vector"))
     pulled = F.array(*[F.expr(f"sum(weight * vector[{axis}])") for axis in range(dimensions)])
-    for _ in range(rounds):
+    for _ in range(steps):
         summed = links.carrying(vectors).groupBy(F.col("target").alias("node")).agg(pulled.alias("vector"))
         vectors = _centred(stage(summed.withColumn("vector", _unit(F.col("vector"))), "vectors"), dimensions)
     return vectors.join(items, "node").selectExpr("node AS item_id", "count AS occurrences", "vector AS embedding")

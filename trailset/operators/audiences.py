@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trailset.operators import overlap_counts
 from trailset.operators.ranking import top_per_group
-from trailset.operators.skew import counted_join
+from trailset.operators.skew import counted_join, hot_keys, scatter
 from trailset.session import ship_to_executors
 from trailset.sources.scratch import stage
 
@@ -19,6 +19,9 @@ WORK_PER_TILE = 20_000_000
 # With 48 bands of 3 hashes, a pair with a Jaccard similarity of 0.5 shares a band with probability 0.998.
 BANDS = 48
 HASHES_PER_BAND = 3
+# Fingerprints are one bit of each of 128 hashes. Those of such a pair differ in 32 bits, give or take 5, and those
+# of unrelated items in 64.
+MAX_DIFFERING_BITS = 47
 # Sketches are exact up to 2^10 customers, and estimate a similarity to within about 0.03 beyond that.
 SKETCH_BITS = 10
 
@@ -80,22 +83,25 @@ def top_shared_audiences(histories: DataFrame, k: int = 10, work_per_tile: int =
 def similar_audiences(histories: DataFrame, min_audience: int = 5, min_similarity: float = 0.45) -> DataFrame:
     """``(item_a, item_b, similarity)`` for items whose audiences have a high Jaccard similarity.
 
-    MinHash bands propose the pairs and theta sketches score them. Both have a fixed size per item and are built
-    by partial aggregation, so no audience is ever gathered. The items of one band bucket all stand in the
-    history of the customer with the smallest hash, so a bucket cannot outgrow one history. The default threshold
-    lies a little under 0.5, the similarity the bands are tuned for, to allow for the sketches' error.
+    Each item gets a MinHash signature and a theta sketch. Both have a fixed size and are merged from salted parts,
+    so no audience is ever gathered. Two items become a candidate pair only if they share a band of the signature
+    and their sizes and fingerprints agree; the sketches then score it. The items that share a band all stand in the
+    history of the customer with the smallest hash, so they cannot outnumber one history's entries. The default
+    threshold lies a little under 0.5, the similarity the bands are tuned for, to allow for the sketches' error.
     """
-    members = _baskets(histories).select("customer_id", F.explode("basket").alias("item_id"))
-    sketched = members.groupBy("item_id").agg(
-        F.count("*").alias("audience"), F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("sketch")
+    summaries = stage(_audience_summaries(_baskets(histories), min_audience), "audience-summaries")
+    sketches = summaries.select("item_id", "sketch")
+    a, b = (
+        summaries.selectExpr("explode(bands) AS band", f"struct(item_id, audience, low_bits, high_bits) AS {side}")
+        for side in "ab"
     )
-    sketches = stage(sketched.where(F.col("audience") >= min_audience).drop("audience"), "audience-sketches")
-
-    buckets = stage(_band_buckets(members).where(F.col("audience") >= min_audience), "band-buckets")
-    a, b = (buckets.selectExpr("bucket", f"item_id AS item_{side}", f"audience AS size_{side}") for side in "ab")
-    sizes_allow_it = F.least("size_a", "size_b") >= min_similarity * F.greatest("size_a", "size_b")
-    proposed = a.join(b.hint("merge"), "bucket").where((F.col("item_a") < F.col("item_b")) & sizes_allow_it)
-    pairs = stage(proposed.select("item_a", "item_b").distinct(), "candidate-pairs")
+    plausible = f"""
+        a.item_id < b.item_id
+        AND least(a.audience, b.audience) >= {min_similarity} * greatest(a.audience, b.audience)
+        AND bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits) <= {MAX_DIFFERING_BITS}
+    """
+    proposed = a.join(b.hint("merge"), "band").where(plausible)
+    pairs = proposed.selectExpr("a.item_id AS item_a", "b.item_id AS item_b").distinct()
 
     for side in "ab":
         pairs = pairs.join(sketches.toDF(f"item_{side}", f"sketch_{side}"), f"item_{side}")
@@ -107,12 +113,32 @@ def similar_audiences(histories: DataFrame, min_audience: int = 5, min_similarit
     return scored.where(F.col("similarity") >= min_similarity)
 
 
-def _band_buckets(members: DataFrame) -> DataFrame:
-    """``(item_id, audience, bucket)``, one row per item and band."""
-    bands = []
-    for band in range(BANDS):
-        seeds = range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND)
-        bands.append("xxhash64({})".format(", ".join(f"min(xxhash64({seed}, customer_id))" for seed in seeds)))
-    signature = F.expr(f"array({', '.join(bands)})")
-    signed = members.groupBy("item_id").agg(F.count("*").alias("audience"), signature.alias("bands"))
-    return signed.select("item_id", "audience", F.explode("bands").alias("bucket"))
+def _audience_summaries(baskets: DataFrame, min_audience: int) -> DataFrame:
+    """Per item: its ``audience``, a ``sketch`` of it, its ``bands`` and the two halves of its fingerprint."""
+
+    def fingerprint(start: int) -> str:
+        return f"aggregate(slice(signature, {start}, 64), 0L, (bits, least) -> shiftleft(bits, 1) | (least & 1))"
+
+    members = baskets.select("customer_id", F.explode("basket").alias("item_id"))
+    signature = ", ".join(f"min(xxhash64({seed}, customer_id))" for seed in range(BANDS * HASHES_PER_BAND))
+    band = f"xxhash64(slice(signature, band * {HASHES_PER_BAND} + 1, {HASHES_PER_BAND}))"
+    # A summary is a hundred times larger than a member, so members are brought together before any is started.
+    return (
+        scatter(members, ["item_id"], hot_keys(members, ["item_id"]))
+        .repartition("item_id", "salt")
+        .groupBy("item_id")
+        .agg(
+            F.count("*").alias("audience"),
+            F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"),
+            F.expr(f"array({signature}) AS signature"),
+        )
+        .where(F.col("audience") >= min_audience)
+        .selectExpr(
+            "item_id",
+            "audience",
+            "sketch",
+            f"transform(sequence(0, {BANDS - 1}), band -> {band}) AS bands",
+            f"{fingerprint(1)} AS low_bits",
+            f"{fingerprint(65)} AS high_bits",
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailset.functions.clock import day_text
-from trailset.operators.histories import cut_histories, day_range, lookback_spans, period_blocks
+from trailset.operators.histories import cut_histories, lookback_spans, period_blocks
 from trailset.settings import DEFAULT_SPEC, HistorySpec
 
 DELTA_SCHEMA = (
@@ -25,7 +25,7 @@ def delta_spans(customer_days: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> D
 
 def encode_deltas(actions: DataFrame, customer_days: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
     """One row of ``DELTA_SCHEMA`` per customer-day. No action is stored twice."""
-    blocks = period_blocks(actions, day_range(customer_days), spec)
+    blocks = period_blocks(actions, customer_days, spec)
     return cut_histories(blocks, delta_spans(customer_days, spec), spec.max_actions).select(
         day_text("day").alias("dt"),
         "customer_id",

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from trailset.operators.skew import counted_join, fits_broadcast, hot_keys, replicate, scatter
 from trailset.sources.scratch import stage
 
-ROUNDS_PER_STAGE = 5
+STEPS_PER_STAGE = 5
 
 
 class Links:
-    """Edges ``(source, target, ...)`` prepared for sending node values along them round after round.
+    """Edges ``(source, target, ...)`` prepared for sending node values along them step after step.
 
     The values are broadcast if ``nodes`` rows of ``values_per_node`` numbers fit. Otherwise they are joined in a
     shuffle, with the edges of hubs salted. A null id is a node like any other.
@@ -35,12 +35,12 @@ class Links:
         return joined.drop("node", "salt", "copy")
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
-    """``(node, score)`` after ``rounds`` of PageRank over ``nodes`` and the edges ``(source, target, weight)``.
+def page_rank(nodes: DataFrame, edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
+    """``(node, score)`` after ``steps`` of PageRank over ``nodes`` and the edges ``(source, target, weight)``.
 
-    What is spread evenly in a round, the random jumps and the scores of dead ends, is held by one extra node,
+    What is spread evenly in a step, the random jumps and the scores of dead ends, is held by one extra node,
     the *pool*, which has a null id and an edge to every node. Whatever flows into a dead end also flows into
-    the pool for the next round. A round is then one join and one sum, with nothing to fetch in between.
+    the pool for the next step. A step is then one join and one sum, with nothing to fetch in between.
     """
     sent = edges.selectExpr("source AS node", "weight").unionByName(nodes.withColumn("weight", F.lit(0)))
     outflow = stage(sent.groupBy("node").agg(F.sum("weight").alias("outflow")), "outflow")
@@ -63,9 +63,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int = 20, damping: flo
     pooled = one_row.select(pool, F.lit(1 - damping + damping * start * dead_ends))
     scores = outflow.select("node", F.lit(start).alias("score")).union(pooled)
     score = F.sum(F.col("share") * F.col("score")) + F.when(F.isnull("target"), 1 - damping).otherwise(0.0)
-    for done in range(1, rounds + 1):
+    for done in range(1, steps + 1):
         scores = links.carrying(scores).groupBy("target").agg(score).toDF("node", "score")
-        if done % ROUNDS_PER_STAGE == 0:
+        if done % STEPS_PER_STAGE == 0:
             scores = stage(scores, "scores")
     return scores.where("node IS NOT NULL")
 
@@ -73,9 +73,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int = 20, damping: flo
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for both ends of all edges ``(a, b)``; a component is named after one member.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each round every node merges into
-    the member of its neighbourhood with the smallest hash. The graph shrinks by a constant factor per round
-    in expectation, so even long chains take logarithmically many rounds, and hubs never pair up their neighbours.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node merges into
+    the member of its neighbourhood with the smallest hash. The graph shrinks by a constant factor per step
+    in expectation, so even long chains take logarithmically many steps, and hubs never pair up their neighbours.
     """
     merges: list[tuple[DataFrame, int]] = []
     edges = stage(edges.where("a != b"), "edges")

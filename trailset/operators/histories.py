@@ -19,6 +19,7 @@ from trailset.functions.sequences import ENTRY_FIELDS, aligned_arrays, merge_new
 from trailset.operators.actions import timed_between
 from trailset.operators.ranking import top_per_group
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec
+from trailset.sources.pruning import prune_to
 
 # How many ways one customer is split before the final merge.
 SALTS = 32
@@ -78,7 +79,7 @@ def point_in_time_histories(
     The history comes as the aligned arrays ``action_items``, ``action_types`` and ``action_times``, which are empty
     if there is none. ``days`` are the first and the last day that occur; a small job finds them if not given.
     """
-    blocks = period_blocks(actions, days or day_range(customer_days), spec)
+    blocks = period_blocks(actions, customer_days, spec, days)
     return cut_histories(blocks, lookback_spans(customer_days, spec), spec.max_actions).drop("since")
 
 
@@ -88,16 +89,19 @@ def day_range(rows: DataFrame) -> DayRange:
     return first or date.min, last or date.min
 
 
-def period_blocks(actions: DataFrame, days: DayRange, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
-    """Blocks of aligned arrays that serve all histories from the first to the last of ``days``.
+def period_blocks(
+    actions: DataFrame, customer_days: DataFrame, spec: HistorySpec = DEFAULT_SPEC, days: DayRange | None = None
+) -> DataFrame:
+    """Blocks of aligned arrays that serve the histories of ``customer_days``, which lie in the range ``days``.
 
     A history must end between two blocks, so there is one per customer and day within the range, and one per
     month for the look-back before it. Actions that no such history reaches are dropped at the scan.
     """
-    first, last = map(day_literal, days)
+    first, last = map(day_literal, days or day_range(customer_days))
     time, day = F.col("action_time"), F.to_date("action_time")
     in_reach = actions.where((time >= midnight(F.date_sub(first, spec.lookback_days))) & (time < midnight(last)))
-    dated = in_reach.withColumn("period", F.when(day >= first, day).otherwise(F.trunc(day, "month")))
+    needed = prune_to(in_reach, customer_days)
+    dated = needed.withColumn("period", F.when(day >= first, day).otherwise(F.trunc(day, "month")))
     blocks = pack_blocks(dated, ["customer_id", "period"], spec.max_actions)
     in_order = blocks.select("customer_id", F.sort_array("entries", asc=False).alias("entries"))
     return in_order.select("customer_id", *aligned_arrays("action_items", "action_types", "action_times"))

@@ -86,27 +86,3 @@ def counted_join(
     if fits_broadcast(lookup_rows, len(lookup.columns)):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return lookup_join(facts, lookup, keys, how)
-
-
-def of_customers(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows, a few per customer, of the customers in ``wanted``. They are shuffled only if those are many."""
-    few = _few_customers(wanted)
-    return rows.join(wanted.select("customer_id").distinct() if few is None else few, "customer_id", "semi")
-
-
-def prune_to_customers(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop other customers' rows right at the scan, if ``wanted`` has few enough customers to broadcast.
-
-    Otherwise the rows come back unchanged, so this only saves work for a later join on the customer.
-    """
-    few = _few_customers(wanted)
-    return rows if few is None else rows.join(few, "customer_id", "semi")
-
-
-def _few_customers(rows: DataFrame) -> DataFrame | None:
-    """The customers of ``rows`` marked for broadcast, if they fit as they are or once repeats are merged."""
-    customers = rows.select("customer_id")
-    for candidates in (customers, customers.distinct()):
-        if fits_broadcast(candidates.count(), 1):
-            return F.broadcast(candidates)
-    return None

@@ -15,6 +15,7 @@ from trailset.functions.sequences import ENTRY_FIELDS
 from trailset.operators.actions import ACTION_COLUMNS, counts_by_type
 from trailset.operators.skew import lookup_join
 from trailset.settings import ACTION_TYPES, DEFAULT_SPEC, ORDER
+from trailset.sources.pruning import prune_to
 from trailset.sources.scratch import stage
 
 SLOT_MINUTES = 30
@@ -85,7 +86,7 @@ def attribute_orders(actions: DataFrame, lookback_days: int = DEFAULT_SPEC.lookb
     lookback = F.expr(f"INTERVAL {lookback_days} DAYS")
     orders = actions.where(F.col("action_type") == ORDER).select(*PAIR, F.col("action_time").alias("order_time"))
     touches = actions.where(F.col("action_type") != ORDER).select(*ACTION_COLUMNS)
-    touches = lookup_join(touches, orders.select(*PAIR).distinct(), PAIR, "semi")
+    touches = lookup_join(prune_to(touches, orders, PAIR), orders.select(*PAIR).distinct(), PAIR, "semi")
 
     before_opening = F.col("order_time") - lookback - F.expr("INTERVAL 1 MICROSECOND")
     readings = orders.withColumn("action_time", F.explode(F.array("order_time", before_opening)))

@@ -97,7 +97,7 @@ def training_rows_by_file(
 
 
 def _file_number(files_by_day: Mapping[str, int]) -> Column:
-    """Number the files across all days; the salts of a hot customer go round the files of their day."""
+    """Number the files across all days; the salts of a hot customer take the files of their day in turn."""
 
     def of_day(values: list[int]) -> str:
         pairs = ", ".join(f"DATE'{day}', {value}" for day, value in zip(files_by_day, values))

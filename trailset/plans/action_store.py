@@ -13,10 +13,9 @@ from trailset.settings import DEFAULT_SPEC, Day, HistorySpec
 from trailset.sources.logs import LAYOUTS, ActionLogs
 from trailset.sources.parquet import read_days, write_days
 from trailset.sources.scratch import cached
-from trailset.sources.versioned import VersionedTable
+from trailset.sources.versioned import SMALL_FILE_BYTES, VersionedTable
 
 ACTION_SCHEMA = "customer_id bigint, item_id bigint, action_time timestamp_ntz, action_type int"
-SMALL_FILE_BYTES = 16 * 1024 * 1024
 
 
 def write_by_arrival_day(logs: ActionLogs, path: str) -> None:

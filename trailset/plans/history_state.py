@@ -11,10 +11,10 @@ from trailset.functions.clock import day_literal, midnight
 from trailset.functions.sequences import ENTRIES_TYPE, SEQUENCES, aligned_arrays, last_action_time, merge_newest
 from trailset.operators.actions import timed_between, valid_actions
 from trailset.operators.histories import salted_blocks
-from trailset.operators.skew import of_customers
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec, as_date
 from trailset.sources.keyed import UpsertTable
 from trailset.sources.logs import ActionLogs
+from trailset.sources.pruning import prune_to
 
 SCHEMA = f"customer_id bigint, waiting_for date, due date, entries {ENTRIES_TYPE}"
 KEY = ["customer_id", "waiting_for"]
@@ -58,7 +58,7 @@ class HistoryState:
         versions = self.table.versions()
         concerned = versions.where(F.col("due") == today).select("customer_id").union(arrived.select("customer_id"))
         stored = (
-            self.table.read(among=of_customers(versions, concerned))
+            self.table.read(among=prune_to(versions, concerned))
             .where(F.isnull("waiting_for") | (F.col("waiting_for") >= today))
             .select("customer_id", F.nullif("waiting_for", today).alias("waiting_for"), "entries")
         )

@@ -9,6 +9,7 @@ from trailset.functions.parsing import parse_day
 from trailset.operators.feeds import accepted_lines, latest_rankings, type_impression_feed
 from trailset.operators.skew import lookup_join
 from trailset.plans.text_feeds import add_to_quarantine
+from trailset.sources.pruning import prune_to
 from trailset.sources.schemas import conform
 from trailset.sources.scratch import cached, stage
 from trailset.sources.versioned import VersionedTable
@@ -50,7 +51,8 @@ class ImpressionStore:
             newer = updates.join(applied, "ranking_id", "left").where(is_newer)
             winners = stage(_dated(newer).select(stored.columns), "ranking-updates")
 
-        replaced = stored.select("ranking_id", "day").distinct().join(winners, "ranking_id", "semi")
+        places = prune_to(stored, winners, ["ranking_id"]).select("ranking_id", "day").distinct()
+        replaced = places.join(winners, "ranking_id", "semi")
         touched = self.table.partitions_of(replaced.select("day").union(winners.select("day")))
         if touched:
             kept = lookup_join(self.table.read(touched), winners.select("ranking_id"), ["ranking_id"], "anti")

@@ -24,6 +24,7 @@ from trailset.plans.training_set import JobResult, reported
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec
 from trailset.sources.logs import ActionLogs
 from trailset.sources.parquet import PADDED_ROWS, write_table
+from trailset.sources.pruning import prune_to
 from trailset.sources.schemas import conform
 from trailset.sources.scratch import stage
 
@@ -91,7 +92,8 @@ def run_single_cutoff(
         elements = explode_impressions(impressions)
         metrics["total_records"] = elements.count()
     with timed("recent_actions_sec"):
-        recent = stage(recent_actions(actions, cutoff, spec.max_actions, spec.lookback_days), "recent-actions")
+        needed = prune_to(actions, elements)
+        recent = stage(recent_actions(needed, cutoff, spec.max_actions, spec.lookback_days), "recent-actions")
     with timed("training_data_creation_sec"):
         rows = attach_recent_actions(elements, recent, spec.max_actions)
         if output is not None:

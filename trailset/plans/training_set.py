@@ -19,7 +19,6 @@ from trailset.functions.sequences import occurrences
 from trailset.operators.actions import valid_actions
 from trailset.operators.histories import point_in_time_histories
 from trailset.operators.impressions import shown_carousels, shown_items
-from trailset.operators.skew import prune_to_customers
 from trailset.operators.training_rows import CUSTOMER_DAY, plan_files, training_rows_by_file
 from trailset.settings import ACTION_TYPES, DEFAULT_SPEC, Day, HistorySpec, as_date
 from trailset.sources.folders import Folder
@@ -79,8 +78,7 @@ def run_day(
     day = as_date(day)
     logs = ActionLogs(clicks, carts, orders).arrived_between(spec.window_start(day), day - timedelta(days=1))
     impressions = conform(impressions, "impression_log").where(F.col("dt") == day.isoformat())
-    actions = prune_to_customers(valid_actions(logs), impressions)
-    rows_by_day = write_training_rows(impressions, actions, output, spec, replace=True)
+    rows_by_day = write_training_rows(impressions, valid_actions(logs), output, spec, replace=True)
     written = read_training_set(impressions.sparkSession, output, between=(day, day))
     return reported(f"run of {day}", written, _checked_volumes(impressions, logs, written, rows_by_day))
 

@@ -14,6 +14,7 @@ from trailset.operators.histories import count_in_spans, histories_since_cutoff,
 from trailset.operators.impressions import customer_days, shown_carousels, valid_carousels
 from trailset.operators.training_rows import join_histories
 from trailset.settings import ACTION_TYPES, DEFAULT_SPEC, ORDER, Day, HistorySpec
+from trailset.sources.pruning import prune_to
 
 
 def coverage_by_day(impressions: DataFrame, actions: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
@@ -74,7 +75,7 @@ def leak_audit(
     impressions: DataFrame, actions: DataFrame, cutoff: Day, spec: HistorySpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Per impression day: the single-cutoff entries from that day or later, and the labels they give away."""
-    histories = histories_since_cutoff(actions, cutoff, spec)
+    histories = histories_since_cutoff(prune_to(actions, impressions), cutoff, spec)
     carousels = shown_carousels(impressions).select("dt", "day", "customer_id", "impressions")
     leaked = F.filter("entries", lambda entry: entry["action_time"] >= midnight(F.col("day")))
     per_customer = (

@@ -159,10 +159,10 @@ def top_transitions(actions: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def transition_rank(actions: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def transition_rank(actions: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of each item in the graph of transitions: where customers' paths tend to lead."""
     edges = stage(transition_counts(actions).toDF("source", "target", "weight"), "transitions")
-    scores = page_rank(actions.selectExpr("item_id AS node"), edges, rounds, damping)
+    scores = page_rank(actions.selectExpr("item_id AS node"), edges, steps, damping)
     incoming = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("incoming"))
     return scores.join(incoming, "node", "left").selectExpr(
         "node AS item_id", "score", "coalesce(incoming, 0) AS transitions_in"

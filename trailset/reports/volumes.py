@@ -14,6 +14,8 @@ from trailset.operators.histories import count_in_spans, lookback_spans, newest_
 from trailset.operators.impressions import shown_items
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec
 from trailset.sources.logs import ActionLogs
+from trailset.sources.pruning import prune_to
+from trailset.sources.scratch import stage
 
 
 def run_volumes(impressions: DataFrame, logs: ActionLogs, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
@@ -87,13 +89,12 @@ def hot_customers(
 ) -> DataFrame:
     """Customers who overflow their history for ``day``, or hold more than ``max_share`` of its actions."""
     recent = timed_between(actions, spec.window_start(day), day)
-    activity = recent.groupBy("customer_id").agg(
-        F.count("*").alias("actions"), F.count_distinct(F.to_date("action_time")).cast("int").alias("active_days")
-    )
-    hot = activity.withColumn("action_share", F.col("actions") / recent.agg(F.count("*")).scalar()).where(
+    counts = F.count("*").alias("actions"), F.count_distinct(F.to_date("action_time")).cast("int").alias("active_days")
+    activity = stage(recent.groupBy("customer_id").agg(*counts), "activity")
+    hot = activity.withColumn("action_share", F.col("actions") / activity.agg(F.sum("actions")).scalar()).where(
         (F.col("actions") > spec.max_actions) | (F.col("action_share") > max_share)
     )
-    reach = newest_actions(recent, spec.max_actions).select(
+    reach = newest_actions(prune_to(recent, hot), spec.max_actions).select(
         "customer_id", F.element_at("entries", -1)["action_time"].alias("oldest_kept_time")
     )
     return hot.join(reach, "customer_id").select(

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from trailset.sources.folders import Folder
 from trailset.sources.parquet import Schema, as_struct, no_rows, write_parquet
+from trailset.sources.pruning import prune_to
 
+SMALL_FILE_BYTES = 16 * 1024 * 1024
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Partitions = Collection[str | None]
@@ -82,10 +84,10 @@ class VersionedTable:
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append one row for each non-null key that the table lacks. Keys must determine the partition."""
-        stored = self.read_alongside(rows).select(*keys).distinct()
+        stored = prune_to(self.read_alongside(rows), rows, keys).select(*keys).distinct()
         self.append(rows.dropDuplicates(list(keys)).join(stored, list(keys), "anti"))
 
-    def compact(self, small_file_bytes: int) -> None:
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
         """Merge the small files of each partition that has several. Folders of large files stay as they are."""
         root = Folder(self.spark, self.path)
         small: dict[str | None, dict[str, int]] = defaultdict(dict)

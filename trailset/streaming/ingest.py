@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from trailset.functions.clock import day_text
 from trailset.operators.actions import unified_actions, valid_actions
 from trailset.operators.feeds import accepted_lines, rejected_lines, type_action_feed
-from trailset.operators.skew import prune_to_customers
 from trailset.plans.text_feeds import SortedLines
 from trailset.plans.training_set import write_training_rows
 from trailset.settings import DEFAULT_SPEC, HistorySpec
@@ -77,7 +76,6 @@ def start_training_rows(
     actions = valid_actions(logs)
 
     def add_rows(batch: DataFrame, batch_id: int) -> None:
-        needed = prune_to_customers(actions, batch)
-        write_training_rows(batch, needed, output, spec, replace=True, batch_id=batch_id)
+        write_training_rows(batch, actions, output, spec, replace=True, batch_id=batch_id)
 
     return run.start(impressions.writeStream.foreachBatch(add_rows))

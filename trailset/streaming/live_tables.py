@@ -14,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from trailset.functions.sequences import ENTRIES_TYPE, SEQUENCES, aligned_arrays, last_action_time, merge_newest
 from trailset.operators.actions import log_rows, timed_between, valid_actions
 from trailset.operators.histories import salted_blocks
-from trailset.operators.skew import of_customers
 from trailset.settings import DEFAULT_SPEC, Day
 from trailset.sources.keyed import UpsertTable
 from trailset.sources.logs import ActionLogs
+from trailset.sources.pruning import prune_to
 from trailset.streaming.runtime import StreamRun
 
 
@@ -54,7 +54,7 @@ def start_recent_actions(
             return
         seen = actions.groupBy("customer_id").agg(F.count("*").alias("actions_seen"))
         parts = (
-            table.read(among=of_customers(table.versions(), actions))
+            table.read(among=prune_to(table.versions(), actions))
             .unionByName(seen, allowMissingColumns=True)
             .unionByName(salted_blocks(actions, ["customer_id"], max_actions), allowMissingColumns=True)
         )

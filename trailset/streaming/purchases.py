@@ -2,7 +2,7 @@
 
 Either side may come first and the other any time later, so no watermark could ever release a row, and Spark's
 stream-stream join would hold both logs in its state store for good. The rows seen so far are kept in a Parquet
-table by month instead. A micro-batch reads back only the months that it touches, and its joins are salted by
+table by week instead. A micro-batch reads back only the weeks that it touches, and its joins are salted by
 the keys that are hot in that batch.
 """
 
@@ -16,6 +16,7 @@ from trailset.functions.clock import day_text, period_start
 from trailset.operators.impressions import credited_days, shown_items
 from trailset.operators.skew import lookup_join
 from trailset.sources.parquet import read_if_written, write_batch
+from trailset.sources.pruning import prune_to
 from trailset.sources.versioned import VersionedTable
 from trailset.streaming.runtime import StreamRun
 
@@ -26,9 +27,11 @@ MATCH_SCHEMA = (
 # Shown items and orders in one table; only orders have an ``order_time``.
 SEEN_SCHEMA = (
     "customer_id bigint, item_id bigint, day date, ranking_id string, is_order boolean, "
-    "simple_id bigint, order_time timestamp_ntz, month date"
+    "simple_id bigint, order_time timestamp_ntz, week date"
 )
 KEY = ["customer_id", "item_id", "day"]
+# Each batch leaves small files in the table, which are merged after this many batches.
+COMPACT_EVERY = 32
 
 
 def start_matching_orders(impressions: DataFrame, orders: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
@@ -39,13 +42,15 @@ def start_matching_orders(impressions: DataFrame, orders: DataFrame, folder: str
     """
 
     def match_batch(new: DataFrame, batch_id: int) -> None:
-        seen = VersionedTable(new.sparkSession, f"{folder}/seen", SEEN_SCHEMA, partition_by="month")
+        seen = VersionedTable(new.sparkSession, f"{folder}/seen", SEEN_SCHEMA, partition_by="week")
         if batch_id <= seen.progress.get("batch_id", -1):
             return
-        old = seen.read_alongside(new)
+        old = prune_to(seen.read_alongside(new), new, KEY)
         matches = _pairs(shown_in=new, ordered_in=old.unionByName(new)).union(_pairs(shown_in=old, ordered_in=new))
         write_batch(matches, f"{folder}/matches", batch_id)
         seen.append(new, batch_id=batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            seen.compact()
 
     bought = (
         orders.selectExpr("customer_id", "config_id AS item_id", "simple_id", "occurred_at AS order_time")
@@ -53,8 +58,8 @@ def start_matching_orders(impressions: DataFrame, orders: DataFrame, folder: str
         .withColumn("day", credited_days("order_time"))
     )
     both = shown_items(impressions).drop("dt", "list_position").unionByName(bought, allowMissingColumns=True)
-    by_month = both.withColumn("month", period_start(F.col("day"), "month"))
-    return run.start(by_month.writeStream.foreachBatch(match_batch))
+    by_week = both.withColumn("week", period_start(F.col("day"), "week"))
+    return run.start(by_week.writeStream.foreachBatch(match_batch))
 
 
 def read_matches(spark: SparkSession, folder: str) -> DataFrame:
