@@ -185,11 +185,13 @@ def test_padded_training_rows_score_like_unpadded_carousels(spark, shops, tmp_pa
 def test_gradients_match_finite_differences(history):
     network = Network(item_bits=3, width=4, heads=2)
     flat = network.initial_weights(seed=1).astype(np.float64)
-    inputs = np.array(history, np.int64), np.arange(len(history)) % 3 + 1, np.array([5, 0, 77])
-    direction = np.array([0.7, -1.3, 0.4])
+    types = np.tile(np.arange(len(history)) % 3 + 1, (2, 1))
+    types[1, 3:] = 0
+    inputs = np.array([history, history], np.int64), types, np.array([[5, 0, 77], [9, 5, -1]])
+    direction = np.array([[0.7, -1.3, 0.4], [0.2, 0.9, -0.6]])
 
     def value(weights):
-        return network.forward(network.views(weights), *inputs)[0] @ direction
+        return (network.forward(network.views(weights), *inputs)[0] * direction).sum()
 
     gradient = np.zeros_like(flat)
     network.forward(network.views(flat), *inputs)[1](direction, network.views(gradient))

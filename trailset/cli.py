@@ -12,6 +12,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from trailset.plans.single_cutoff import run_single_cutoff
@@ -44,7 +45,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error(str(error))
     try:
         return args.run(spark or build_session(args.spec, f"trailset {args.command}", args.spark_ui), args)
-    except (SchemaError, VolumeError) as error:
+    except (AnalysisException, SchemaError, VolumeError) as error:
         print(f"trailset {args.command}: {error}", file=sys.stderr)
         return 1
 

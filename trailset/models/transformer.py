@@ -124,7 +124,7 @@ def train(
     holdout: DataFrame | None = None,
     network: Network = Network(),
     epochs: int = 3,
-    learning_rate: float = 0.02,
+    learning_rate: float = 0.04,
     batch_size: int = 16,
     seed: int = 0,
 ) -> tuple[SequenceModel, list[Epoch]]:

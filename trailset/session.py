@@ -31,11 +31,14 @@ def build_session(spec: HistorySpec = DEFAULT_SPEC, app_name: str = "trailset",
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings that have no per-write or per-stream option, and restore them afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    """Apply SQL settings that have no per-write or per-stream option, and restore them afterwards.
+
+    A setting that has its value already is left alone, so overlapping uses cannot restore each other's override.
+    """
+    before = {name: old for name, value in settings.items() if (old := spark.conf.get(name, None)) != value}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in before:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in before.items():
