@@ -17,7 +17,8 @@ from trailset.operators.graphs import connected_components, page_rank
 from trailset.operators.histories import newest_actions, point_in_time_histories, salted_blocks
 from trailset.operators.impressions import customer_days
 from trailset.plans.training_set import build_training_set
-from trailset.queries.behaviour import ITEMS_SHARING_HISTORIES_SQL
+from trailset.queries import behaviour
+from trailset.queries.catalogue import defining_sql
 from trailset.queries.common import DAY_AFTER_PERIOD, read_actions, read_histories
 from trailset.sources import pruning
 from trailset.sources.logs import ActionLogs, read_impressions
@@ -59,6 +60,15 @@ def test_identical_rows_and_null_keys_are_spread(facts):
     assert set(salts.values()) == {1}
 
 
+@pytest.mark.parametrize("query", [behaviour.action_sessions, behaviour.item_transitions])
+@pytest.mark.parametrize("rows_per_task", [0, 1000], ids=["all-hot", "guest-hot"])
+def test_timelines_cut_into_slots_give_the_same_result(spark, shops, monkeypatch, query, rows_per_task):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", rows_per_task)
+    ordinary, hot = skew.split_hot(read_actions(spark, shops["awkward"]), ["customer_id"])
+    assert ordinary.isEmpty() == (rows_per_task == 0) and not hot.isEmpty()
+    assert_matches_sql(query(spark, shops["awkward"]), defining_sql(query), shops["awkward"])
+
+
 def test_a_hot_customer_is_trimmed_in_every_task(spark):
     actions = spark.range(0, 90_000, 1, 6).selectExpr(
         "1L AS customer_id",
@@ -129,7 +139,7 @@ def test_a_long_chain_and_a_hub_are_components_without_broadcasts(spark, nothing
 
 def test_shared_audiences_stay_exact_when_every_item_is_split(spark, shops):
     partners = top_shared_audiences(read_histories(spark, shops["awkward"], DAY_AFTER_PERIOD), work_per_tile=500)
-    assert_matches_sql(partners, ITEMS_SHARING_HISTORIES_SQL, shops["awkward"])
+    assert_matches_sql(partners, behaviour.ITEMS_SHARING_HISTORIES_SQL, shops["awkward"])
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

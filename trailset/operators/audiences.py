@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trailset.operators import overlap_counts
 from trailset.operators.ranking import top_per_group
 from trailset.operators.skew import counted_join, hot_keys, scatter
-from trailset.session import ship_to_executors
+from trailset.session import ship_to_executors, shuffle_width
 from trailset.sources.scratch import stage
 
 # Basket entries that one task counts at a time; at most about 160 MB of ids.
@@ -125,7 +125,7 @@ def _audience_summaries(baskets: DataFrame, min_audience: int) -> DataFrame:
     # A summary is a hundred times larger than a member, so members are brought together before any is started.
     return (
         scatter(members, ["item_id"], hot_keys(members, ["item_id"]))
-        .repartition("item_id", "salt")
+        .repartition(shuffle_width(baskets.sparkSession), "item_id", "salt")
         .groupBy("item_id")
         .agg(
             F.count("*").alias("audience"),

@@ -89,6 +89,13 @@ def day_range(rows: DataFrame) -> DayRange:
     return first or date.min, last or date.min
 
 
+def within_reach(actions: DataFrame, days: DayRange, lookback_days: int) -> DataFrame:
+    """The actions that the look-back of some day in the range covers."""
+    first, last = map(day_literal, days)
+    time = F.col("action_time")
+    return actions.where((time >= midnight(F.date_sub(first, lookback_days))) & (time < midnight(last)))
+
+
 def period_blocks(
     actions: DataFrame, customer_days: DataFrame, spec: HistorySpec = DEFAULT_SPEC, days: DayRange | None = None
 ) -> DataFrame:
@@ -97,11 +104,10 @@ def period_blocks(
     A history must end between two blocks, so there is one per customer and day within the range, and one per
     month for the look-back before it. Actions that no such history reaches are dropped at the scan.
     """
-    first, last = map(day_literal, days or day_range(customer_days))
-    time, day = F.col("action_time"), F.to_date("action_time")
-    in_reach = actions.where((time >= midnight(F.date_sub(first, spec.lookback_days))) & (time < midnight(last)))
-    needed = prune_to(in_reach, customer_days)
-    dated = needed.withColumn("period", F.when(day >= first, day).otherwise(F.trunc(day, "month")))
+    days = days or day_range(customer_days)
+    needed = prune_to(within_reach(actions, days, spec.lookback_days), customer_days)
+    day = F.to_date("action_time")
+    dated = needed.withColumn("period", F.when(day >= day_literal(days[0]), day).otherwise(F.trunc(day, "month")))
     blocks = pack_blocks(dated, ["customer_id", "period"], spec.max_actions)
     in_order = blocks.select("customer_id", F.sort_array("entries", asc=False).alias("entries"))
     return in_order.select("customer_id", *aligned_arrays("action_items", "action_types", "action_times"))

@@ -15,17 +15,20 @@ def tile_counter(k: int) -> Callable[[pa.Table], pa.Table]:
     """
 
     def count_tile(tile: pa.Table) -> pa.Table:
-        catalogue, codes = np.unique(pc.list_flatten(tile["basket"]).to_numpy(), return_inverse=True)
+        entries = pc.list_flatten(tile["basket"])
+        catalogue = np.sort(pc.unique(entries).to_numpy())
+        codes = pc.index_in(entries, pa.array(catalogue)).to_numpy()
         ends = np.cumsum(pc.list_value_length(tile["basket"]).to_numpy())
-        baskets = np.split(codes.astype(np.int32), ends[:-1])
+        baskets = np.split(codes, ends[:-1])
         found = []
         for column, keep in (("whole_items", k), ("split_items", None)):
             for item, rows in _rows_by_item(tile[column]):
                 partners, shared = np.unique(np.concatenate([baskets[row] for row in rows]), return_counts=True)
-                counts = np.column_stack([np.full(len(shared), item), catalogue[partners], shared])
-                counts = counts[counts[:, 1] != item]
-                # Partners are in id order, so the stable sort breaks ties towards the smaller id.
-                found.append(counts[np.argsort(-counts[:, 2], kind="stable")[:keep]])
+                others = np.flatnonzero(partners != np.searchsorted(catalogue, item))
+                if keep is not None and len(others) > keep:
+                    # Partners are in id order, so their place breaks ties towards the smaller id.
+                    others = others[np.argpartition(others - shared[others] * len(shared), keep)[:keep]]
+                found.append(np.column_stack([np.full(len(others), item), catalogue[partners[others]], shared[others]]))
         return pa.table(dict(zip(("item_id", "other_item", "shared"), np.concatenate(found).T)))
 
     return count_tile

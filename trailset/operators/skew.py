@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when a single key holds a large share of the rows."""
+"""Finding the keys that hold a large share of the rows, and joins that stay balanced in spite of them."""
 
 from __future__ import annotations
 
@@ -31,6 +31,12 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PE
     return heaviest.select("key_hash", salts.alias("salts"))
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, each of which fits one task, and the rows of the hot keys."""
+    hot, listed = F.broadcast(hot_keys(rows, keys, ROWS_PER_SALT)), F.xxhash64(*keys) == F.col("key_hash")
+    return rows.join(hot, listed, "anti"), rows.join(hot, listed, "semi")
+
+
 def _with_salt_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     tagged = rows.withColumn("key_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "key_hash", "left")
     return tagged.select(*rows.columns, F.coalesce("salts", F.lit(1)).alias("salts"))

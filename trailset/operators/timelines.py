@@ -1,19 +1,19 @@
 """Order-dependent work on whole timelines: sessions, transitions and as-of look-ups.
 
-A window over one customer would send a shared guest account to a single task. Timelines are therefore cut
-into half-hour slots. Rows are handled within their slot, and only a summary of each slot, at most a few
+A window over one customer would send a shared guest account to a single task. Such timelines are therefore
+cut into half-hour slots. Rows are handled within their slot, and only a summary of each slot, at most a few
 rows per half hour of the calendar, is ordered per customer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailset.functions.clock import slot_start
 from trailset.functions.sequences import ENTRY_FIELDS
 from trailset.operators.actions import ACTION_COLUMNS, counts_by_type
-from trailset.operators.skew import lookup_join
+from trailset.operators.skew import lookup_join, split_hot
 from trailset.settings import ACTION_TYPES, DEFAULT_SPEC, ORDER
 from trailset.sources.pruning import prune_to
 from trailset.sources.scratch import stage
@@ -25,25 +25,32 @@ PAIR = ["customer_id", "item_id"]
 def sessions(actions: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """One row per visit: a customer's run of actions with no pause longer than ``gap_minutes``.
 
-    Slots are as long as the gap, so a slot never spans two sessions and sessions are runs of slots.
+    Ordinary customers take a single shuffle. For hot ones the slots are as long as the gap, so a slot never
+    spans two sessions and sessions are runs of slots.
     """
-    slotted = actions.select(*ACTION_COLUMNS, slot_start("action_time", gap_minutes).alias("slot"))
-    first_and_last = [F.min("action_time").alias("first"), F.max("action_time").alias("last")]
-
-    in_order = Window.partitionBy("customer_id").orderBy("slot")
-    continues = F.col("first") <= F.lag("last").over(in_order) + F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    numbered = (
-        slotted.groupBy("customer_id", "slot")
-        .agg(*first_and_last)
-        .withColumn("starts", F.when(continues, 0).otherwise(1))
-        .select("customer_id", "slot", F.sum("starts").over(in_order).cast("int").alias("session_number"))
-    )
-    per_item = (
-        lookup_join(slotted, numbered, ["customer_id", "slot"])
-        .groupBy("customer_id", "session_number", "item_id")
-        .agg(*first_and_last, *counts_by_type("count"))
-    )
-    return per_item.groupBy("customer_id", "session_number").agg(
+    ordinary, hot = split_hot(actions.select(*ACTION_COLUMNS), ["customer_id"])
+    slotted = stage(hot.withColumn("slot", slot_start("action_time", gap_minutes)), "hot-timelines")
+    slots = _numbered(slotted.groupBy("customer_id", "slot").agg(*_first_and_last()), "first", "last", gap_minutes)
+    hot_sessions = _session_totals(lookup_join(slotted, slots, ["customer_id", "slot"]))
+    return _session_totals(_numbered(ordinary, "action_time", "action_time", gap_minutes)).union(hot_sessions)
+
+
+def _first_and_last() -> list[Column]:
+    return [F.min("action_time").alias("first"), F.max("action_time").alias("last")]
+
+
+def _numbered(stretches: DataFrame, start: str, end: str, gap_minutes: int) -> DataFrame:
+    """Add the ``session_number`` to stretches of a customer's time, each from its ``start`` to its ``end`` column."""
+    in_order = Window.partitionBy("customer_id").orderBy(start)
+    continues = F.col(start) <= F.lag(end).over(in_order) + F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    marked = stretches.withColumn("starts", F.when(continues, 0).otherwise(1))
+    return marked.withColumn("session_number", F.sum("starts").over(in_order).cast("int"))
+
+
+def _session_totals(actions: DataFrame) -> DataFrame:
+    session = ["customer_id", "session_number"]
+    per_item = actions.groupBy(*session, "item_id").agg(*_first_and_last(), *counts_by_type("count"))
+    return per_item.groupBy(*session).agg(
         F.min("first").alias("session_start"),
         F.max("last").alias("session_end"),
         *[F.sum(f"{name}_count").alias(f"{name}_count") for name in ACTION_TYPES],
@@ -52,11 +59,19 @@ def sessions(actions: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def transition_counts(actions: DataFrame) -> DataFrame:
-    """``(item_id, next_item, transitions)``: how often customers went straight from one item to another.
+    """``(item_id, next_item, transitions)``: how often customers went straight from one item to another."""
+    ordinary, hot = split_hot(actions.select(*ACTION_COLUMNS), ["customer_id"])
+    next_item = F.lead("item_id").over(Window.partitionBy("customer_id").orderBy(*ENTRY_FIELDS))
+    moves = ordinary.select("item_id", next_item.alias("next_item")).union(_moves_by_slot(hot))
+    return moves.where("item_id != next_item").groupBy("item_id", "next_item").agg(F.count("*").alias("transitions"))
+
+
+def _moves_by_slot(actions: DataFrame) -> DataFrame:
+    """``(item_id, next_item)`` for each two neighbouring actions.
 
     Equal actions are neighbours with the same item and make no transition, so they are merged first.
     """
-    steps = actions.select(*ACTION_COLUMNS).distinct().withColumn("slot", slot_start("action_time", SLOT_MINUTES))
+    steps = actions.distinct().withColumn("slot", slot_start("action_time", SLOT_MINUTES))
     in_slot = Window.partitionBy("customer_id", "slot").orderBy(*ENTRY_FIELDS)
     linked = steps.select(
         "customer_id",
@@ -73,8 +88,7 @@ def transition_counts(actions: DataFrame) -> DataFrame:
         .where("next_item IS NULL")
         .selectExpr("item_id", "following AS next_item")
     )
-    moves = linked.select("item_id", "next_item").union(crossings).where("item_id != next_item")
-    return moves.groupBy("item_id", "next_item").agg(F.count("*").alias("transitions"))
+    return linked.select("item_id", "next_item").union(crossings)
 
 
 def attribute_orders(actions: DataFrame, lookback_days: int = DEFAULT_SPEC.lookback_days) -> DataFrame:

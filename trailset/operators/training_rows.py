@@ -18,6 +18,7 @@ from trailset.functions.sequences import SEQUENCES, padded_sequences
 from trailset.operators.histories import point_in_time_histories
 from trailset.operators.impressions import order_label
 from trailset.operators.skew import hot_keys, lookup_join, replicate, scatter
+from trailset.session import shuffle_width
 from trailset.settings import DEFAULT_SPEC, HistorySpec
 
 CUSTOMER_DAY = ("day", "customer_id")
@@ -32,8 +33,7 @@ TARGET_ROWS_PER_FILE = 1_000_000
 
 def join_histories(facts: DataFrame, histories: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each fact the history of its key, or nulls, in as many tasks as the session shuffles to."""
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lookup_join(facts, histories, keys, "left", WIDE_ROWS_PER_SALT, partitions)
+    return lookup_join(facts, histories, keys, "left", WIDE_ROWS_PER_SALT, shuffle_width(facts.sparkSession))
 
 
 def with_sequences(facts: DataFrame, actions: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:

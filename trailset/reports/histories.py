@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from trailset.functions.clock import day_text, midnight
 from trailset.functions.sequences import occurrences
+from trailset.operators.actions import timed_between
 from trailset.operators.deltas import delta_spans
-from trailset.operators.histories import count_in_spans, histories_since_cutoff, point_in_time_histories
+from trailset.operators.histories import count_in_spans, day_range, histories_since_cutoff, point_in_time_histories
 from trailset.operators.impressions import customer_days, shown_carousels, valid_carousels
 from trailset.operators.training_rows import join_histories
 from trailset.settings import ACTION_TYPES, DEFAULT_SPEC, ORDER, Day, HistorySpec
-from trailset.sources.pruning import prune_to
 
 
 def coverage_by_day(impressions: DataFrame, actions: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
@@ -74,9 +74,13 @@ def storage_footprint(impressions: DataFrame, actions: DataFrame, spec: HistoryS
 def leak_audit(
     impressions: DataFrame, actions: DataFrame, cutoff: Day, spec: HistorySpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Per impression day: the single-cutoff entries from that day or later, and the labels they give away."""
-    histories = histories_since_cutoff(prune_to(actions, impressions), cutoff, spec)
+    """Per impression day: the single-cutoff entries from that day or later, and the labels they give away.
+
+    Leaking entries are a history's newest, so actions before the first impression day need not be read.
+    """
     carousels = shown_carousels(impressions).select("dt", "day", "customer_id", "impressions")
+    first_day, _ = day_range(carousels)
+    histories = histories_since_cutoff(timed_between(actions, first_day), cutoff, spec)
     leaked = F.filter("entries", lambda entry: entry["action_time"] >= midnight(F.col("day")))
     per_customer = (
         join_histories(carousels, histories, ["customer_id"])

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailset.functions.clock import day_text
+from trailset.functions.clock import day_literal, day_text
 from trailset.operators.actions import counts_by_type
 from trailset.operators.graphs import connected_components, page_rank
+from trailset.operators.histories import day_range, within_reach
 from trailset.operators.impressions import shown_items, valid_carousels
 from trailset.operators.ranking import top_per_group
 from trailset.operators.skew import lookup_join
@@ -29,7 +30,8 @@ def funnel(impressions: DataFrame, actions: DataFrame) -> DataFrame:
     )
     # A customer went all the way if any cart lies between the first click and the last order.
     carts = actions.where(F.col("action_type") == CART).select(*PAIR, "action_time")
-    completed = lookup_join(carts, journeys, PAIR).where("action_time BETWEEN first_click AND last_order")
+    hopeful = journeys.where("last_cart >= first_click AND last_order >= first_click")
+    completed = lookup_join(carts, hopeful, PAIR).where("action_time BETWEEN first_click AND last_order")
     steps = (
         journeys.selectExpr(
             "item_id",
@@ -56,8 +58,10 @@ def activity_before_shown(
     customer's visit also stops counting when their next one starts to, which makes distinct customers add up.
     """
     counts = [f"{name}_count" for name in ACTION_TYPES]
+    first, last = day_range(valid_carousels(impressions))
     visits = (
-        actions.groupBy(*PAIR, F.date_add(F.to_date("action_time"), 1).alias("enters"))
+        within_reach(actions, (first, last), lookback_days)
+        .groupBy(*PAIR, F.date_add(F.to_date("action_time"), 1).alias("enters"))
         .agg(*counts_by_type("count"), F.max("action_time").alias("time"))
         .withColumn("leaves", F.date_add("enters", lookback_days))
         .withColumn("superseded", F.least("leaves", F.lead("enters").over(Window.partitionBy(*PAIR).orderBy("enters"))))
@@ -74,7 +78,9 @@ def activity_before_shown(
     sums = [F.sum(name).alias(name) for name in measures]
     daily = (
         changes.unionByName(readings, allowMissingColumns=True)
-        .groupBy("item_id", "day")
+        .where(F.col("day") <= day_literal(last))
+        # Nothing is read off before the first day, so all earlier changes can be added up as one.
+        .groupBy("item_id", F.greatest("day", day_literal(first)).alias("day"))
         .agg(*sums, F.max("time").alias("time"), F.max("shown").alias("shown"))
     )
     so_far = Window.partitionBy("item_id").orderBy("day")

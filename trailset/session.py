@@ -29,6 +29,11 @@ def build_session(spec: HistorySpec = DEFAULT_SPEC, app_name: str = "trailset",
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for steps that must not be merged into fewer tasks."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings that have no per-write or per-stream option, and restore them afterwards.
