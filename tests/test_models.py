@@ -2,10 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import rows_of, sql_frame
+from tests.comparison import assert_matches_sql, rows_of, sql_frame
 from tests.shops import awkward_shop, write_shop
 from trailset.models import neighbourhood, transformer
 from trailset.models.attention import Network
@@ -21,6 +22,7 @@ from trailset.queries.common import (
     read_actions,
     read_histories,
 )
+from trailset.queries.history_reports import RANKING_QUALITY_BY_DAY_SQL
 from trailset.queries.training_sets import training_set_point_in_time
 from trailset.sources.logs import read_impressions
 
@@ -170,6 +172,17 @@ def test_the_transformer_scores_every_shown_item(result_of, shops, query, shop):
         assert auc(scored[scored.held_out]) >= 0.7
 
 
+@cases("ranking_quality_with_model")
+def test_the_transformer_beats_the_logged_order_on_the_same_lists(result_of, shops, query, shop):
+    held_out = f"FROM ({RANKING_QUALITY_BY_DAY_SQL}) WHERE dt >= '{LAST_WEEK_START}'"
+    assert_matches_sql(result_of(query, shop).filter(pc.field("ranker") != "transformer"), held_out, shops[shop])
+    quality = result_of(query, shop).to_pandas().set_index("dt")
+    model, logged = (quality[quality.ranker == ranker] for ranker in ("transformer", "logged"))
+    assert model.lists.to_dict() == logged.lists.to_dict()
+    if shop == "sample":
+        assert (model.ndcg * model.lists).sum() > (logged.ndcg * logged.lists).sum()
+
+
 def test_padded_training_rows_score_like_unpadded_carousels(spark, shops, tmp_path):
     data_dir, network = shops["awkward"], Network()
     transformer.SequenceModel(network, network.initial_weights(seed=3)).save(spark, f"{tmp_path}/model")

@@ -10,9 +10,10 @@ from tests.shops import action_logs, at, click, frame
 from trailset.operators.actions import valid_actions
 from trailset.plans.action_store import ActionStore, read_arrival_days, write_by_arrival_day
 from trailset.plans.history_state import HistoryState
+from trailset.plans.history_store import extend_deltas, write_deltas
 from trailset.plans.impression_store import ImpressionStore
 from trailset.plans.restatement import RestatableHistories
-from trailset.queries.stores import HISTORY_SPARSE_STORE_SQL
+from trailset.queries.stores import HISTORY_DELTA_ENCODE_SQL, HISTORY_SPARSE_STORE_SQL
 from trailset.settings import HistorySpec
 from trailset.sources.folders import Folder
 from trailset.sources.keyed import UpsertTable
@@ -109,6 +110,15 @@ def test_the_last_delivered_ranking_wins_in_any_order(spark, tmp_path, order):
     ]
 
 
+def test_extending_deltas_over_stored_days_leaves_the_earlier_ones_untouched(spark, shops, tmp_path):
+    impressions, logs = read_impressions(spark, shops["awkward"]), read_action_logs(spark, shops["awkward"])
+    write_deltas(impressions.where("dt <= '2025-02-28'"), logs, f"{tmp_path}/deltas")
+    earlier_files = set(tmp_path.glob("deltas/dt=2025-02-15/*"))
+    extended = extend_deltas(impressions, logs, f"{tmp_path}/deltas", first_day="2025-02-16")
+    assert_matches_sql(extended, HISTORY_DELTA_ENCODE_SQL, shops["awkward"])
+    assert set(tmp_path.glob("deltas/dt=2025-02-15/*")) == earlier_files
+
+
 def test_restating_in_steps_ends_at_a_full_rebuild(spark, shops, tmp_path):
     logs, store = read_action_logs(spark, shops["awkward"]), RestatableHistories(spark, str(tmp_path))
     store.write_first_version(read_impressions(spark, shops["awkward"]), logs)

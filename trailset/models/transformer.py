@@ -23,7 +23,7 @@ from trailset.models import attention, attention_tasks
 from trailset.models.attention import Network
 from trailset.models.attention_tasks import CHUNK, UPDATE_SCHEMA, score_share, train_share
 from trailset.models.evaluation import measure
-from trailset.operators.impressions import shown_carousels
+from trailset.operators.impressions import labelled_carousels
 from trailset.operators.training_rows import with_sequences
 from trailset.session import ship_to_executors
 from trailset.settings import DEFAULT_SPEC, HistorySpec
@@ -64,15 +64,7 @@ def curve_table(spark: SparkSession, curve: list[Epoch]) -> DataFrame:
 
 def examples_from_logs(impressions: DataFrame, actions: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
     """The training rows of each carousel as one example: its ``items``, their ``labels`` and their one history."""
-    carousels = shown_carousels(impressions).selectExpr(
-        "dt",
-        "day",
-        "customer_id",
-        "ranking_id",
-        "impressions.item_id AS items",
-        "transform(impressions.is_order, bought -> if(bought, 1, 0)) AS labels",
-    )
-    return with_sequences(carousels, actions, spec).drop("day")
+    return with_sequences(labelled_carousels(impressions), actions, spec).drop("day")
 
 
 def examples_from_training_set(rows: DataFrame) -> DataFrame:
@@ -100,14 +92,17 @@ class SequenceModel:
         network = Network(**json.loads(Folder(spark, path).read_text("network.json")))
         return cls(network, _assembled(spark.read.parquet(f"{path}/weights").toArrow()))
 
-    def rerank(self, examples: DataFrame) -> DataFrame:
-        """One row per shown item with its ``score``, its ``logged_rank`` and its ``model_rank`` in the carousel."""
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Replace the history of each example by ``scores``, the probability of an order for each of its items."""
         network, shared = self.network, examples.sparkSession.sparkContext.broadcast(self.weights)
         kept = examples.drop("action_items", "action_types")
         schema = kept.withColumn("scores", F.lit(None).cast("array<double>")).schema
-        scored = examples.mapInArrow(lambda batches: score_share(batches, network, shared.value), schema)
+        return examples.mapInArrow(lambda batches: score_share(batches, network, shared.value), schema)
+
+    def rerank(self, examples: DataFrame) -> DataFrame:
+        """One row per shown item with its ``score``, its ``logged_rank`` and its ``model_rank`` in the carousel."""
         best_first = "array_sort(transform(scores, (score, place) -> struct(-score AS negated, place))).place"
-        return scored.selectExpr("*", f"posexplode({best_first}) AS (rank, place)").selectExpr(
+        return self.score(examples).selectExpr("*", f"posexplode({best_first}) AS (rank, place)").selectExpr(
             "dt",
             "customer_id",
             "ranking_id",

@@ -23,10 +23,19 @@ def delta_spans(customer_days: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> D
     return customer_days.withColumn("previous_day", previous_day).withColumn("since", since)
 
 
-def encode_deltas(actions: DataFrame, customer_days: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
-    """One row of ``DELTA_SCHEMA`` per customer-day. No action is stored twice."""
+def encode_deltas(
+    actions: DataFrame, customer_days: DataFrame, spec: HistorySpec = DEFAULT_SPEC, earlier: DataFrame | None = None
+) -> DataFrame:
+    """One row of ``DELTA_SCHEMA`` per customer-day. No action is stored twice.
+
+    ``earlier`` are stored deltas, all of days before ``customer_days``, from which the new ones carry on.
+    """
+    days = customer_days.withColumn("new", F.lit(True))
+    if earlier is not None:
+        last_days = earlier.groupBy("customer_id").agg(F.max(F.to_date("dt")).alias("day"))
+        days = days.unionByName(last_days, allowMissingColumns=True)
     blocks = period_blocks(actions, customer_days, spec)
-    return cut_histories(blocks, delta_spans(customer_days, spec), spec.max_actions).select(
+    return cut_histories(blocks, delta_spans(days, spec).where("new"), spec.max_actions).select(
         day_text("day").alias("dt"),
         "customer_id",
         day_text("previous_day").alias("previous_dt"),

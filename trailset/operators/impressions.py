@@ -41,6 +41,18 @@ def shown_carousels(impressions: DataFrame) -> DataFrame:
     return with_any_item.withColumn("impressions", with_item)
 
 
+def labelled_carousels(impressions: DataFrame) -> DataFrame:
+    """``shown_carousels`` with each list as two aligned arrays: its ``items`` and their 0/1 ``labels``."""
+    return shown_carousels(impressions).selectExpr(
+        "dt",
+        "day",
+        "customer_id",
+        "ranking_id",
+        "impressions.item_id AS items",
+        "transform(impressions.is_order, bought -> if(bought, 1, 0)) AS labels",
+    )
+
+
 def customer_days(impressions: DataFrame) -> DataFrame:
     """The distinct ``(customer_id, day)`` of valid carousels."""
     return valid_carousels(impressions).select("customer_id", "day").distinct()

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 20_000
+# A row that carries a history weighs kilobytes, so its key counts as hot much earlier.
+WIDE_ROWS_PER_SALT = 100
 MAX_SALTS = 16_384
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000

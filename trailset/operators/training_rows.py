@@ -17,15 +17,12 @@ from trailset.functions.clock import day_text
 from trailset.functions.sequences import SEQUENCES, padded_sequences
 from trailset.operators.histories import point_in_time_histories
 from trailset.operators.impressions import order_label
-from trailset.operators.skew import hot_keys, lookup_join, replicate, scatter
+from trailset.operators.skew import WIDE_ROWS_PER_SALT, hot_keys, lookup_join, replicate, scatter
 from trailset.session import shuffle_width
 from trailset.settings import DEFAULT_SPEC, HistorySpec
 
 CUSTOMER_DAY = ("day", "customer_id")
 
-# Every fact that meets a history grows by kilobytes, so keys count as hot much earlier than in other joins.
-WIDE_ROWS_PER_SALT = 100
-
 MAX_FILES_PER_DAY = 200
 MIN_ROWS_PER_FILE = 250
 TARGET_ROWS_PER_FILE = 1_000_000

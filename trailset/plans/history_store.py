@@ -16,8 +16,8 @@ from trailset.operators.deltas import DELTA_SCHEMA, decode_deltas, encode_deltas
 from trailset.operators.histories import point_in_time_histories
 from trailset.operators.impressions import customer_days, shown_items
 from trailset.operators.training_rows import training_rows
-from trailset.settings import DEFAULT_SPEC, Day, HistorySpec
-from trailset.sources.logs import ActionLogs
+from trailset.settings import DEFAULT_SPEC, Day, HistorySpec, as_date
+from trailset.sources.logs import ActionLogs, in_partitions
 from trailset.sources.parquet import read_days, write_days
 
 HISTORY_SCHEMA = (
@@ -64,6 +64,20 @@ def write_deltas(
     return read_days(impressions.sparkSession, path, DELTA_SCHEMA)
 
 
+def extend_deltas(
+    impressions: DataFrame, logs: ActionLogs, path: str, first_day: Day, spec: HistorySpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Add the impression days from ``first_day`` on to a delta store, and return the whole table.
+
+    Of the earlier days only the customer ids are read. The days written replace stored ones, so a run can be repeated.
+    """
+    spark = impressions.sparkSession
+    earlier = read_days(spark, path, DELTA_SCHEMA).where(F.col("dt") < as_date(first_day).isoformat())
+    days = customer_days(impressions.where(in_partitions("dt", first_day, None)))
+    write_days(encode_deltas(valid_actions(logs), days, spec, earlier), path, replace=True)
+    return read_days(spark, path, DELTA_SCHEMA)
+
+
 def rebuild_from_deltas(spark: SparkSession, path: str, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
     """The padded history of every customer-day from a delta store alone, and how many deltas it drew on."""
     histories = decode_deltas(read_days(spark, path, DELTA_SCHEMA), spec)

@@ -15,6 +15,7 @@ from trailset.functions.sequences import ALIGNED_FIELDS, SEQUENCES, aligned_arra
 from trailset.operators.actions import valid_actions
 from trailset.operators.histories import day_range, lookback_spans, pack_blocks, point_in_time_histories
 from trailset.operators.impressions import customer_days
+from trailset.operators.skew import WIDE_ROWS_PER_SALT, lookup_join
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec
 from trailset.sources.logs import ActionLogs
 from trailset.sources.scratch import stage
@@ -105,7 +106,7 @@ class RestatableHistories:
             .rangeBetween(Window.unboundedPreceding, -1)
         )
         return (
-            blocks.join(lookback_spans(days, self.spec), "customer_id")
+            lookup_join(blocks, lookback_spans(days, self.spec), ["customer_id"], rows_per_salt=WIDE_ROWS_PER_SALT)
             .where(in_span & arrived)
             .withColumn("newer", F.coalesce(F.sum(F.size("entries")).over(later_days), F.lit(0)))
             .where(F.col("newer") < self.spec.max_actions)

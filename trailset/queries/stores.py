@@ -23,7 +23,7 @@ from trailset.queries.common import (
     ranked_sql,
 )
 from trailset.settings import Day, as_date
-from trailset.sources.logs import read_action_logs, read_impressions
+from trailset.sources.logs import in_partitions, read_action_logs, read_impressions
 from trailset.sources.scratch import scratch_folder
 
 MONTH_START = "2025-02-01"
@@ -58,6 +58,17 @@ HISTORY_DELTA_ENCODE_SQL = f"""
     FROM customer_days LEFT JOIN deltas USING (dt, customer_id)"""
 
 
+def history_delta_extend(spark: SparkSession, data_dir: str, first_day: Day = LAST_WEEK_START) -> DataFrame:
+    """Store the deltas before ``first_day``, then add the later days without encoding the earlier ones again."""
+    impressions, logs = read_impressions(spark, data_dir), read_action_logs(spark, data_dir)
+    path = scratch_folder(spark, "deltas")
+    history_store.write_deltas(impressions.where(~in_partitions("dt", first_day, None)), logs, path)
+    return history_store.extend_deltas(impressions, logs, path, first_day)
+
+
+HISTORY_DELTA_EXTEND_SQL = HISTORY_DELTA_ENCODE_SQL
+
+
 def history_delta_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the deltas, then rebuild every full padded history from them alone."""
     path = scratch_folder(spark, "deltas")

@@ -63,9 +63,9 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     write_parquet(rows.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"], replace=True)
 
 
-def write_days(rows: DataFrame, path: str) -> None:
-    """Write a new folder by ``dt``. Small days make one file and large days are split evenly."""
-    write_parquet(rows.hint("rebalance", "dt"), path, ["dt"])
+def write_days(rows: DataFrame, path: str, replace: bool = False) -> None:
+    """``write_parquet`` by ``dt``, so that small days make one file and large days are split evenly."""
+    write_parquet(rows.hint("rebalance", "dt"), path, ["dt"], replace)
 
 
 def read_as_written(spark: SparkSession, path: str) -> DataFrame:
