@@ -53,13 +53,28 @@ def test_a_salted_join_equals_the_plain_one(spark, facts, how):
     assert rows_of(salted) == rows_of(facts.join(lookup, "key", how))
 
 
-def test_identical_rows_and_null_keys_are_spread(facts):
-    scattered = skew.scatter(facts, ["key"], skew.hot_keys(facts, ["key"], rows_per_salt=50))
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_identical_rows_and_null_keys_are_spread(facts, tasks):
+    scattered = skew.scatter(facts.coalesce(tasks), ["key"], skew.hot_keys(facts, ["key"], rows_per_salt=50))
     salts = dict(rows_of(scattered.groupBy("key").agg(F.count_distinct("salt"))))
-    assert salts.pop(0) >= 4 and salts.pop(None) >= 4
+    assert salts.pop(0) == 20 and salts.pop(None) == 4
     assert set(salts.values()) == {1}
 
 
+def test_a_retried_task_hands_out_the_same_salts_in_any_row_order(spark, facts):
+    rows, hot = facts.toArrow(), skew.hot_keys(facts, ["key"], rows_per_salt=50)
+    first, retried = (
+        rows_of(skew.scatter(spark.createDataFrame(arrival).coalesce(1), ["key"], hot).repartition("key", "salt"))
+        for arrival in (rows, rows.take(np.random.default_rng(0).permutation(len(rows))))
+    )
+    assert first == retried
+
+
+def test_the_optimizer_keeps_the_sort_that_salts_depend_on(spark, facts, plan_of):
+    plan = plan_of(skew.lookup_join(facts, spark.range(5).toDF("key"), ["key"]).groupBy("key").count())
+    assert re.search(r"Arguments: \[CASE WHEN \(salts#\d+ > 1\) THEN xxhash64.*ASC", plan)
+
+
 @pytest.mark.parametrize("query", [behaviour.action_sessions, behaviour.item_transitions])
 @pytest.mark.parametrize("rows_per_task", [0, 1000], ids=["all-hot", "guest-hot"])
 def test_timelines_cut_into_slots_give_the_same_result(spark, shops, monkeypatch, query, rows_per_task):

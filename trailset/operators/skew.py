@@ -47,12 +47,14 @@ def _with_salt_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> Da
 def scatter(facts: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Give each row of a hot key one of that key's ``salt`` values, and all other rows salt 0.
 
-    The salt mixes a row's content with its partition, which also splits masses of identical rows. It does
-    not depend on row order, so a retried task hands out the same salts.
+    The salt comes from a row's position in its task, which also splits masses of identical rows. Hot rows are
+    first put in an order of their content, so a retried task hands out the same salts however its input arrives.
     """
-    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.col("salts"))
-    counted = _with_salt_count(facts, keys, hot)
-    return counted.select(*facts.columns, F.when(F.col("salts") > 1, salt).otherwise(0).alias("salt"))
+    is_hot = F.col("salts") > 1
+    content = [F.when(is_hot, value) for value in (F.xxhash64(*facts.columns), F.struct(*facts.columns))]
+    in_order = _with_salt_count(facts, keys, hot).sortWithinPartitions(*content)
+    salt = F.pmod(F.hash(F.monotonically_increasing_id()), F.col("salts"))
+    return in_order.select(*facts.columns, salt.alias("salt"))
 
 
 def replicate(lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
