@@ -41,12 +41,16 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all. An existing file is an error."""
-        draft = self._new_path(self._path, f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._new_path(self._path, draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        final = self._new_path(self._path, name)
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file its final name. An existing file of that name is an error."""
+        final = self._new_path(self._path, new_name)
+        if self._fs.exists(final) or not self._fs.rename(self._new_path(self._path, name), final):
             raise FileExistsError(f"{final.toString()} was written by another run")
