@@ -31,14 +31,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class Shops(dict):
+    def __missing__(self, name: str) -> None:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
+
+
 @pytest.fixture(scope="session")
 def shops(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Data folders by name: the sample logs, generated logs full of edge cases, and logs without rows."""
-    return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "awkward": write_shop(tmp_path_factory.mktemp("awkward"), awkward_shop(), files=3),
-        "empty": write_shop(tmp_path_factory.mktemp("empty"), {}),
-    }
+    """Data folders by name: generated logs full of edge cases, logs without rows, and the sample logs if given."""
+    folders = Shops(
+        awkward=write_shop(tmp_path_factory.mktemp("awkward"), awkward_shop(), files=3),
+        empty=write_shop(tmp_path_factory.mktemp("empty"), {}),
+    )
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return folders
 
 
 @pytest.fixture(scope="module")

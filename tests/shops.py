@@ -6,13 +6,14 @@ import json
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from trailset.sources.logs import ActionLogs
+from trailset.sources.logs import LOG_TABLES, ActionLogs
 from trailset.sources.schemas import INPUT_SCHEMAS
 
 Shop = dict[str, list[tuple]]
@@ -111,6 +112,19 @@ def write_shop(folder: Path, shop: Shop, files: int = 1) -> str:
     return str(folder)
 
 
+def write_partitioned_shop(folder: Path, shop: Shop) -> str:
+    """The four logs as folders partitioned by the text of their first column, the date."""
+    for table in LOG_TABLES:
+        column = INPUT_SCHEMAS[table].names[0]
+        for value in {row[0] for row in shop[table]}:
+            name = "__HIVE_DEFAULT_PARTITION__" if value is None else quote(value, safe="")
+            partition = folder / f"{table}.parquet" / f"{column}={name}"
+            partition.mkdir(parents=True)
+            rows = arrow_table(table, [row for row in shop[table] if row[0] == value])
+            pq.write_table(rows.drop_columns(column), partition / "part-0.parquet")
+    return str(folder)
+
+
 def awkward_shop(seed: int = 1) -> Shop:
     """Logs dense with boundary times, ties, copies, late and early rows, extreme ids, nulls and a heavy guest."""
     rng = random.Random(seed)

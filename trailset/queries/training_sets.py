@@ -22,6 +22,7 @@ from trailset.queries.common import (
 from trailset.reports.quality import validate_training_set
 from trailset.settings import Day
 from trailset.sources.logs import read_action_logs, read_impressions, read_logs
+from trailset.sources.parquet import read_as_written
 from trailset.sources.scratch import scratch_folder
 
 
@@ -91,8 +92,8 @@ TRAINING_SET_SINGLE_CUTOFF_SQL = f"""
 def training_set_validation(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
     """Write the single-cutoff training set and count the written rows that fail each check."""
     output = scratch_folder(spark, "single-cutoff-set")
-    written = single_cutoff.run_single_cutoff(*read_logs(spark, data_dir), cutoff, output=output).rows
-    return validate_training_set(written)
+    single_cutoff.run_single_cutoff(*read_logs(spark, data_dir), cutoff, output=output)
+    return validate_training_set(read_as_written(spark, output))
 
 
 TRAINING_SET_VALIDATION_SQL = f"""

@@ -50,7 +50,7 @@ class Folder:
         self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give a file its final name. An existing file of that name is an error."""
+        """Give an entry another name. An existing entry of that name is an error."""
         final = self._new_path(self._path, new_name)
         if self._fs.exists(final) or not self._fs.rename(self._new_path(self._path, name), final):
             raise FileExistsError(f"{final.toString()} was written by another run")

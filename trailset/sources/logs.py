@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailset.functions.parsing import partition_day
 from trailset.settings import CART, CLICK, ORDER, Day, as_date
+from trailset.sources.parquet import no_rows, read_as_written
 from trailset.sources.schemas import INPUT_SCHEMAS, conform
 
 
@@ -30,6 +32,7 @@ CLICKS = LogLayout("click_log", CLICK, partition="dt", item="item_id", time="cli
 CARTS = LogLayout("cart_log", CART, partition="dt", item="config_id", time="occurred_at")
 ORDERS = LogLayout("order_log", ORDER, partition="order_date", item="config_id", time="occurred_at")
 LAYOUTS = (CLICKS, CARTS, ORDERS)
+LOG_TABLES = ("impression_log", *(layout.table for layout in LAYOUTS))
 
 
 class ActionLogs:
@@ -59,6 +62,11 @@ class ActionLogs:
             *(log.where(in_partitions(layout.partition, first, last)) for log, layout in self.with_layouts())
         )
 
+    def as_known_on(self, day: Day) -> ActionLogs:
+        """The logs without the date partitions from ``day`` on. Rows that name no arrival day stay."""
+        later = [F.coalesce(in_partitions(layout.partition, day, None), F.lit(False)) for layout in LAYOUTS]
+        return ActionLogs(*(log.where(~is_later) for (log, _), is_later in zip(self.with_layouts(), later)))
+
 
 def in_partitions(name: str, first: Day | None, last: Day | None) -> Column:
     """Whether a text partition column starts with a real day from ``first`` to ``last``.
@@ -79,9 +87,22 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one input table, failing at once if its files do not match the declared schema."""
-    return conform(spark.read.parquet(table_path(data_dir, table)), table)
+def read_folder(spark: SparkSession, path: str, table: str, coerce: bool = False) -> DataFrame:
+    """Read the input ``table`` from ``path``, failing at once if its files do not match the declared schema.
+
+    A folder without files, which is how a partitioned table without rows is written, gives no rows.
+    """
+    try:
+        return conform(read_as_written(spark, path), table, coerce)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return no_rows(spark, INPUT_SCHEMAS[table])
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str, coerce: bool = False) -> DataFrame:
+    """Read one input table of a data folder."""
+    return read_folder(spark, table_path(data_dir, table), table, coerce)
 
 
 def read_action_logs(spark: SparkSession, data_dir: str) -> ActionLogs:
@@ -92,21 +113,11 @@ def read_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "impression_log")
 
 
-def read_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def read_logs(spark: SparkSession, data_dir: str, coerce: bool = False) -> list[DataFrame]:
     """Impressions, clicks, carts and orders, in the order in which the jobs take them."""
-    return [read_impressions(spark, data_dir), *(read_table(spark, data_dir, layout.table) for layout in LAYOUTS)]
-
-
-def read_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a text feed with its declared schema, so that partition values stay the text they were.
-
-    A declared schema would fill a missing column with nulls, so the files' own schema is checked first.
-    """
-    path = table_path(data_dir, table)
-    conform(spark.read.parquet(path), table)
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path).select(INPUT_SCHEMAS[table].names)
+    return [read_table(spark, data_dir, table, coerce) for table in LOG_TABLES]
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The impression feed and the action feed."""
-    return [read_feed(spark, data_dir, table) for table in ("impression_feed", "action_feed")]
+    return [read_table(spark, data_dir, table) for table in ("impression_feed", "action_feed")]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ COMPRESSION = "zstd"
 
 # Parquet's two-level list layout, which Spark, Arrow and DuckDB all read. It has no wrapper group around each
 # element, and that halves the time of encoding long arrays, the largest cost of writing a training set.
+# Spark offers it only as a session setting, so it is switched on just while a table with such arrays is written.
 TWO_LEVEL_LISTS = {"spark.sql.parquet.writeLegacyFormat": "true"}
 
 # Write options for padded rows. They shrink some hundredfold on disk, so a row group of the usual size would
@@ -48,7 +50,8 @@ def write_parquet(
         if not partition_by:
             raise ValueError("only partitions can be replaced, never a whole folder")
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    with overridden(rows.sparkSession, TWO_LEVEL_LISTS):
+    has_sequences = any(kind in ("array<bigint>", "array<int>") for _, kind in rows.dtypes)
+    with overridden(rows.sparkSession, TWO_LEVEL_LISTS if has_sequences else {}):
         writer.parquet(path)
 
 
@@ -68,10 +71,31 @@ def write_days(rows: DataFrame, path: str, replace: bool = False) -> None:
     write_parquet(rows.hint("rebalance", "dt"), path, ["dt"], replace)
 
 
+def empty_days(spark: SparkSession, path: str, days: Iterable[str]) -> None:
+    """Leave some days of a folder without rows. Their files are kept under ``_replaced``, which readers pass over."""
+    for day in sorted(set(days).intersection(written_days(spark, path))):
+        Folder(spark, f"{path}/_replaced").create()
+        Folder(spark, path).rename(f"dt={day}", f"_replaced/{day}-{uuid.uuid4().hex}")
+
+
 def read_as_written(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table in the types that its files have, for checking them. Partition values stay the text they are."""
-    with overridden(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
-        return spark.read.parquet(path).drop("batch_id")
+    """Read a table in the types that its files have, for checking them. Partition values stay the text they are.
+
+    Left to itself, Spark would turn every day into a timestamp as soon as one folder's name carries a time.
+    """
+    discovered, partition_columns = spark.read.parquet(path), _partition_columns(spark, path)
+    if not partition_columns:
+        return discovered
+    fields = [T.StructField(f.name, T.StringType()) if f.name in partition_columns else f for f in discovered.schema]
+    return spark.read.schema(T.StructType(fields)).parquet(path).drop("batch_id")
+
+
+def _partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns named by the first chain of ``column=value`` folders below ``path``."""
+    for name in Folder(spark, path).names():
+        if "=" in name and Folder(spark, f"{path}/{name}").exists():
+            return [name.partition("=")[0], *_partition_columns(spark, f"{path}/{name}")]
+    return []
 
 
 def read_if_written(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

@@ -65,10 +65,10 @@ def _training_set(label: T.DataType) -> T.StructType:
 TRAINING_SET = _training_set(label=T.IntegerType())
 SINGLE_CUTOFF_SET = _training_set(label=T.BooleanType())
 
-# Types that may stand in for a declared one. Partition discovery turns a text ``dt`` into a date or time.
+# Types that may stand in for a declared one. A date spells the day it was read from; a timestamp does not.
 _STAND_INS = {
     _ID: (T.ByteType, T.ShortType, T.IntegerType),
-    _TEXT: (T.DateType, T.TimestampType, T.TimestampNTZType),
+    _TEXT: (T.DateType,),
     _TIME: (T.TimestampType,),
 }
 

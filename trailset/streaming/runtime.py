@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trailset.session import overridden
 from trailset.sources.folders import Folder
 from trailset.sources.logs import LAYOUTS, ActionLogs, table_path
-from trailset.sources.schemas import INPUT_SCHEMAS
+from trailset.sources.parquet import read_as_written
+from trailset.sources.schemas import INPUT_SCHEMAS, conform
 
 MAX_FILES_PER_BATCH = 10_000
+NO_FILES_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 # State that waits for any late row outgrows the heap, so it lives in RocksDB. A batch uploads only its changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,12 +26,20 @@ STATE_SETTINGS = {
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """Follow the files of an input table with its declared schema, ``max_files`` per batch."""
+    """Follow the files of an input table in its declared schema, ``max_files`` per batch.
+
+    A stream would fill a missing column with nulls, so the files that are there at the start are checked first.
+    """
     schema, path = INPUT_SCHEMAS[table], table_path(data_dir, table)
+    try:
+        schema = read_as_written(spark, path).schema
+    except AnalysisException as error:
+        if error.getCondition() not in NO_FILES_YET:
+            raise
     if not Folder(spark, path).exists():
         # A stream reads a folder or a pattern, so a single file is named by a pattern that matches only it.
         path = table_path(data_dir, f"{{{table}}}")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path).select(schema.names)
+    return conform(spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path), table)
 
 
 def stream_action_logs(spark: SparkSession, data_dir: str, max_files: int = MAX_FILES_PER_BATCH) -> ActionLogs:
@@ -41,12 +52,12 @@ class StreamRun:
 
     ``checkpoint`` is a folder on shared storage; reuse it to resume. Without ``every``, such as ``"1 minute"``,
     the stream works off the files that are there and stops. ``state_partitions`` is fixed at the first start
-    of a stream that keeps state, and is one per core by default.
+    of a stream that aggregates in Spark's state store. Only counts per hour are kept there, so few suffice.
     """
 
     checkpoint: str
     every: str | None = None
-    state_partitions: int | None = None
+    state_partitions: int = 8
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -54,6 +65,5 @@ class StreamRun:
 
     def start_with_state(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream that aggregates."""
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        with overridden(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
+        with overridden(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.state_partitions)}):
             return self.start(writer)
