@@ -11,6 +11,7 @@ from trailset.settings import ACTION_TYPES, Day
 from trailset.sources.logs import ORDERS, ActionLogs, LogLayout
 
 ACTION_COLUMNS = ("customer_id", "item_id", "action_time", "action_type")
+IS_COMPLETE = "customer_id IS NOT NULL AND item_id IS NOT NULL AND action_time IS NOT NULL"
 
 
 def log_rows(logs: ActionLogs) -> DataFrame:
@@ -32,7 +33,7 @@ def valid_actions(logs: ActionLogs) -> DataFrame:
 
     Beside the action columns comes ``arrival_day``, the date partition of the row, null if that is no real day.
     """
-    complete = log_rows(logs).where("customer_id IS NOT NULL AND item_id IS NOT NULL AND action_time IS NOT NULL")
+    complete = log_rows(logs).where(IS_COMPLETE)
     return complete.select(*ACTION_COLUMNS, partition_day(F.col("dt")).alias("arrival_day"))
 
 
@@ -63,8 +64,9 @@ def timed_between(actions: DataFrame, start: Day, end: Day | None = None) -> Dat
     return actions.where(keep)
 
 
-def counts_by_type(suffix: str) -> list[Column]:
-    """Aggregates ``click_<suffix>``, ``cart_<suffix>`` and ``order_<suffix>`` that count rows of each type."""
+def counts_by_type(suffix: str, condition: str = "true") -> list[Column]:
+    """Aggregates ``click_<suffix>``, ``cart_<suffix>`` and ``order_<suffix>``: the rows that meet ``condition``."""
     return [
-        F.count_if(F.col("action_type") == code).alias(f"{name}_{suffix}") for name, code in ACTION_TYPES.items()
+        F.count_if((F.col("action_type") == code) & F.expr(condition)).alias(f"{name}_{suffix}")
+        for name, code in ACTION_TYPES.items()
     ]

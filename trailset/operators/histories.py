@@ -15,15 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailset.functions.clock import day_literal, midnight
-from trailset.functions.sequences import ENTRY_FIELDS, aligned_arrays, merge_newest
+from trailset.functions.sequences import ENTRIES_TYPE, ENTRY_FIELDS, aligned_arrays, merge_newest
 from trailset.operators.actions import timed_between
 from trailset.operators.ranking import top_per_group
-from trailset.settings import DEFAULT_SPEC, Day, HistorySpec
+from trailset.operators.skew import hot_keys, with_salt_count
+from trailset.settings import DEFAULT_SPEC, Day, HistorySpec, as_date
 from trailset.sources.pruning import prune_to
 
 # How many ways one customer is split before the final merge.
 SALTS = 32
 
+HISTORY_ARRAYS = ("action_items", "action_types", "action_times")
+
 DayRange = tuple[Day, Day]
 
 
@@ -44,6 +47,16 @@ def salted_blocks(actions: DataFrame, keys: Sequence[str], max_actions: int) ->
     return pack_blocks(salted, [*keys, "salt"], max_actions).drop("salt")
 
 
+def split_hot_blocks(actions: DataFrame, keys: Sequence[str], max_actions: int) -> DataFrame:
+    """Like ``salted_blocks``, but keys are counted first and only the hot ones get several blocks.
+
+    They are split by task and by day, which needs no help from Spark's trim before the shuffle.
+    """
+    counted = with_salt_count(actions, keys, hot_keys(actions, keys))
+    salt = F.pmod(F.hash(F.spark_partition_id(), F.to_date("action_time")), F.least("salts", F.lit(SALTS)))
+    return pack_blocks(counted.withColumn("salt", salt), [*keys, "salt"], max_actions).drop("salt")
+
+
 def newest_actions(actions: DataFrame, max_actions: int) -> DataFrame:
     """``(customer_id, entries)``: the newest ``max_actions`` of each customer who has any."""
     return salted_blocks(actions, ["customer_id"], max_actions).groupBy("customer_id").agg(merge_newest(max_actions))
@@ -79,6 +92,13 @@ def point_in_time_histories(
     The history comes as the aligned arrays ``action_items``, ``action_types`` and ``action_times``, which are empty
     if there is none. ``days`` are the first and the last day that occur; a small job finds them if not given.
     """
+    days = days or day_range(customer_days)
+    if as_date(days[0]) == as_date(days[1]):
+        needed = prune_to(within_reach(actions, days, spec.lookback_days), customer_days)
+        newest = newest_actions(needed, spec.max_actions).withColumnRenamed("entries", "found")
+        found = customer_days.join(newest, "customer_id", "left")
+        found = found.withColumn("found", F.coalesce("found", F.array().cast(ENTRIES_TYPE)))
+        return found.select(*customer_days.columns, *aligned_arrays(*HISTORY_ARRAYS, entries="found"))
     blocks = period_blocks(actions, customer_days, spec, days)
     return cut_histories(blocks, lookback_spans(customer_days, spec), spec.max_actions).drop("since")
 
@@ -101,16 +121,17 @@ def period_blocks(
 ) -> DataFrame:
     """Blocks of aligned arrays that serve the histories of ``customer_days``, which lie in the range ``days``.
 
-    A history must end between two blocks, so there is one per customer and day within the range, and one per
-    month for the look-back before it. Actions that no such history reaches are dropped at the scan.
+    A history must end between two blocks, so there is one per customer and day within the range, and one for the
+    whole look-back before it. Actions that no such history reaches are dropped at the scan. The parts of hot blocks
+    are merged after the shuffle by customer that cutting histories needs anyway.
     """
     days = days or day_range(customer_days)
     needed = prune_to(within_reach(actions, days, spec.lookback_days), customer_days)
-    day = F.to_date("action_time")
-    dated = needed.withColumn("period", F.when(day >= day_literal(days[0]), day).otherwise(F.trunc(day, "month")))
-    blocks = pack_blocks(dated, ["customer_id", "period"], spec.max_actions)
-    in_order = blocks.select("customer_id", F.sort_array("entries", asc=False).alias("entries"))
-    return in_order.select("customer_id", *aligned_arrays("action_items", "action_types", "action_times"))
+    days_into_range = F.datediff(F.to_date("action_time"), day_literal(days[0]))
+    dated = needed.withColumn("period", F.greatest(days_into_range, F.lit(-1)))
+    parts = split_hot_blocks(dated, ["customer_id", "period"], spec.max_actions).repartition("customer_id")
+    blocks = parts.groupBy("customer_id", "period").agg(merge_newest(spec.max_actions))
+    return blocks.select("customer_id", *aligned_arrays(*HISTORY_ARRAYS))
 
 
 def cut_histories(blocks: DataFrame, spans: DataFrame, max_actions: int) -> DataFrame:
@@ -123,13 +144,10 @@ def cut_histories(blocks: DataFrame, spans: DataFrame, max_actions: int) -> Data
     arrays = [name for name in blocks.columns if name != "customer_id"]
     span_columns = [name for name in spans.columns if name != "customer_id"]
     block = F.struct(F.col("action_times")[0].alias("newest"), *arrays)
-    customers = (
-        blocks.select("customer_id", block.alias("block"))
-        .unionByName(spans.select("customer_id", F.struct(*span_columns).alias("span")), allowMissingColumns=True)
-        .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_list("block"), asc=False).alias("blocks"), F.collect_list("span").alias("spans"))
-        .where("size(spans) > 0")
-    )
+    asked = spans.groupBy("customer_id").agg(F.collect_list(F.struct(*span_columns)).alias("spans"))
+    known = blocks.groupBy("customer_id").agg(F.sort_array(F.collect_list(block), asc=False).alias("blocks"))
+    customers = asked.hint("shuffle_hash").join(known, "customer_id", "left")
+    customers = customers.withColumn("blocks", F.coalesce("blocks", F.array()))
     cut = f"struct(span, {_entries_from('span.day')} AS too_new, {_entries_from('span.since')} AS in_reach)"
     timelines = customers.selectExpr(
         "customer_id",
@@ -153,13 +171,17 @@ def _entries_from(day: str) -> str:
         ELSE size(filter(block.action_times, moment -> moment >= {start})) END)"""
 
 
-def count_in_spans(actions: DataFrame, customer_days: DataFrame, starts: dict[str, str]) -> DataFrame:
+def count_in_spans(
+    actions: DataFrame, customer_days: DataFrame, starts: dict[str, str], lookback_days: int
+) -> DataFrame:
     """Count each customer-day's actions before ``day``, without building histories.
 
-    ``starts`` maps the name of each count to the date column of ``customer_days`` at which it starts.
-    Actions are counted per day first, so a customer adds at most one row per calendar day to the join.
+    ``starts`` maps the name of each count to the date column of ``customer_days`` at which it starts, at most
+    ``lookback_days`` earlier. Other times and customers are dropped at the scan. Actions are then counted per day,
+    so a customer adds at most one row per calendar day to the join.
     """
-    daily = actions.groupBy(F.col("customer_id").alias("actor"), F.to_date("action_time").alias("action_day"))
+    needed = prune_to(within_reach(actions, day_range(customer_days), lookback_days), customer_days)
+    daily = needed.groupBy(F.col("customer_id").alias("actor"), F.to_date("action_time").alias("action_day"))
     action_day = F.col("action_day")
     in_reach = (
         (F.col("customer_id") == F.col("actor"))

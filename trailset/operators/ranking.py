@@ -13,8 +13,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in each task before the shuffle, so even the largest group arrives as at most ``k``
-    rows per task.
+    For ``k`` up to 1000, Spark applies the limit in each task before the shuffle, so even the largest group arrives
+    as at most ``k`` rows per task. Callers whose ``k`` may be larger put a salt among the ``keys``.
     """
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col(rank) <= k)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 20_000
 # A row that carries a history weighs kilobytes, so its key counts as hot much earlier.
 WIDE_ROWS_PER_SALT = 100
+# In a many-to-many join a task pairs up about this many rows of each side of a key, at most.
+PAIRED_ROWS_PER_SALT = 1000
 MAX_SALTS = 16_384
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -39,7 +41,8 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     return rows.join(hot, listed, "anti"), rows.join(hot, listed, "semi")
 
 
-def _with_salt_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+def with_salt_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """``rows`` with the number of ``salts`` of their key, which is 1 unless it is hot."""
     tagged = rows.withColumn("key_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "key_hash", "left")
     return tagged.select(*rows.columns, F.coalesce("salts", F.lit(1)).alias("salts"))
 
@@ -52,7 +55,7 @@ def scatter(facts: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """
     is_hot = F.col("salts") > 1
     content = [F.when(is_hot, value) for value in (F.xxhash64(*facts.columns), F.struct(*facts.columns))]
-    in_order = _with_salt_count(facts, keys, hot).sortWithinPartitions(*content)
+    in_order = with_salt_count(facts, keys, hot).sortWithinPartitions(*content)
     salt = F.pmod(F.hash(F.monotonically_increasing_id()), F.col("salts"))
     return in_order.select(*facts.columns, salt.alias("salt"))
 
@@ -60,7 +63,7 @@ def scatter(facts: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
 def replicate(lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Repeat the row of each hot key once per ``salt``, to meet the rows that ``scatter`` has spread."""
     salts = F.sequence(F.lit(0), F.col("salts") - 1)
-    return _with_salt_count(lookup, keys, hot).select(*lookup.columns, F.explode(salts).alias("salt"))
+    return with_salt_count(lookup, keys, hot).select(*lookup.columns, F.explode(salts).alias("salt"))
 
 
 def lookup_join(
@@ -74,6 +77,8 @@ def lookup_join(
     """``facts.join(lookup, keys, how)`` with the hot keys of ``facts`` salted.
 
     ``lookup`` should hold few rows per key, in the same key types. ``how`` is inner, left, semi or anti.
+    The keys of ``facts`` are counted at once, so stage facts that are costly to compute. Without a hot key the join
+    is a plain one, and either way Spark broadcasts a side that it finds small enough.
     When the looked-up values are wide, lower ``rows_per_salt`` and fix the number of ``partitions``: Spark
     would otherwise size the tasks by what they read, which is far less than what they produce.
     """
@@ -82,11 +87,39 @@ def lookup_join(
     for key in keys:
         if facts.schema[key].dataType != lookup.schema[key].dataType:
             raise ValueError(f"{key} must have the same type on both sides to hash alike")
-    hot = hot_keys(facts, keys, rows_per_salt)
-    spread, copies = scatter(facts, keys, hot), replicate(lookup, keys, hot)
+    hot, on = _listed_hot_keys(facts, keys, rows_per_salt), list(keys)
+    if hot is not None:
+        facts, lookup, on = scatter(facts, keys, hot), replicate(lookup, keys, hot), [*keys, "salt"]
     if partitions is not None:
-        spread, copies = (side.repartition(partitions, *keys, "salt") for side in (spread, copies))
-    return spread.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+        facts, lookup = (side.repartition(partitions, *on) for side in (facts, lookup))
+    return facts.join(lookup, on, how).drop("salt")
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner many-to-many join that makes the pairs of a hot key in many tasks, whichever side it is hot on."""
+    left, right = spread_over_grid(left, right, keys)
+    return left.join(right, [*keys, "left_salt", "right_salt"]).drop("left_salt", "right_salt")
+
+
+def spread_over_grid(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``left_salt`` and a ``right_salt``: each is split by its own and repeated for the other's."""
+
+    def salted(split: DataFrame, other: DataFrame, hot: DataFrame | None, name: str) -> list[DataFrame]:
+        if hot is None:
+            return [side.withColumn(name, F.lit(0)) for side in (split, other)]
+        sides = scatter(split, keys, hot), replicate(other, keys, hot)
+        return [side.withColumnRenamed("salt", name) for side in sides]
+
+    hot_left, hot_right = (_listed_hot_keys(side, keys, PAIRED_ROWS_PER_SALT) for side in (left, right))
+    left, right = salted(left, right, hot_left, "left_salt")
+    right, left = salted(right, left, hot_right, "right_salt")
+    return left, right
+
+
+def _listed_hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
+    """The bounded list of ``hot_keys``, computed now, or ``None`` if there is none."""
+    listed = hot_keys(facts, keys, rows_per_salt).toArrow()
+    return facts.sparkSession.createDataFrame(listed) if len(listed) else None
 
 
 def counted_join(

@@ -17,7 +17,7 @@ from trailset.functions.clock import day_text
 from trailset.functions.sequences import SEQUENCES, padded_sequences
 from trailset.operators.histories import point_in_time_histories
 from trailset.operators.impressions import order_label
-from trailset.operators.skew import WIDE_ROWS_PER_SALT, hot_keys, lookup_join, replicate, scatter
+from trailset.operators.skew import WIDE_ROWS_PER_SALT, fits_broadcast, hot_keys, lookup_join, replicate, scatter
 from trailset.session import shuffle_width
 from trailset.settings import DEFAULT_SPEC, HistorySpec
 
@@ -39,24 +39,36 @@ def with_sequences(facts: DataFrame, actions: DataFrame, spec: HistorySpec = DEF
     return join_histories(facts, histories.drop("action_times"), CUSTOMER_DAY)
 
 
-def training_rows(shown: DataFrame, sequences: DataFrame, length: int) -> DataFrame:
-    """One row per shown item with the sequences of its customer-day, cut and padded to ``length``."""
-    cut = sequences.select(*CUSTOMER_DAY, *[F.slice(name, 1, length).alias(name) for name in SEQUENCES])
-    joined = join_histories(shown.select(*CUSTOMER_DAY, "ranking_id", "item_id", "is_order"), cut, CUSTOMER_DAY)
-    return joined.select(day_text("day").alias("dt"), *_item_columns(), *padded_sequences(length))
+def training_rows(carousels: DataFrame, sequences: DataFrame, length: int) -> DataFrame:
+    """One row per item of ``shown_carousels`` with its customer-day's stored sequences, at the given ``length``."""
+    padded = _with_padded_sequences(carousels, sequences, CUSTOMER_DAY, length, keep_null=False)
+    items = padded.select("*", F.inline_outer("impressions"))
+    return items.select(day_text("day").alias("dt"), *_item_columns(), *SEQUENCES)
 
 
-def single_history_rows(elements: DataFrame, sequences: DataFrame, length: int) -> DataFrame:
-    """One row per list element with its customer's one pair of sequences, which are null if there is none."""
-    cut = sequences.select("customer_id", *[F.slice(name, 1, length).alias(name) for name in SEQUENCES])
-    return join_histories(elements, cut, ["customer_id"]).select(
-        "dt",
-        "customer_id",
-        "ranking_id",
-        F.col("item_id").alias("impression_item"),
-        "is_order",
-        *padded_sequences(length, keep_null=True),
-    )
+def single_history_rows(shown: DataFrame, sequences: DataFrame, length: int) -> DataFrame:
+    """One row per list element with its customer's one pair of stored sequences, which are null if there is none.
+
+    ``shown`` holds list elements or, which saves joining and padding for each of them, whole carousels.
+    """
+    rows = _with_padded_sequences(shown, sequences, ["customer_id"], length, keep_null=True)
+    if "impressions" in shown.columns:
+        rows = rows.select("*", F.inline("impressions"))
+    item = F.col("item_id").alias("impression_item")
+    return rows.select("dt", "customer_id", "ranking_id", item, "is_order", *SEQUENCES)
+
+
+def _with_padded_sequences(
+    facts: DataFrame, stored: DataFrame, keys: Sequence[str], length: int, keep_null: bool
+) -> DataFrame:
+    """Stored sequences are measured, and broadcast if they fit. Facts are spread either way, as they grow so much."""
+    cut = stored.select(*keys, *[F.slice(name, 1, length).alias(name) for name in SEQUENCES])
+    (values,) = cut.agg(F.sum(len(cut.columns) + len(SEQUENCES) * F.array_size("action_types"))).first()
+    if fits_broadcast(values or 0, 1):
+        joined = facts.repartition(shuffle_width(facts.sparkSession)).join(F.broadcast(cut), list(keys), "left")
+    else:
+        joined = join_histories(facts, cut, keys)
+    return joined.select(*facts.columns, *padded_sequences(length, keep_null))
 
 
 def plan_files(rows_by_day: Mapping[str, int], cores: int) -> dict[str, int]:

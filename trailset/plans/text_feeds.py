@@ -17,7 +17,7 @@ from trailset.operators.feeds import (
 from trailset.plans.training_set import JobResult, read_training_set, reported, write_training_rows
 from trailset.settings import DEFAULT_SPEC, HistorySpec
 from trailset.sources.parquet import count_rows, write_table
-from trailset.sources.scratch import cached
+from trailset.sources.scratch import cached, stage
 from trailset.sources.versioned import VersionedTable
 
 
@@ -56,7 +56,7 @@ def build_training_set_from_feeds(
     """
     typed = {"impression_feed": type_impression_feed(impression_feed), "action_feed": type_action_feed(action_feed)}
     lines = {feed: write_sorted_lines(rows, f"{folder}/{feed}") for feed, rows in typed.items()}
-    rankings = latest_rankings(lines["impression_feed"].accepted)
+    rankings = stage(latest_rankings(lines["impression_feed"].accepted), "latest-rankings")
     write_training_rows(rankings, lines["action_feed"].accepted, f"{folder}/training_set", spec)
     written = read_training_set(impression_feed.sparkSession, f"{folder}/training_set")
 

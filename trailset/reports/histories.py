@@ -43,7 +43,7 @@ def length_tradeoff(
     """For each look-back and sequence length: the actions kept and lost, and the padding it would cost."""
     starts = {f"since_{days}": F.date_sub("day", days) for days in lookbacks}
     spans = customer_days(impressions).withColumns(starts)
-    counted = count_in_spans(actions, spans, {f"in_{days}": f"since_{days}" for days in lookbacks})
+    counted = count_in_spans(actions, spans, {f"in_{days}": f"since_{days}" for days in lookbacks}, max(lookbacks))
     choices = ", ".join(
         f"""struct(
             {days} AS lookback_days,
@@ -64,7 +64,7 @@ def storage_footprint(impressions: DataFrame, actions: DataFrame, spec: HistoryS
     items = F.coalesce(F.array_size(F.array_compact("impressions.item_id")), F.lit(0))
     days = valid_carousels(impressions).groupBy("customer_id", "day").agg(F.sum(items).alias("shown"))
     spans = delta_spans(days, spec).withColumn("window_start", F.date_sub("day", spec.lookback_days))
-    counted = count_in_spans(actions, spans, {"sparse": "window_start", "delta": "since"})
+    counted = count_in_spans(actions, spans, {"sparse": "window_start", "delta": "since"}, spec.lookback_days)
     return counted.groupBy(day_text("day").alias("dt")).agg(
         (F.sum("shown") * spec.max_actions).alias("dense_entries"),
         *[F.sum(F.least(kind, F.lit(spec.max_actions))).alias(f"{kind}_entries") for kind in ("sparse", "delta")],

@@ -14,6 +14,7 @@ from trailset.operators.ranking import top_per_group
 from trailset.operators.skew import lookup_join
 from trailset.operators.timelines import PAIR, transition_counts
 from trailset.settings import ACTION_TYPES, CART, CLICK, DEFAULT_SPEC, ORDER
+from trailset.sources.pruning import prune_to
 from trailset.sources.scratch import stage
 
 
@@ -105,6 +106,8 @@ def open_carts(
     events = carts.selectExpr(*pair, "occurred_at AS action_time", f"{CART} AS action_type").union(
         orders.selectExpr(*pair, "occurred_at", f"{ORDER}")
     )
+    carousels = valid_carousels(impressions)
+    events = prune_to(within_reach(events, day_range(carousels), lookback_days), carousels)
     in_order = Window.partitionBy(*PAIR).orderBy("opened")
     # The last event of a day decides the state until the pair's next day with events.
     stretches = (
@@ -115,8 +118,8 @@ def open_carts(
         .where("last_order IS NULL OR last_cart_time > last_order")
         .drop("last_order")
     )
-    days = valid_carousels(impressions).groupBy("customer_id").agg(F.collect_set("day").alias("days"))
-    open_on = lookup_join(stretches, days, ["customer_id"]).selectExpr(
+    days = carousels.groupBy("customer_id").agg(F.collect_set("day").alias("days"))
+    open_on = lookup_join(stage(stretches, "open-stretches"), days, ["customer_id"]).selectExpr(
         *PAIR, "last_cart_time", "explode(filter(days, day -> day > opened AND day <= until)) AS day"
     )
     shown = shown_items(impressions).select(*PAIR, "day").distinct().withColumn("shown", F.lit(True))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trailset.functions.clock import day_text
 from trailset.functions.parsing import partition_day
-from trailset.operators.actions import counts_by_type, log_rows, timed_between, valid_actions
+from trailset.operators.actions import IS_COMPLETE, counts_by_type, log_rows, timed_between, valid_actions
 from trailset.operators.histories import count_in_spans, lookback_spans, newest_actions
 from trailset.operators.impressions import shown_items
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec
@@ -20,12 +20,10 @@ from trailset.sources.scratch import stage
 
 def run_volumes(impressions: DataFrame, logs: ActionLogs, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
     """``(metric, records)``: what each log delivers, what is kept of it and how many training rows result."""
-    actions = valid_actions(logs)
     shown = shown_items(impressions).groupBy("customer_id", "day").agg(F.count("*").alias("shown"))
-    counted = count_in_spans(actions, lookback_spans(shown, spec), {"actions": "since"})
+    counted = count_in_spans(valid_actions(logs), lookback_spans(shown, spec), {"actions": "since"}, spec.lookback_days)
     totals = [
-        log_rows(logs).agg(*counts_by_type("rows")),
-        actions.agg(*counts_by_type("actions")),
+        log_rows(logs).agg(*counts_by_type("rows"), *counts_by_type("actions", IS_COMPLETE)),
         impressions.selectExpr(
             "count(*) AS impression_rows",
             "count_if(coalesce(array_size(impressions), 0) = 0) AS empty_lists",
