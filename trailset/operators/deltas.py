@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trailset.functions.clock import day_text
 from trailset.operators.histories import cut_histories, lookback_spans, period_blocks
 from trailset.settings import DEFAULT_SPEC, HistorySpec
+from trailset.sources.pruning import prune_to
 
 DELTA_SCHEMA = (
     "dt string, customer_id bigint, previous_dt string, "
@@ -23,19 +24,23 @@ def delta_spans(customer_days: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> D
     return customer_days.withColumn("previous_day", previous_day).withColumn("since", since)
 
 
-def encode_deltas(
-    actions: DataFrame, customer_days: DataFrame, spec: HistorySpec = DEFAULT_SPEC, earlier: DataFrame | None = None
-) -> DataFrame:
-    """One row of ``DELTA_SCHEMA`` per customer-day. No action is stored twice.
+def spans_holding(spans: DataFrame, actions: DataFrame) -> DataFrame:
+    """The spans in which any of ``actions`` is timed."""
+    active = actions.select(F.col("customer_id").alias("actor"), F.to_date("action_time").alias("action_day"))
+    inside = F.expr("customer_id = actor AND action_day >= since AND action_day < day")
+    return spans.join(active.distinct(), inside, "semi")
 
-    ``earlier`` are stored deltas, all of days before ``customer_days``, from which the new ones carry on.
-    """
-    days = customer_days.withColumn("new", F.lit(True))
-    if earlier is not None:
-        last_days = earlier.groupBy("customer_id").agg(F.max(F.to_date("dt")).alias("day"))
-        days = days.unionByName(last_days, allowMissingColumns=True)
-    blocks = period_blocks(actions, customer_days, spec)
-    return cut_histories(blocks, delta_spans(days, spec).where("new"), spec.max_actions).select(
+
+def actions_near(actions: DataFrame, spans: DataFrame) -> DataFrame:
+    """Drop, at the scan, a customer's actions of the months that none of their spans reaches into."""
+    months = F.expr("explode(sequence(year(since) * 12 + month(since), year(day) * 12 + month(day)))")
+    dated = actions.withColumn("month", F.expr("year(action_time) * 12 + month(action_time)"))
+    return prune_to(dated, spans.withColumn("month", months), ["customer_id", "month"]).drop("month")
+
+
+def encode_deltas(actions: DataFrame, spans: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
+    """One row of ``DELTA_SCHEMA`` for each of ``delta_spans``. No action is stored twice."""
+    return cut_histories(period_blocks(actions, spans, spec), spans, spec.max_actions).select(
         day_text("day").alias("dt"),
         "customer_id",
         day_text("previous_day").alias("previous_dt"),

@@ -9,21 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailset.functions.clock import day_text
+from trailset.functions.clock import day_literal, day_text
 from trailset.functions.sequences import SEQUENCES, padded_sequences
 from trailset.operators.actions import valid_actions
-from trailset.operators.deltas import DELTA_SCHEMA, decode_deltas, encode_deltas
+from trailset.operators.deltas import (
+    DELTA_SCHEMA,
+    actions_near,
+    decode_deltas,
+    delta_spans,
+    encode_deltas,
+    spans_holding,
+)
 from trailset.operators.histories import point_in_time_histories
-from trailset.operators.impressions import customer_days, shown_items
+from trailset.operators.impressions import customer_days, shown_carousels
 from trailset.operators.training_rows import training_rows
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec, as_date
 from trailset.sources.logs import ActionLogs, in_partitions
 from trailset.sources.parquet import read_days, write_days
+from trailset.sources.schemas import IMPRESSION_LOG
+from trailset.sources.scratch import stage
 
 HISTORY_SCHEMA = (
     "dt string, customer_id bigint, history_length int, action_items array<bigint>, action_types array<int>"
 )
-SHOWN_SCHEMA = "dt string, customer_id bigint, ranking_id string, item_id bigint, is_order boolean"
 
 
 def write_sparse_histories(
@@ -41,9 +49,9 @@ def write_sparse_histories(
 def write_sparse_training_set(
     impressions: DataFrame, logs: ActionLogs, folder: str, spec: HistorySpec = DEFAULT_SPEC
 ) -> None:
-    """Store a training set as the two tables ``folder/histories`` and ``folder/shown_items``."""
+    """Store a training set as the two tables ``folder/histories`` and ``folder/shown_items``, a list per carousel."""
     write_sparse_histories(impressions, logs, f"{folder}/histories", spec)
-    write_days(shown_items(impressions).drop("day", "list_position"), f"{folder}/shown_items")
+    write_days(shown_carousels(impressions).drop("day"), f"{folder}/shown_items")
 
 
 def read_dense_training_set(
@@ -51,7 +59,7 @@ def read_dense_training_set(
 ) -> DataFrame:
     """Training rows from a sparse store alone, with sequences cut and padded to ``length``."""
     day = F.col("dt").cast("date")
-    shown = read_days(spark, f"{folder}/shown_items", SHOWN_SCHEMA, between)
+    shown = read_days(spark, f"{folder}/shown_items", IMPRESSION_LOG, between)
     histories = read_days(spark, f"{folder}/histories", HISTORY_SCHEMA, between)
     return training_rows(shown.withColumn("day", day), histories.withColumn("day", day), length)
 
@@ -60,7 +68,7 @@ def write_deltas(
     impressions: DataFrame, logs: ActionLogs, path: str, spec: HistorySpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Write the delta of every customer-day by ``dt``, and return the table as written."""
-    write_days(encode_deltas(valid_actions(logs), customer_days(impressions), spec), path)
+    write_days(encode_deltas(valid_actions(logs), delta_spans(customer_days(impressions), spec), spec), path)
     return read_days(impressions.sparkSession, path, DELTA_SCHEMA)
 
 
@@ -69,12 +77,23 @@ def extend_deltas(
 ) -> DataFrame:
     """Add the impression days from ``first_day`` on to a delta store, and return the whole table.
 
-    Of the earlier days only the customer ids are read. The days written replace stored ones, so a run can be repeated.
+    The store must know all partitions that arrived before ``first_day``; rows without an arrival day count as
+    punctual. Stored deltas in which a later arrival is timed are encoded again, so the table equals a full encoding.
+    Only the actions that these and the new deltas need are shuffled, and only their days are rewritten. A run can
+    be repeated.
     """
     spark = impressions.sparkSession
     earlier = read_days(spark, path, DELTA_SCHEMA).where(F.col("dt") < as_date(first_day).isoformat())
-    days = customer_days(impressions.where(in_partitions("dt", first_day, None)))
-    write_days(encode_deltas(valid_actions(logs), days, spec, earlier), path, replace=True)
+    new_days = customer_days(impressions.where(in_partitions("dt", first_day, None)))
+    spans = delta_spans(new_days.union(earlier.select("customer_id", F.col("dt").cast("date"))), spec)
+    is_new, arrivals = F.col("day") >= day_literal(first_day), valid_actions(logs.arrived_between(first_day, None))
+    spans = stage(spans.where(is_new).union(spans_holding(spans.where(~is_new), arrivals)), "delta-spans")
+
+    restated = spans.where(~is_new).select("customer_id", day_text("day").alias("dt"))
+    restated_days = [day for (day,) in restated.select("dt").distinct().collect()]
+    unchanged = earlier.where(F.col("dt").isin(restated_days)).join(restated, ["dt", "customer_id"], "anti")
+    encoded = encode_deltas(actions_near(valid_actions(logs), spans), spans, spec)
+    write_days(encoded.unionByName(stage(unchanged, "unchanged-deltas")), path, replace=True)
     return read_days(spark, path, DELTA_SCHEMA)
 
 

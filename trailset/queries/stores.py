@@ -59,10 +59,11 @@ HISTORY_DELTA_ENCODE_SQL = f"""
 
 
 def history_delta_extend(spark: SparkSession, data_dir: str, first_day: Day = LAST_WEEK_START) -> DataFrame:
-    """Store the deltas before ``first_day``, then add the later days without encoding the earlier ones again."""
+    """Store the deltas as known on ``first_day``, then add the later days and the actions that arrived late."""
     impressions, logs = read_impressions(spark, data_dir), read_action_logs(spark, data_dir)
     path = scratch_folder(spark, "deltas")
-    history_store.write_deltas(impressions.where(~in_partitions("dt", first_day, None)), logs, path)
+    earlier = impressions.where(~in_partitions("dt", first_day, None))
+    history_store.write_deltas(earlier, logs.as_known_on(first_day), path)
     return history_store.extend_deltas(impressions, logs, path, first_day)
 
 
