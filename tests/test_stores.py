@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, rows_of
 from tests.shops import action_logs, at, click, frame
 from trailset.operators.actions import valid_actions
+from trailset.operators.deltas import actions_near
 from trailset.plans.action_store import ActionStore, read_arrival_days, write_by_arrival_day
 from trailset.plans.history_state import HistoryState
 from trailset.plans.history_store import extend_deltas, write_deltas
@@ -15,8 +16,9 @@ from trailset.plans.impression_store import ImpressionStore
 from trailset.plans.restatement import RestatableHistories
 from trailset.queries.stores import HISTORY_DELTA_ENCODE_SQL, HISTORY_SPARSE_STORE_SQL
 from trailset.settings import HistorySpec
+from trailset.sources import pruning
 from trailset.sources.folders import Folder
-from trailset.sources.keyed import UpsertTable
+from trailset.sources.keyed import UpsertTable, customer_bucket
 from trailset.sources.logs import read_action_logs, read_impressions
 from trailset.sources.versioned import VersionedTable
 
@@ -53,6 +55,23 @@ def test_folding_keeps_the_newest_version_of_each_key(spark, tmp_path):
     assert rows_of(table.versions()) == [(0, 2, 2), (2, 0, 0)]
 
 
+def test_an_upsert_opens_and_folds_only_its_own_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pruning, "FILTER_WORDS", 1)
+    everyone = spark.range(2000).toDF("customer_id")
+
+    def table(buckets):
+        return UpsertTable(spark, str(tmp_path), "customer_id bigint", ["customer_id"], 1, customer_bucket(buckets))
+
+    table(8).upsert(everyone, batch_id=0)
+    before, one = set(table(8).versions().inputFiles()), everyone.where("customer_id = 5")
+    matching = table(buckets=3).read_matching(one, ["customer_id"])
+    assert rows_of(matching) == [(5,)] and len(matching.inputFiles()) == 1
+    assert table(8).read_matching(everyone.where("customer_id % 2 = 0"), ["customer_id"]).count() == 1000
+    table(8).upsert(one, batch_id=1)
+    after = set(table(8).versions().inputFiles())
+    assert (len(after), len(after & before)) == (8, 7)
+
+
 def test_a_range_read_opens_only_its_own_days(spark, tmp_path):
     clicks = [click(1, day, "2025-01-01 10:00", arrived=f"2025-01-0{day}") for day in (1, 2, 3)]
     write_by_arrival_day(action_logs(spark, click_log=clicks), f"{tmp_path}/actions")
@@ -110,13 +129,22 @@ def test_the_last_delivered_ranking_wins_in_any_order(spark, tmp_path, order):
     ]
 
 
-def test_extending_deltas_over_stored_days_leaves_the_earlier_ones_untouched(spark, shops, tmp_path):
+def test_extending_deltas_with_late_arrivals_equals_a_full_encoding(spark, shops, tmp_path):
     impressions, logs = read_impressions(spark, shops["awkward"]), read_action_logs(spark, shops["awkward"])
-    write_deltas(impressions.where("dt <= '2025-02-28'"), logs, f"{tmp_path}/deltas")
-    earlier_files = set(tmp_path.glob("deltas/dt=2025-02-15/*"))
-    extended = extend_deltas(impressions, logs, f"{tmp_path}/deltas", first_day="2025-02-16")
-    assert_matches_sql(extended, HISTORY_DELTA_ENCODE_SQL, shops["awkward"])
-    assert set(tmp_path.glob("deltas/dt=2025-02-15/*")) == earlier_files
+    write_deltas(impressions.where("dt <= '2025-02-28'"), logs.as_known_on("2025-02-16"), f"{tmp_path}/deltas")
+    untouched, restated = (set(tmp_path.glob(f"deltas/dt={day}/*")) for day in ("2023-01-05", "2025-02-15"))
+    for _ in range(2):
+        extended = extend_deltas(impressions, logs, f"{tmp_path}/deltas", first_day="2025-02-16")
+        assert_matches_sql(extended, HISTORY_DELTA_ENCODE_SQL, shops["awkward"])
+    assert untouched and all(path.exists() for path in untouched) and not any(path.exists() for path in restated)
+
+
+def test_a_known_customers_old_actions_are_dropped_at_the_scan(spark):
+    times = ["2024-06-01 10:00", "2025-03-07 10:00"]
+    logs = action_logs(spark, click_log=[click(who, *what) for who in (1, 2, 3) for what in enumerate(times)])
+    spans = [(1, date(2025, 3, 5), date(2025, 3, 8)), (2, date(2024, 3, 8), date(2025, 3, 8))]
+    near = actions_near(valid_actions(logs), spark.createDataFrame(spans, "customer_id bigint, since date, day date"))
+    assert rows_of(near.select("customer_id", "item_id")) == [(1, 1), (2, 0), (2, 1)]
 
 
 def test_restating_in_steps_ends_at_a_full_rebuild(spark, shops, tmp_path):

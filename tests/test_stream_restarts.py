@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparison import assert_matches_sql
-from tests.shops import awkward_shop, deliver
+from tests.comparison import assert_matches_sql, rows_of
+from tests.shops import at, awkward_shop, deliver
 from trailset.queries import streams
 from trailset.sources.logs import read_action_logs
 from trailset.sources.parquet import read_if_written
@@ -90,3 +90,16 @@ def interrupted(spark, shops, tmp_path_factory):
 @pytest.mark.parametrize("catch_up", EXPECTED)
 def test_restarts_and_replays_neither_lose_nor_double_rows(interrupted, shops, catch_up):
     assert_matches_sql(interrupted[catch_up].result(), EXPECTED[catch_up], shops["awkward"])
+
+
+def test_a_small_batch_of_carousels_opens_one_bucket_of_actions(spark, shops):
+    actions = ingest.ActionsByCustomer(read_action_logs(spark, shops["awkward"]), buckets=8)
+    assert len(actions.near(spark.range(7, 8).toDF("customer_id")).inputFiles()) == 1
+
+
+def test_a_late_click_opens_one_week_of_counts(spark, shops, tmp_path):
+    bursts(spark, shops["awkward"], None, f"{tmp_path}/out", StreamRun(f"{tmp_path}/checkpoint"))
+    late = spark.sql("SELECT 7L AS customer_id, TIMESTAMP_NTZ'2025-02-14 00:00' AS window_start")
+    stored = live_tables.window_counts_table(spark, f"{tmp_path}/out").read_matching(late, late.columns)
+    assert rows_of(stored.select(late.columns)) == [(7, at("2025-02-14"))] and len(stored.inputFiles()) == 1
+    assert not (tmp_path / "checkpoint" / "state").exists()

@@ -12,9 +12,9 @@ from trailset.functions.sequences import ENTRIES_TYPE, SEQUENCES, aligned_arrays
 from trailset.operators.actions import timed_between, valid_actions
 from trailset.operators.histories import salted_blocks
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec, as_date
-from trailset.sources.keyed import UpsertTable
+from trailset.sources.keyed import BUCKETS, UpsertTable, customer_bucket
 from trailset.sources.logs import ActionLogs
-from trailset.sources.pruning import prune_to
+from trailset.sources.scratch import stage
 
 SCHEMA = f"customer_id bigint, waiting_for date, due date, entries {ENTRIES_TYPE}"
 KEY = ["customer_id", "waiting_for"]
@@ -29,11 +29,19 @@ class HistoryState:
     own whose ``waiting_for`` names that day. The row with a null ``waiting_for`` is the history.
 
     A day rewrites only the customers it concerns: those with a new action, and those with a row that is ``due``
-    because its oldest entry expires or its wait is over. Every ``fold_every`` days superseded rows are cleared out.
+    because its oldest entry expires or its wait is over. Histories are read from those customers' buckets alone, and
+    a bucket's superseded rows are cleared out once it has changed on ``fold_every`` days.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: HistorySpec = DEFAULT_SPEC, fold_every: int = 14) -> None:
-        self.table = UpsertTable(spark, path, SCHEMA, KEY, fold_every)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: HistorySpec = DEFAULT_SPEC,
+        fold_every: int = 14,
+        buckets: int = BUCKETS,
+    ) -> None:
+        self.table = UpsertTable(spark, path, SCHEMA, KEY, fold_every, customer_bucket(buckets))
         self.spec = spec
 
     @property
@@ -55,10 +63,10 @@ class HistoryState:
         if day <= self.last_day:
             return
         arrived, today = valid_actions(logs.arrived_between(day, day)), day_literal(day)
-        versions = self.table.versions()
-        concerned = versions.where(F.col("due") == today).select("customer_id").union(arrived.select("customer_id"))
+        due = self.table.versions().where(F.col("due") == today)
+        concerned = stage(due.select("customer_id").union(arrived.select("customer_id")).distinct(), "concerned")
         stored = (
-            self.table.read(among=prune_to(versions, concerned))
+            self.table.read_matching(concerned, ["customer_id"])
             .where(F.isnull("waiting_for") | (F.col("waiting_for") >= today))
             .select("customer_id", F.nullif("waiting_for", today).alias("waiting_for"), "entries")
         )

@@ -9,23 +9,34 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailset.sources.parquet import Schema, as_struct
+from trailset.sources.pruning import restrict_to
 from trailset.sources.versioned import VersionedTable
 
+# Suits some millions of customers. Choose more when a table is created for more, about one per gigabyte.
+BUCKETS = 16
+
+
+def customer_bucket(buckets: int) -> str:
+    """SQL for the bucket of a ``customer_id``."""
+    return f"pmod(xxhash64(customer_id), {buckets})"
+
 
 class UpsertTable:
     """A batch appends the new versions of its keys, and readers take the newest version of each key.
 
-    Batches come in rising order of their ids, with one row per key. After ``fold_every`` batches the versions
-    are folded into one, which also bounds how many a key can have.
+    Batches come in rising order of their ids, with one row per key. Rows are laid out by ``part``, an integer SQL
+    expression of the keys, which an existing table keeps. A part that has taken over ``fold_every`` batches is
+    folded into one version per key.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], fold_every: int = 32
+        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], fold_every: int = 32, part: str = "0"
     ) -> None:
-        fields = [*as_struct(schema), T.StructField("batch_id", T.LongType())]
-        self.table = VersionedTable(spark, path, T.StructType(fields))
+        fields = [*as_struct(schema), T.StructField("batch_id", T.LongType()), T.StructField("part", T.LongType())]
+        self.table = VersionedTable(spark, path, T.StructType(fields), partition_by="part", sort_by=keys)
         self.keys = list(keys)
         self.fold_every = fold_every
+        self._part = F.expr(self.table.progress.setdefault("part", part)).cast("bigint")
 
     @property
     def last_batch(self) -> int | None:
@@ -36,20 +47,27 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int, keep: Column | str = "true") -> None:
         """Take in a batch; a replay of it changes nothing that is read. A fold drops the rows that fail ``keep``."""
-        self.table.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id=batch_id)
-        if len(self.table.folders) > self.fold_every:
-            self.table.replace(self._newest(self.versions()).where(keep))
+        placed = rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "part": self._part})
+        self.table.append(placed, batch_id=batch_id)
+        crowded = {part for part, writes in self.table.writes_by_partition().items() if writes > self.fold_every}
+        if crowded:
+            self.table.replace(self._newest(self.table.read(crowded)).where(keep), crowded)
 
     def versions(self) -> DataFrame:
         """The current rows and the superseded ones, each with its ``batch_id``. Reading them takes no shuffle."""
-        return self.table.read()
+        return self.table.read().drop("part")
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._newest(self.versions()).drop("batch_id")
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those ``among`` the ``versions`` of some keys."""
-        return self._newest(self.versions() if among is None else among).drop("batch_id")
+    def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows that agree with a row of ``wanted`` in ``keys``, opening only the parts that they lie in."""
+        nearby = self.table.read_alongside(wanted.withColumn("part", self._part))
+        return self._newest(restrict_to(nearby, wanted, keys)).drop("batch_id", "part")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        if len(self.table.folders) <= 1:
+        if all(writes == 1 for writes in self.table.writes_by_partition().values()):
             return versions
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
         return versions.withColumn("age", age).where("age = 1").drop("age")

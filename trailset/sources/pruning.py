@@ -23,3 +23,8 @@ def prune_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("custome
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {place}) & 63))" for place in (40, 48, 56)))
     words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
     return rows.join(F.broadcast(words), (word == F.col("word")) & (bits.bitwiseAND(F.col("set_bits")) == bits), "semi")
+
+
+def restrict_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows of the keys in ``wanted``, however many these are. ``rows`` should hold few rows per key."""
+    return prune_to(rows, wanted, keys).join(wanted.select(*keys).distinct(), list(keys), "semi")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 from typing import Any
 
@@ -32,7 +32,7 @@ Partitions = Collection[str | None]
 
 
 class VersionedTable:
-    """The newest version of the table at ``path``, optionally partitioned by one date column.
+    """The newest version of the table at ``path``, optionally partitioned by a column of dates or buckets.
 
     ``progress`` is a job's own bookmark, such as the last day applied. It is published together with the
     rows, so the two can never disagree.
@@ -61,10 +61,14 @@ class VersionedTable:
         self.progress: dict[str, Any] = current.get("progress", {})
 
     def partitions(self) -> set[str | None]:
-        return {_partition_of(folder) for folder in self.folders}
+        return set(self.writes_by_partition())
+
+    def writes_by_partition(self) -> Counter[str | None]:
+        """Of how many writes each partition holds rows."""
+        return Counter(map(_partition_of, self.folders))
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
-        """The partitions that ``rows`` fall in; there is at most one per calendar day."""
+        """The partitions that ``rows`` fall in; there is at most one per calendar day or bucket."""
         return {value for (value,) in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:

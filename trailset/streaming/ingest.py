@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailset.functions.clock import day_text
-from trailset.operators.actions import unified_actions, valid_actions
+from trailset.operators.actions import ACTION_COLUMNS, unified_actions, valid_actions
 from trailset.operators.feeds import accepted_lines, rejected_lines, type_action_feed
 from trailset.plans.text_feeds import SortedLines
 from trailset.plans.training_set import write_training_rows
 from trailset.settings import DEFAULT_SPEC, HistorySpec
+from trailset.sources.keyed import BUCKETS, customer_bucket
 from trailset.sources.logs import ActionLogs
 from trailset.sources.parquet import COMPRESSION, no_rows, read_if_written, write_batch
 from trailset.sources.schemas import ACTION_FEED
-from trailset.sources.scratch import cached
+from trailset.sources.scratch import cached, scratch_folder
+from trailset.sources.versioned import VersionedTable
 from trailset.streaming.runtime import StreamRun
 
 UNIFIED_SCHEMA = "customer_id bigint, item_id bigint, timestamp timestamp_ntz, dt string, action_type int"
@@ -65,17 +67,39 @@ def line_outcomes(lines: SortedLines) -> DataFrame:
     )
 
 
+class ActionsByCustomer:
+    """A scratch copy of the valid actions, bucketed and sorted by customer, for looking up a few customers often."""
+
+    def __init__(self, logs: ActionLogs, buckets: int = BUCKETS) -> None:
+        self._bucket = F.expr(customer_bucket(buckets))
+        actions = valid_actions(logs).select(*ACTION_COLUMNS, self._bucket.alias("bucket"))
+        spark, order = actions.sparkSession, ["customer_id", "action_time"]
+        self._table = VersionedTable(spark, scratch_folder(spark, "actions"), actions.schema, "bucket", order)
+        self._table.append(actions)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The actions in the buckets of the customers of ``rows``."""
+        return self._table.read_alongside(rows.withColumn("bucket", self._bucket))
+
+
 def start_training_rows(
-    impressions: DataFrame, logs: ActionLogs, output: str, run: StreamRun, spec: HistorySpec = DEFAULT_SPEC
+    impressions: DataFrame,
+    logs: ActionLogs,
+    output: str,
+    run: StreamRun,
+    spec: HistorySpec = DEFAULT_SPEC,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Turn streaming impressions into training rows, against action ``logs`` at rest.
 
-    Rows go to ``output/dt=<day>/batch_id=<n>``, so a late carousel adds to its own day and a replayed batch
-    replaces only itself. ``read_training_set`` reads the folder like any other training set.
+    The logs are read once, at the start, into ``buckets`` by customer, and a batch opens only its own. Rows go to
+    ``output/dt=<day>/batch_id=<n>``, so a late carousel adds to its own day and a replayed batch replaces only
+    itself. ``read_training_set`` reads the folder like any other training set.
     """
-    actions = valid_actions(logs)
+    actions = ActionsByCustomer(logs, buckets)
 
     def add_rows(batch: DataFrame, batch_id: int) -> None:
-        write_training_rows(batch, actions, output, spec, replace=True, batch_id=batch_id)
+        with cached(batch):
+            write_training_rows(batch, actions.near(batch), output, spec, replace=True, batch_id=batch_id)
 
     return run.start(impressions.writeStream.foreachBatch(add_rows))

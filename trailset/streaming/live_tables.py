@@ -5,8 +5,6 @@ None of them sets a watermark, because a row must count in its own place however
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,15 +13,22 @@ from trailset.functions.sequences import ENTRIES_TYPE, SEQUENCES, aligned_arrays
 from trailset.operators.actions import log_rows, timed_between, valid_actions
 from trailset.operators.histories import salted_blocks
 from trailset.settings import DEFAULT_SPEC, Day
-from trailset.sources.keyed import UpsertTable
+from trailset.sources.keyed import BUCKETS, UpsertTable, customer_bucket
 from trailset.sources.logs import ActionLogs
-from trailset.sources.pruning import prune_to
+from trailset.sources.scratch import cached
 from trailset.streaming.runtime import StreamRun
 
+WINDOW_KEY = ["customer_id", "window_start"]
+WINDOW_SCHEMA = (
+    "customer_id bigint, window_start timestamp_ntz, click_count bigint, "
+    "first_click timestamp_ntz, last_click timestamp_ntz"
+)
+WEEK_OF_WINDOW = "floor(unix_date(to_date(window_start)) / 7)"
+
 
-def recent_actions_table(spark: SparkSession, path: str) -> UpsertTable:
+def recent_actions_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> UpsertTable:
     schema = f"customer_id bigint, actions_seen bigint, entries {ENTRIES_TYPE}"
-    return UpsertTable(spark, path, schema, keys=["customer_id"])
+    return UpsertTable(spark, path, schema, keys=["customer_id"], part=customer_bucket(buckets))
 
 
 def hourly_volumes_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -32,34 +37,41 @@ def hourly_volumes_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def bursts_table(spark: SparkSession, path: str) -> UpsertTable:
-    schema = (
-        "customer_id bigint, window_start timestamp_ntz, click_count bigint, "
-        "first_click timestamp_ntz, last_click timestamp_ntz"
-    )
-    return UpsertTable(spark, path, schema, keys=["customer_id", "window_start"])
+    return UpsertTable(spark, path, WINDOW_SCHEMA, WINDOW_KEY)
+
+
+def window_counts_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The counts of all windows behind the bursts at ``path``, by the week of the window."""
+    return UpsertTable(spark, f"{path}/counts", WINDOW_SCHEMA, WINDOW_KEY, part=WEEK_OF_WINDOW)
 
 
 def start_recent_actions(
-    logs: ActionLogs, since: Day, path: str, run: StreamRun, max_actions: int = DEFAULT_SPEC.max_actions
+    logs: ActionLogs,
+    since: Day,
+    path: str,
+    run: StreamRun,
+    max_actions: int = DEFAULT_SPEC.max_actions,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep each customer's newest ``max_actions`` actions timed from ``since`` on, and count them all.
 
     The serving table is the state. Unlike a per-customer state function, this lets each task trim a very active
-    customer's rows before they are shuffled. The table records the last batch it took, so a replay is skipped.
+    customer's rows before they are shuffled. A batch opens only the buckets of its own customers. The table
+    records the last batch it took, so a replay is skipped.
     """
 
     def merge_batch(actions: DataFrame, batch_id: int) -> None:
-        table = recent_actions_table(actions.sparkSession, path)
+        table = recent_actions_table(actions.sparkSession, path, buckets)
         if table.has_batch(batch_id):
             return
-        seen = actions.groupBy("customer_id").agg(F.count("*").alias("actions_seen"))
-        parts = (
-            table.read(among=prune_to(table.versions(), actions))
-            .unionByName(seen, allowMissingColumns=True)
-            .unionByName(salted_blocks(actions, ["customer_id"], max_actions), allowMissingColumns=True)
-        )
-        totals = [F.sum("actions_seen").alias("actions_seen"), merge_newest(max_actions)]
-        table.upsert(parts.groupBy("customer_id").agg(*totals), batch_id)
+        with cached(actions.groupBy("customer_id").agg(F.count("*").alias("actions_seen"))) as seen:
+            parts = (
+                table.read_matching(seen, ["customer_id"])
+                .unionByName(seen, allowMissingColumns=True)
+                .unionByName(salted_blocks(actions, ["customer_id"], max_actions), allowMissingColumns=True)
+            )
+            totals = [F.sum("actions_seen").alias("actions_seen"), merge_newest(max_actions)]
+            table.upsert(parts.groupBy("customer_id").agg(*totals), batch_id)
 
     actions = timed_between(valid_actions(logs), since).drop("arrival_day")
     return run.start(actions.writeStream.foreachBatch(merge_batch))
@@ -82,33 +94,40 @@ def start_hourly_volumes(logs: ActionLogs, path: str, run: StreamRun) -> Streami
         )
         .withColumn("hour_start", F.col("window.start"))
     )
-    return _start_upserting(counts, hourly_volumes_table, path, run)
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        hourly_volumes_table(changed.sparkSession, path).upsert(changed, batch_id)
+
+    return run.start_with_state(counts.sparkSession, counts.writeStream.outputMode("update").foreachBatch(upsert))
 
 
 def start_bursts(clicks: DataFrame, path: str, run: StreamRun, min_clicks: int = 20) -> StreamingQuery:
     """List the customers with ``min_clicks`` or more in a one-hour window; one starts every half hour.
 
-    Counts only grow, so a burst never has to be taken back.
+    Any window may yet get a late click, so all counts rest in a table by week instead of Spark's state store, and
+    a batch opens only the weeks that it touches. Counts only grow, so a burst never has to be taken back. Bursts
+    are written before the counts, so a replay after a stop between the two finds the same ones.
     """
-    bursts = (
-        clicks.dropna(subset=["customer_id", "item_id", "click_time"])
-        .groupBy("customer_id", F.window("click_time", "1 hour", "30 minutes"))
-        .agg(
-            F.count("*").alias("click_count"),
-            F.min("click_time").alias("first_click"),
-            F.max("click_time").alias("last_click"),
-        )
-        .where(F.col("click_count") >= min_clicks)
-        .withColumn("window_start", F.col("window.start"))
+    totals = [
+        F.sum("click_count").alias("click_count"),
+        F.min("first_click").alias("first_click"),
+        F.max("last_click").alias("last_click"),
+    ]
+
+    def merge_batch(windows: DataFrame, batch_id: int) -> None:
+        counts = window_counts_table(windows.sparkSession, path)
+        if counts.has_batch(batch_id):
+            return
+        with cached(windows.groupBy(*WINDOW_KEY).agg(*totals)) as new:
+            merged = counts.read_matching(new, WINDOW_KEY).unionByName(new).groupBy(*WINDOW_KEY).agg(*totals)
+            with cached(merged):
+                bursts_table(new.sparkSession, path).upsert(merged.where(F.col("click_count") >= min_clicks), batch_id)
+                counts.upsert(merged, batch_id)
+
+    windows = clicks.dropna(subset=["customer_id", "item_id", "click_time"]).select(
+        "customer_id",
+        F.window("click_time", "1 hour", "30 minutes")["start"].alias("window_start"),
+        F.lit(1).alias("click_count"),
+        *(F.col("click_time").alias(name) for name in ("first_click", "last_click")),
     )
-    return _start_upserting(bursts, bursts_table, path, run)
-
-
-def _start_upserting(
-    aggregates: DataFrame, open_table: Callable[[SparkSession, str], UpsertTable], path: str, run: StreamRun
-) -> StreamingQuery:
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        open_table(changed.sparkSession, path).upsert(changed, batch_id)
-
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(upsert)
-    return run.start_with_state(aggregates.sparkSession, writer)
+    return run.start(windows.writeStream.foreachBatch(merge_batch))

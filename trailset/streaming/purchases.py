@@ -3,7 +3,7 @@
 Either side may come first and the other any time later, so no watermark could ever release a row, and Spark's
 stream-stream join would hold both logs in its state store for good. The rows seen so far are kept in a Parquet
 table by week instead. A micro-batch reads back only the weeks that it touches, and its joins are salted by
-the keys that are hot in that batch.
+the keys that are hot in that batch, on either side.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trailset.functions.clock import day_text, period_start
 from trailset.operators.impressions import credited_days, shown_items
-from trailset.operators.skew import lookup_join
+from trailset.operators.skew import pair_join
 from trailset.sources.parquet import read_if_written, write_batch
 from trailset.sources.pruning import prune_to
+from trailset.sources.scratch import cached
 from trailset.sources.versioned import VersionedTable
 from trailset.streaming.runtime import StreamRun
 
@@ -45,10 +46,10 @@ def start_matching_orders(impressions: DataFrame, orders: DataFrame, folder: str
         seen = VersionedTable(new.sparkSession, f"{folder}/seen", SEEN_SCHEMA, partition_by="week")
         if batch_id <= seen.progress.get("batch_id", -1):
             return
-        old = prune_to(seen.read_alongside(new), new, KEY)
-        matches = _pairs(shown_in=new, ordered_in=old.unionByName(new)).union(_pairs(shown_in=old, ordered_in=new))
-        write_batch(matches, f"{folder}/matches", batch_id)
-        seen.append(new, batch_id=batch_id)
+        with cached(new), cached(prune_to(seen.read_alongside(new), new, KEY)) as old:
+            matches = _pairs(shown_in=new, ordered_in=old.unionByName(new)).union(_pairs(shown_in=old, ordered_in=new))
+            write_batch(matches, f"{folder}/matches", batch_id)
+            seen.append(new, batch_id=batch_id)
         if (batch_id + 1) % COMPACT_EVERY == 0:
             seen.compact()
 
@@ -70,6 +71,6 @@ def read_matches(spark: SparkSession, folder: str) -> DataFrame:
 def _pairs(shown_in: DataFrame, ordered_in: DataFrame) -> DataFrame:
     shown = shown_in.where("order_time IS NULL").select(*KEY, "ranking_id", "is_order")
     bought = ordered_in.where("order_time IS NOT NULL").select(*KEY, "simple_id", "order_time")
-    return lookup_join(shown, bought, KEY).select(
+    return pair_join(shown, bought, KEY).select(
         day_text("day").alias("dt"), "ranking_id", "customer_id", "item_id", "is_order", "simple_id", "order_time"
     )
