@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, rows_of
 from tests.shops import click, four_inputs
-from trailset.operators import skew
+from trailset.operators import skew, training_rows
 from trailset.operators.actions import valid_actions
 from trailset.operators.audiences import top_shared_audiences
-from trailset.operators.graphs import connected_components, page_rank
-from trailset.operators.histories import newest_actions, point_in_time_histories, salted_blocks
+from trailset.operators.graphs import Links, connected_components, page_rank
+from trailset.operators.histories import newest_actions, point_in_time_histories, salted_blocks, split_hot_blocks
 from trailset.operators.impressions import customer_days
 from trailset.plans.training_set import build_training_set
-from trailset.queries import behaviour
-from trailset.queries.catalogue import defining_sql
+from trailset.queries import behaviour, training_sets
+from trailset.queries.catalogue import all_queries, defining_sql
 from trailset.queries.common import DAY_AFTER_PERIOD, read_actions, read_histories
+from trailset.reports import items
 from trailset.sources import pruning
 from trailset.sources.logs import ActionLogs, read_impressions
 from trailset.sources.scratch import scratch_folder
@@ -71,10 +72,39 @@ def test_a_retried_task_hands_out_the_same_salts_in_any_row_order(spark, facts):
 
 
 def test_the_optimizer_keeps_the_sort_that_salts_depend_on(spark, facts, plan_of):
-    plan = plan_of(skew.lookup_join(facts, spark.range(5).toDF("key"), ["key"]).groupBy("key").count())
+    joined = skew.lookup_join(facts, spark.range(5).toDF("key"), ["key"], rows_per_salt=50)
+    plan = plan_of(joined.groupBy("key").count())
     assert re.search(r"Arguments: \[CASE WHEN \(salts#\d+ > 1\) THEN xxhash64.*ASC", plan)
 
 
+def test_without_a_hot_key_a_lookup_is_a_plain_join(spark, facts, plan_of):
+    plan = plan_of(skew.lookup_join(facts, spark.range(5).toDF("key"), ["key"]))
+    assert "BroadcastHashJoin" in plan and "Sort" not in plan and "salt" not in plan
+
+
+@pytest.mark.parametrize("others", [1, 200], ids=["hot-on-one-side", "hot-on-both"])
+def test_the_pairs_of_a_hot_key_are_spread_whichever_side_it_is_hot_on(spark, facts, monkeypatch, others):
+    monkeypatch.setattr(skew, "PAIRED_ROWS_PER_SALT", 50)
+    few = spark.range(others).selectExpr("0L AS key", "id")
+    assert rows_of(skew.pair_join(few, facts, ["key"])) == rows_of(few.join(facts, "key"))
+    cell, (left, right) = ["key", "left_salt", "right_salt"], skew.spread_over_grid(few, facts, ["key"])
+    assert left.join(right, cell).groupBy(cell).count().count() == 20 * max(others // 50, 1)
+
+
+@pytest.mark.parametrize(
+    "query", [training_sets.training_set_single_cutoff, training_sets.training_set_from_sparse_store]
+)
+def test_small_histories_are_broadcast_and_large_ones_salted(spark, shops, plan_of, monkeypatch, query):
+    plan = plan_of(query(spark, shops["awkward"]))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "salt" not in plan
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(training_rows, "WIDE_ROWS_PER_SALT", 3)
+    large = query(spark, shops["awkward"])
+    assert re.search(r"hashpartitioning\(.*salt", plan_of(large))
+    assert_matches_sql(large, defining_sql(query), shops["awkward"])
+
+
 @pytest.mark.parametrize("query", [behaviour.action_sessions, behaviour.item_transitions])
 @pytest.mark.parametrize("rows_per_task", [0, 1000], ids=["all-hot", "guest-hot"])
 def test_timelines_cut_into_slots_give_the_same_result(spark, shops, monkeypatch, query, rows_per_task):
@@ -96,6 +126,18 @@ def test_a_hot_customer_is_trimmed_in_every_task(spark):
     assert rows_of(newest_actions(actions, 10).select("entries.item_id")) == [(newest,)]
 
 
+def test_a_hot_block_is_split_even_if_spark_does_not_trim_it_early(spark, plan_of):
+    actions = spark.range(0, 100_000, 1, 1).selectExpr(
+        "if(id < 99000, 0, id % 10 + 1) AS customer_id",
+        "id AS item_id",
+        "TIMESTAMP_NTZ'2025-01-01' + make_dt_interval(int(id % 60)) AS action_time",
+        "1 AS action_type",
+    )
+    blocks = split_hot_blocks(actions, ["customer_id"], max_actions=2000)
+    assert "WindowGroupLimit" not in plan_of(blocks)
+    assert dict(rows_of(blocks.groupBy("customer_id").count())) == {0: 5, **dict.fromkeys(range(1, 11), 1)}
+
+
 def test_a_hot_customer_day_is_spread_over_files_with_small_row_groups(spark, tmp_path):
     carousels = [("2025-03-02", str(number), 1, [(item, False) for item in range(8)]) for number in range(1600)]
     inputs = four_inputs(spark, impression_log=carousels, click_log=[click(1, 5, "2025-03-01 10:00")])
@@ -111,8 +153,25 @@ def test_histories_are_trimmed_before_the_shuffle_and_need_no_range_join(spark,
     plan = plan_of(point_in_time_histories(read_actions(spark, shops["sample"]), days))
     assert re.search(r"row_number\(\), 1000, Partial", plan)
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(click_time.*LessThan\(click_time", plan)
-    assert re.findall(r"Join type: (\w+)", plan) == ["LeftSemi"] * 3, "only the customer filter on each log"
-    assert "simple_id" not in plan
+    with_condition = re.findall(r"Join type: (\w+)\nJoin condition: (?!None)", plan)
+    assert set(with_condition) == {"LeftSemi"}, "only the customer filter on each log"
+    assert "simple_id" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize(
+    ("report", "time_column"),
+    [
+        ("run_volume_report", "click_time"),
+        ("history_length_tradeoff", "click_time"),
+        ("history_storage_footprint", "click_time"),
+        ("label_order_reconciliation", "occurred_at"),
+        ("open_carts_point_in_time", "occurred_at"),
+    ],
+)
+def test_reports_push_their_time_bounds_to_the_scan(spark, shops, plan_of, monkeypatch, report, time_column):
+    monkeypatch.setattr(items, "stage", lambda rows, label: rows)
+    plan = plan_of(all_queries()[report](spark, shops["awkward"]))
+    assert re.search(rf"PushedFilters:.*GreaterThanOrEqual\({time_column}.*LessThan\({time_column}", plan)
 
 
 @pytest.mark.parametrize(("words", "most_others"), [(pruning.FILTER_WORDS, 0), (200, 200), (1, 9000)])
@@ -144,6 +203,14 @@ def test_page_rank_without_broadcasts(spark, nothing_fits_a_broadcast):
     np.testing.assert_allclose([score for _, score in rows_of(page_rank(*graph, steps=6))], expected)
 
 
+def test_without_broadcasts_a_step_shuffles_the_values_but_not_the_edges(spark, nothing_fits_a_broadcast, capsys):
+    edges = spark.range(100).selectExpr("id % 10 AS source", "id % 7 AS target")
+    with Links(edges, nodes=10, values_per_node=1) as links:
+        links.carrying(spark.range(10).selectExpr("id AS node", "1.0 AS value")).explain()
+    above_the_edges, found, _ = capsys.readouterr().out.partition("InMemoryTableScan")
+    assert found and "Exchange" not in above_the_edges
+
+
 def test_a_long_chain_and_a_hub_are_components_without_broadcasts(spark, nothing_fits_a_broadcast):
     chain = random.Random(0).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *[(1000, leaf) for leaf in range(1001, 1300)]]

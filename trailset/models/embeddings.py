@@ -22,13 +22,13 @@ def item_vectors(histories: DataFrame, dimensions: int = 32, min_entries: int =
     counts = sequences.select(F.explode("action_items").alias("node")).groupBy("node").count()
     items = stage(counts.where(F.col("count") >= min_entries), "items")
     size = items.count()
-    links = Links(_neighbour_edges(sequences, items, size), size, values_per_node=dimensions)
 
     vectors = items.select("node", _unit(_random_vector(dimensions)).alias("vector"))
     pulled = F.array(*[F.expr(f"sum(weight * vector[{axis}])") for axis in range(dimensions)])
-    for _ in range(steps):
-        summed = links.carrying(vectors).groupBy(F.col("target").alias("node")).agg(pulled.alias("vector"))
-        vectors = _centred(stage(summed.withColumn("vector", _unit(F.col("vector"))), "vectors"), dimensions)
+    with Links(_neighbour_edges(sequences, items, size), size, values_per_node=dimensions) as links:
+        for _ in range(steps):
+            summed = links.carrying(vectors).groupBy(F.col("target").alias("node")).agg(pulled.alias("vector"))
+            vectors = _centred(stage(summed.withColumn("vector", _unit(F.col("vector"))), "vectors"), dimensions)
     return vectors.join(items, "node").selectExpr("node AS item_id", "count AS occurrences", "vector AS embedding")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from trailset.operators.skew import counted_join, hot_keys, scatter
 from trailset.session import ship_to_executors, shuffle_width
 from trailset.sources.scratch import stage
 
-# Basket entries that one task counts at a time; at most about 160 MB of ids.
+# Pairs that one task counts. It reads far fewer ids than that, and twice as many at the very most.
 WORK_PER_TILE = 20_000_000
 
 # With 48 bands of 3 hashes, a pair with a Jaccard similarity of 0.5 shares a band with probability 0.998.
@@ -34,10 +34,11 @@ def _baskets(histories: DataFrame) -> DataFrame:
 def top_shared_audiences(histories: DataFrame, k: int = 10, work_per_tile: int = WORK_PER_TILE) -> DataFrame:
     """For each item, the ``k`` items that share the most customers with it, exactly.
 
-    This is a sparse matrix product done tile by tile, so the pairs within a basket never become rows. Items
-    are hashed to tiles of about equal work, and each tile gets one copy of every basket that holds one of its
-    items. A task counts an item's partners in memory and returns just the best ``k``. A bestseller is too much
-    work for one tile, so its audience is split over several, and Spark adds up their complete counts.
+    This is a sparse matrix product done tile by tile, so the pairs within a basket never become rows. The matrix
+    of all pairs is cut into a square grid, and a tile gets just those items of a basket that lie in its rows or its
+    columns, so the shuffle grows with the root of the number of tiles. A task counts its pairs in memory and
+    returns each item's best ``k``. A bestseller is too much work for one row of tiles, so its audience is split
+    over several, and Spark adds up their complete counts.
     """
     spark = histories.sparkSession
     ship_to_executors(overlap_counts)
@@ -46,21 +47,23 @@ def top_shared_audiences(histories: DataFrame, k: int = 10, work_per_tile: int =
     sized = members.groupBy("item_id").agg(F.count("*").alias("audience"), F.sum("work").alias("work"))
     items = stage(sized, "items")
     catalogue_size, total_work = items.selectExpr("count(*)", "coalesce(sum(work), 1)").first()
-    tiles = max(ceil(total_work / work_per_tile), spark.sparkContext.defaultParallelism)
+    side = ceil(sqrt(max(total_work / work_per_tile, spark.sparkContext.defaultParallelism)))
 
-    parts = items.select("item_id", F.ceil(F.col("work") / (total_work / tiles / 4)).alias("parts"))
-    tile = F.pmod(F.xxhash64("item_id", F.pmod(F.xxhash64("customer_id"), "parts")), F.lit(tiles)).cast("int")
-    assignments = (
+    parts = items.select("item_id", F.ceil(F.col("work") / (total_work / side / 4)).alias("parts"))
+    tile_row = F.pmod(F.xxhash64("item_id", F.pmod(F.xxhash64("customer_id"), "parts")), F.lit(side))
+    rows = (
         counted_join(members.drop("work"), parts, catalogue_size, ["item_id"])
-        .groupBy("customer_id", tile.alias("tile"))
+        .groupBy("customer_id", tile_row.alias("tile_row"))
         .agg(
             F.expr("collect_list(item_id) FILTER (WHERE parts = 1) AS whole_items"),
             F.expr("collect_list(item_id) FILTER (WHERE parts > 1) AS split_items"),
         )
     )
+    columns = members.groupBy("customer_id", F.pmod(F.xxhash64("item_id"), F.lit(side)).alias("tile_column"))
     counted = (
-        assignments.join(baskets.hint("merge"), "customer_id")
-        .repartitionById(tiles, "tile")
+        rows.join(columns.agg(F.collect_list("item_id").alias("partners")).hint("merge"), "customer_id")
+        .selectExpr(f"int(tile_row * {side} + tile_column) AS tile", "whole_items", "split_items", "partners")
+        .repartitionById(side * side, "tile")
         .groupBy("tile")
         .applyInArrow(overlap_counts.tile_counter(k), "item_id bigint, other_item bigint, shared bigint")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailset.operators.skew import counted_join, fits_broadcast, hot_keys, replicate, scatter
+from trailset.session import shuffle_width
 from trailset.sources.scratch import stage
 
 STEPS_PER_STAGE = 5
@@ -14,8 +15,9 @@ STEPS_PER_STAGE = 5
 class Links:
     """Edges ``(source, target, ...)`` prepared for sending node values along them step after step.
 
-    The values are broadcast if ``nodes`` rows of ``values_per_node`` numbers fit. Otherwise they are joined in a
-    shuffle, with the edges of hubs salted. A null id is a node like any other.
+    The values are broadcast if ``nodes`` rows of ``values_per_node`` numbers fit. Otherwise the edges are salted,
+    partitioned and sorted once and stay on the executors for the ``with`` block, so a step moves only the values.
+    Lost parts are recomputed from the written edges. A null id is a node like any other.
     """
 
     def __init__(self, edges: DataFrame, nodes: int, values_per_node: int) -> None:
@@ -23,16 +25,27 @@ class Links:
         self._hubs = None
         if not fits_broadcast(nodes, 1 + values_per_node):
             self._hubs = stage(hot_keys(self.edges, ["source"]), "hubs")
-            self.edges = scatter(self.edges, ["source"], self._hubs)
+            routed = self._routed(scatter(self.edges, ["source"], self._hubs), "source")
+            self.edges = routed.sortWithinPartitions("route").persist()
+            self.edges.count()
+
+    def __enter__(self) -> Links:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.edges.unpersist()
 
     def carrying(self, values: DataFrame) -> DataFrame:
         """Each edge with the columns that ``values``, one row per ``node``, holds for its source."""
-        from_node = F.col("source").eqNullSafe(F.col("node"))
         if self._hubs is None:
-            return self.edges.join(F.broadcast(values), from_node).drop("node")
-        copies = replicate(values, ["node"], self._hubs).withColumnRenamed("salt", "copy")
-        joined = self.edges.join(copies.hint("merge"), from_node & (F.col("salt") == F.col("copy")))
-        return joined.drop("node", "salt", "copy")
+            return self.edges.join(F.broadcast(values), F.col("source").eqNullSafe(F.col("node"))).drop("node")
+        copies = self._routed(replicate(values, ["node"], self._hubs), "node")
+        return self.edges.join(copies.hint("merge"), "route").drop("node", "route")
+
+    @staticmethod
+    def _routed(salted: DataFrame, node: str) -> DataFrame:
+        routed = salted.withColumn("route", F.struct(F.col(node).alias("node"), "salt")).drop("salt")
+        return routed.repartition(shuffle_width(salted.sparkSession), "route")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -58,15 +71,16 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int = 20, damping: floa
     )
     # Without dead ends nothing flows into the pool; an idle edge keeps its row alive all the same.
     one_row = nodes.sparkSession.range(1, numPartitions=1)
-    links = Links(flows.union(refills).union(one_row.select(pool, pool, F.lit(0.0))), size, values_per_node=1)
+    flows = flows.union(refills).union(one_row.select(pool, pool, F.lit(0.0)))
 
     pooled = one_row.select(pool, F.lit(1 - damping + damping * start * dead_ends))
     scores = outflow.select("node", F.lit(start).alias("score")).union(pooled)
     score = F.sum(F.col("share") * F.col("score")) + F.when(F.isnull("target"), 1 - damping).otherwise(0.0)
-    for done in range(1, steps + 1):
-        scores = links.carrying(scores).groupBy("target").agg(score).toDF("node", "score")
-        if done % STEPS_PER_STAGE == 0:
-            scores = stage(scores, "scores")
+    with Links(flows, size, values_per_node=1) as links:
+        for done in range(1, steps + 1):
+            scores = links.carrying(scores).groupBy("target").agg(score).toDF("node", "score")
+            if done % STEPS_PER_STAGE == 0 or done == steps:
+                scores = stage(scores, "scores")
     return scores.where("node IS NOT NULL")
 
 

@@ -6,37 +6,45 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+PAIRS_AT_A_TIME = 1_000_000
+COUNTS = pa.schema(dict.fromkeys(("item_id", "other_item", "shared"), pa.int64()))
+
 
 def tile_counter(k: int) -> Callable[[pa.Table], pa.Table]:
-    """A function from a tile's rows ``(basket, whole_items, split_items)`` to ``(item_id, other_item, shared)``.
+    """A function from a tile's rows ``(whole_items, split_items, partners)`` to ``(item_id, other_item, shared)``.
 
-    The tile sees the entire audience of its whole items, so their best ``k`` partners are final. For split
-    items it sees a part, and returns every count.
+    The tile sees the entire audience of its whole items, so their counts are final and the best ``k`` suffice.
+    For split items it sees a part, and returns every count.
     """
 
     def count_tile(tile: pa.Table) -> pa.Table:
-        entries = pc.list_flatten(tile["basket"])
-        catalogue = np.sort(pc.unique(entries).to_numpy())
-        codes = pc.index_in(entries, pa.array(catalogue)).to_numpy()
-        ends = np.cumsum(pc.list_value_length(tile["basket"]).to_numpy())
-        baskets = np.split(codes, ends[:-1])
-        found = []
-        for column, keep in (("whole_items", k), ("split_items", None)):
-            for item, rows in _rows_by_item(tile[column]):
-                partners, shared = np.unique(np.concatenate([baskets[row] for row in rows]), return_counts=True)
-                others = np.flatnonzero(partners != np.searchsorted(catalogue, item))
-                if keep is not None and len(others) > keep:
-                    # Partners are in id order, so their place breaks ties towards the smaller id.
-                    others = others[np.argpartition(others - shared[others] * len(shared), keep)[:keep]]
-                found.append(np.column_stack([np.full(len(others), item), catalogue[partners[others]], shared[others]]))
-        return pa.table(dict(zip(("item_id", "other_item", "shared"), np.concatenate(found).T)))
+        whole = [_best(counts, k) for counts in _pair_counts(tile["whole_items"], tile["partners"])]
+        found = [*whole, *_pair_counts(tile["split_items"], tile["partners"])]
+        return pa.Table.from_batches([pa.record_batch(list(counts), schema=COUNTS) for counts in found], COUNTS)
 
     return count_tile
 
 
-def _rows_by_item(lists: pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct value of a list column with the numbers of the rows that hold it."""
-    values, rows = pc.list_flatten(lists).to_numpy(), pc.list_parent_indices(lists).to_numpy()
-    order = np.argsort(values)
-    items, starts = np.unique(values[order], return_index=True)
-    return zip(items, np.split(rows[order], starts[1:]))
+def _pair_counts(items: pa.ChunkedArray, partners: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """Arrays with the rows item, partner and count, in the order of the ids, each for a range of whole items."""
+    item_ids, item_codes = np.unique(pc.list_flatten(items).to_numpy(), return_inverse=True)
+    partner_ids, partner_codes = np.unique(pc.list_flatten(partners).to_numpy(), return_inverse=True)
+    order, lengths = np.argsort(item_codes), pc.list_value_length(partners).to_numpy().astype(np.int64)
+    item_codes, rows = item_codes[order], pc.list_parent_indices(items).to_numpy()[order]
+    ends, sizes = np.cumsum(lengths)[rows], lengths[rows]
+
+    turn_of_item = np.cumsum(np.bincount(item_codes, sizes)) // PAIRS_AT_A_TIME
+    for turn in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(turn_of_item[item_codes])) + 1):
+        positions = np.arange(sizes[turn].sum()) + np.repeat(ends[turn] - np.cumsum(sizes[turn]), sizes[turn])
+        pairs = np.repeat(item_codes[turn] << 32, sizes[turn]) | partner_codes[positions]
+        pairs, shared = np.unique(pairs, return_counts=True)
+        counts = np.stack([item_ids[pairs >> 32], partner_ids[pairs & 0xFFFFFFFF], shared])
+        yield counts.compress(counts[0] != counts[1], axis=1)
+
+
+def _best(counts: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` highest counts of each item. The sort is stable, so ties go to the smaller partner."""
+    items = counts[0]
+    among_first = np.ones(len(items), bool)
+    among_first[k:] = items[k:] != items[:-k]
+    return counts.take(np.lexsort((-counts[2], items))[among_first], axis=1)
