@@ -25,6 +25,7 @@ from trailset.queries.common import (
 from trailset.queries.history_reports import RANKING_QUALITY_BY_DAY_SQL
 from trailset.queries.training_sets import training_set_point_in_time
 from trailset.sources.logs import read_impressions
+from trailset.sources.scratch import stage
 
 SHOWN = ["dt", "customer_id", "ranking_id", "impression_item", "is_order"]
 SHOWN_SQL = f"""
@@ -184,7 +185,7 @@ def test_the_transformer_beats_the_logged_order_on_the_same_lists(result_of, sho
 
 
 def test_padded_training_rows_score_like_unpadded_carousels(spark, shops, tmp_path):
-    data_dir, network = shops["awkward"], Network()
+    data_dir, network = shops["awkward"], Network(item_bits=8)
     transformer.SequenceModel(network, network.initial_weights(seed=3)).save(spark, f"{tmp_path}/model")
     model = transformer.SequenceModel.load(spark, f"{tmp_path}/model")
     np.testing.assert_array_equal(model.weights, network.initial_weights(seed=3))
@@ -194,6 +195,21 @@ def test_padded_training_rows_score_like_unpadded_carousels(spark, shops, tmp_pa
     np.testing.assert_allclose(padded, unpadded, atol=1e-5)
 
 
+def test_the_weights_do_not_depend_on_the_partitioning(spark, shops):
+    logs = read_impressions(spark, shops["awkward"]), read_actions(spark, shops["awkward"])
+    examples = stage(transformer.examples_from_logs(*logs), "examples")
+    one, eight = (transformer.train(examples.repartition(n), epochs=1, carousels_per_copy=16)[0] for n in (1, 8))
+    np.testing.assert_allclose(one.weights, eight.weights, atol=1e-5)
+    assert not np.allclose(one.weights, one.network.initial_weights(seed=0), atol=1e-3)
+
+
+def test_the_item_table_follows_the_catalogue_and_must_fit(spark):
+    examples = spark.range(10_000).selectExpr("array(id, -id - 1) AS action_items", "array(id) AS items")
+    assert transformer.network_for(examples).item_bits == 17
+    with pytest.raises(ValueError, match="can be broadcast"):
+        transformer.train(examples, network=Network(item_bits=23))
+
+
 @pytest.mark.parametrize("history", [[], [5, 0, 9, 5, -1, 2**40, 5]], ids=["empty", "filled"])
 def test_gradients_match_finite_differences(history):
     network = Network(item_bits=3, width=4, heads=2)
@@ -216,3 +232,9 @@ def test_measures_match_their_definitions(spark):
     rows = pd.DataFrame({"is_order": [1, 0, 1, 0, 0], "score": [0.9, 0.5, 0.5, 0.2, 0.7]})
     log_loss = -np.log([0.9, 0.5, 0.5, 0.8, 0.3]).mean()
     assert measure(spark.createDataFrame(rows)) == pytest.approx((5, log_loss, auc(rows)))
+
+
+def test_the_area_under_the_curve_is_exact_for_close_scores(spark):
+    random = np.random.default_rng(0)
+    rows = pd.DataFrame({"is_order": random.integers(0, 2, 500), "score": 1e-6 + 1e-10 * random.integers(0, 90, 500)})
+    assert measure(spark.createDataFrame(rows)).auc == pytest.approx(auc(rows))

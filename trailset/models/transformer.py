@@ -1,8 +1,9 @@
 """Train the sequence transformer across the cluster, and score and reorder carousels with it in bulk.
 
-Training is local SGD with model averaging: in each epoch every task improves a copy of the weights on its
-share of the examples, and Spark averages the copies chunk by chunk. Only the weights, whose size is fixed by
-the ``Network``, pass through the application's own process.
+Training is local SGD with model averaging. A hash of each example's content deals it to one step of the epoch and
+to one copy of the model. In a step, each copy learns from its own examples in a task of its own, and Spark averages
+the copies chunk by chunk. The weights so depend on the data and the settings, not on the cluster or the partitioning.
+Only the weights, whose size is checked first, pass through the application's own process.
 """
 
 from __future__ import annotations
@@ -21,20 +22,21 @@ from pyspark.sql import functions as F
 
 from trailset.models import attention, attention_tasks
 from trailset.models.attention import Network
-from trailset.models.attention_tasks import CHUNK, UPDATE_SCHEMA, score_share, train_share
+from trailset.models.attention_tasks import CHUNK, UPDATE_SCHEMA, score_share, train_copy
 from trailset.models.evaluation import measure
 from trailset.operators.impressions import labelled_carousels
 from trailset.operators.training_rows import with_sequences
 from trailset.session import ship_to_executors
 from trailset.settings import DEFAULT_SPEC, HistorySpec
 from trailset.sources.folders import Folder
-from trailset.sources.parquet import write_table
-from trailset.sources.scratch import stage
+from trailset.sources.parquet import write_parquet, write_table
+from trailset.sources.scratch import scratch_folder
 
 # The weights are broadcast as 32-bit floats, so this bounds them at 256 MB.
 MAX_WEIGHTS = 64 * 1024 * 1024
-CAROUSELS_PER_TASK = 200_000
-MIN_CAROUSELS_PER_TASK = 500
+# The item table has at least this many vectors per product, so that few products share one.
+VECTORS_PER_ITEM = 4
+EXAMPLE_COLUMNS = ("action_items", "action_types", "items", "labels")
 
 ship_to_executors(attention)
 ship_to_executors(attention_tasks)
@@ -114,48 +116,76 @@ class SequenceModel:
         )
 
 
+def network_for(examples: DataFrame) -> Network:
+    """A network whose item table follows the number of products that ``examples`` mention."""
+    products = examples.select(F.explode(F.array_union("action_items", "items"))).distinct().count()
+    return Network(item_bits=(VECTORS_PER_ITEM * max(products, 1) - 1).bit_length())
+
+
 def train(
     examples: DataFrame,
     holdout: DataFrame | None = None,
-    network: Network = Network(),
+    network: Network | None = None,
     epochs: int = 3,
     learning_rate: float = 0.04,
     batch_size: int = 16,
     seed: int = 0,
+    carousels_per_copy: int = 2000,
+    min_copies: int = 4,
 ) -> tuple[SequenceModel, list[Epoch]]:
-    """Train on all ``examples`` and return the model with its learning curve. ``holdout`` is only measured."""
+    """Train on all ``examples`` and return the model with its learning curve. ``holdout`` is only measured.
+
+    A copy learns from about ``carousels_per_copy`` examples at most before it is averaged. Of n such shares, an
+    epoch takes n^(2/3), and at least ``min_copies``, side by side in each step, so more data means both more tasks
+    and more frequent averaging. The network is ``network_for`` the examples unless given; one too large to
+    broadcast raises ``ValueError``.
+    """
+    network = network or network_for(examples)
     if network.size > MAX_WEIGHTS:
         raise ValueError(f"{network} has {network.size} weights; at most {MAX_WEIGHTS} can be broadcast")
-    shares = _shuffled(examples, seed)
+    shares = max(ceil(examples.count() / carousels_per_copy), 1)
+    copies = max(ceil(shares ** (2 / 3)), min_copies)
+    steps = _dealt(examples, ceil(shares / copies), copies, seed)
+
     model, curve = SequenceModel(network, network.initial_weights(seed)), []
     for epoch in range(1, epochs + 1):
-        model, rows, loss = _train_epoch(model, shares, learning_rate / epoch, batch_size)
+        rows, loss = 0, 0.0
+        for step in steps:
+            model, step_rows, step_loss = _train_step(model, step, learning_rate / epoch, batch_size)
+            rows, loss = rows + step_rows, loss + step_loss
         quality = () if holdout is None else measure(model.rerank(holdout))
-        curve.append(Epoch(epoch, rows, loss, *quality))
+        curve.append(Epoch(epoch, rows, loss / rows if rows else None, *quality))
     return model, curve
 
 
-def _shuffled(examples: DataFrame, seed: int) -> DataFrame:
-    """Deal the examples out once in a random order, so that no task sees only one day or one customer."""
-    carousels, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(ceil(carousels / CAROUSELS_PER_TASK), min(cores, carousels // MIN_CAROUSELS_PER_TASK), 1)
-    draw = F.xxhash64(F.lit(seed), "dt", "customer_id", "ranking_id", "items")
-    return stage(examples.repartition(tasks).sortWithinPartitions(draw), "shuffled-examples")
-
-
-def _train_epoch(
-    model: SequenceModel, shares: DataFrame, learning_rate: float, batch_size: int
-) -> tuple[SequenceModel, int, float | None]:
-    network, shared = model.network, shares.sparkSession.sparkContext.broadcast(model.weights)
-    copies = shares.select("action_items", "action_types", "items", "labels").mapInArrow(
-        lambda batches: train_share(batches, network, shared.value, learning_rate, batch_size), UPDATE_SCHEMA
+def _dealt(examples: DataFrame, steps: int, copies: int, seed: int) -> list[DataFrame]:
+    """The examples of each step, with one partition per ``copy``. Equal ones come once, with their ``repeats``."""
+    dealt = (
+        examples.groupBy(*EXAMPLE_COLUMNS)
+        .agg(F.count("*").alias("repeats"))
+        .withColumn("draw", F.xxhash64(F.lit(seed), *EXAMPLE_COLUMNS))
+        .selectExpr("*", f"int(pmod(draw, {copies})) AS copy", f"pmod(draw DIV {copies}, {steps}) AS step")
+    )
+    path = scratch_folder(examples.sparkSession, "dealt-examples")
+    write_parquet(dealt, path, ["step"], compression="snappy")
+    stored = examples.sparkSession.read.schema(dealt.schema).parquet(path)
+    return [stored.where(F.col("step") == step).repartitionById(copies, "copy") for step in range(steps)]
+
+
+def _train_step(
+    model: SequenceModel, examples: DataFrame, learning_rate: float, batch_size: int
+) -> tuple[SequenceModel, int, float]:
+    """The average of the trained copies, the shown items they learnt from, and their summed loss."""
+    network, shared = model.network, examples.sparkSession.sparkContext.broadcast(model.weights)
+    copies = examples.groupBy("copy").applyInArrow(
+        lambda share: train_copy(share, network, shared.value, learning_rate, batch_size), UPDATE_SCHEMA
     )
     mean = vector_to_array(Summarizer.mean(array_to_vector("weights"), F.col("rows").cast("double")), "float32")
-    totals = [F.sum("rows").alias("rows"), (F.sum("loss") / F.sum("rows")).alias("loss")]
+    totals = [F.sum(name).alias(name) for name in ("rows", "loss")]
     averaged = copies.groupBy("chunk").agg(mean.alias("weights"), *totals).toArrow()
     shared.unpersist()
     if averaged.num_rows == 0:
-        return model, 0, None
+        return model, 0, 0.0
     return SequenceModel(network, _assembled(averaged)), averaged["rows"][0].as_py(), averaged["loss"][0].as_py()
 
 
