@@ -49,6 +49,13 @@ def test_validation_sets_the_exit_status(run, data, tmp_path):
     assert run(f"validate {tmp_path}/set --max-actions 3 --allow item_like_padding")[0] == 0
 
 
+def test_a_monitored_build_can_be_refreshed(run, data, tmp_path):
+    _, report = run(f"monitored-build --data {data} --output {tmp_path}/set --coerce")
+    assert [stage["records_out"] for stage in report["stages"]] == [1, 3, 1, 3]
+    _, report = run(f"refresh --data {data} --output {tmp_path}/set")
+    assert (report["days_rewritten"], report["training_rows"]) == (1, 4)
+
+
 def test_a_wrong_table_gives_a_message_and_status_one(spark, data, capsys):
     assert main(["validate", f"{data}/click_log.parquet"], spark) == 1
     assert "training set has the columns" in capsys.readouterr().err

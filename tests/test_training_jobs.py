@@ -20,8 +20,10 @@ from trailset import (
     run_single_cutoff,
 )
 from trailset.operators.training_rows import MAX_FILES_PER_DAY, plan_files
+from trailset.plans import training_set
 from trailset.reports.quality import validate_training_set
 from trailset.sources.folders import Folder
+from trailset.sources.parquet import read_as_written
 from trailset.sources.schemas import TRAINING_SET
 
 FOUR = HistorySpec(max_actions=4)
@@ -86,6 +88,8 @@ def test_a_build_never_writes_into_an_existing_folder(spark, tmp_path):
     ("table", "column", "value", "message"),
     [
         (1, "click_time", None, "click_log.click_time is missing"),
+        (0, "dt", "to_timestamp(dt)", "impression_log.dt is timestamp"),
+        (1, "click_time", "string(click_time)", "click_log.click_time is string"),
         (2, "config_id", "1.5D", "cart_log.config_id is double"),
         (0, "impressions", "array(struct(1L AS item_id))", "impression_log.impressions.is_order is missing"),
     ],
@@ -110,8 +114,28 @@ def test_a_daily_run_replaces_its_own_day_only(spark, tmp_path):
     assert set(tmp_path.glob(f"set/dt={DAYS[2]}/*")) == other_files
     assert (result.metrics["click_log"], result.metrics["training_rows"]) == (2, 1)
 
-    with pytest.raises(VolumeError, match="1 rows for 0 shown items"):
-        run_day(impressions.limit(0), clicks, *others, output, DAYS[1], FOUR)
+    assert run_day(impressions.limit(0), clicks, *others, output, DAYS[1], FOUR).metrics["training_rows"] == 0
+    assert sequences(read_as_written(spark, output)) == [THREE_DAYS[0], THREE_DAYS[2]]
+    assert set(tmp_path.glob(f"set/dt={DAYS[2]}/*")) == other_files
+    assert list(tmp_path.glob(f"set/_replaced/{DAYS[1]}-*/*.parquet"))
+
+
+def test_times_as_text_are_cast_on_request(spark, tmp_path):
+    impressions, clicks, *others = three_days(spark)
+    inputs = impressions, clicks.withColumn("click_time", F.col("click_time").cast("string")), *others
+    built = build_training_set(*inputs, f"{tmp_path}/built", FOUR, coerce=True)
+    assert sequences(built.rows) == THREE_DAYS
+    assert max(built.seconds, key=built.seconds.get) == "training_data_creation_sec"
+    assert sequences(run_day(*inputs, f"{tmp_path}/day", DAYS[2], FOUR, coerce=True).rows) == THREE_DAYS[2:]
+    assert backfill(*inputs, f"{tmp_path}/filled", spec=FOUR, coerce=True) == DAYS
+
+
+def test_a_backfill_records_no_day_whose_rows_are_missing(spark, tmp_path, monkeypatch):
+    write = training_set.write_parquet
+    monkeypatch.setattr(training_set, "write_parquet", lambda rows, *to, **how: write(rows.limit(2), *to, **how))
+    with pytest.raises(VolumeError, match="holds 0 rows for 1 shown items"):
+        backfill(*three_days(spark), f"{tmp_path}/set", spec=FOUR)
+    assert not list(tmp_path.glob("set/_complete/*"))
 
 
 def test_a_backfill_resumes_with_the_day_it_had_not_recorded(spark, tmp_path, monkeypatch):
@@ -150,8 +174,8 @@ def test_a_single_cutoff_casts_its_inputs_and_starts_from_today(spark):
         ("soon", 1, "r", 5, True, [3, 2, 0, 0], [1, 1, 0, 0]),
         (None, 2, None, None, None, None, None),
     ]
-    assert result.metrics.pop("total_records") == 2
-    assert len(result.metrics) == 4 and min(result.metrics.values()) > 0
+    assert result.metrics == {"total_actions": 3, "total_records": 2, **result.seconds}
+    assert len(result.seconds) == 4 and min(result.seconds.values()) > 0
 
 
 def test_validation_finds_each_kind_of_damage(spark):
@@ -161,3 +185,10 @@ def test_validation_finds_each_kind_of_damage(spark):
     assert failed == {"wrong_length": 1, "padding_gap": 2, "item_like_padding": 2, "null_arrays": 1}
     with pytest.raises(SchemaError):
         validate_training_set(rows.drop("ranking_id"))
+
+
+def test_validation_sees_the_types_of_the_files(spark, tmp_path):
+    rows = spark.createDataFrame([(DAYS[0], 1, "r", 5, 0, [1], [1])], TRAINING_SET)
+    rows.withColumn("customer_id", F.col("customer_id").cast("int")).write.parquet(f"{tmp_path}/set", partitionBy="dt")
+    with pytest.raises(SchemaError, match="'customer_id': 'int'"):
+        validate_training_set(read_as_written(spark, f"{tmp_path}/set"))

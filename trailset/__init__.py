@@ -1,5 +1,7 @@
 """Leak-free action histories and recommender training sets from shop logs, on PySpark."""
 
+from trailset.plans.feed_refresh import refresh_training_set
+from trailset.plans.monitored_run import run_in_stages
 from trailset.plans.single_cutoff import run_single_cutoff
 from trailset.plans.text_feeds import build_training_set_from_feeds
 from trailset.plans.training_set import JobResult, VolumeError, backfill, build_training_set, read_training_set, run_day
@@ -19,6 +21,8 @@ __all__ = [
     "build_training_set",
     "build_training_set_from_feeds",
     "read_training_set",
+    "refresh_training_set",
     "run_day",
+    "run_in_stages",
     "run_single_cutoff",
 ]

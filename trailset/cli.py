@@ -15,6 +15,8 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from trailset.plans.feed_refresh import refresh_training_set
+from trailset.plans.monitored_run import run_in_stages
 from trailset.plans.single_cutoff import run_single_cutoff
 from trailset.plans.text_feeds import build_training_set_from_feeds
 from trailset.plans.training_set import VolumeError, backfill, build_training_set, run_day
@@ -22,7 +24,7 @@ from trailset.queries.catalogue import Query, all_queries
 from trailset.reports.quality import validate_training_set
 from trailset.session import build_session
 from trailset.settings import DEFAULT_SPEC, HistorySpec
-from trailset.sources.logs import read_feeds, read_logs
+from trailset.sources.logs import LOG_TABLES, read_feeds, read_logs, table_path
 from trailset.sources.parquet import read_as_written, write_table
 from trailset.sources.schemas import SchemaError
 
@@ -52,24 +54,40 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Write the point-in-time training set of all impression days to a new folder."""
-    return _report(build_training_set(*read_logs(spark, args.data), args.output, args.spec).metrics)
+    result = build_training_set(*read_logs(spark, args.data, args.coerce), args.output, args.spec)
+    return _report(result.metrics | result.seconds)
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Replace one day of a training set, from the partitions that had arrived before that day."""
-    return _report(run_day(*read_logs(spark, args.data), args.output, args.day, args.spec).metrics)
+    result = run_day(*read_logs(spark, args.data, args.coerce), args.output, args.day, args.spec)
+    return _report(result.metrics | result.seconds)
+
+
+def _monitored(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Write the same set as build, stage by stage, and report the records and the time of each."""
+    folders = [table_path(args.data, table) for table in LOG_TABLES]
+    stages = run_in_stages(spark, *folders, args.output, args.spec, args.coerce)
+    return _report({"stages": [stage._asdict() for stage in stages]})
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Bring a built training set up to date with the two text feeds, rewriting only the days they touch."""
+    inputs = *read_logs(spark, args.data, args.coerce), *read_feeds(spark, args.data)
+    return _report(refresh_training_set(*inputs, args.output, args.spec).metrics)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build the days of a training set that are not recorded as complete yet."""
-    inputs = read_logs(spark, args.data)
+    inputs = read_logs(spark, args.data, args.coerce)
     built = backfill(*inputs, args.output, args.first_day, args.last_day, args.spec, args.days_per_step)
     return _report({"days_built": built})
 
 
 def _single_cutoff(spark: SparkSession, args: argparse.Namespace) -> int:
     """Write a training set with one history per customer, which may leak later actions."""
-    return _report(run_single_cutoff(*read_logs(spark, args.data), args.cutoff, args.spec, args.output).metrics)
+    inputs = read_logs(spark, args.data, args.coerce)
+    return _report(run_single_cutoff(*inputs, args.cutoff, args.spec, args.output).metrics)
 
 
 def _from_feeds(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -137,12 +155,15 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--data", **the_data)
         options.add_argument("--output", required=True, help="folder of the training set")
         options.add_argument("--max-actions", **the_length)
+        options.add_argument("--coerce", action="store_true", help="cast log columns of other types, such as text")
         options.add_argument(
             "--lookback-days", type=int, default=DEFAULT_SPEC.lookback_days, help="reach in days (default %(default)s)"
         )
         return options
 
     job("build", _build)
+    job("monitored-build", _monitored)
+    job("refresh", _refresh)
     job("daily", _daily).add_argument("--day", required=True, **a_day)
     options = job("backfill", _backfill)
     options.add_argument("--first-day", **a_day)

@@ -7,9 +7,6 @@ measures how often.
 
 from __future__ import annotations
 
-import time
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,7 +17,7 @@ from trailset.operators.actions import unified_actions
 from trailset.operators.histories import histories_since_cutoff
 from trailset.operators.impressions import list_elements
 from trailset.operators.training_rows import single_history_rows
-from trailset.plans.training_set import JobResult, reported
+from trailset.plans.training_set import JobResult, reported, timed
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec
 from trailset.sources.logs import ActionLogs
 from trailset.sources.parquet import PADDED_ROWS, write_table
@@ -55,12 +52,10 @@ def explode_impressions(impressions: DataFrame) -> DataFrame:
     return list_elements(conform(impressions, "impression_log", coerce=True))
 
 
-def attach_recent_actions(
-    elements: DataFrame, recent: DataFrame, length: int = DEFAULT_SPEC.max_actions
-) -> DataFrame:
-    """Stage 4: join the results of stages 3 and 2, and split each history into two padded arrays."""
+def attach_recent_actions(shown: DataFrame, recent: DataFrame, length: int = DEFAULT_SPEC.max_actions) -> DataFrame:
+    """Stage 4: join the elements of stage 3, or whole carousels, with the histories of stage 2 as padded arrays."""
     sequences = recent.select("customer_id", *aligned_arrays(*SEQUENCES, entries="recent_actions"))
-    return single_history_rows(elements, sequences, length)
+    return single_history_rows(shown, sequences, length)
 
 
 def run_single_cutoff(
@@ -74,28 +69,22 @@ def run_single_cutoff(
 ) -> JobResult:
     """Run the four stages and report ``total_records`` and the seconds each stage took.
 
-    Histories are computed once into scratch space, so the rows are cheap to read repeatedly. A stage's time
-    covers the work it triggers: scanning the action logs counts towards the histories, and the last stage
-    joins and pads only when it has an ``output`` folder to write.
+    The first two stages check and count their inputs. Histories are computed once into scratch space, so the rows
+    are cheap to read repeatedly. The last stage sizes the histories for its join, and joins and pads if it has an
+    ``output`` folder to write; otherwise that happens when the rows are read.
     """
-    metrics: dict[str, float] = {}
-
-    @contextmanager
-    def timed(name: str) -> Iterator[None]:
-        started = time.perf_counter()
-        yield
-        metrics[name] = time.perf_counter() - started
-
-    with timed("action_processing_sec"):
+    seconds: dict[str, float] = {}
+    with timed(seconds, "action_processing_sec"):
         actions = unify_actions(clicks, carts, orders)
-    with timed("impression_processing_sec"):
-        elements = explode_impressions(impressions)
-        metrics["total_records"] = elements.count()
-    with timed("recent_actions_sec"):
-        needed = prune_to(actions, elements)
+        counts = {"total_actions": actions.count()}
+    with timed(seconds, "impression_processing_sec"):
+        carousels = conform(impressions, "impression_log", coerce=True)
+        counts["total_records"] = list_elements(carousels).count()
+    with timed(seconds, "recent_actions_sec"):
+        needed = prune_to(actions, carousels)
         recent = stage(recent_actions(needed, cutoff, spec.max_actions, spec.lookback_days), "recent-actions")
-    with timed("training_data_creation_sec"):
-        rows = attach_recent_actions(elements, recent, spec.max_actions)
+    with timed(seconds, "training_data_creation_sec"):
+        rows = attach_recent_actions(carousels, recent, spec.max_actions)
         if output is not None:
             rows = write_table(rows, output, **PADDED_ROWS)
-    return reported("single-cutoff run", rows, metrics)
+    return reported("single-cutoff run", rows, counts | seconds, **seconds)

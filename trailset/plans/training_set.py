@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+import time
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,7 @@ from trailset.operators.training_rows import CUSTOMER_DAY, plan_files, training_
 from trailset.settings import ACTION_TYPES, DEFAULT_SPEC, Day, HistorySpec, as_date
 from trailset.sources.folders import Folder
 from trailset.sources.logs import ActionLogs, in_partitions
-from trailset.sources.parquet import PADDED_ROWS, count_rows, no_rows, read_days, write_parquet
+from trailset.sources.parquet import PADDED_ROWS, count_rows, empty_days, no_rows, read_days, write_parquet
 from trailset.sources.schemas import TRAINING_SET, conform
 
 logger = logging.getLogger(__name__)
@@ -35,15 +37,24 @@ class VolumeError(RuntimeError):
 
 @dataclass(frozen=True)
 class JobResult:
-    """The rows a job produced and the counts or times it measured."""
+    """The rows a job produced, what it counted, and the ``seconds`` that each of its stages took."""
 
     rows: DataFrame
     metrics: dict[str, float]
+    seconds: dict[str, float] = field(default_factory=dict)
 
 
-def reported(job: str, rows: DataFrame, metrics: dict[str, float]) -> JobResult:
-    logger.info("%s finished: %s", job, json.dumps(metrics))
-    return JobResult(rows, metrics)
+@contextmanager
+def timed(seconds: dict[str, float], stage: str) -> Iterator[None]:
+    """Note in ``seconds`` how long a block takes."""
+    started = time.perf_counter()
+    yield
+    seconds[stage] = time.perf_counter() - started
+
+
+def reported(job: str, rows: DataFrame, metrics: dict[str, float], **seconds: float) -> JobResult:
+    logger.info("%s finished: %s", job, json.dumps(metrics | seconds))
+    return JobResult(rows, metrics, seconds)
 
 
 def build_training_set(
@@ -53,13 +64,14 @@ def build_training_set(
     orders: DataFrame,
     output: str,
     spec: HistorySpec = DEFAULT_SPEC,
+    coerce: bool = False,
 ) -> JobResult:
-    """Write the training rows of all impression days to the new folder ``output``."""
-    logs = ActionLogs(clicks, carts, orders)
-    impressions = conform(impressions, "impression_log")
-    rows_by_day = write_training_rows(impressions, valid_actions(logs), output, spec)
-    written = read_training_set(impressions.sparkSession, output)
-    return reported("training set", written, _checked_volumes(impressions, logs, written, rows_by_day))
+    """Write the training rows of all impression days to the new folder ``output``.
+
+    Inputs of the wrong type raise ``SchemaError``, unless ``coerce`` allows casting them, such as times held as text.
+    """
+    logs = ActionLogs(clicks, carts, orders, coerce)
+    return _run("training set", conform(impressions, "impression_log", coerce), logs, output, spec)
 
 
 def run_day(
@@ -70,17 +82,17 @@ def run_day(
     output: str,
     day: Day,
     spec: HistorySpec = DEFAULT_SPEC,
+    coerce: bool = False,
 ) -> JobResult:
     """Replace one day of ``output``, using only the action partitions that had arrived before that day.
 
-    Later partitions are ignored on purpose, so a rerun weeks afterwards writes the same rows.
+    Later partitions are ignored on purpose, so a rerun weeks afterwards writes the same rows. A day without shown
+    items is left without rows.
     """
     day = as_date(day)
-    logs = ActionLogs(clicks, carts, orders).arrived_between(spec.window_start(day), day - timedelta(days=1))
-    impressions = conform(impressions, "impression_log").where(F.col("dt") == day.isoformat())
-    rows_by_day = write_training_rows(impressions, valid_actions(logs), output, spec, replace=True)
-    written = read_training_set(impressions.sparkSession, output, between=(day, day))
-    return reported(f"run of {day}", written, _checked_volumes(impressions, logs, written, rows_by_day))
+    logs = ActionLogs(clicks, carts, orders, coerce).arrived_between(spec.window_start(day), day - timedelta(days=1))
+    impressions = conform(impressions, "impression_log", coerce).where(F.col("dt") == day.isoformat())
+    return _run(f"run of {day}", impressions, logs, output, spec, only_day=day.isoformat())
 
 
 def backfill(
@@ -93,23 +105,25 @@ def backfill(
     last_day: Day | None = None,
     spec: HistorySpec = DEFAULT_SPEC,
     days_per_step: int = 31,
+    coerce: bool = False,
 ) -> list[str]:
     """Build the impression days of a range, all by default, that are not complete yet, and return them.
 
-    One step reads the actions once for ``days_per_step`` days and then records those days under
-    ``output/_complete``. Whatever a stopped step left behind has no record, so the next run replaces it.
+    One step reads the actions once for ``days_per_step`` days, counts what it wrote and then records those days
+    under ``output/_complete``. Whatever a stopped step left behind has no record, so the next run replaces it.
     """
     if days_per_step < 1:
         raise ValueError(f"days_per_step must be positive, got {days_per_step}")
-    actions = valid_actions(ActionLogs(clicks, carts, orders))
-    impressions = conform(impressions, "impression_log").where(in_partitions("dt", first_day, last_day))
+    actions = valid_actions(ActionLogs(clicks, carts, orders, coerce))
+    impressions = conform(impressions, "impression_log", coerce).where(in_partitions("dt", first_day, last_day))
     records = Folder(impressions.sparkSession, f"{output}/_complete")
     records.create()
-    pending = _rows_by_day(impressions.where(~F.col("dt").isin(records.names())))
+    pending = count_by_day(impressions.where(~F.col("dt").isin(records.names())))
     days = sorted(pending)
     for start in range(0, len(days), days_per_step):
         step = {day: pending[day] for day in days[start : start + days_per_step]}
         _write_counted(impressions.where(F.col("dt").isin(list(step))), step, actions, output, spec, replace=True)
+        check_written_days(impressions.sparkSession, output, step)
         for day, rows in step.items():
             records.publish_text(day, json.dumps({"training_rows": rows}))
         logger.info("backfill completed %s to %s", min(step), max(step))
@@ -143,41 +157,81 @@ def write_training_rows(
 
     With a ``batch_id`` they go to a sub-folder of their day, beside those of a stream's other batches.
     """
-    rows_by_day = _rows_by_day(impressions)
+    rows_by_day = count_by_day(impressions)
     _write_counted(impressions, rows_by_day, actions, output, spec, replace, batch_id)
     return rows_by_day
 
 
-def _rows_by_day(impressions: DataFrame) -> dict[str, int]:
+def count_by_day(impressions: DataFrame) -> dict[str, int]:
+    """How many shown items each impression day has."""
     return dict(shown_items(impressions).groupBy("dt").count().collect())
 
 
-def _write_counted(
-    impressions: DataFrame,
+def check_written_days(spark: SparkSession, output: str, rows_by_day: Mapping[str, int]) -> None:
+    """Raise ``VolumeError`` unless each of these days of ``output`` has the given number of rows."""
+    if rows_by_day:
+        written = read_training_set(spark, output, between=(min(rows_by_day), max(rows_by_day)))
+        counts = dict(written.where(F.col("dt").isin(list(rows_by_day))).groupBy("dt").count().collect())
+        for day, shown in rows_by_day.items():
+            if counts.get(day, 0) != shown:
+                raise VolumeError(f"{day} holds {counts.get(day, 0)} rows for {shown} shown items")
+
+
+def histories_for(carousels: DataFrame, days: Collection[str], actions: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The history of each customer-day of ``shown_carousels``, which lie on the given ``days``."""
+    known_range = (min(days), max(days)) if days else None
+    return point_in_time_histories(actions, carousels.select(*CUSTOMER_DAY).distinct(), spec, known_range)
+
+
+def write_joined(
+    carousels: DataFrame,
+    histories: DataFrame,
     rows_by_day: Mapping[str, int],
-    actions: DataFrame,
     output: str,
-    spec: HistorySpec,
-    replace: bool,
+    length: int,
+    replace: bool = False,
     batch_id: int | None = None,
 ) -> None:
-    spark = impressions.sparkSession
+    """Join ``shown_carousels`` with their histories, pad these to ``length``, and write a row per item by ``dt``."""
+    spark = carousels.sparkSession
     if not rows_by_day:
         write_parquet(no_rows(spark, TRAINING_SET), output, ["dt"], replace)
         return
-    carousels, days = shown_carousels(impressions), (min(rows_by_day), max(rows_by_day))
-    histories = point_in_time_histories(actions, carousels.select(*CUSTOMER_DAY).distinct(), spec, days)
     files_by_day = plan_files(rows_by_day, spark.sparkContext.defaultParallelism)
-    rows = training_rows_by_file(carousels, histories, spec.max_actions, files_by_day)
+    rows = training_rows_by_file(carousels, histories, length, files_by_day)
     batch = {} if batch_id is None else {"batch_id": F.lit(batch_id)}
     write_parquet(rows.withColumns(batch), output, ["dt", *batch], replace, **PADDED_ROWS)
 
 
-def _checked_volumes(
-    impressions: DataFrame, logs: ActionLogs, written: DataFrame, rows_by_day: Mapping[str, int]
-) -> dict[str, int]:
-    counts = count_rows({"impression_log": impressions, **logs.by_name(), "training_rows": written})
+def _write_counted(
+    impressions: DataFrame,
+    rows_by_day: Mapping[str, int],
+    actions: DataFrame,
+    output: str,
+    spec: HistorySpec,
+    replace: bool,
+    batch_id: int | None = None,
+) -> None:
+    carousels = shown_carousels(impressions)
+    histories = histories_for(carousels, rows_by_day, actions, spec)
+    write_joined(carousels, histories, rows_by_day, output, spec.max_actions, replace, batch_id)
+
+
+def _run(
+    job: str, impressions: DataFrame, logs: ActionLogs, output: str, spec: HistorySpec, only_day: str | None = None
+) -> JobResult:
+    """Count, write and check. Histories are built in the same Spark job that writes them, so they share one time."""
+    spark, seconds = impressions.sparkSession, {}
+    with timed(seconds, "impression_processing_sec"):
+        rows_by_day = count_by_day(impressions)
+    with timed(seconds, "training_data_creation_sec"):
+        _write_counted(impressions, rows_by_day, valid_actions(logs), output, spec, replace=only_day is not None)
+        if only_day and not rows_by_day:
+            empty_days(spark, output, [only_day])
+    with timed(seconds, "volume_check_sec"):
+        written = read_training_set(spark, output, between=only_day and (only_day, only_day))
+        counts = count_rows({"impression_log": impressions, **logs.by_name(), "training_rows": written})
     shown = sum(rows_by_day.values())
     if counts["training_rows"] != shown:
         raise VolumeError(f"the output holds {counts['training_rows']} rows for {shown} shown items")
-    return counts
+    return reported(job, written, counts, **seconds)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailset.operators.feeds import type_action_feed, type_impression_feed
 from trailset.plans.action_store import ActionStore
+from trailset.plans.feed_refresh import refresh_training_set
 from trailset.plans.impression_store import ImpressionStore
 from trailset.plans.text_feeds import build_training_set_from_feeds, write_sorted_lines
+from trailset.plans.training_set import build_training_set
 from trailset.queries.common import ACTION_TERMS, ARRAYS, day_sql, entries_sql, read_actions, training_rows_sql
-from trailset.sources.logs import read_feed, read_feeds, read_impressions
+from trailset.sources.logs import read_feeds, read_impressions, read_logs, read_table
 from trailset.sources.scratch import scratch_folder
 
 
@@ -58,7 +60,7 @@ IMPRESSION_LINE_TERMS = f"""
 
 def action_feed_enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the action feed strictly into a table and a quarantine, and list every line with its outcome."""
-    typed = type_action_feed(read_feed(spark, data_dir, "action_feed"))
+    typed = type_action_feed(read_table(spark, data_dir, "action_feed"))
     lines = write_sorted_lines(typed, scratch_folder(spark, "action-feed")).all_lines()
     return lines.select("line_id", "action_type", "customer_id", "item_id", "action_time", "reject_reason")
 
@@ -68,7 +70,7 @@ ACTION_FEED_ENFORCE_SCHEMA_SQL = f"WITH {ACTION_LINE_TERMS} SELECT * EXCLUDE (re
 
 def impression_feed_enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the impression feed and its JSON lists strictly, and list every line with its outcome."""
-    typed = type_impression_feed(read_feed(spark, data_dir, "impression_feed"))
+    typed = type_impression_feed(read_table(spark, data_dir, "impression_feed"))
     lines = write_sorted_lines(typed, scratch_folder(spark, "impression-feed")).all_lines()
     return lines.select("line_id", "dt", "ranking_id", "customer_id", "impressions", "reject_reason")
 
@@ -100,7 +102,7 @@ def action_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "action-merge")
     store = ActionStore(spark, f"{folder}/actions")
     store.append(read_actions(spark, data_dir), load="logs")
-    store.merge_feed(read_feed(spark, data_dir, "action_feed"), f"{folder}/quarantine")
+    store.merge_feed(read_table(spark, data_dir, "action_feed"), f"{folder}/quarantine")
     return store.actions()
 
 
@@ -117,7 +119,7 @@ def ranking_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "ranking-upsert")
     store = ImpressionStore(spark, f"{folder}/impressions")
     store.start(read_impressions(spark, data_dir))
-    store.upsert_feed(read_feed(spark, data_dir, "impression_feed"), f"{folder}/quarantine")
+    store.upsert_feed(read_table(spark, data_dir, "impression_feed"), f"{folder}/quarantine")
     return store.carousels()
 
 
@@ -128,3 +130,20 @@ RANKING_LABEL_UPSERT_SQL = f"""
     SELECT * FROM updates
     UNION ALL
     SELECT dt, ranking_id, customer_id, impressions, NULL FROM impression_log ANTI JOIN updates USING (ranking_id)"""
+
+
+def training_set_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the training set from the logs, then rewrite the days that the two feeds touch, and return all of it."""
+    logs, output = read_logs(spark, data_dir), scratch_folder(spark, "refreshed-set")
+    build_training_set(*logs, output)
+    return refresh_training_set(*logs, *read_feeds(spark, data_dir), output).rows
+
+
+TRAINING_SET_FEED_REFRESH_SQL = f"""
+    WITH merged AS ({ACTION_STORE_MERGE_SQL}),
+    upserted AS (SELECT *, {day_sql("dt")} AS day FROM ({RANKING_LABEL_UPSERT_SQL})),
+    listed AS (SELECT dt, day, ranking_id, customer_id, unnest(impressions, recursive := true) FROM upserted),
+    shown AS (FROM listed WHERE item_id IS NOT NULL AND customer_id IS NOT NULL AND day IS NOT NULL),
+    customer_days AS (SELECT DISTINCT customer_id, dt, day FROM shown),
+    histories AS (SELECT dt, customer_id, {ARRAYS} FROM {entries_sql(source="merged")} GROUP BY ALL)
+    {training_rows_sql()}"""
