@@ -38,7 +38,7 @@ def test_the_search_retrieves_exactly_the_entries_above_the_threshold(threshold)
     index = Bm25Index(terms, entries, weights[entries, terms], threshold)
 
     scores = asked @ (weights / weights.sum(axis=1, keepdims=True)).T
-    expected = {(query, entry): scores[query, entry] for query, entry in np.argwhere(scores >= threshold - 1e-9).tolist()}
+    expected = {hit: score for hit, score in np.ndenumerate(scores) if score >= threshold - 1e-9}
     queries, numbers = np.nonzero(asked[:, index.vocabulary])
     found = {(query, entry): score for query, entry, score in index.search_many(queries, numbers)}
     unbounded = {(query, e): s for query in range(150) for e, s in index.search(numbers[queries == query], 0, 300)}

@@ -19,11 +19,12 @@ from trailset.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from trailset.llm.suffix_dedup import remove_repeated_spans
 from trailset.llm.warc import read_warc, write_warc
 
-WORKING = "document serial salt salts occurrences line lines site words start bytes spans item_id size first a.b".split()
+WORKING = "document serial salt salts occurrences line lines site start bytes spans item_id size first a.b".split()
 
 
 def items_for(docs: DataFrame) -> DataFrame:
-    return with_extras(docs.sparkSession.createDataFrame([(1, prose("item", 40))], "item_id int, text string"), ["terms"])
+    items = docs.sparkSession.createDataFrame([(1, prose("item", 40))], "item_id int, text string")
+    return with_extras(items, ["terms", "item", "question"])
 
 
 def with_extras(rows: DataFrame, names: list[str]) -> DataFrame:

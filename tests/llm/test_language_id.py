@@ -52,7 +52,7 @@ def test_held_out_accuracy(spark, sample_corpus):
 
 
 def test_held_out_labels_are_never_learnt(spark, tmp_path):
-    rows = [(n, prose(n, 30, "dd"), None, "hidden") if is_held_out(n) else (n, prose(n, 30), None, "aa") for n in range(40)]
+    rows = [(n, prose(n, 30, lang), None, lang) for n in range(40) for lang in ["dd" if is_held_out(n) else "aa"]]
     assert {row.lang_pred for row in language_id(spark, write_corpus(tmp_path, rows, [], [])).collect()} == {"aa"}
 
 

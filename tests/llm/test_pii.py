@@ -58,7 +58,8 @@ def test_the_query_equals_a_plain_search(spark, corpus):
 
 
 def test_touching_and_overlapping_matches(spark, tmp_path):
-    parts = [*"@.-_+ ()\n🙂éa07", "x@y.zz", "10.0.0.255", "256", "0000000000001", "4111 1111 1111 1111", "+1 555 010-0199"]
+    parts = [*"@.-_+ ()\n🙂éa07", "x@y.zz", "10.0.0.255", "256", "0000000000001"]
+    parts += ["4111 1111 1111 1111", "+1 555 010-0199"]
     draw = random.Random(5)
     rows = [(n, "".join(draw.choices(parts, k=draw.randint(1, 40)))) for n in range(3000)]
     assert_equals_plain_search(spark, write_corpus(tmp_path, rows, [], []))

@@ -79,6 +79,11 @@ def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[first:last].to_pybytes() if last > first else b"", offsets.astype(np.int64) - first
 
 
+def binaries_of(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between 64-bit byte ``offsets`` as an Arrow array, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def lists_of(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """Consecutive groups of the given sizes as Arrow lists."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailset.llm.arrays import lists_of, offsets_of
+from trailset.llm.arrays import binaries_of, lists_of, offsets_of
 from trailset.llm.bpe_codec import BpeCodec
 from trailset.llm.frames import computed, share, text_of, with_fields
 
@@ -36,11 +36,7 @@ def encode_documents(docs: DataFrame, codec: BpeCodec, packed: bool = False, rou
 
     def encode(texts: pa.Array) -> list:
         ids, counts = shared.value.encode(texts)
-        if packed:
-            buffers = [None, pa.py_buffer(4 * offsets_of(counts)), pa.py_buffer(ids.astype("<u4"))]
-            column = pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
-        else:
-            column = lists_of(ids, counts)
+        column = binaries_of(ids.astype("<u4"), 4 * offsets_of(counts)) if packed else lists_of(ids, counts)
         return [column, counts, *([shared.value.decode(ids, counts)] if round_trip else [])]
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint" + ", decoded_text string" * round_trip

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trailset.llm.arrays import group_sums, joined_bytes, offsets_of, ranges
+from trailset.llm.arrays import binaries_of, group_sums, joined_bytes, offsets_of, ranges
 
 # Each worker remembers at most this many encoded pieces, and as many pairs of tokens.
 MEMO_ENTRIES = 500_000
@@ -25,7 +25,9 @@ NO_MERGE = 2**31
 
 OTHER, LETTER, NUMBER, WHITESPACE = range(4)
 # The code points with Unicode's White_Space property.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+WHITE_SPACE = [
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
+]
 CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 # The bytes that a vocabulary file spells as themselves. The others are spelt, in order, from U+0100 on.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -68,8 +70,7 @@ class BpeCodec:
         """The token ids of non-null texts, end to end, and their number in each text."""
         data, offsets = joined_bytes(texts)
         edges = self._piece_edges(data, offsets)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
-        pieces = pieces.dictionary_encode()
+        pieces = binaries_of(data, edges).dictionary_encode()
 
         known = self.encoded.get
         packed = [known(piece) or self._remember(piece) for piece in pieces.dictionary.to_numpy(zero_copy_only=False)]
@@ -167,7 +168,8 @@ class BpeCodec:
 
 def _character_classes() -> np.ndarray:
     points = np.r_[0:0xD800, 0xE000:0x110000]
-    characters, classes = pa.array(map(chr, points.tolist()), pa.string(), size=len(points)), np.zeros(0x110000, np.uint8)
+    characters = pa.array(map(chr, points.tolist()), pa.string(), size=len(points))
+    classes = np.full(0x110000, OTHER, np.uint8)
     classes[points[pc.utf8_is_alpha(characters).to_numpy(zero_copy_only=False)]] = LETTER
     classes[points[pc.utf8_is_numeric(characters).to_numpy(zero_copy_only=False)]] = NUMBER
     classes[WHITE_SPACE] = WHITESPACE

@@ -62,7 +62,9 @@ lines AS (SELECT *, regexp_extract_all(lower(line), '[^\x20\x09-\x0D]+') AS word
 
 QUALITY_RULES_SQL = rf"""
 WITH {NUMBERED_LINES_SQL},
-worded AS (SELECT *, regexp_replace(array_to_string(words, ' '), '[0-9]', '0', 'g') AS form FROM lines WHERE words != []),
+worded AS (
+    SELECT *, regexp_replace(array_to_string(words, ' '), '[0-9]', '0', 'g') AS form FROM lines WHERE words != []
+),
 hosts AS (SELECT source, count(DISTINCT body) AS size FROM docs GROUP BY ALL),
 spread AS (SELECT *, count(DISTINCT body) OVER (PARTITION BY source, form) AS holders FROM worded),
 by_line AS (
@@ -76,7 +78,7 @@ by_line AS (
 texts AS (SELECT *, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words FROM docs),
 placed AS (SELECT serial, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 windows AS (
-    SELECT serial, place, list(word) OVER (PARTITION BY serial ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS run
+    SELECT *, list(word) OVER (PARTITION BY serial ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS run
     FROM placed
 ),
 repeats AS (FROM windows WHERE len(run) = 8 QUALIFY count(*) OVER (PARTITION BY serial, run) > 1),
@@ -153,7 +155,8 @@ cleaned AS (
         count(*) FILTER (goes) AS n_removed_lines, coalesce(sum(len(words)) FILTER (goes), 0)::BIGINT AS n_removed_words
     FROM judged GROUP BY ALL
 )
-SELECT doc_id, if(text IS NULL, NULL, rest) AS text, n_removed_lines, n_removed_words FROM docs JOIN cleaned USING (serial)
+SELECT doc_id, if(text IS NULL, NULL, rest) AS text, n_removed_lines, n_removed_words
+FROM docs JOIN cleaned USING (serial)
 """
 
 

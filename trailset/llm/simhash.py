@@ -145,10 +145,11 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     counts = np.where(words.counts > 0, words.counts - lengths + 1, 0)
     firsts, text = ranges(offsets_of(words.counts)[:-1], counts), owners(counts)
     bounds = map(slice, memoryview(starts[firsts]), memoryview(starts[firsts + lengths[text]] - 1))
-    hashes = np.fromiter(map(xxh64_intdigest, map(spaced.tobytes().__getitem__, bounds), repeat(SEED)), "<u8", len(text))
+    shingles = map(spaced.tobytes().__getitem__, bounds)
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8", len(text))
 
     # Counting each byte's 256 values per text takes eight passes, where counting bits would take 64.
     cells, hash_bytes = 256 * text, hashes.view(np.uint8).reshape(-1, 8).T
-    votes = [np.bincount(cells + byte, minlength=256 * len(texts)).reshape(-1, 256) @ BITS_OF_BYTE for byte in hash_bytes]
-    majority = 2 * np.hstack(votes) > counts[:, None]
+    tallies = (np.bincount(cells + byte, minlength=256 * len(texts)).reshape(-1, 256) for byte in hash_bytes)
+    majority = 2 * np.hstack([tally @ BITS_OF_BYTE for tally in tallies]) > counts[:, None]
     return [np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()]

@@ -54,7 +54,8 @@ def parse_record(record: bytes) -> dict:
     fields, rest = _split_header(record)
     if not record.startswith(b"WARC/") or len(rest) != int(fields["content-length"]) + 4:
         raise ValueError("a frame does not hold exactly one WARC record")
-    is_http, is_revisit = fields.get("content-type", "").startswith("application/http"), fields["warc-type"] == "revisit"
+    is_http = fields.get("content-type", "").startswith("application/http")
+    is_revisit = fields["warc-type"] == "revisit"
     http, payload = _split_header(rest[:-4]) if is_http else ({}, rest[:-4])
     algorithm, _, stated = fields.get("warc-payload-digest", "").partition(":")
     stated = stated if algorithm == "sha256" and len(stated) == 64 else None

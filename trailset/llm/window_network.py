@@ -41,7 +41,8 @@ class WindowNetwork:
     def __init__(self, shape: NetworkShape, weights: np.ndarray) -> None:
         self.shape, self.weights = shape, weights.astype(np.float32)
         parts = np.split(self.weights, offsets_of([np.prod(layer) for layer in shape.layers()])[1:-1])
-        self.embeddings, self.inner, self.inner_bias, self.outer, self.outer_bias = map(np.reshape, parts, shape.layers())
+        layers = map(np.reshape, parts, shape.layers())
+        self.embeddings, self.inner, self.inner_bias, self.outer, self.outer_bias = layers
 
     @classmethod
     def untrained(cls, shape: NetworkShape, class_log_shares: np.ndarray, seed: int) -> WindowNetwork:
