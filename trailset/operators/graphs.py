@@ -84,22 +84,23 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int = 20, damping: floa
     return scores.where("node IS NOT NULL")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, at_most: int | None = None) -> DataFrame:
     """``(node, component)`` for both ends of all edges ``(a, b)``; a component is named after one member.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node merges into
     the member of its neighbourhood with the smallest hash. The graph shrinks by a constant factor per step
     in expectation, so even long chains take logarithmically many steps, and hubs never pair up their neighbours.
+    ``at_most`` is a bound on the number of edges, if one is known, and only helps to size files.
     """
     merges: list[tuple[DataFrame, int]] = []
-    edges = stage(edges.where("a != b"), "edges")
-    while not merges or not edges.isEmpty():
-        merge = stage(_merge_targets(edges, seed=len(merges)), "merges")
+    edges = stage(edges.where("a != b"), "edges", at_most)
+    while (edge_count := edges.count()) or not merges:
+        merge = stage(_merge_targets(edges, seed=len(merges)), "merges", 2 * edge_count)
         merges.append((merge, merge.count()))
         for end in ("a", "b"):
             edges = _relabelled(edges, end, *merges[-1])
         remaining = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = stage(remaining.distinct(), "edges")
+        edges = stage(remaining.distinct(), "edges", edge_count)
 
     components, size = merges.pop()
     for merge, merge_size in reversed(merges):

@@ -6,11 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailset.session import shuffle_width
 from trailset.sources.parquet import write_table
 
+MIN_ROWS_PER_FILE = 20_000
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, under the shared folder named in ``spark.checkpoint.dir``.
@@ -23,16 +27,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="trailset-"))
-        root = context.getCheckpointDir()
+        root = _local_fallback()
     return f"{root.rstrip('/')}/trailset/{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def stage(frame: DataFrame, label: str) -> DataFrame:
+@cache
+def _local_fallback() -> str:
+    return tempfile.mkdtemp(prefix="trailset-")
+
+
+def stage(frame: DataFrame, label: str, at_most: int | None = None) -> DataFrame:
     """Compute ``frame`` once into shared scratch space and read it back.
 
-    This cuts the lineage and gives the optimizer the true size.
+    This cuts the lineage and gives the optimizer the true size. A table known to have ``at_most`` few rows is
+    still computed by all tasks, but gathered into a few files instead of a tiny one from each.
     """
+    if at_most is not None and at_most < MIN_ROWS_PER_FILE * shuffle_width(frame.sparkSession):
+        frame = frame.repartition(at_most // MIN_ROWS_PER_FILE + 1)
     return write_table(frame, scratch_folder(frame.sparkSession, label), compression="snappy")
 
 
