@@ -85,14 +85,17 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size:
     signed = docs.select(document_key().alias("document"), simhash(text_of(), shingle_words).alias("fingerprint"))
     signatures = stage(signed.withColumn("serial", F.monotonically_increasing_id()), "signatures")
     first = F.min(F.struct(F.isnull("document.id").alias("unnamed"), "document")).alias("first")
-    distinct = stage(signatures.groupBy("fingerprint").agg(F.count("*").alias("occurrences"), first), "fingerprints")
-
-    components = connected_components(link_fingerprints(distinct, max_distance, bucket_size))
-    members = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    members = stage(members, "group-members").withColumnRenamed("occurrences", "rows")
+    distinct = signatures.groupBy("fingerprint").agg(F.count("*").alias("rows"), first)
+    distinct = stage(distinct, "fingerprints", signatures.count())
+    size = distinct.count()
+
+    links = link_fingerprints(distinct, max_distance, bucket_size)
+    components = connected_components(links, (max_distance + 1) * size).withColumnRenamed("node", "fingerprint")
+    members = stage(distinct.join(components, "fingerprint", "left"), "group-members", size)
+    linked = members.where("component IS NOT NULL")
     totals = [F.min("first").alias("least"), F.sum("rows").alias("total"), F.count("*").alias("occurrences")]
-    linked = stage(members.where("component IS NOT NULL").groupBy("component").agg(*totals), "linked-groups")
-    groups = join_spread(members.where("component IS NOT NULL"), linked, "component", F.col("fingerprint"))
+    totals = stage(linked.groupBy("component").agg(*totals), "group-totals", size)
+    groups = join_spread(linked, totals, "component", F.col("fingerprint"))
     alone = members.where("component IS NULL").selectExpr("*", "first AS least", "rows AS total")
     groups = groups.drop("occurrences").unionByName(alone).selectExpr(
         "fingerprint",
@@ -101,7 +104,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size:
         "least = first AS holds_keeper",
         "total AS group_size",
     )
-    return signatures, stage(groups, "groups")
+    return signatures, stage(groups, "groups", size)
 
 
 def _bounded_buckets(fingerprints: DataFrame, blocks: int, bucket_size: int) -> DataFrame:
@@ -113,9 +116,9 @@ def _bounded_buckets(fingerprints: DataFrame, blocks: int, bucket_size: int) ->
         bucket = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
         members = stage(undivided.withColumn("mask", F.explode("masks")).select(bucket, "fingerprint"), "buckets")
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
-        crowded = members.groupBy("bucket").agg(F.count("*").alias("occurrences"), varying)
-        crowded = crowded.where(F.col("occurrences") > bucket_size)
-        crowded = stage(crowded.withColumn("masks", _deal_bits(F.col("varying"), blocks)), "crowded-buckets")
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("occurrences"), varying)
+        crowded = sizes.where(f"occurrences > {bucket_size}").withColumn("masks", _deal_bits(sizes.varying, blocks))
+        crowded = stage(crowded, "crowded-buckets", members.count() // bucket_size)
         if crowded.isEmpty():
             return reduce(DataFrame.union, settled, members)
         marked = join_spread(members, crowded, "bucket", F.col("fingerprint"), "left")
