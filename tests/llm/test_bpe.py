@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, odd_rows, texts_in
 from trailset.llm import bpe_codec
-from trailset.llm.bpe import decode_documents, encode_documents
+from trailset.llm.bpe import decode_documents, encode_documents, load_codec
 from trailset.llm.bpe_codec import BpeCodec
 from trailset.llm.queries import bpe_round_trip
 
@@ -91,6 +91,10 @@ def test_odd_ids_decode_as_the_library_does(spark, codec, tokenizer):
     assert [row.decoded_text for row in decoded.collect()] == ["", "", broken, " the"]
 
 
+def test_a_vocabulary_can_be_named_by_a_uri(spark, codec):
+    assert load_codec(spark, Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").as_uri()).origin == codec.origin
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="only byte-level"):
         BpeCodec(json.loads(definition("word_bpe_49k.json")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,10 @@ ENCODE_CHUNK_BYTES = 1024 * 1024
 
 
 def load_codec(spark: SparkSession, path: str | None = None) -> BpeCodec:
-    """Read a ``tokenizer.json`` from any path that Spark can read; by default ``$TOKENIZER_DIR/byte_bpe_50k.json``."""
+    """Read a ``tokenizer.json``, local or at any path Spark reads; by default ``$TOKENIZER_DIR/byte_bpe_50k.json``."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return BpeCodec(json.loads(spark.read.text(path, wholetext=True).first().value))
+    content = Path(path).read_bytes() if Path(path).is_file() else spark.read.text(path, wholetext=True).first().value
+    return BpeCodec(json.loads(content))
 
 
 def encode_documents(docs: DataFrame, codec: BpeCodec, packed: bool = False, round_trip: bool = False) -> DataFrame:

@@ -22,6 +22,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 UNKNOWN_URI = "about:blank"
 MIN_DICTIONARY_BYTES, MIN_SAMPLES = 1024, 16
+# A dictionary helps only at the start of a frame, so it is learnt from this much of a long record.
+SAMPLE_BYTES = 128 * 1024
 
 
 def build_record(page: Mapping, original: Mapping | None, date: str) -> bytes:
@@ -78,7 +80,7 @@ def parse_record(record: bytes) -> dict:
 def train_dictionary(records: Sequence[bytes], max_bytes: int, level: int) -> zstandard.ZstdCompressionDict:
     """A dictionary for records like these, kept small beside them. Too few records are shown several times."""
     size = max(min(max_bytes, sum(map(len, records)) // 32), MIN_DICTIONARY_BYTES)
-    samples = list(records) * -(-MIN_SAMPLES // len(records))
+    samples = [record[:SAMPLE_BYTES] for record in records] * -(-MIN_SAMPLES // len(records))
     return zstandard.train_dictionary(size, samples, k=256, d=8, f=18, level=level)
 
 
