@@ -164,8 +164,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by models of three quarters of them. A null id is neither learnt nor held out."""
     docs, held_out = read_corpus_table(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     identified = identify_languages(docs, train_language_identifier(docs.where(~held_out)))
-    verdict = ("lang_pred", "score", "cross_entropy", "typicality", "rejected")
-    return identified.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *verdict)
+    prediction = ("lang_pred", "score", "cross_entropy", "typicality", "rejected")
+    return identified.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *prediction)
 
 
 def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
