@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from trailset.llm.arrays import chunks, joined_bytes, lists_of, ranges, runs_of, whole_groups
 from trailset.llm.frames import computed, document_key, join_spread, text_of, with_findings
 from trailset.llm.suffix_sort import DIGIT_BYTES, bucket_runs, tied_suffixes
+from trailset.sources.pruning import prune_to
 from trailset.sources.scratch import stage
 
 RUNS = "runs array<struct<bucket bigint, first int, windows int, anchors int>>"
@@ -33,7 +34,7 @@ REMAINDER = "kept_bytes binary, removed_spans array<struct<start int, end int>>"
 RUNS_PER_SORT = 400
 
 
-def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, runs_per_part: int = 1000) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, runs_per_part: int = 500) -> DataFrame:
     """``docs`` with ``kept_bytes``, the UTF-8 text without its repeats, and the maximal ``removed_spans``.
 
     A byte is removed if it lies in a string of ``min_bytes`` bytes that also starts anywhere else, in the same
@@ -65,7 +66,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, runs_per_part:
 
 
 def _contested_runs(pieces: DataFrame, window: int, slack: int, runs_per_part: int) -> DataFrame:
-    """``(document, start, runs)``: each piece's runs whose anchor occurs twice, and the parts they are sorted in."""
+    """A written table ``(piece, runs)``: the runs whose anchor occurs twice, and the parts they are sorted in."""
     dealt = computed(partial(_deal, window=window, slack=slack), RUNS, F.col("bytes"))["runs"]
     runs = pieces.select("document", "start", F.monotonically_increasing_id().alias("serial"), dealt.alias("runs"))
     runs = stage(runs, "suffix-runs").select("document", "start", "serial", F.inline("runs"))
@@ -76,7 +77,8 @@ def _contested_runs(pieces: DataFrame, window: int, slack: int, runs_per_part: i
     part = F.xxhash64("bucket", F.pmod(F.xxhash64("document", "start", "first", "occurrences"), parts))
     run = F.struct("first", "windows", part.alias("part"), (parts > 1).alias("crowded"))
     listed = join_spread(runs, contested, "bucket", F.struct("serial", "first"))
-    return listed.groupBy("document", "start").agg(F.collect_set(run).alias("runs"))
+    by_piece = listed.groupBy(F.struct("document", "start").alias("piece"))
+    return stage(by_piece.agg(F.collect_set(run).alias("runs")), "contested-runs")
 
 
 def _with_bytes(listed: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
@@ -99,9 +101,12 @@ def _with_bytes(listed: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
                 }
             )
 
-    distinct = pieces.groupBy("document", "start").agg(F.first("bytes").alias("bytes"), F.count("*").alias("copies"))
-    schema = distinct.schema.toNullable().add("part", "long").add("crowded", "boolean")
-    return distinct.join(listed, ["document", "start"]).mapInArrow(cut, schema)
+    # In the very type of the other side, the key lets the join reuse the shuffle that merges repeated rows.
+    keyed = pieces.select(F.struct("document", "start").cast(listed.schema["piece"].dataType).alias("piece"), "bytes")
+    distinct = prune_to(keyed, listed, ["piece"]).groupBy("piece")
+    distinct = distinct.agg(F.first("bytes").alias("bytes"), F.count("*").alias("copies"))
+    joined = distinct.join(listed, "piece").select("piece.*", "bytes", "copies", "runs")
+    return joined.mapInArrow(cut, joined.drop("runs").schema.toNullable().add("part", "long").add("crowded", "boolean"))
 
 
 def _sort_parts(runs: DataFrame, window: int) -> DataFrame:
