@@ -80,7 +80,8 @@ def with_findings(
 def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``document`` key in ``wanted``."""
     name = _spare_name()
-    distinct = docs.withColumn(name, document_key()).dropDuplicates([name])
+    # In the very type of the other side, the key lets the join reuse the shuffle that drops repeated rows.
+    distinct = docs.withColumn(name, document_key().cast(wanted.schema["document"].dataType)).dropDuplicates([name])
     return distinct.join(wanted.select(F.col("document").alias(name)), name, "semi").drop(name)
 
 
