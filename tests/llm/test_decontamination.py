@@ -13,6 +13,8 @@ from trailset.llm.bm25_index import Bm25Index
 from trailset.llm.decontamination import LeakRules, drop_contaminated, flag_contamination
 from trailset.llm.queries import benchmark_decontamination
 
+WHOLE_ITEMS = LeakRules(entry_words=64)
+
 
 def plain(text: str | None) -> str:
     return " ".join("".join(sign if sign.isalnum() else " " for sign in (text or "").lower()).split())
@@ -55,7 +57,7 @@ def test_scores_are_bm25(spark):
 
     weights = {term: weight(term, uses) for term, uses in Counter(items[3]).items()}
     frame = spark.createDataFrame(list(enumerate(map(" ".join, items))), "item_id int, text string")
-    (leak,) = flag_contamination(documents(spark, [(1, " ".join(quoted))]), frame).first().leaks
+    (leak,) = flag_contamination(documents(spark, [(1, " ".join(quoted))]), frame, WHOLE_ITEMS).first().leaks
     assert leak.score == pytest.approx(sum(weights[term] for term in set(quoted)) / sum(weights.values()))
 
 
@@ -70,7 +72,15 @@ def test_both_question_and_answer_must_be_there(spark, shard_words):
     clean = [f"{question} seven", f"{' '.join(sorted(question.split()))} {answer}", answer, essay[:400], None]
     docs = documents(spark, enumerate([*leaking, f"{prose(1, 77)} {essay}", *clean]))
 
-    arguments = items, LeakRules(shard_words=shard_words), "prompt", "solution"
+    arguments = items, LeakRules(quoted_words=None, shard_words=shard_words), "prompt", "solution"
     found = [row.item_ids for row in flag_contamination(docs, *arguments).orderBy("doc_id").collect()]
     assert found == [["short"]] * len(leaking) + [["long"]] + [[]] * len(clean)
     assert Counter(row.text for row in drop_contaminated(docs, *arguments).collect()) == Counter(clean)
+
+
+def test_a_long_quotation_from_anywhere_in_an_item_is_a_leak(spark):
+    words = prose("item", 59).split()
+    quotations = [(size, " ".join(words[at : at + size])) for size in (12, 13) for at in range(len(words) - 12)]
+    docs = documents(spark, [(size, f"{prose(n, n, 'bb')} {text} zz") for n, (size, text) in enumerate(quotations)])
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id int, text string")
+    assert set(rows_of(flag_contamination(docs, items).select("doc_id", "contaminated"))) == {(12, False), (13, True)}

@@ -27,6 +27,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_left(spark, tmp_path):
     assert sorted(rows_of(decoded)) == [(n, prose(n, 80), len(prose(n, 80)), True) for n in survivors]
 
 
+def test_a_leak_is_found_after_line_dedup_has_cut_its_inner_lines(spark, tmp_path):
+    item = "\n".join([prose("first", 15), prose("inner", 40), prose("last", 3)])
+    rows = [(n, f"{prose(n, 60)} {item} {prose(-n - 1, 60)}", f"site{n}") for n in range(12)] + [(99, prose(99, 60))]
+    assert rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path, rows, [], [item])).select("doc_id")) == [(99,)]
+
+
 @pytest.mark.parametrize(("position", "rows"), list(enumerate([81, 90, 84, 89, 90])))
 def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, odd_corpus, empty_corpus, position, rows):
     _, apply = corpus_pipeline.STAGES[position]

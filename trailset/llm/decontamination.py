@@ -1,7 +1,9 @@
 """Finding the training documents that leak a benchmark's test items.
 
 Spark computes the BM25 postings of the items. Every passage of every document then queries that index, and each
-item it retrieves is verified: enough of its question and enough of its answer must stand there in the same words.
+item it retrieves is verified: enough of its question and enough of its answer must stand there in the same words, or
+else a long unbroken quotation, which is what remains of an item once line filters have cut its inner lines.
+
 The corpus is only scanned, never shuffled. A benchmark too large for one broadcast index is searched shard by shard
 with the same global weights, so the results do not depend on the shard size.
 """
@@ -18,14 +20,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from trailset.llm.arrays import chunks, lists_of, offsets_of, owners, ranges
+from trailset.llm.arrays import chunks, lists_of, offsets_of, owners
 from trailset.llm.bm25_index import Bm25Index
 from trailset.llm.frames import computed, document_key, join_spread, share, text_of, with_findings
 from trailset.llm.words import find_terms
 from trailset.sources.scratch import stage
 
 K1, B = 1.2, 0.75
+# How many other words may stand among those of a leaked item, such as answer choices between question and answer.
+GAP_WORDS = 64
 EVIDENCE = ("score", "question_overlap", "answer_overlap")
 
 
@@ -33,16 +38,19 @@ EVIDENCE = ("score", "question_overlap", "answer_overlap")
 class LeakRules:
     """How items are retrieved and verified.
 
-    Items are indexed in entries of at most ``entry_words``. Passages have twice that length and overlap by half,
-    so a quoted entry lies whole in one of them. An entry is retrieved at ``min_score`` of its best possible BM25
-    score. An overlap is the share of words that lie in a run of ``run_words`` which the document has too.
+    Items are indexed in entries of at most ``entry_words``, and documents are cut into passages of twice that
+    length. Both overlap by half, so a quoted entry lies whole in one passage. An entry is retrieved at ``min_score``
+    of its best possible BM25 score. An overlap is the share of words that lie in a run of ``run_words`` which the
+    document has too. A retrieved item has leaked if both its overlaps suffice, or if ``quoted_words`` of its words
+    stand there in a row; ``None`` turns the second rule off.
     """
 
-    entry_words: int = 64
+    entry_words: int = 16
     min_score: float = 0.5
     run_words: int = 3
     min_question_overlap: float = 0.5
     min_answer_overlap: float = 0.5
+    quoted_words: int | None = 13
     shard_words: int = 1_000_000
 
 
@@ -53,9 +61,10 @@ def flag_contamination(
 
     ``items`` has an ``item_id`` and the columns that ``question`` and ``answer`` name. Without an answer column an
     item is read as a completion task whose last quarter is the answer. Words are compared without case and
-    punctuation. Items without words match nothing, an empty question or answer needs no overlap, and repeated
-    items count once. A null or empty text is clean. Other columns pass through unless an output has their name;
-    no documents give no rows, and no items leave all documents clean.
+    punctuation. An item without words matches nothing, and one of very few words matches wherever they stand. An
+    empty question or answer needs no overlap, and repeated items count once. A null or empty text is clean, and
+    repeated rows stay repeated. Other columns pass through unless an output has their name; no documents give no
+    rows, and no items leave all documents clean.
     """
     leak = F.struct("item_id", *EVIDENCE)
     found = _find_leaks(docs, items, rules, question, answer).groupBy("document", "item_id")
@@ -79,14 +88,14 @@ def drop_contaminated(
 
 def _find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, question: str, answer: str | None) -> DataFrame:
     """``(document, item_id, score, question_overlap, answer_overlap)`` of all verified matches."""
-    parsed = stage(_parse(items, question, answer, rules.entry_words), "test-items")
-    words, entries = (total or 0 for total in parsed.agg(F.sum(F.size("terms")), F.sum("entries")).first())
+    parsed = stage(_parse(items, question, answer, rules.entry_words), "test-items", items.count())
+    words, entries = (total or 0 for total in parsed.selectExpr("sum(entries * length)", "sum(entries)").first())
     texts = docs.select(document_key().alias("document"), text_of().alias("text"))
     item_id = F.lit(None).cast(parsed.schema["item_id"].dataType).alias("item_id")
     leaks = [texts.select("document", item_id, *(F.lit(0.0).alias(name) for name in EVIDENCE)).limit(0)]
 
     shards = math.ceil(words / rules.shard_words)
-    postings = stage(_postings(parsed, entries, words / entries), "postings") if shards else None
+    postings = _postings(parsed, entries, words / entries) if shards else None
     for shard in range(shards):
         in_shard = F.pmod(F.xxhash64("item"), F.lit(shards)) == shard
         own_items = parsed.where(in_shard).toArrow()
@@ -97,7 +106,10 @@ def _find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, question: s
 
 
 def _parse(items: DataFrame, question: str, answer: str | None, entry_words: int) -> DataFrame:
-    """``(item_id, terms, question_words, entries, item)`` of the distinct items, ``item`` being a unique number."""
+    """The distinct items, each with a unique number ``item``, its ``terms`` and how many are ``question_words``.
+
+    An item is cut into equal ``stretches``, and each two neighbours are one of its ``entries``, of mean ``length``.
+    """
 
     def terms_of(column: str) -> Column:
         return computed(lambda texts: [lists_of(*find_terms(texts))], "terms array<bigint>", text_of(column))["terms"]
@@ -109,24 +121,28 @@ def _parse(items: DataFrame, question: str, answer: str | None, entry_words: int
         .select("item_id", F.concat("question", "answer").alias("terms"), asked.alias("question_words"))
         .where(F.size("terms") > 0)
         .distinct()
-        .withColumns({"entries": F.ceil(F.size("terms") / entry_words), "item": F.monotonically_increasing_id()})
+        .withColumns({"stretches": F.ceil(2 * F.size("terms") / entry_words), "item": F.monotonically_increasing_id()})
+        .selectExpr("*", "greatest(stretches - 1, 1) AS entries", "size(terms) * least(2 / stretches, 1) AS length")
     )
 
 
 def _postings(parsed: DataFrame, entries: int, mean_length: float) -> DataFrame:
-    """``(term, item, piece, weight)``: the BM25 weight of each term in each entry, which is a piece of an item."""
-    uses = parsed.select("item", "entries", F.size("terms").alias("words"), F.posexplode("terms").alias("at", "term"))
-    uses = uses.selectExpr("term", "item", "at * entries DIV words AS piece", "words / entries AS length")
-    counts = stage(uses.groupBy(uses.columns).agg(F.count("*").alias("tf")), "term-counts")
-    frequencies = stage(counts.groupBy("term").agg(F.count("*").alias("occurrences")), "term-frequencies")
+    """A written table ``(term, item, piece, weight)``: the BM25 weight of each term in each entry of each item."""
+    size = math.ceil(entries * mean_length)
+    stretch = "at * stretches DIV size(terms)"
+    pieces = f"array_distinct(array(least({stretch}, entries - 1), greatest({stretch} - 1, 0)))"
+    uses = parsed.select("*", F.posexplode("terms").alias("at", "term"))
+    uses = uses.selectExpr("term", "item", f"explode({pieces}) AS piece", "length")
+    counts = stage(uses.groupBy(uses.columns).agg(F.count("*").alias("tf")), "term-counts", size)
+    frequencies = stage(counts.groupBy("term").agg(F.count("*").alias("occurrences")), "term-frequencies", size)
 
     idf = F.log1p((entries - F.col("occurrences") + 0.5) / (F.col("occurrences") + 0.5))
     saturation = F.col("tf") * (K1 + 1) / (F.col("tf") + K1 * (1 - B + B * F.col("length") / mean_length))
     weighted = join_spread(counts, frequencies, "term", F.col("item"))
-    return weighted.select("term", "item", "piece", (idf * saturation).alias("weight"))
+    return stage(weighted.select("term", "item", "piece", (idf * saturation).alias("weight")), "postings", size)
 
 
-def _scan(texts: DataFrame, finder: _LeakFinder, schema: object) -> DataFrame:
+def _scan(texts: DataFrame, finder: _LeakFinder, schema: StructType) -> DataFrame:
     """Search all texts with one shard, and free the shard on the executors once its leaks are written."""
     shared = share(texts.sparkSession, finder)
 
@@ -177,13 +193,14 @@ class _LeakFinder:
         return pa.record_batch(columns, ["document", "item_id", *EVIDENCE])
 
     def _verify(self, item: int, text: np.ndarray, start: int, end: int) -> tuple[float, float] | None:
-        """The overlaps of an item's question and answer with the text around a passage, if both are enough."""
+        """The overlaps of an item's question and answer with the text around a passage, if it has leaked."""
         words, asked = self.terms[self.term_offsets[item] : self.term_offsets[item + 1]], self.question_words[item]
-        reach = len(words) + self.rules.entry_words
+        reach = len(words) + GAP_WORDS
         nearby = text[max(start - reach, 0) : end + reach].tolist()
         question, answer = (_overlap(part.tolist(), nearby, self.rules.run_words) for part in np.split(words, [asked]))
         enough = question >= self.rules.min_question_overlap and answer >= self.rules.min_answer_overlap
-        return (question, answer) if enough else None
+        quoted = self.rules.quoted_words and _overlap(words.tolist(), nearby, self.rules.quoted_words)
+        return (question, answer) if enough or quoted else None
 
 
 def _overlap(words: list[int], text: list[int], run_words: int) -> float:
