@@ -4,11 +4,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import documents, texts_in
-from trailset.llm.pseudo_likelihood import TrainingPlan, Vocabulary, score_documents, train_masked_model
+from tests.llm.corpora import documents, prose, texts_in
+from trailset.llm.pseudo_likelihood import TrainingPlan, score_documents, train_masked_model
 from trailset.llm.queries import pseudo_likelihood
+from trailset.llm.vocabulary import COMPANY, Vocabulary
 from trailset.llm.window_network import NetworkShape, WindowNetwork
 
 PLAN = TrainingPlan(batch_size=256, shard_tokens=25_000)
@@ -53,6 +55,15 @@ def test_unseen_texts_score_far_better_in_order_than_shuffled(spark, model):
     assert max(perplexities[:20]) < 3 and min(perplexities[20:]) > 24
 
 
+def test_words_of_another_language_stand_out(spark):
+    rows = [(n, prose(n, 300, "aa" if n % 2 else "dd")) for n in range(600)]
+    first, second = (prose("unseen", 300, lang).split() for lang in ("aa", "dd"))
+    probes = enumerate([" ".join(first + second), " ".join(word for pair in zip(first, second) for word in pair)])
+    scored = score_documents(documents(spark, probes), train_masked_model(documents(spark, rows), PLAN))
+    apart, interleaved = (row.pseudo_perplexity for row in scored.orderBy("doc_id").collect())
+    assert interleaved > 1.3 * apart
+
+
 def test_the_model_does_not_depend_on_the_partitioning(training, model):
     np.testing.assert_allclose(train_masked_model(training.repartition(1), PLAN).weights, model.weights, atol=1e-4)
 
@@ -79,7 +90,8 @@ def test_a_step_follows_the_gradient():
 
 def test_the_tokens_of_each_class_share_all_its_probability():
     uses = np.array([900, 300, 80, 40, 20, 9, 5, 5, 2])
-    vocabulary = Vocabulary(np.arange(9), uses, all_uses=uses.sum() + 6, all_tokens=13, classes=6)
+    tallies = pa.table({"token": range(9), "uses": uses, **dict.fromkeys(COMPANY, range(9))})
+    vocabulary = Vocabulary(tallies, all_uses=uses.sum() + 6, all_tokens=13, classes=6)
     members = np.append(np.ones(9), 13 - 9 + 1)
     totals = np.bincount(vocabulary.classes, members * np.exp(vocabulary.log_share_of_class))
     np.testing.assert_allclose(totals, 1)

@@ -1,7 +1,8 @@
 """Scoring how natural a text is by masked pseudo-likelihood: each token is predicted from both of its sides.
 
-Tokens are the lower-cased runs of letters and digits. A token's probability is that of its frequency class, which a
-window network predicts, times its share of that class in the corpus; the commonest tokens are classes by themselves.
+Tokens are the lower-cased runs of letters and digits. A token's probability is that of its class, which a window
+network predicts, times its share of that class in the corpus. The commonest tokens are classes by themselves, and
+the others are grouped by the kind of text they occur in.
 
 Spark counts every token of the corpus. The network then makes one pass over all distinct texts, which a hash deals
 into shards of a set size. In each of a few phases, many shards each train a copy of the current weights and Spark
@@ -17,15 +18,14 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailset.llm.arrays import chunks, group_sums, whole_groups
 from trailset.llm.frames import computed, share, text_of, with_fields
+from trailset.llm.vocabulary import COMPANY, Vocabulary, tally_tokens
 from trailset.llm.window_network import NetworkShape, WindowNetwork
-from trailset.llm.words import find_terms
 from trailset.sources.scratch import stage
 
 SCORES = "n_tokens bigint, log_likelihood double, pseudo_perplexity double"
@@ -48,32 +48,6 @@ class TrainingPlan:
     seed: int = 0
 
 
-class Vocabulary:
-    """The commonest tokens by rank. All others share the last rank, and its probability in equal parts."""
-
-    def __init__(self, tokens: np.ndarray, uses: np.ndarray, all_uses: int, all_tokens: int, classes: int) -> None:
-        self.tokens = pd.Index(tokens)
-        shares = np.append(uses, all_uses - uses.sum() + 1) / (all_uses + 1)
-        # Classes hold equal shares of the known tokens' uses, and never skip a number after a very common token.
-        reached = np.floor((np.cumsum(uses) - uses) / max(uses.sum(), 1) * (classes - 1)).astype(np.int64)
-        self.classes = np.append(np.minimum(reached, np.arange(len(uses))), classes - 1)
-        class_shares = np.bincount(self.classes, shares, classes)
-        self.class_log_shares = np.log(np.maximum(class_shares, 1e-12))
-        self.log_share_of_class = np.log(shares / class_shares[self.classes])
-        self.log_share_of_class[-1] -= math.log(all_tokens - len(tokens) + 1)
-
-    def ranks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The rank of each token of the texts, and the number of tokens in each text."""
-        tokens, counts = find_terms(texts)
-        ranks = self.tokens.get_indexer(tokens)
-        ranks[ranks < 0] = len(self.tokens)
-        return ranks, counts
-
-    def for_network(self, ranks: np.ndarray, shape: NetworkShape) -> tuple[np.ndarray, np.ndarray]:
-        """Each token as an input, where the rarer ones share one, and as a class."""
-        return np.minimum(ranks + 1, shape.inputs - 1), self.classes[ranks]
-
-
 @dataclass(frozen=True)
 class MaskedModel:
     """What ``train_masked_model`` learns."""
@@ -89,16 +63,11 @@ def train_masked_model(docs: DataFrame, plan: TrainingPlan = TrainingPlan()) ->
     Null and empty texts teach nothing, and a corpus without tokens gives an untrained model.
     """
     texts = docs.select(text_of().alias("text"))
-    counts = texts.mapInArrow(_count_tokens, "token bigint, uses bigint")
-    counts = stage(counts.groupBy("token").agg(F.sum("uses").alias("uses")), "token-counts")
-    all_uses, all_tokens = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
-    commonest = counts.orderBy(F.desc("uses"), "token").limit(plan.vocabulary_size).toArrow()
-    vocabulary = Vocabulary(*(c.to_numpy() for c in commonest.columns), all_uses, all_tokens, plan.shape.classes)
-
+    vocabulary = _count_vocabulary(texts, plan)
     untrained = WindowNetwork.untrained(plan.shape, vocabulary.class_log_shares, plan.seed)
     model = MaskedModel(vocabulary, plan.shape, untrained.weights)
-    shards = max(plan.min_shards, math.ceil(all_uses / plan.phases / plan.shard_tokens))
-    lessons = shards * max(1, math.ceil(all_uses / plan.phases / shards / LESSON_TOKENS))
+    shards = max(plan.min_shards, math.ceil(vocabulary.uses / plan.phases / plan.shard_tokens))
+    lessons = shards * max(1, math.ceil(vocabulary.uses / plan.phases / shards / LESSON_TOKENS))
     dealt = texts.withColumn("lesson", F.pmod(F.xxhash64("text", F.lit(plan.seed)), F.lit(plan.phases * lessons)))
     for phase in range(plan.phases):
         own = dealt.where(F.expr(f"lesson DIV {lessons}") == phase).distinct()
@@ -117,17 +86,23 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     def score(texts: pa.Array) -> list:
         vocabulary, network = shared.value.vocabulary, WindowNetwork(shared.value.shape, shared.value.weights)
         ranks, counts = vocabulary.ranks(texts)
-        of_class = network.log_probabilities(*vocabulary.for_network(ranks, network.shape), counts)
+        of_class = network.log_probabilities(*vocabulary.for_network(ranks, network.shape.inputs), counts)
         totals = group_sums(of_class + vocabulary.log_share_of_class[ranks], counts)
         return [counts, totals, pa.array(np.exp(-totals / np.maximum(counts, 1)), mask=counts == 0)]
 
     return with_fields(docs, computed(score, SCORES, text_of()))
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches, "text", COUNTING_BYTES):
-        tally = pa.chunked_array([find_terms(chunk["text"])[0] for chunk in chunks([batch], "text")]).value_counts()
-        yield pa.record_batch(tally.flatten(), ["token", "uses"])
+def _count_vocabulary(texts: DataFrame, plan: TrainingPlan) -> Vocabulary:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(tally_tokens, chunks(batches, "text", COUNTING_BYTES))
+
+    summed = ("uses", *COMPANY)
+    counts = texts.mapInArrow(tally, ", ".join(f"{name} bigint" for name in ("token", *summed)))
+    counts = stage(counts.groupBy("token").agg(*(F.sum(name).alias(name) for name in summed)), "token-counts")
+    all_uses, all_tokens = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
+    commonest = counts.orderBy(F.desc("uses"), "token").limit(plan.vocabulary_size).toArrow()
+    return Vocabulary(commonest, all_uses, all_tokens, plan.shape.classes)
 
 
 def _train_phase(lessons: DataFrame, model: MaskedModel, plan: TrainingPlan) -> MaskedModel:
@@ -142,7 +117,7 @@ def _train_phase(lessons: DataFrame, model: MaskedModel, plan: TrainingPlan) ->
             network, seen = WindowNetwork(start.shape, start.weights), 0
             for chunk in chunks(map(itemgetter(1), shard), "text"):
                 ranks, counts = start.vocabulary.ranks(chunk["text"])
-                inputs, classes = start.vocabulary.for_network(ranks, start.shape)
+                inputs, classes = start.vocabulary.for_network(ranks, start.shape.inputs)
                 network.learn(inputs, classes, counts, plan.learning_rate, plan.batch_size)
                 seen += len(ranks)
             change, tokens = change + seen * (network.weights - start.weights).astype(float), tokens + seen
