@@ -14,13 +14,14 @@ from trailset.operators import skew, training_rows
 from trailset.operators.actions import valid_actions
 from trailset.operators.audiences import top_shared_audiences
 from trailset.operators.graphs import Links, connected_components, page_rank
-from trailset.operators.histories import newest_actions, point_in_time_histories, salted_blocks, split_hot_blocks
+from trailset.operators.histories import newest_actions, period_blocks, point_in_time_histories, salted_blocks
 from trailset.operators.impressions import customer_days
 from trailset.plans.training_set import build_training_set
 from trailset.queries import behaviour, training_sets
 from trailset.queries.catalogue import all_queries, defining_sql
 from trailset.queries.common import DAY_AFTER_PERIOD, read_actions, read_histories
 from trailset.reports import items
+from trailset.settings import HistorySpec
 from trailset.sources import pruning
 from trailset.sources.logs import ActionLogs, read_impressions
 from trailset.sources.scratch import scratch_folder
@@ -126,16 +127,16 @@ def test_a_hot_customer_is_trimmed_in_every_task(spark):
     assert rows_of(newest_actions(actions, 10).select("entries.item_id")) == [(newest,)]
 
 
-def test_a_hot_block_is_split_even_if_spark_does_not_trim_it_early(spark, plan_of):
-    actions = spark.range(0, 100_000, 1, 1).selectExpr(
-        "if(id < 99000, 0, id % 10 + 1) AS customer_id",
-        "id AS item_id",
-        "TIMESTAMP_NTZ'2025-01-01' + make_dt_interval(int(id % 60)) AS action_time",
-        "1 AS action_type",
+def test_a_hot_customer_is_split_even_if_spark_does_not_trim_early(spark, plan_of):
+    actions = spark.range(0, 30_000, 1, 6).selectExpr(
+        "1L AS customer_id", "id AS item_id", "TIMESTAMP_NTZ'2025-01-01' AS action_time", "1 AS action_type"
     )
-    blocks = split_hot_blocks(actions, ["customer_id"], max_actions=2000)
-    assert "WindowGroupLimit" not in plan_of(blocks)
-    assert dict(rows_of(blocks.groupBy("customer_id").count())) == {0: 5, **dict.fromkeys(range(1, 11), 1)}
+    days = spark.sql("SELECT 1L AS customer_id, explode(array(DATE'2025-02-01', DATE'2025-02-02')) AS day")
+    blocks = period_blocks(actions, days, HistorySpec(max_actions=2000))
+    plan = plan_of(blocks)
+    assert "WindowGroupLimit" not in plan and re.search(r"hashpartitioning\(.*salt", plan)
+    assert rows_of(salted_blocks(actions, ["customer_id"], 2000).select(F.size("entries"))) == [(2000,)] * 6
+    assert rows_of(blocks.select("action_items")) == [(list(range(29_999, 27_999, -1)),)]
 
 
 def test_a_hot_customer_day_is_spread_over_files_with_small_row_groups(spark, tmp_path):

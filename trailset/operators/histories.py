@@ -18,7 +18,6 @@ from trailset.functions.clock import day_literal, midnight
 from trailset.functions.sequences import ENTRIES_TYPE, ENTRY_FIELDS, aligned_arrays, merge_newest
 from trailset.operators.actions import timed_between
 from trailset.operators.ranking import top_per_group
-from trailset.operators.skew import hot_keys, with_salt_count
 from trailset.settings import DEFAULT_SPEC, Day, HistorySpec, as_date
 from trailset.sources.pruning import prune_to
 
@@ -47,16 +46,6 @@ def salted_blocks(actions: DataFrame, keys: Sequence[str], max_actions: int) ->
     return pack_blocks(salted, [*keys, "salt"], max_actions).drop("salt")
 
 
-def split_hot_blocks(actions: DataFrame, keys: Sequence[str], max_actions: int) -> DataFrame:
-    """Like ``salted_blocks``, but keys are counted first and only the hot ones get several blocks.
-
-    They are split by task and by day, which needs no help from Spark's trim before the shuffle.
-    """
-    counted = with_salt_count(actions, keys, hot_keys(actions, keys))
-    salt = F.pmod(F.hash(F.spark_partition_id(), F.to_date("action_time")), F.least("salts", F.lit(SALTS)))
-    return pack_blocks(counted.withColumn("salt", salt), [*keys, "salt"], max_actions).drop("salt")
-
-
 def newest_actions(actions: DataFrame, max_actions: int) -> DataFrame:
     """``(customer_id, entries)``: the newest ``max_actions`` of each customer who has any."""
     return salted_blocks(actions, ["customer_id"], max_actions).groupBy("customer_id").agg(merge_newest(max_actions))
@@ -122,14 +111,14 @@ def period_blocks(
     """Blocks of aligned arrays that serve the histories of ``customer_days``, which lie in the range ``days``.
 
     A history must end between two blocks, so there is one per customer and day within the range, and one for the
-    whole look-back before it. Actions that no such history reaches are dropped at the scan. The parts of hot blocks
+    whole look-back before it. Actions that no such history reaches are dropped at the scan. A block's salted parts
     are merged after the shuffle by customer that cutting histories needs anyway.
     """
     days = days or day_range(customer_days)
     needed = prune_to(within_reach(actions, days, spec.lookback_days), customer_days)
     days_into_range = F.datediff(F.to_date("action_time"), day_literal(days[0]))
     dated = needed.withColumn("period", F.greatest(days_into_range, F.lit(-1)))
-    parts = split_hot_blocks(dated, ["customer_id", "period"], spec.max_actions).repartition("customer_id")
+    parts = salted_blocks(dated, ["customer_id", "period"], spec.max_actions).repartition("customer_id")
     blocks = parts.groupBy("customer_id", "period").agg(merge_newest(spec.max_actions))
     return blocks.select("customer_id", *aligned_arrays(*HISTORY_ARRAYS))
 
