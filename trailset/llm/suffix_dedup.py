@@ -51,8 +51,10 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, runs_per_part:
 
     found, slack = [], min_bytes - max(DIGIT_BYTES, min_bytes // 4)
     while not found or not pieces.isEmpty():
-        runs = _with_bytes(_contested_runs(pieces, min_bytes, slack, runs_per_part), pieces, min_bytes)
-        outcome = stage(_sort_parts(runs, min_bytes), "repeats")
+        runs = _dealt_runs(pieces, min_bytes, slack)
+        run_count = runs.count()
+        contested = _with_bytes(_contested_runs(runs, run_count, runs_per_part), pieces, min_bytes)
+        outcome = stage(_sort_parts(contested, min_bytes), "repeats", 3 * run_count)
         found.append(outcome.where("end IS NOT NULL").select("document", "start", "end"))
         pieces, slack = outcome.where("end IS NULL").select("document", "start", "bytes"), slack // 8
 
@@ -65,20 +67,23 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, runs_per_part:
     return with_findings(docs, document_key(), spans, remainder)
 
 
-def _contested_runs(pieces: DataFrame, window: int, slack: int, runs_per_part: int) -> DataFrame:
-    """A written table ``(piece, runs)``: the runs whose anchor occurs twice, and the parts they are sorted in."""
+def _dealt_runs(pieces: DataFrame, window: int, slack: int) -> DataFrame:
+    """One row for each of the ``bucket_runs`` of each piece, read from a written table."""
     dealt = computed(partial(_deal, window=window, slack=slack), RUNS, F.col("bytes"))["runs"]
     runs = pieces.select("document", "start", F.monotonically_increasing_id().alias("serial"), dealt.alias("runs"))
-    runs = stage(runs, "suffix-runs").select("document", "start", "serial", F.inline("runs"))
+    return stage(runs, "suffix-runs").select("document", "start", "serial", F.inline("runs"))
+
 
+def _contested_runs(runs: DataFrame, run_count: int, runs_per_part: int) -> DataFrame:
+    """A written table ``(piece, runs)``: the runs whose anchor occurs twice, and the parts they are sorted in."""
     sizes = runs.groupBy("bucket").agg(F.count("*").alias("occurrences"), F.sum("anchors").alias("anchors"))
-    contested = stage(sizes.where("anchors > 1").drop("anchors"), "suffix-buckets")
+    contested = stage(sizes.where("anchors > 1").drop("anchors"), "suffix-buckets", run_count)
     parts = F.ceil(F.col("occurrences") / runs_per_part)
     part = F.xxhash64("bucket", F.pmod(F.xxhash64("document", "start", "first", "occurrences"), parts))
     run = F.struct("first", "windows", part.alias("part"), (parts > 1).alias("crowded"))
     listed = join_spread(runs, contested, "bucket", F.struct("serial", "first"))
     by_piece = listed.groupBy(F.struct("document", "start").alias("piece"))
-    return stage(by_piece.agg(F.collect_set(run).alias("runs")), "contested-runs")
+    return stage(by_piece.agg(F.collect_set(run).alias("runs")), "contested-runs", run_count)
 
 
 def _with_bytes(listed: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
