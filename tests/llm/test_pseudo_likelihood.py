@@ -95,3 +95,10 @@ def test_the_tokens_of_each_class_share_all_its_probability():
     members = np.append(np.ones(9), 13 - 9 + 1)
     totals = np.bincount(vocabulary.classes, members * np.exp(vocabulary.log_share_of_class))
     np.testing.assert_allclose(totals, 1)
+
+
+def test_a_small_vocabulary_holds_the_commonest_tokens_and_counts_all(spark):
+    docs = documents(spark, [(n, f"word{n} " * n) for n in range(1, 61)])
+    vocabulary = train_masked_model(docs, TrainingPlan(vocabulary_size=7, phases=1)).vocabulary
+    ranks, _ = vocabulary.ranks(pa.array([" ".join(f"word{n}" for n in range(60, 50, -1))]))
+    assert ranks.tolist() == [0, 1, 2, 3, 4, 5, 6, 7, 7, 7] and vocabulary.uses == sum(range(61))

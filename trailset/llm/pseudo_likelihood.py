@@ -100,9 +100,15 @@ def _count_vocabulary(texts: DataFrame, plan: TrainingPlan) -> Vocabulary:
     summed = ("uses", *COMPANY)
     counts = texts.mapInArrow(tally, ", ".join(f"{name} bigint" for name in ("token", *summed)))
     counts = stage(counts.groupBy("token").agg(*(F.sum(name).alias(name) for name in summed)), "token-counts")
-    all_uses, all_tokens = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
-    commonest = counts.orderBy(F.desc("uses"), "token").limit(plan.vocabulary_size).toArrow()
-    return Vocabulary(commonest, all_uses, all_tokens, plan.shape.classes)
+
+    # A short histogram of the counts rules out the rare tokens, of which every task would else offer its commonest.
+    bands = counts.groupBy(F.floor(8 * F.log2("uses"))).agg(F.min("uses"), F.sum("uses"), F.count("*")).collect()
+    enough = all_uses = all_tokens = 0
+    for _, fewest, uses, tokens in sorted(bands, reverse=True):
+        enough = fewest if all_tokens < plan.vocabulary_size else enough
+        all_uses, all_tokens = all_uses + uses, all_tokens + tokens
+    commonest = counts.where(F.col("uses") >= enough).orderBy(F.desc("uses"), "token").limit(plan.vocabulary_size)
+    return Vocabulary(commonest.toArrow(), all_uses, all_tokens, plan.shape.classes)
 
 
 def _train_phase(lessons: DataFrame, model: MaskedModel, plan: TrainingPlan) -> MaskedModel:
