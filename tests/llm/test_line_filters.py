@@ -56,3 +56,20 @@ def test_lines_near_the_threshold_are_counted_exactly_even_with_a_coarse_sketch(
 def test_a_line_repeated_within_one_site_stays(spark):
     rows = [(n, f"{prose(n, 5)}\n{FOOTER}", "only") for n in range(700)]
     assert remove_cross_site_lines(documents(spark, rows), min_sites=2).where("clean_text != text").isEmpty()
+
+
+def test_mirrors_keep_their_article_and_lose_the_footer_of_ordinary_documents(spark):
+    article = "\n".join(prose(("article", line), 20) for line in range(4))
+    bodies = [prose(n, 30) for n in range(10)] + [f"{article}\n{prose(n, n % 3)}".strip() for n in range(12)]
+    docs = documents(spark, [(n, f"{body}\n{FOOTER}", f"site{n}") for n, body in enumerate(bodies)])
+
+    spared = remove_cross_site_lines(docs.union(docs), mirror_percent=50).select("doc_id", "clean_text")
+    assert sorted(rows_of(spared)) == sorted(2 * list(enumerate(bodies)))
+    assert remove_cross_site_lines(docs).where("doc_id = 10").first().clean_text == ""
+
+
+@pytest.mark.parametrize(("own_words", "removed_lines"), [(5, 1), (4, 0)])
+def test_a_mirror_has_more_than_the_given_share_in_widespread_lines(spark, own_words, removed_lines):
+    rows = [(n, f"{prose('shared', 5)}\n{prose(n, own_words if n else 50)}", f"site{n}") for n in range(10)]
+    cleaned = remove_cross_site_lines(documents(spark, rows), mirror_percent=50)
+    assert rows_of(cleaned.select("n_removed_lines")) == [(removed_lines,)] * 10

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailset.llm.frames import document_key, join_spread, with_findings
@@ -16,7 +16,7 @@ STANDARD_ERRORS = 7
 
 
 def remove_cross_site_lines(
-    docs: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 10
+    docs: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 10, mirror_percent: int = 100
 ) -> DataFrame:
     """``docs`` with ``clean_text``: their text without the lines that occur on ``min_sites`` sites or more.
 
@@ -25,13 +25,24 @@ def remove_cross_site_lines(
     estimate is near the threshold have their sites counted exactly. ``n_removed_lines`` and ``n_removed_words``
     say what was cut.
 
-    Lines are compared without regard to case and spacing; blank lines always stay. Every occurrence goes, so a
-    document mirrored on ``min_sites`` sites keeps its row with an empty text. Repeats within a site count once,
-    and all null sites are one site. A null or empty text stays as it is. Other columns pass through unless an
-    output has their name, and no rows give no rows.
+    Every occurrence goes, so by default an article that stands on ``min_sites`` sites is emptied on all of them.
+    A lower ``mirror_percent`` saves such articles for a later deduplication. A document with more than that share of
+    its words in widespread lines is then a mirror, and a line goes only if it reaches ``min_sites`` without the
+    mirrors. So a mirror keeps its article but still loses the footer that it shares with ordinary documents.
+
+    Lines are compared without regard to case and spacing; blank lines always stay. Repeats within a site count once,
+    and all null sites are one site. A null or empty text stays as it is, and repeated rows stay repeated. Other
+    columns pass through unless an output has their name, and no rows give no rows.
     """
-    lines = one_row_per_line(hashed_lines(docs, site, fold_digits=False))
-    removed = join_spread(lines, _widespread_lines(lines, min_sites, sketch_bits), "line", F.col("serial"), "semi")
+    if min_sites < 1 or not 0 <= mirror_percent <= 100:
+        raise ValueError("min_sites must be at least 1, and mirror_percent from 0 to 100")
+
+    def widespread(lines: DataFrame) -> DataFrame:
+        return join_spread(lines, _widespread_lines(lines, min_sites, sketch_bits), "line", F.col("serial"), "semi")
+
+    removed = widespread(one_row_per_line(hashed_lines(docs, site, fold_digits=False)))
+    if mirror_percent < 100:
+        removed = widespread(_without_sites_of_mirrors(removed, mirror_percent))
 
     def outputs(found: Column) -> dict[str, Column]:
         return {
@@ -43,6 +54,13 @@ def remove_cross_site_lines(
     return with_findings(docs, document_key(site), lines_by_document(removed), outputs)
 
 
+def _without_sites_of_mirrors(widespread: DataFrame, mirror_percent: int) -> DataFrame:
+    """A written table of the same lines, in which those of mirrors have a null ``site``, which nothing counts."""
+    shared_words = F.sum("words").over(Window.partitionBy("serial"))
+    is_ordinary = 100 * shared_words <= mirror_percent * F.col("text_words")
+    return stage(widespread.withColumn("site", F.when(is_ordinary, F.col("site"))), "widespread-lines")
+
+
 def _widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
     """``(line, occurrences)`` of the lines on at least ``min_sites`` sites."""
     error = 1 + STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits)

@@ -16,30 +16,30 @@ from trailset.llm.frames import bind, computed, document_key, text_of
 from trailset.llm.words import find_words
 from trailset.sources.scratch import stage
 
-LINES = "lines array<struct<number int, line bigint, words int>>"
+LINES = "text_words bigint, lines array<struct<number int, line bigint, words int>>"
 DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 
 
 def hashed_lines(docs: DataFrame, site_column: str, fold_digits: bool) -> DataFrame:
-    """A written table with a row per document: ``(document, serial, site, text_hash, lines)``.
+    """A written table with a row per document: ``(document, serial, site, text_hash, text_words, lines)``.
 
     ``lines`` lists the lines that hold a word: their ``number`` among all ``\\n``-separated lines, their 64-bit
     hash ``line`` and how many ``words`` they have. The hash ignores case, spacing and, with ``fold_digits``,
     which ASCII digits stand where. ``site`` is a hash, the same for all null sites. ``serial`` differs even
     between repeated rows, for spreading them over tasks.
     """
-    lines = computed(partial(_hash_lines, fold_digits=fold_digits), LINES, text_of())["lines"]
     profiles = docs.select(
         document_key(site_column).alias("document"),
         F.xxhash64(site_column).alias("site"),
         F.xxhash64(text_of()).alias("text_hash"),
-        lines.alias("lines"),
+        computed(partial(_hash_lines, fold_digits=fold_digits), LINES, text_of()).alias("hashed"),
     )
-    return stage(profiles.withColumn("serial", F.monotonically_increasing_id()), "lines")
+    serial = F.monotonically_increasing_id().alias("serial")
+    return stage(profiles.select("document", serial, "site", "text_hash", "hashed.*"), "lines")
 
 
 def one_row_per_line(profiles: DataFrame) -> DataFrame:
-    return profiles.select("document", "serial", "site", "text_hash", F.inline("lines"))
+    return profiles.select("document", "serial", "site", "text_hash", "text_words", F.inline("lines"))
 
 
 def lines_by_document(lines: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def without_lines(text: Column, numbers: Column) -> Column:
     return F.when(numbers.isNull(), text).otherwise(bind(F.split(text, "\n"), remaining))
 
 
-def _hash_lines(texts: pa.Array, fold_digits: bool) -> list[pa.Array]:
+def _hash_lines(texts: pa.Array, fold_digits: bool) -> list:
     words = find_words(pc.utf8_lower(texts))
     if fold_digits:
         words = replace(words, data=words.data.translate(DIGITS_TO_ZERO))
@@ -69,4 +69,4 @@ def _hash_lines(texts: pa.Array, fold_digits: bool) -> list[pa.Array]:
     numbers = breaks_before[firsts] - np.searchsorted(breaks, words.text_offsets)[text[firsts]]
     columns = [numbers.astype(np.int32), sequence_hashes(words.hashes(), sizes).view(np.int64), sizes.astype(np.int32)]
     lines = pa.StructArray.from_arrays(columns, ["number", "line", "words"])
-    return [lists_of(lines, np.bincount(text[firsts], minlength=len(texts)))]
+    return [words.counts, lists_of(lines, np.bincount(text[firsts], minlength=len(texts)))]
