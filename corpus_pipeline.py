@@ -32,8 +32,8 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many sources share. Every row stays, even with no text left."""
-    return _with_clean_text(remove_cross_site_lines(_documents(docs)))
+    """Cut the lines that many sources share, but leave mirrored articles to the next stage. Every row stays."""
+    return _with_clean_text(remove_cross_site_lines(_documents(docs), mirror_percent=50))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
