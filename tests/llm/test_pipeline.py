@@ -27,6 +27,13 @@ def test_each_stage_takes_effect_on_what_the_one_before_left(spark, tmp_path):
     assert sorted(rows_of(decoded)) == [(n, prose(n, 80), len(prose(n, 80)), True) for n in survivors]
 
 
+def test_one_copy_of_an_article_on_many_sites_survives(spark, tmp_path):
+    article = "\n".join(prose(("article", line), 30) for line in range(5))
+    rows = [(n, article, f"site{n}") for n in range(3, 20)]
+    tokens = corpus_pipeline.run(spark, write_corpus(tmp_path, rows, [], []))
+    assert rows_of(decode_documents(tokens, load_codec(spark)).select("doc_id", "decoded_text")) == [(3, article)]
+
+
 def test_a_leak_is_found_after_line_dedup_has_cut_its_inner_lines(spark, tmp_path):
     item = "\n".join([prose("first", 15), prose("inner", 40), prose("last", 3)])
     rows = [(n, f"{prose(n, 60)} {item} {prose(-n - 1, 60)}", f"site{n}") for n in range(12)] + [(99, prose(99, 60))]
