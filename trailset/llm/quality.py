@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailset.llm.arrays import mix, offsets_of, owners
+from trailset.llm.arrays import binaries_of, group_sums, mix, owners
 from trailset.llm.frames import computed, document_key, join_spread, text_of, with_fields, with_findings
 from trailset.llm.lines import hashed_lines, lines_by_document, one_row_per_line, without_lines
 from trailset.llm.words import Words, find_words
@@ -115,12 +114,25 @@ def _words_in_repeats(words: Words) -> np.ndarray:
     firsts = np.flatnonzero(text[: len(hashes)] == text[REPEAT_WINDOW - 1 :])
     firsts = firsts[pd.Index(hashes[firsts] + text[firsts].view(np.uint64)).duplicated(keep=False)]
 
-    bounds = text[firsts].tolist(), words.starts[firsts].tolist(), words.ends[firsts + REPEAT_WINDOW - 1].tolist()
-    windows = [(owner, b" ".join(words.data[start:end].split())) for owner, start, end in zip(*bounds)]
-    seen = Counter(windows)
-    firsts = firsts[np.array([seen[window] > 1 for window in windows], bool)]
+    proposed = np.flatnonzero(_covered(firsts, len(text)))
+    windows = _window_numbers(words, proposed)[np.searchsorted(proposed, firsts)]
+    firsts = firsts[pd.Index(windows << 32 | text[firsts]).duplicated(keep=False)]
+    return group_sums(_covered(firsts, len(text)), words.counts, np.int64)
 
-    covered = np.zeros(len(text), bool)
+
+def _window_numbers(words: Words, chosen: np.ndarray) -> np.ndarray:
+    """A number for each window of the ``chosen`` words, equal for two windows exactly if their words are."""
+    edges = np.append(np.column_stack([words.starts[chosen], words.ends[chosen]]), len(words.data))
+    words_and_gaps = binaries_of(words.data, edges)
+    numbers, span = words_and_gaps[::2].dictionary_encode().indices.to_numpy().astype(np.int64), 1
+    while span < REPEAT_WINDOW:
+        numbers, span = pd.factorize(numbers[:-span] << 32 | numbers[span:])[0], 2 * span
+    return numbers
+
+
+def _covered(firsts: np.ndarray, word_count: int) -> np.ndarray:
+    """Whether each word lies in one of the windows that start at ``firsts``."""
+    covered = np.zeros(word_count, bool)
     for place in range(REPEAT_WINDOW):
         covered[firsts + place] = True
-    return np.diff(offsets_of(covered)[offsets_of(words.counts)])
+    return covered
