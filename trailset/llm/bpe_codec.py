@@ -18,10 +18,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from trailset.llm.arrays import binaries_of, group_sums, joined_bytes, offsets_of, ranges
+from trailset.llm.words import sections
 
 # Each worker remembers at most this many encoded pieces, and as many pairs of tokens.
 MEMO_ENTRIES = 500_000
 NO_MERGE = 2**31
+DECODE_BLOCK_TOKENS = 65_536
 
 OTHER, LETTER, NUMBER, WHITESPACE = range(4)
 # The code points with Unicode's White_Space property.
@@ -68,6 +70,12 @@ class BpeCodec:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of non-null texts, end to end, and their number in each text."""
+        # No piece runs on past the end of a word, unless it is an added token with white space inside.
+        divisible = not any(re.search(rb"\S\s", content) for content in self.added)
+        ids, counts = zip(*map(self._encode_section, sections(texts) if divisible else [texts]))
+        return np.concatenate(ids), sum(counts)
+
+    def _encode_section(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = joined_bytes(texts)
         edges = self._piece_edges(data, offsets)
         pieces = binaries_of(data, edges).dictionary_encode()
@@ -82,14 +90,18 @@ class BpeCodec:
         """The text of each of consecutive groups of ids. Unknown ids are skipped, broken UTF-8 becomes U+FFFD."""
         starts = self.token_offsets.take(ids, mode="clip")
         sizes = self.token_offsets.take(ids.astype(np.int64) + 1, mode="clip") - starts
-        data, edges = self.token_bytes[ranges(starts, sizes)].tobytes(), offsets_of(group_sums(sizes, counts)).tolist()
+        blocks = (slice(first, first + DECODE_BLOCK_TOKENS) for first in range(0, len(ids), DECODE_BLOCK_TOKENS))
+        data = b"".join(self.token_bytes[ranges(starts[block], sizes[block])] for block in blocks)
+        edges = offsets_of(group_sums(sizes, counts)).tolist()
         return [data[start:end].decode(errors="replace") for start, end in zip(edges, edges[1:])]
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """The tokens that BPE's merges make of ``piece``."""
-        longest = {end - extra: token for end, (token, extra) in self.matcher.iter(piece.decode("latin-1"))}
+        longest = [None] * (len(piece) + 1)
+        for end, (token, extra) in self.matcher.iter(piece.decode("latin-1")):
+            longest[end - extra] = token
         sizes, shorter, compatible = self.sizes, self.shorter, self.compatible
-        tokens, dead_ends, at, token = [], set(), 0, longest.get(0)
+        tokens, dead_ends, at, token = [], set(), 0, longest[0]
         while token is not None:
             end = at + sizes[token]
             fits = end not in dead_ends
@@ -97,7 +109,7 @@ class BpeCodec:
                 fits = compatible[pair] = self._stay_apart(tokens[-1], token)
             if fits:
                 tokens.append(token)
-                at, token = end, longest.get(end)
+                at, token = end, longest[end]
                 continue
             while shorter[token] is None:
                 dead_ends.add(at)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from trailset.llm.arrays import group_sums, joined_bytes, mix, offsets_of
+from trailset.llm.words import sections
 
 SPACE = ord(" ")
 # Below the single characters, every model falls back to a choice among this many.
@@ -27,8 +28,15 @@ class Alphabet:
         self.symbols = np.full(len(kinds), SPACE, np.uint32)
         self.symbols[seen] = [ord(chr(point).lower()[0]) for point in seen.tolist()]
 
-    def read(self, texts: pa.Array, order: int) -> Grams:
-        """The n-gram that ends at each symbol of the texts. Spaces stand before a text, and one ends it."""
+    def read(self, texts: pa.Array, order: int) -> Iterator[Grams]:
+        """The n-gram that ends at each symbol, section by section. Spaces stand before a text, and one ends it."""
+        context = np.full(order - 1, SPACE)
+        for section in sections(texts):
+            grams = self._read_section(section, order, context)
+            context = grams.distinct[grams.kinds[-1], 1:] if len(grams.kinds) else context
+            yield grams
+
+    def _read_section(self, texts: pa.Array, order: int, context: np.ndarray) -> Grams:
         texts = pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar(" ", texts.type))
         points = np.frombuffer(joined_bytes(texts)[0].decode().encode("utf-32-le"), np.uint32).astype(np.intp)
         symbols, lengths = self.symbols[points], pc.utf8_length(texts).to_numpy()
@@ -37,7 +45,7 @@ class Alphabet:
         counts = group_sums(shown, lengths, np.int64)
 
         padding = np.repeat(offsets_of(counts)[:-1], order - 1)
-        symbols = np.insert(symbols[shown], padding, SPACE)
+        symbols = np.insert(symbols[shown], padding, np.tile(context, len(texts)))
         is_text = np.ones(len(symbols), bool)
         is_text[padding + np.arange(len(padding))] = False
         starts = np.flatnonzero(is_text[order - 1 :])
@@ -124,7 +132,20 @@ def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> list[n
     return [interpolate(model) for model in models]
 
 
-def cross_entropies(models: Sequence[CharacterModel], grams: Grams) -> np.ndarray:
-    """Bits per symbol, with a row for each text and a column for each model."""
-    bits = [group_sums(-np.log2(p)[grams.kinds], grams.counts) for p in probabilities(models, grams.distinct)]
-    return np.column_stack(bits) / np.maximum(grams.counts, 1)[:, None]
+@dataclass(frozen=True)
+class Fit:
+    """``entropies`` are bits per symbol, with a row for each text and a column for each model."""
+
+    entropies: np.ndarray
+    symbols: np.ndarray
+    has_letter: np.ndarray
+
+
+def fit_of(models: Sequence[CharacterModel], reading: Iterable[Grams]) -> Fit:
+    """How well each model predicts the texts that ``Alphabet.read`` has read."""
+    bits, symbols, has_letter = 0, 0, False
+    for grams in reading:
+        sums = [group_sums(-np.log2(p)[grams.kinds], grams.counts) for p in probabilities(models, grams.distinct)]
+        bits = bits + np.reshape(sums, (len(models), len(grams.counts)))
+        symbols, has_letter = symbols + grams.counts, has_letter | grams.has_letter
+    return Fit((bits / np.maximum(symbols, 1)).T, symbols, has_letter)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trailset.llm.arrays import chunks
 from trailset.llm.frames import computed, share, text_of, with_fields
-from trailset.llm.kneser_ney import Alphabet, CharacterModel, cross_entropies
+from trailset.llm.kneser_ney import Alphabet, CharacterModel, Fit, Grams, fit_of
 from trailset.sources.scratch import stage
 
 UNDETERMINED = "und"
@@ -55,6 +55,10 @@ class LanguageIdentifier:
     models: Mapping[str, CharacterModel]
     calibrations: Mapping[str, Calibration]
 
+    def fit(self, texts: pa.Array) -> Fit:
+        """How well the model of each language predicts each text."""
+        return fit_of(list(self.models.values()), self.alphabet.read(texts, self.order))
+
 
 def train_language_identifier(
     labelled: DataFrame, order: int = 4, discount: float = 0.75, max_grams: int = 2_000_000
@@ -93,17 +97,17 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, rejectio
 
     def predict(texts: pa.Array) -> list:
         known = shared.value
-        grams, names = known.alphabet.read(texts, known.order), np.array([*known.models, UNDETERMINED], object)
-        entropies = cross_entropies(list(known.models.values()), grams) if known.models else np.zeros((len(texts), 1))
-        named, lowest = grams.has_letter & bool(known.models), entropies.min(axis=1)
+        fit, names = known.fit(texts), np.array([*known.models, UNDETERMINED], object)
+        entropies = fit.entropies if known.models else np.zeros((len(texts), 1))
+        named, lowest = fit.has_letter & bool(known.models), entropies.min(axis=1)
         best = names[np.where(named, entropies.argmin(axis=1), -1)]
 
         # Neighbouring symbols are far from independent, so evidence is taken to grow with the root of the length.
-        odds = np.exp2(-np.sqrt(grams.counts)[:, None] * (entropies - lowest[:, None]))
+        odds = np.exp2(-np.sqrt(fit.symbols)[:, None] * (entropies - lowest[:, None]))
         typicality = named.astype(float)
         for language in known.calibrations.keys() & set(best[named]):
             own = named & (best == language)
-            typicality[own] = known.calibrations[language].typicality(lowest[own], grams.counts[own])
+            typicality[own] = known.calibrations[language].typicality(lowest[own], fit.symbols[own])
         rejected = ~named | (typicality < rejection_rate)
         return [best, named / odds.sum(axis=1), pa.array(lowest, mask=~named), typicality, rejected]
 
@@ -114,8 +118,7 @@ def _count_grams(texts: DataFrame, alphabet: Alphabet, order: int) -> DataFrame:
     """``(final, lang, gram, uses)`` of the longest n-grams: in all texts if ``final``, else in those not set aside."""
     shared, keys = share(texts.sparkSession, alphabet), ["lang", "set_aside"]
 
-    def tally(chunk: pa.RecordBatch) -> pa.Table:
-        grams = shared.value.read(chunk["text"], order)
+    def tally(grams: Grams) -> pa.Table:
         spelt = pa.array(grams.distinct.view(f"U{order}").ravel(), pa.string())
         return pa.table({"gram": spelt, "uses": np.bincount(grams.kinds)})
 
@@ -123,7 +126,8 @@ def _count_grams(texts: DataFrame, alphabet: Alphabet, order: int) -> DataFrame:
         for batch in chunks(batches, "text", limit=16 * 1024 * 1024):
             for key in pa.table(batch.select(keys)).group_by(keys, use_threads=False).aggregate([]).to_pylist():
                 own = batch.filter(pc.and_(*(pc.equal(batch[name], key[name]) for name in keys)))
-                tallies = pa.concat_tables(map(tally, chunks([own], "text")))
+                readings = (shared.value.read(chunk["text"], order) for chunk in chunks([own], "text"))
+                tallies = pa.concat_tables(tally(grams) for reading in readings for grams in reading)
                 sums = tallies.group_by("gram", use_threads=False).aggregate([("uses", "sum")])
                 labels = {name: pa.repeat(key[name], len(sums)) for name in keys}
                 yield from pa.table({**labels, "gram": sums["gram"], "uses": sums["uses_sum"]}).to_batches()
@@ -183,12 +187,11 @@ def _calibrate(unseen: DataFrame, trial: LanguageIdentifier) -> dict[str, Calibr
     shared, languages = share(unseen.sparkSession, trial), list(trial.models)
 
     def score(texts: pa.Array, labels: pa.Array) -> list:
-        grams = shared.value.alphabet.read(texts, shared.value.order)
-        entropies = cross_entropies(list(shared.value.models.values()), grams)
-        return [entropies[np.arange(len(texts)), pc.index_in(labels, pa.array(languages)).to_numpy()], grams.counts]
+        fit = shared.value.fit(texts)
+        return [fit.entropies[np.arange(len(texts)), pc.index_in(labels, pa.array(languages)).to_numpy()], fit.symbols]
 
-    fit = computed(score, "entropy double, symbols bigint", F.col("text"), F.col("lang"))
-    scored = with_fields(unseen.where(F.col("lang").isin(languages)), fit).where("symbols > 0")
+    own_fit = computed(score, "entropy double, symbols bigint", F.col("text"), F.col("lang"))
+    scored = with_fields(unseen.where(F.col("lang").isin(languages)), own_fit).where("symbols > 0")
     scored = stage(scored.select("lang", "entropy", "symbols"), "calibration")
     means = scored.groupBy("lang").agg(F.expr("round(sum(entropy * symbols) / sum(symbols), 6) AS mean"))
 

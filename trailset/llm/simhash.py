@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from trailset.llm.arrays import offsets_of, owners, ranges, whole_groups
 from trailset.llm.frames import bind, computed, document_key, join_spread, one_row_each, text_of
 from trailset.llm.gray_index import GrayIndex
-from trailset.llm.words import find_words
+from trailset.llm.words import find_words, sections
 from trailset.operators.graphs import connected_components
 from trailset.sources.scratch import stage
 
@@ -139,6 +139,12 @@ def _deal_bits(bits: Column, blocks: int) -> Column:
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    votes = sum(_votes(section, shingle_words) for section in sections(texts, shingle_words - 1))
+    return [np.packbits(votes > 0, axis=1, bitorder="little").view("<i8").ravel()]
+
+
+def _votes(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    """For each text and bit, how many more of the shingles' hashes have it set than clear."""
     words = find_words(pc.ascii_lower(texts))
     sizes = words.ends - words.starts + 1
     spaced, starts = np.frombuffer(words.data + b" ", np.uint8)[ranges(words.starts, sizes)], offsets_of(sizes)
@@ -154,5 +160,4 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     # Counting each byte's 256 values per text takes eight passes, where counting bits would take 64.
     cells, hash_bytes = 256 * text, hashes.view(np.uint8).reshape(-1, 8).T
     tallies = (np.bincount(cells + byte, minlength=256 * len(texts)).reshape(-1, 256) for byte in hash_bytes)
-    majority = 2 * np.hstack([tally @ BITS_OF_BYTE for tally in tallies]) > counts[:, None]
-    return [np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()]
+    return 2 * np.hstack([tally @ BITS_OF_BYTE for tally in tallies]) - counts[:, None]

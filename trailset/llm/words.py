@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +20,11 @@ ALPHANUMERIC = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 UNSPACED_OR_SEPARATOR = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\x00-\x7f\pL\pM\pN]"
 
 
+# A longer text is worked on in sections of about this many characters.
+SECTION_CHARACTERS = 256 * 1024
+NEXT_WORD = r"(?:[ \t-\r]++[^ \t-\r]++)"
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of consecutive texts: word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has ``counts[t]``."""
@@ -37,6 +44,24 @@ class Words:
         return sequence_hashes(blocks, block_counts) + lengths.view(np.uint64)
 
 
+def sections(texts: pa.Array, overlap_words: int = 0) -> Iterator[pa.Array]:
+    """A chunk of texts as it is or, if it is a single long text, section by section, to keep working arrays small.
+
+    Either way each array has one value per text, so counts of the sections add up to those of the texts. A section
+    ends where a word does, and then runs on for ``overlap_words``. So each run of ``overlap_words + 1`` words lies
+    in exactly one section, and a text is cut only if every section has such a run.
+    """
+    if len(texts) != 1:
+        yield texts
+        return
+    seam = re.compile(rf"(?<=\S)({NEXT_WORD}{{{overlap_words}}}){NEXT_WORD}")
+    text, start = texts[0].as_py(), 0
+    while cut := seam.search(text, start + SECTION_CHARACTERS):
+        yield pa.array([text[start : cut.end(1)]], texts.type)
+        start = cut.start()
+    yield pa.array([text[start:]], texts.type)
+
+
 def find_words(texts: pa.Array, word_bytes: bytes = NOT_WHITESPACE) -> Words:
     """The longest runs of the bytes that ``word_bytes`` marks. No word crosses from one text into the next."""
     data, offsets = joined_bytes(texts)
@@ -50,6 +75,10 @@ def find_words(texts: pa.Array, word_bytes: bytes = NOT_WHITESPACE) -> Words:
 
 def find_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all terms, which are lower-cased runs of letters and digits, and their number in each text."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), UNSPACED_OR_SEPARATOR, r" \1 ")
-    terms = find_words(spaced, ALPHANUMERIC)
-    return terms.hashes().view(np.int64), terms.counts
+    hashes, counts = [], 0
+    for section in sections(texts):
+        spaced = pc.replace_substring_regex(pc.utf8_lower(section), UNSPACED_OR_SEPARATOR, r" \1 ")
+        terms = find_words(spaced, ALPHANUMERIC)
+        hashes.append(terms.hashes().view(np.int64))
+        counts = counts + terms.counts
+    return np.concatenate(hashes), counts
