@@ -19,7 +19,6 @@ ALPHANUMERIC = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 # A character of a script written without spaces, which is a term by itself, or a separator beyond ASCII.
 UNSPACED_OR_SEPARATOR = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\x00-\x7f\pL\pM\pN]"
 
-
 # A longer text is worked on in sections of about this many characters.
 SECTION_CHARACTERS = 256 * 1024
 NEXT_WORD = r"(?:[ \t-\r]++[^ \t-\r]++)"
