@@ -65,6 +65,23 @@ def test_a_plain_zstandard_stream_reader_gets_all_records(archives):
     assert total == 600
 
 
+def test_committed_files_are_read_even_if_the_writer_stopped_before_naming_them(spark, archives, tmp_path):
+    for number, path in enumerate(archives.glob("*.warc.zst")):
+        name = path.name.replace(".warc.zst", ".txt") if number % 2 else path.name
+        (tmp_path / name).write_bytes(path.read_bytes())
+    (tmp_path / "notes.txt").write_text("no archive")
+    assert sorted(rows_of(read_warc(spark, str(tmp_path)).select("page_id"))) == [(n,) for n in range(600)]
+
+
+def test_frames_that_do_not_state_their_size_are_read(archives):
+    records = [record for _, _, record in read_frames(memoryview(next(archives.glob("*.warc.zst")).read_bytes()))]
+    streamed = b"".join(map(zstandard.ZstdCompressor(write_content_size=False, write_checksum=True).compress, records))
+    assert [record for _, _, record in read_frames(memoryview(streamed))] == records
+    # The last checksum is cut short on purpose.
+    with pytest.raises(ValueError, match="ends inside"):
+        list(read_frames(memoryview(streamed[:-2])))
+
+
 def test_damage_is_noticed(archives):
     # The archive is cut short and a record altered on purpose.
     archive = next(archives.glob("*.warc.zst")).read_bytes()

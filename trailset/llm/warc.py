@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
@@ -28,6 +29,8 @@ from trailset.sources.parquet import as_struct
 from trailset.sources.scratch import stage
 
 SUFFIX = ".warc.zst"
+# Spark commits the files under this suffix, and they are then renamed, so many at a time.
+COMMITTED_SUFFIX, PARALLEL_RENAMES = ".txt", 32
 BLOCKS_PER_FILE = 32
 READ_BATCH_BYTES = 4 * 1024 * 1024
 RECORDS = """page_id bigint, url string, record_id string, record_type string, payload binary, payload_bytes bigint,
@@ -67,10 +70,7 @@ def write_warc(
     blocks = _with_originals(pages, layout.min_revisit_bytes).mapInArrow(archive, "block binary")
     writer = blocks.select(F.col("block").cast("string")).write.option("maxRecordsPerFile", BLOCKS_PER_FILE)
     writer.text(path, compression="none", lineSep=PADDING_FRAME.decode())
-    folder = Folder(pages.sparkSession, path)
-    for name in folder.names():
-        if name.endswith(".txt"):
-            folder.rename(name, name.removesuffix(".txt") + SUFFIX)
+    _name_archives(Folder(pages.sparkSession, path))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -78,7 +78,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Payloads are checked against their digests, and a damaged file fails the job. A revisit has no ``payload`` but
     the size and digest of the one it stands for, and ``refers_to`` is the ``page_id`` that holds it. A task holds
-    one file at a time, which suits the sizes that ``write_warc`` makes.
+    one file at a time, which suits the sizes that ``write_warc`` makes. Files that a stopped ``write_warc`` had
+    committed but not yet renamed are read too, so the result is never a silent part of the archive.
     """
     schema = to_arrow_schema(as_struct(RECORDS))
 
@@ -90,10 +91,16 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                     rows = [parse_record(r) | {"file": file, "offset": at, "frame_bytes": n} for at, n, r in taken]
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=f"{{*{SUFFIX},part-*{COMMITTED_SUFFIX}}}")
     return files.select("path", "content").mapInArrow(unpack, RECORDS)
 
 
+def _name_archives(folder: Folder) -> None:
+    stems = [name.removesuffix(COMMITTED_SUFFIX) for name in folder.names() if name.endswith(COMMITTED_SUFFIX)]
+    with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
+        list(pool.map(lambda stem: folder.rename(stem + COMMITTED_SUFFIX, stem + SUFFIX), stems))
+
+
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """``(page_id, url, size, digest, payload, original)``, where a revisit has an ``original`` but no payload."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))

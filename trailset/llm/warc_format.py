@@ -100,10 +100,19 @@ def read_frames(archive: memoryview) -> Iterator[tuple[int, int, bytes]]:
             content = zstandard.decompress(content) if content.startswith(zstandard.FRAME_HEADER) else content
             decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
         elif magic not in SKIPPABLE_MAGICS:
-            yield at, size, decompressor.decompress(archive[at : at + size])
+            yield at, size, _content_of(archive[at : at + size], decompressor)
         at += size
 
 
+def _content_of(frame: memoryview, decompressor: zstandard.ZstdDecompressor) -> bytes:
+    """Decompress one frame. One that was written as a stream does not state the size of its content."""
+    reader = decompressor.decompressobj()
+    content = reader.decompress(frame)
+    if not reader.eof:
+        raise ValueError("the archive ends inside a frame")
+    return content
+
+
 def _frame_size(frames: memoryview) -> int:
     """Walk the block headers of the first frame: three bytes of last-block flag, type and size (RFC 8878)."""
     at, is_last = zstandard.frame_header_size(frames), False
