@@ -95,3 +95,21 @@ def test_hostile_texts_neither_overflow_nor_stall(spark):
 def test_the_plan_has_no_python_and_no_shuffle(spark, odd_corpus, capsys):
     personal_data(spark, odd_corpus).explain()
     assert not re.search("Python|Pandas|Arrow|Exchange", capsys.readouterr().out)
+
+
+def test_ipv6_addresses_and_national_phone_numbers(spark):
+    cases = {
+        "from 2001:db8:0:1:2:3:ff00:42.": [("ipv6", "2001:db8:0:1:2:3:ff00:42")],
+        "[2001:db8::7]:80 and 2001:db8:1::": [("ipv6", "2001:db8::7"), ("ipv6", "2001:db8:1::")],
+        "at 12:30:45 take x[1::2], std::bad or 00:1a:2b:3c:4d:5e": [],
+        "1::2::3, 1:2:::3, :1:2::3 and 1:2:3:4:5:6:7:8:9": [],
+        ":" * 50_000: [],
+        "call (415) 555-0132": [("national_phone", "(415) 555-0132")],
+        "Fax: 415.555.0132.": [("national_phone", "415.555.0132")],
+        "part 415-555-0132": [],
+        "call 115-555-0132, or call 415-555-01320": [],
+        "call +1 (415) 555-0132": [("phone", "+1 (415) 555-0132")],
+        "call +1-415-555-0132": [("phone", "+1-415-555-0132")],
+    }
+    found = find_personal_data(documents(spark, enumerate(cases))).collect()
+    assert {row.text: [(s.kind, row.text[s.start : s.end]) for s in row.pii_spans] for row in found} == cases

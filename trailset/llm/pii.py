@@ -61,6 +61,13 @@ def has_octets(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def has_hextets(match: Column) -> Column:
+    """Whether it is an IPv6 address: eight groups, or one ``::`` and at least three, as fewer are mostly code."""
+    groups, listed = F.regexp_count(match, F.lit("[^:]+")), "[^:]+(?::[^:]+)*"
+    in_full = match.rlike(f"^{listed}$") & (groups == 8)
+    return in_full | (match.rlike(f"^(?:{listed})?::(?:{listed})?$") & groups.between(3, 7))
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data.
@@ -149,6 +156,22 @@ RECOGNIZERS = (
         context="token|secret|password|passwd|key|bearer",
         confirms=lambda match: match.rlike("[0-9]") & match.rlike("[A-Za-z]"),
     ),
+    Recognizer(
+        "ipv6",
+        r"(?<![0-9A-Za-z:])[0-9A-Fa-f]{0,4}+(?::[0-9A-Fa-f]{0,4}+){2,8}+(?![0-9A-Za-z:])",
+        score=0.6,
+        context="ip|ipv6|address|host|server|client",
+        confirms=has_hextets,
+        trigger=":[0-9A-Fa-f]{0,4}:",
+    ),
+    # A North American number without its country code. Neither its area code nor its exchange starts with 0 or 1.
+    Recognizer(
+        "national_phone",
+        r"[(0-9](?<![0-9A-Za-z.+-].|\+[0-9]{1,3} .)(?:(?<=\()[0-9]{3}\) ?|(?<!\()[0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}\b",
+        score=0.4,
+        context="phone|telephone|tel|call|mobile|fax",
+        confirms=lambda match: digits_of(match).rlike("^[2-9]..[2-9]"),
+    ),
 )
 
 
