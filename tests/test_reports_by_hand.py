@@ -104,6 +104,7 @@ EXPECTED = {
     "item_mix_drift": [(1, MONDAY, 1, 0, DRIFT)],
     "item_transitions": [(10, 1, 20, 1, 1.0), (20, 1, 10, 1, 1.0)],
     "item_transition_rank": [(10, 0.5, 1), (20, 0.5, 1)],
+    "items_sharing_histories": [(10, 1, 20, 1, 0.5), (20, 1, 10, 1, 0.5)],
     "product_identity_groups": [(10, 10, 2), (30, 10, 2)],
 }
 
