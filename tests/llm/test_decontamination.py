@@ -4,14 +4,17 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, prose, texts_in
+from trailset.llm import decontamination
 from trailset.llm.bm25_index import Bm25Index
 from trailset.llm.decontamination import LeakRules, drop_contaminated, flag_contamination
 from trailset.llm.queries import benchmark_decontamination
+from trailset.sources.parquet import no_rows
 
 WHOLE_ITEMS = LeakRules(entry_words=64)
 
@@ -84,3 +87,40 @@ def test_a_long_quotation_from_anywhere_in_an_item_is_a_leak(spark):
     docs = documents(spark, [(size, f"{prose(n, n, 'bb')} {text} zz") for n, (size, text) in enumerate(quotations)])
     items = spark.createDataFrame([(1, " ".join(words))], "item_id int, text string")
     assert set(rows_of(flag_contamination(docs, items).select("doc_id", "contaminated"))) == {(12, False), (13, True)}
+
+
+@pytest.mark.parametrize("repetitive", [False, True])
+def test_the_work_on_a_quoted_item_grows_only_with_its_length(spark, monkeypatch, repetitive):
+    finders, work = [], Counter()
+    overlap, search = decontamination._overlap, Bm25Index.search
+
+    def keep_finder(texts, finder, schema):
+        finders.append(finder)
+        return no_rows(spark, schema)
+
+    def counted_overlap(words, text, run_words):
+        work["compared"] += len(words) + len(text)
+        return overlap(words, text, run_words)
+
+    def counted_search(*arguments):
+        hits = list(search(*arguments))
+        work["hits"] += len(hits)
+        return hits
+
+    monkeypatch.setattr(decontamination, "_scan", keep_finder)
+    monkeypatch.setattr(decontamination, "_overlap", counted_overlap)
+    monkeypatch.setattr(Bm25Index, "search", counted_search)
+    length = 1200
+    item = " ".join([prose("refrain", 4)] * (length // 4)) if repetitive else prose("book", length)
+    flag_contamination(documents(spark, []), documents(spark, [(1, item)]).withColumnRenamed("doc_id", "item_id"))
+
+    leaks = finders[0].leaks_of(pa.record_batch({"document": [7], "text": [f"{prose('lead', 500)} {item}"]}))
+    assert [tuple(leak.values()) for leak in leaks.to_pylist()] == [(7, 1, 1.0, 1.0, 1.0)]
+    assert work["compared"] < 100 * length and work["hits"] < length
+
+
+def test_very_long_items_are_found(spark):
+    texts = [prose("book", 20_000), "again and " * 20_000]
+    items = documents(spark, enumerate(texts)).withColumnRenamed("doc_id", "item_id")
+    flagged = flag_contamination(documents(spark, enumerate([*texts, prose("clean", 20_000, "bb")])), items)
+    assert rows_of(flagged.select("doc_id", "item_ids")) == [(0, [0]), (1, [1]), (2, [])]

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trailset.llm.arrays import chunks, lists_of, offsets_of, owners
+from trailset.llm.arrays import chunks, lists_of, mix, offsets_of, owners
 from trailset.llm.bm25_index import Bm25Index
 from trailset.llm.frames import computed, document_key, join_spread, share, text_of, with_findings
 from trailset.llm.words import find_terms
@@ -31,6 +31,8 @@ from trailset.sources.scratch import stage
 K1, B = 1.2, 0.75
 # How many other words may stand among those of a leaked item, such as answer choices between question and answer.
 GAP_WORDS = 64
+# Hits within this share of an item's length are verified together, which keeps the work linear in that length.
+VERIFIED_TOGETHER = 0.25
 EVIDENCE = ("score", "question_overlap", "answer_overlap")
 
 
@@ -161,10 +163,16 @@ class _LeakFinder:
         terms, entry_counts = items["terms"].combine_chunks(), items["entries"].to_numpy()
         self.rules, self.item_ids = rules, items["item_id"].combine_chunks()
         self.terms, self.term_offsets = terms.flatten().to_numpy(), offsets_of(terms.value_lengths().to_numpy())
-        self.question_words, self.item_of_entry = items["question_words"].to_numpy(), owners(entry_counts)
+        self.question_words = items["question_words"].to_numpy()
+        passages_together = (VERIFIED_TOGETHER * np.diff(self.term_offsets)).astype(np.int64) // rules.entry_words
+        self.verified_words = (rules.entry_words * np.maximum(passages_together, 1)).tolist()
+
         first_entries = offsets_of(entry_counts)[pc.index_in(postings["item"], items["item"]).to_numpy()]
         entries = first_entries + postings["piece"].to_numpy()
-        self.index = Bm25Index(postings["term"].to_numpy(), entries, postings["weight"].to_numpy(), rules.min_score)
+        posted, weights = postings["term"].to_numpy(), postings["weight"].to_numpy()
+        distinct = _distinct_entries(owners(entry_counts), entries, posted, weights)
+        self.item_of_entry, kept = owners(entry_counts)[distinct], np.isin(entries, distinct)
+        self.index = Bm25Index(posted[kept], np.searchsorted(distinct, entries[kept]), weights[kept], rules.min_score)
 
     def leaks_of(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
         terms, counts = find_terms(chunk["text"])
@@ -179,11 +187,16 @@ class _LeakFinder:
         stretch = (known - offsets[text]) // stride
         passages = [np.minimum(stretch, passage_counts[text] - 1), np.maximum(stretch - 1, 0)] + first_passage[text]
 
+        @cache
+        def verify(row: int, item: int, start: int, end: int) -> tuple[float, float] | None:
+            return self._verify(item, terms[offsets[row] : offsets[row + 1]], start, end)
+
         best = {}
         for passage, entry, score in self.index.search_many(passages.ravel(), np.tile(numbers[known], 2)):
             row, item = int(text_of_passage[passage]), int(self.item_of_entry[entry])
-            start = (passage - first_passage[row]) * stride
-            overlaps = self._verify(item, terms[offsets[row] : offsets[row + 1]], start, start + 2 * stride)
+            step = self.verified_words[item]
+            start = (passage - first_passage[row]) * stride // step * step
+            overlaps = verify(row, item, start, start + step + stride)
             if overlaps:
                 best[row, item] = max(best.get((row, item), ()), (round(score, 9), *overlaps))
 
@@ -203,6 +216,13 @@ class _LeakFinder:
         return (question, answer) if enough or quoted else None
 
 
+def _distinct_entries(items: np.ndarray, entries: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The entries that do not repeat an earlier one of their item, whose hits they would only multiply."""
+    contents = mix(items.view(np.uint64))
+    np.add.at(contents, entries, mix(terms.view(np.uint64) + mix(weights.view(np.uint64))))
+    return np.sort(np.unique(contents, return_index=True)[1])
+
+
 def _overlap(words: list[int], text: list[int], run_words: int) -> float:
     """The share of ``words`` inside a run of ``run_words``, or of all of them if fewer, that ``text`` has too."""
     if not words:
