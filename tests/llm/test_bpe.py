@@ -98,3 +98,10 @@ def test_a_vocabulary_can_be_named_by_a_uri(spark, codec):
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="only byte-level"):
         BpeCodec(json.loads(definition("word_bpe_49k.json")))
+
+
+def test_long_pieces_are_not_remembered(spark):
+    codec, draw = load_codec(spark), random.Random(0)
+    texts = ["a gene " + "".join(draw.choices("ACGT", k=5000)) for _ in range(20)]
+    assert codec.decode(*codec.encode(pa.array(texts))) == texts
+    assert sorted(map(len, codec.encoded)) == [len("a"), len(" gene")]

@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 from trailset.llm.arrays import binaries_of, group_sums, joined_bytes, offsets_of, ranges
 from trailset.llm.words import sections
 
-# Each worker remembers at most this many encoded pieces, and as many pairs of tokens.
-MEMO_ENTRIES = 500_000
+# Each worker remembers at most this many encoded pieces of at most this size, and as many pairs of tokens.
+MEMO_ENTRIES, MEMO_PIECE_BYTES = 500_000, 32
 NO_MERGE = 2**31
 DECODE_BLOCK_TOKENS = 65_536
 
@@ -146,7 +146,9 @@ class BpeCodec:
                 for _ in range(len(memo) - MEMO_ENTRIES // 2):
                     memo.popitem()
         tokens = [self.added[piece]] if piece in self.added else self.encode_piece(piece)
-        packed = self.encoded[piece] = array("i", tokens).tobytes()
+        packed = array("i", tokens).tobytes()
+        if len(piece) <= MEMO_PIECE_BYTES:
+            self.encoded[piece] = packed
         return packed
 
     def _piece_edges(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
