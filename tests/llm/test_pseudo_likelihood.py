@@ -102,3 +102,25 @@ def test_a_small_vocabulary_holds_the_commonest_tokens_and_counts_all(spark):
     vocabulary = train_masked_model(docs, TrainingPlan(vocabulary_size=7, phases=1)).vocabulary
     ranks, _ = vocabulary.ranks(pa.array([" ".join(f"word{n}" for n in range(60, 50, -1))]))
     assert ranks.tolist() == [0, 1, 2, 3, 4, 5, 6, 7, 7, 7] and vocabulary.uses == sum(range(61))
+
+
+def test_tokens_beyond_the_vocabulary_score_by_their_own_counts(spark):
+    uses = {"first": 900, "second": 800, "tied": 800, "frequent": 700, "scarce": 9, "twice": 2, "once": 1}
+    model = train_masked_model(
+        documents(spark, [(0, f"{word} " * count) for word, count in uses.items()]),
+        TrainingPlan(vocabulary_size=2, phases=1),
+    )
+    ranks, _ = model.vocabulary.ranks(pa.array(list(uses)))
+    rare = {word: uses[word] for word, rank in zip(uses, ranks) if rank == 2} | {"unseen": 1}
+
+    def likelihood(text: str) -> float:
+        ranks, counts = model.vocabulary.ranks(pa.array([text]))
+        network = WindowNetwork(model.shape, model.weights)
+        of_class = network.log_probabilities(*model.vocabulary.for_network(ranks, model.shape.inputs), counts)
+        return of_class.sum() + sum(math.log(rare[word] / sum(rare.values())) for word in text.split() if word in rare)
+
+    texts = 2 * [*rare, "scarce first scarce twice unseen frequent scarce"]
+    probes = documents(spark, [(None, text) for text in texts])
+    for docs in (probes, probes.select("text")):
+        found = [row.log_likelihood for row in score_documents(docs, model).orderBy("text").collect()]
+        assert found == pytest.approx([likelihood(text) for text in sorted(texts)], abs=1e-4)

@@ -2,7 +2,8 @@
 
 Tokens are the lower-cased runs of letters and digits. A token's probability is that of its class, which a window
 network predicts, times its share of that class in the corpus. The commonest tokens are classes by themselves, and
-the others are grouped by the kind of text they occur in.
+the others are grouped by the kind of text they occur in. Tokens too rare for the network's vocabulary form one class.
+Their counts stay in a table that is joined to the texts, so each has its own share however many there are.
 
 Spark counts every token of the corpus. The network then makes one pass over all distinct texts, which a hash deals
 into shards of a set size. In each of a few phases, many shards each train a copy of the current weights and Spark
@@ -19,16 +20,19 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailset.llm.arrays import chunks, group_sums, whole_groups
-from trailset.llm.frames import computed, share, text_of, with_fields
+from trailset.llm.arrays import chunks, group_sums, lists_of, opens_run, owners, whole_groups
+from trailset.llm.frames import computed, document_key, join_spread, share, text_of, with_findings
 from trailset.llm.vocabulary import COMPANY, Vocabulary, tally_tokens
 from trailset.llm.window_network import NetworkShape, WindowNetwork
+from trailset.llm.words import find_terms
 from trailset.sources.scratch import stage
 
-SCORES = "n_tokens bigint, log_likelihood double, pseudo_perplexity double"
+SCORES = "n_tokens bigint, base double, rare array<struct<token bigint, repeats int>>"
+# Logarithms are added as whole multiples of this, so that their sums do not depend on the order of adding.
+LOG_UNIT = 2.0**-28
 # A shard is learnt in lessons of about this many tokens, which is all that a task holds at a time.
 LESSON_TOKENS = 100_000
 COUNTING_BYTES = 8 * 1024 * 1024
@@ -36,7 +40,10 @@ COUNTING_BYTES = 8 * 1024 * 1024
 
 @dataclass(frozen=True)
 class TrainingPlan:
-    """Each phase has at least ``min_shards`` shards, and as many more as keep a shard to ``shard_tokens``."""
+    """Each phase has at least ``min_shards`` shards, and as many more as keep a shard to ``shard_tokens``.
+
+    ``vocabulary_size`` bounds the tokens that are sorted into the network's inputs and classes, not those counted.
+    """
 
     shape: NetworkShape = NetworkShape()
     vocabulary_size: int = 200_000
@@ -50,11 +57,16 @@ class TrainingPlan:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """What ``train_masked_model`` learns."""
+    """What ``train_masked_model`` learns.
+
+    ``rare_counts`` has ``(token, occurrences)`` for every rare token that was used more than once. It is a table in
+    scratch space, and is left out of the copies that tasks get.
+    """
 
     vocabulary: Vocabulary
     shape: NetworkShape
     weights: np.ndarray
+    rare_counts: DataFrame | None
 
 
 def train_masked_model(docs: DataFrame, plan: TrainingPlan = TrainingPlan()) -> MaskedModel:
@@ -63,16 +75,16 @@ def train_masked_model(docs: DataFrame, plan: TrainingPlan = TrainingPlan()) ->
     Null and empty texts teach nothing, and a corpus without tokens gives an untrained model.
     """
     texts = docs.select(text_of().alias("text"))
-    vocabulary = _count_vocabulary(texts, plan)
+    vocabulary, rare_counts = _count_vocabulary(texts, plan)
     untrained = WindowNetwork.untrained(plan.shape, vocabulary.class_log_shares, plan.seed)
-    model = MaskedModel(vocabulary, plan.shape, untrained.weights)
+    model = MaskedModel(vocabulary, plan.shape, untrained.weights, rare_counts=None)
     shards = max(plan.min_shards, math.ceil(vocabulary.uses / plan.phases / plan.shard_tokens))
     lessons = shards * max(1, math.ceil(vocabulary.uses / plan.phases / shards / LESSON_TOKENS))
     dealt = texts.withColumn("lesson", F.pmod(F.xxhash64("text", F.lit(plan.seed)), F.lit(plan.phases * lessons)))
     for phase in range(plan.phases):
         own = dealt.where(F.expr(f"lesson DIV {lessons}") == phase).distinct()
         model = _train_phase(own.withColumn("shard", F.col("lesson") % shards), model, plan)
-    return model
+    return replace(model, rare_counts=rare_counts)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -80,20 +92,50 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     Lower perplexity means more like the corpus. A text without tokens, as a null or empty one, has likelihood 0
     and a null perplexity. Repeated rows stay repeated, and other columns pass through unless an output has their name.
+    A token that the corpus lacks scores like one that it has once.
     """
-    shared = share(docs.sparkSession, model)
+    shared = share(docs.sparkSession, replace(model, rare_counts=None))
 
     def score(texts: pa.Array) -> list:
+        """``base`` is the likelihood if each rare token had been used once."""
         vocabulary, network = shared.value.vocabulary, WindowNetwork(shared.value.shape, shared.value.weights)
-        ranks, counts = vocabulary.ranks(texts)
+        tokens, counts = find_terms(texts)
+        ranks = vocabulary.ranks_of(tokens)
+        is_rare = ranks == len(vocabulary.tokens)
         of_class = network.log_probabilities(*vocabulary.for_network(ranks, network.shape.inputs), counts)
-        totals = group_sums(of_class + vocabulary.log_share_of_class[ranks], counts)
-        return [counts, totals, pa.array(np.exp(-totals / np.maximum(counts, 1)), mask=counts == 0)]
+        in_class = vocabulary.log_share_of_class[ranks] - is_rare * math.log(vocabulary.mean_rare_uses)
+        rare = _tally_by_text(tokens[is_rare], owners(counts)[is_rare], len(counts))
+        return [counts, group_sums(of_class + in_class, counts), rare]
+
+    def outputs(found: Column) -> dict[str, Column]:
+        tokens, total = found["n_tokens"], found["base"] + F.coalesce(found["gain"], F.lit(0)) * LOG_UNIT
+        return {"n_tokens": tokens, "log_likelihood": total, "pseudo_perplexity": F.exp(F.try_divide(-total, tokens))}
+
+    key = document_key() if "doc_id" in docs.columns else F.sha2(text_of(), 256)
+    scored = docs.select(key.alias("document"), computed(score, SCORES, text_of()).alias("scores"))
+    scored = stage(scored.select("document", F.monotonically_increasing_id().alias("serial"), "scores.*"), "scores")
+    totals = scored.drop("rare").join(_rare_gains(scored, model.rare_counts), "serial", "left").drop("serial")
+    return with_findings(docs, key, totals.dropDuplicates(["document"]), outputs)
+
+
+def _tally_by_text(tokens: np.ndarray, text: np.ndarray, texts: int) -> pa.ListArray:
+    """For each of ``texts`` texts, its distinct tokens and their repeats. ``text`` numbers the text of each token."""
+    order = np.lexsort((tokens, text))
+    tokens, text = tokens[order], text[order]
+    firsts = np.flatnonzero(opens_run(tokens) | opens_run(text))
+    repeats = np.diff(firsts, append=len(tokens)).astype(np.int32)
+    tallies = pa.StructArray.from_arrays([tokens[firsts], repeats], ["token", "repeats"])
+    return lists_of(tallies, np.bincount(text[firsts], minlength=texts))
+
 
-    return with_fields(docs, computed(score, SCORES, text_of()))
+def _rare_gains(scored: DataFrame, rare_counts: DataFrame) -> DataFrame:
+    """``(serial, gain)``: what the true counts of a text's rare tokens add to its ``base``, in ``LOG_UNIT``."""
+    counted = join_spread(scored.select("serial", F.inline("rare")), rare_counts, "token", F.col("serial"))
+    gain = F.col("repeats") * F.rint(F.log("occurrences") / LOG_UNIT).cast("bigint")
+    return counted.groupBy("serial").agg(F.sum(gain).alias("gain"))
 
 
-def _count_vocabulary(texts: DataFrame, plan: TrainingPlan) -> Vocabulary:
+def _count_vocabulary(texts: DataFrame, plan: TrainingPlan) -> tuple[Vocabulary, DataFrame]:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(tally_tokens, chunks(batches, "text", COUNTING_BYTES))
 
@@ -108,7 +150,10 @@ def _count_vocabulary(texts: DataFrame, plan: TrainingPlan) -> Vocabulary:
         enough = fewest if all_tokens < plan.vocabulary_size else enough
         all_uses, all_tokens = all_uses + uses, all_tokens + tokens
     commonest = counts.where(F.col("uses") >= enough).orderBy(F.desc("uses"), "token").limit(plan.vocabulary_size)
-    return Vocabulary(commonest.toArrow(), all_uses, all_tokens, plan.shape.classes)
+    commonest = commonest.toArrow()
+    rare = counts.where(F.col("uses").between(2, min(commonest["uses"].to_pylist(), default=all_uses)))
+    vocabulary = Vocabulary(commonest, all_uses, all_tokens, plan.shape.classes)
+    return vocabulary, rare.select("token", F.col("uses").alias("occurrences"))
 
 
 def _train_phase(lessons: DataFrame, model: MaskedModel, plan: TrainingPlan) -> MaskedModel:

@@ -30,9 +30,11 @@ def tally_tokens(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 class Vocabulary:
-    """The tallies of the ``commonest`` tokens, by rank. All others share the last rank and class in equal parts.
+    """The tallies of the ``commonest`` tokens, by rank. All others are *rare*, and have the last rank and class.
 
     A quarter of the classes go to the very commonest tokens, one each. The rest hold tokens of similar company.
+    The last rank's share of its class is that of a token with ``mean_rare_uses``, to be scaled by a token's own uses.
+    One use is set aside for a token that the corpus lacks.
     """
 
     def __init__(self, commonest: pa.Table, all_uses: int, all_tokens: int, classes: int) -> None:
@@ -47,13 +49,17 @@ class Vocabulary:
         self.class_log_shares = np.log(np.maximum(class_shares, 1e-12))
         self.log_share_of_class = np.log(shares / class_shares[self.classes])
         self.log_share_of_class[-1] -= math.log(all_tokens - len(uses) + 1)
+        self.mean_rare_uses = (all_uses - uses.sum() + 1) / (all_tokens - len(uses) + 1)
 
     def ranks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The rank of each token of the texts, and the number of tokens in each text."""
         tokens, counts = find_terms(texts)
+        return self.ranks_of(tokens), counts
+
+    def ranks_of(self, tokens: np.ndarray) -> np.ndarray:
         ranks = self.tokens.get_indexer(tokens)
         ranks[ranks < 0] = len(self.tokens)
-        return ranks, counts
+        return ranks
 
     def for_network(self, ranks: np.ndarray, inputs: int) -> tuple[np.ndarray, np.ndarray]:
         """Each token as one of ``inputs`` inputs, where a rarer one is stood in for by its class, and as a class."""
