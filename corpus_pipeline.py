@@ -33,12 +33,12 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that many sources share, but leave mirrored articles to the next stage. Every row stays."""
-    return _with_clean_text(remove_cross_site_lines(_documents(docs), mirror_percent=50))
+    return _with_clean_text(remove_cross_site_lines(_documents(docs), mirror_percent=50, drop_copies=_drop_copies))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates. Repeated rows are a group, and so are empty texts."""
-    return drop_near_duplicates(_documents(docs), shingle_words=4, max_distance=4)
+    return _drop_copies(_documents(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,6 +74,10 @@ def _documents(rows: DataFrame) -> DataFrame:
     return rows.select([name for name in DOCUMENT_COLUMNS if name in rows.columns])
 
 
+def _drop_copies(docs: DataFrame) -> DataFrame:
+    return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
+
+
 def _with_clean_text(cleaned: DataFrame) -> DataFrame:
     replaced = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("bigint")}
     return cleaned.select([replaced.get(name, F.col(name)).alias(name) for name in _documents(cleaned).columns])

@@ -34,6 +34,15 @@ def test_one_copy_of_an_article_on_many_sites_survives(spark, tmp_path):
     assert rows_of(decode_documents(tokens, load_codec(spark)).select("doc_id", "decoded_text")) == [(3, article)]
 
 
+def test_a_notice_is_cut_from_short_but_different_pages_while_copies_keep_their_article(spark, tmp_path):
+    notice, article = prose("notice", 60), prose("article", 90)
+    pages, copies = [(n, prose(n, 40)) for n in range(10)], [(n, article) for n in range(20, 32)]
+    rows = [(n, f"{notice}\n{text}", f"site{n}") for n, text in pages] + [(n, text, f"site{n}") for n, text in copies]
+    folder = write_corpus(tmp_path, rows, [], [])
+    cleaned = corpus_pipeline.remove_boilerplate(spark, read_corpus_table(spark, folder), folder)
+    assert sorted(rows_of(cleaned.select("doc_id", "text"))) == pages + copies
+
+
 def test_a_leak_is_found_after_line_dedup_has_cut_its_inner_lines(spark, tmp_path):
     item = "\n".join([prose("first", 15), prose("inner", 40), prose("last", 3)])
     rows = [(n, f"{prose(n, 60)} {item} {prose(-n - 1, 60)}", f"site{n}") for n in range(12)] + [(99, prose(99, 60))]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,12 @@ STANDARD_ERRORS = 7
 
 
 def remove_cross_site_lines(
-    docs: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 10, mirror_percent: int = 100
+    docs: DataFrame,
+    min_sites: int = 10,
+    site: str = "source",
+    sketch_bits: int = 10,
+    mirror_percent: int = 100,
+    drop_copies: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``docs`` with ``clean_text``: their text without the lines that occur on ``min_sites`` sites or more.
 
@@ -30,6 +36,10 @@ def remove_cross_site_lines(
     its words in widespread lines is then a mirror, and a line goes only if it reaches ``min_sites`` without the
     mirrors. So a mirror keeps its article but still loses the footer that it shares with ordinary documents.
 
+    That share alone cannot tell a copy from a short page under a long notice. ``drop_copies``, the later
+    deduplication itself, can: it gets the supposed mirrors without the boilerplate of ordinary documents, and those
+    that it keeps, with all their columns, count towards their lines' sites after all.
+
     Lines are compared without regard to case and spacing; blank lines always stay. Repeats within a site count once,
     and all null sites are one site. A null or empty text stays as it is, and repeated rows stay repeated. Other
     columns pass through unless an output has their name, and no rows give no rows.
@@ -40,9 +50,8 @@ def remove_cross_site_lines(
     def widespread(lines: DataFrame) -> DataFrame:
         return join_spread(lines, _widespread_lines(lines, min_sites, sketch_bits), "line", F.col("serial"), "semi")
 
-    removed = widespread(one_row_per_line(hashed_lines(docs, site, fold_digits=False)))
-    if mirror_percent < 100:
-        removed = widespread(_without_sites_of_mirrors(removed, mirror_percent))
+    def widespread_without_mirrors(lines: DataFrame) -> DataFrame:
+        return widespread(lines.withColumn("site", F.when(~F.col("mirror"), F.col("site"))))
 
     def outputs(found: Column) -> dict[str, Column]:
         return {
@@ -51,18 +60,41 @@ def remove_cross_site_lines(
             "n_removed_words": F.coalesce(found["words"], F.lit(0)),
         }
 
+    removed = widespread(one_row_per_line(hashed_lines(docs, site, fold_digits=False)))
+    if mirror_percent < 100:
+        marked = _mark_mirrors(removed, mirror_percent)
+        removed = widespread_without_mirrors(marked)
+        if drop_copies is not None and not marked.where("mirror").isEmpty():
+            originals = drop_copies(_texts_of_mirrors(docs, site, marked, removed))
+            removed = widespread_without_mirrors(_unmark(marked, originals))
+
     return with_findings(docs, document_key(site), lines_by_document(removed), outputs)
 
 
-def _without_sites_of_mirrors(widespread: DataFrame, mirror_percent: int) -> DataFrame:
-    """A written table of the same lines, in which those of mirrors have a null ``site``, which nothing counts."""
+def _mark_mirrors(widespread: DataFrame, mirror_percent: int) -> DataFrame:
+    """A written table of the same lines with ``mirror``: whether they hold over that share of their document."""
     shared_words = F.sum("words").over(Window.partitionBy("serial"))
     is_ordinary = 100 * shared_words <= mirror_percent * F.col("text_words")
-    return stage(widespread.withColumn("site", F.when(is_ordinary, F.col("site"))), "widespread-lines")
+    return stage(widespread.withColumn("mirror", ~is_ordinary), "widespread-lines")
+
+
+def _texts_of_mirrors(docs: DataFrame, site: str, marked: DataFrame, removed: DataFrame) -> DataFrame:
+    """A written table ``(document, doc_id, text)`` of the mirrors, without their ``removed`` lines."""
+    keyed = docs.select(document_key(site).alias("document"), "doc_id", "text")
+    cuts = lines_by_document(removed.where("mirror"))
+    cuts = stage(marked.where("mirror").select("document").distinct().join(cuts, "document", "left"), "mirror-cuts")
+    text = without_lines(F.col("text"), F.col("numbers")).alias("text")
+    return stage(keyed.join(cuts, "document").select("document", "doc_id", text), "mirrors")
+
+
+def _unmark(marked: DataFrame, originals: DataFrame) -> DataFrame:
+    """A written table of the same lines, in which no ``document`` of ``originals`` is a mirror."""
+    joined = marked.join(originals.select("document", F.lit(True).alias("original")).distinct(), "document", "left")
+    return stage(joined.withColumn("mirror", F.col("mirror") & F.isnull("original")).drop("original"), "copied-lines")
 
 
 def _widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    """``(line, occurrences)`` of the lines on at least ``min_sites`` sites."""
+    """``(line, occurrences)`` of the lines on at least ``min_sites`` sites. A null ``site`` does not count."""
     error = 1 + STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits)
     surely_below, surely_above = math.floor(min_sites / error), math.ceil(min_sites * error)
 
