@@ -8,7 +8,7 @@ import re
 
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, texts_in, write_corpus
-from trailset.llm.pii import find_personal_data
+from trailset.llm.pii import Recognizer, find_personal_data
 from trailset.llm.queries import personal_data
 
 
@@ -86,6 +86,25 @@ def test_checksums_confirm_and_context_decides(spark):
     assert dict(zip(cases, spans_of(spark, list(cases)))) == cases
 
 
+def test_context_reaches_past_neighbouring_matches(spark):
+    phones, numbers = ["415-555-0132", "415-555-0133", "415-555-0134", "415-555-0135"], ["219-09-9999", "219-09-9998"]
+    assert spans_of(spark, [f"Phone: {', '.join(phones)}", f"{', '.join(numbers)} (SSN)"]) == [
+        [("national_phone", phone, 0.75) for phone in phones[:3]],
+        [("ssn", number, 0.75) for number in numbers],
+    ]
+
+
+def test_context_is_the_text_around_each_span(spark):
+    draw, digit = random.Random(8), Recognizer("digit", "[0-9]", score=0.5, context="pin", certain=True)
+    parts = ["7", "7" * 15, " ", "🙂", "é", "pin", "order"]
+    docs = documents(spark, [(n, "".join(draw.choices(parts, k=draw.randint(1, 40)))) for n in range(200)])
+    for row in find_personal_data(docs, recognizers=[digit]).collect():
+        assert len(row.pii_spans) == row.text.count("7")
+        for span in row.pii_spans:
+            words = re.findall("[a-zé]+", f"{row.text[: span.start][-40:]} {row.text[span.end :][:20]}")
+            assert span.score == round(0.5 + 0.35 * ("pin" in words) - 0.3 * ("order" in words), 6)
+
+
 def test_hostile_texts_neither_overflow_nor_stall(spark):
     size = 200_000
     texts = ["1" * size, "1 " * size, "a" * size + "@", "+1" + " " * size, "a@b" + ".c" * size, "x@y.zz " * 30_000]

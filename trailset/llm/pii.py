@@ -201,7 +201,8 @@ def _spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
     """The confirmed and scored spans of one kind.
 
     Spark gives matches without positions. Splitting by the same pattern gives the gaps between them, whose lengths
-    add up to the positions and whose ends are the context, so the text is never searched again for a single match.
+    add up to the positions. The context is put together from as many neighbouring gaps and matches as fill its
+    window, so the text is never searched again for a single match.
     """
 
     def span(match: Column, end: Column, before: Column, after: Column) -> Column:
@@ -219,10 +220,25 @@ def _spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
 
     def located(matches: Column, gaps: Column) -> Column:
         steps = F.transform(matches, lambda match, at: (F.length(gaps[at]) + F.length(match)).cast("bigint"))
-        return bind(
-            bind(steps, running_totals),
-            lambda ends: F.transform(matches, lambda match, at: span(match, ends[at], gaps[at], gaps[at + 1])),
-        )
+
+        def lead(_: Column, at: Column) -> Column:
+            return F.right(F.concat_ws("", F.get(matches, at - 1), gaps[at]), F.lit(CONTEXT_BEFORE))
+
+        def trail(_: Column, at: Column) -> Column:
+            return F.left(F.concat_ws("", gaps[at + 1], F.get(matches, at + 1)), F.lit(CONTEXT_AFTER))
+
+        def spans(ends: Column, leads: Column, trails: Column) -> Column:
+            # A piece with a match has a character at least, so as many pieces as the window has characters fill it.
+            def in_context(match: Column, at: Column) -> Column:
+                reach = F.least(at + 1, F.lit(CONTEXT_BEFORE))
+                before, after = F.slice(leads, at + 2 - reach, reach), F.slice(trails, at + 1, CONTEXT_AFTER)
+                return span(match, ends[at], F.array_join(before, ""), F.array_join(after, ""))
+
+            return F.transform(matches, in_context)
+
+        pieces = F.transform(matches, lead).alias("leads"), F.transform(matches, trail).alias("trails")
+        around = F.struct(bind(steps, running_totals).alias("ends"), *pieces)
+        return bind(around, lambda each: spans(each.ends, each.leads, each.trails))
 
     def all_of(matches: Column) -> Column:
         spans = bind(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps))
