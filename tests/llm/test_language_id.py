@@ -4,6 +4,7 @@ import math
 import zlib
 from collections import Counter
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -64,6 +65,18 @@ def test_cross_entropy_equals_the_textbook_formula(spark):
     assert [row.cross_entropy for row in found] == pytest.approx([textbook_entropy(training, p) for p in probes], 1e-5)
 
 
+def test_models_too_large_for_one_broadcast_give_the_same_results(spark):
+    training = documents(spark, [(n, prose(n, 10, lang), None, lang) for n in range(40) for lang in ("aa", "dd")])
+    texts = [None, "123", "q", *(prose("new", 12, lang) for lang in ("aa", "bb", "dd"))]
+    probes = documents(spark, 2 * list(enumerate(texts)))
+    whole, sharded = (train_language_identifier(training, max_grams=size) for size in (2_000_000, 2000))
+    expected, found = (identify_languages(probes, known).orderBy("doc_id").toPandas() for known in (whole, sharded))
+    pd.testing.assert_frame_equal(found, expected, rtol=1e-5)
+    shards = map(sharded.stored.tables, range(sharded.stored.shards))
+    sizes = [sum(len(table.hashes) for table in tables.values()) for tables in shards]
+    assert len(sizes) > 2 and max(sizes) < 2200
+
+
 @pytest.mark.parametrize("max_grams", [2_000_000, 3000])
 def test_rejection_is_calibrated_and_catches_unknown_languages(spark, max_grams):
     def rows(seeds: range, languages: list[str]) -> list[tuple]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,6 +81,12 @@ def gram_hashes(grams: np.ndarray) -> np.ndarray:
     return mix(_polynomial(grams.T, len(grams)))
 
 
+def code_points(grams: pa.ChunkedArray, order: int) -> np.ndarray:
+    """Each string as a row of ``order`` code points, with zeros in front of a shorter one."""
+    padded = "".join(pc.utf8_lpad(grams, order, "\0").to_pylist())
+    return np.frombuffer(padded.encode("utf-32-le"), np.uint32).reshape(-1, order)
+
+
 @dataclass(frozen=True)
 class SortedTable:
     """A map from hashes to numbers in twelve bytes per entry, read by binary search."""
@@ -104,7 +110,7 @@ class CharacterModel:
     def from_shares(cls, grams: np.ndarray, shares: np.ndarray) -> CharacterModel:
         """From zero-padded n-grams of all orders with their discounted share of their context's count.
 
-        A context hands on whatever its n-grams leave, so the model stays a distribution when rare ones are left out.
+        A context hands on whatever its n-grams leave.
         """
         hashes = gram_hashes(grams)
         order = np.argsort(hashes)
@@ -116,12 +122,18 @@ class CharacterModel:
         )
 
 
-def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> list[np.ndarray]:
-    """For each model, the probability of each n-gram's last character after the ones before it."""
+def endings_of(grams: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length: the hashes of the distinct endings, those of their contexts, and which one each n-gram has."""
     levels = []
     for size in range(1, grams.shape[1] + 1):
         hashes, example, kinds = np.unique(gram_hashes(grams[:, -size:]), return_index=True, return_inverse=True)
         levels.append((hashes, gram_hashes(grams[example, -size:-1]), kinds))
+    return levels
+
+
+def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> list[np.ndarray]:
+    """For each model, the probability of each n-gram's last character after the ones before it."""
+    levels = endings_of(grams)
 
     def interpolate(model: CharacterModel) -> np.ndarray:
         probability = np.full(len(grams), 1 / ALPHABET_SIZE)
@@ -141,11 +153,11 @@ class Fit:
     has_letter: np.ndarray
 
 
-def fit_of(models: Sequence[CharacterModel], reading: Iterable[Grams]) -> Fit:
+def fit_of(models: Sequence, reading: Iterable[Grams], predict: Callable = probabilities) -> Fit:
     """How well each model predicts the texts that ``Alphabet.read`` has read."""
     bits, symbols, has_letter = 0, 0, False
     for grams in reading:
-        sums = [group_sums(-np.log2(p)[grams.kinds], grams.counts) for p in probabilities(models, grams.distinct)]
+        sums = [group_sums(-np.log2(p)[grams.kinds], grams.counts) for p in predict(models, grams.distinct)]
         bits = bits + np.reshape(sums, (len(models), len(grams.counts)))
         symbols, has_letter = symbols + grams.counts, has_letter | grams.has_letter
     return Fit((bits / np.maximum(symbols, 1)).T, symbols, has_letter)

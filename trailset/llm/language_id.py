@@ -7,9 +7,8 @@ tenth. A text is rejected when almost none of those was as surprising as it is,
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailset.llm.arrays import chunks
-from trailset.llm.frames import computed, share, text_of, with_fields
-from trailset.llm.kneser_ney import Alphabet, CharacterModel, Fit, Grams, fit_of
+from trailset.llm.frames import Kernel, computed, document_key, share, text_of, with_fields, with_findings
+from trailset.llm.kneser_ney import Alphabet, CharacterModel, Fit, Grams, code_points, fit_of
+from trailset.llm.stored_models import StoredModels, partial_fits, store_models, whole_fit
 from trailset.sources.scratch import stage
 
 UNDETERMINED = "und"
@@ -48,15 +48,20 @@ class Calibration:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """What ``train_language_identifier`` learns."""
+    """What ``train_language_identifier`` learns. Large models are ``stored`` in scratch space instead of ``models``."""
 
     alphabet: Alphabet
     order: int
     models: Mapping[str, CharacterModel]
     calibrations: Mapping[str, Calibration]
+    stored: StoredModels | None = None
+
+    @property
+    def languages(self) -> list[str]:
+        return list(self.stored.languages if self.stored else self.models)
 
     def fit(self, texts: pa.Array) -> Fit:
-        """How well the model of each language predicts each text."""
+        """How well each of ``models`` predicts each text."""
         return fit_of(list(self.models.values()), self.alphabet.read(texts, self.order))
 
 
@@ -65,19 +70,29 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row with a ``lang``; repeated rows count as often as they come.
 
-    ``max_grams`` bounds the size of all models together. Beyond it each language loses its rarest n-grams, after
-    all were counted, and their mass goes to the shorter ones. Rows with a null label or without letters teach
-    nothing; if that is all of them, the identifier knows no language.
+    Every n-gram is kept. Models with more than ``max_grams`` together are stored in shards of about that size, and
+    scoring then reads the texts once per shard. Rows with a null label or without letters teach nothing; if that is
+    all of them, the identifier knows no language.
     """
     alphabet = Alphabet()
     set_aside = F.pmod(F.xxhash64(text_of()), F.lit(CALIBRATION_FOLDS)) == 0
     texts = labelled.select(F.col("lang").cast("string"), text_of().alias("text"), set_aside.alias("set_aside"))
     texts = texts.where("lang IS NOT NULL")
 
-    shares = _discounted_shares(_count_grams(texts, alphabet, order), order, discount, max_grams).toArrow()
-    trial = _models(shares.filter(pc.invert(shares["final"])), order)
-    calibrations = _calibrate(texts.where("set_aside"), LanguageIdentifier(alphabet, order, trial, {})) if trial else {}
-    return LanguageIdentifier(alphabet, order, _models(shares.filter(shares["final"]), order), calibrations)
+    grams = _weigh_grams(_count_grams(texts, alphabet, order), order)
+    languages, size = grams.where("final").agg(F.countDistinct("lang"), F.count("*")).first()
+    if languages > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+
+    def uncalibrated(final: bool) -> LanguageIdentifier:
+        shares = _discounted_shares(grams.where(F.col("final") == final), discount)
+        if size <= max_grams:
+            return LanguageIdentifier(alphabet, order, _models(shares.drop("backoff").toArrow(), order), {})
+        return LanguageIdentifier(alphabet, order, {}, {}, store_models(stage(shares, "shares"), order, max_grams))
+
+    trial = uncalibrated(final=False)
+    calibrations = _calibrate(texts.where("set_aside"), trial) if trial.languages else {}
+    return replace(uncalibrated(final=True), calibrations=calibrations)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, rejection_rate: float = 0.005) -> DataFrame:
@@ -93,25 +108,43 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, rejectio
     Null, empty and letterless texts, and all texts if no language is known, are ``und`` with score 0 and rejected.
     Repeated rows stay repeated, and other columns pass through unless an output has their name.
     """
-    shared = share(docs.sparkSession, identifier)
+    languages, shared = identifier.languages, share(docs.sparkSession, identifier.calibrations)
 
-    def predict(texts: pa.Array) -> list:
-        known = shared.value
-        fit, names = known.fit(texts), np.array([*known.models, UNDETERMINED], object)
-        entropies = fit.entropies if known.models else np.zeros((len(texts), 1))
-        named, lowest = fit.has_letter & bool(known.models), entropies.min(axis=1)
+    def predict(fit: Fit) -> list:
+        calibrations, names = shared.value, np.array([*languages, UNDETERMINED], object)
+        entropies = fit.entropies if languages else np.zeros((len(fit.symbols), 1))
+        named, lowest = fit.has_letter & bool(languages), entropies.min(axis=1)
         best = names[np.where(named, entropies.argmin(axis=1), -1)]
 
         # Neighbouring symbols are far from independent, so evidence is taken to grow with the root of the length.
         odds = np.exp2(-np.sqrt(fit.symbols)[:, None] * (entropies - lowest[:, None]))
         typicality = named.astype(float)
-        for language in known.calibrations.keys() & set(best[named]):
+        for language in calibrations.keys() & set(best[named]):
             own = named & (best == language)
-            typicality[own] = known.calibrations[language].typicality(lowest[own], fit.symbols[own])
+            typicality[own] = calibrations[language].typicality(lowest[own], fit.symbols[own])
         rejected = ~named | (typicality < rejection_rate)
         return [best, named / odds.sum(axis=1), pa.array(lowest, mask=~named), typicality, rejected]
 
-    return with_fields(docs, computed(predict, PREDICTION, text_of()))
+    return _judged(docs, identifier, predict, PREDICTION)
+
+
+def _judged(docs: DataFrame, identifier: LanguageIdentifier, judge: Kernel, schema: str, *inputs: Column) -> DataFrame:
+    """``docs`` with the fields that ``judge`` computes from the ``Fit`` of their texts and from ``inputs``."""
+    if identifier.stored is None:
+        shared = share(docs.sparkSession, identifier)
+        fields = computed(lambda texts, *rest: judge(shared.value.fit(texts), *rest), schema, text_of(), *inputs)
+        return with_fields(docs, fields)
+
+    languages = len(identifier.languages)
+
+    def add_up(parts: pa.Array, symbols: pa.Array, has_letter: pa.Array, *rest: pa.Array) -> list:
+        return judge(whole_fit(parts, symbols, has_letter, languages), *rest)
+
+    def outputs(found: Column) -> Column:
+        return computed(add_up, schema, found["parts"], found["symbols"], found["has_letter"], *inputs)
+
+    key = document_key() if "doc_id" in docs.columns else F.sha2(text_of(), 256)
+    return with_findings(docs, key, partial_fits(docs, key, identifier.stored, identifier.alphabet), outputs)
 
 
 def _count_grams(texts: DataFrame, alphabet: Alphabet, order: int) -> DataFrame:
@@ -137,8 +170,8 @@ def _count_grams(texts: DataFrame, alphabet: Alphabet, order: int) -> DataFrame:
     return counts.selectExpr("lang", "gram", "stack(2, true, in_all, false, rest) AS (final, uses)").where("uses > 0")
 
 
-def _discounted_shares(counts: DataFrame, order: int, discount: float, max_grams: int) -> DataFrame:
-    """``(final, lang, gram, share)`` for n-grams of every order.
+def _weigh_grams(counts: DataFrame, order: int) -> DataFrame:
+    """A written table ``(final, lang, gram, weight)`` for n-grams of every order.
 
     The longest weigh by their uses. The shorter ones weigh by how many different characters they follow, which is
     what sets Kneser-Ney apart.
@@ -147,51 +180,36 @@ def _discounted_shares(counts: DataFrame, order: int, discount: float, max_grams
         "final", "lang", "right(gram, size) AS gram", "right(gram, size + 1) AS extended", "uses"
     )
     weight = F.when(F.length("gram") == order, F.sum("uses")).otherwise(F.countDistinct("extended"))
-    grams = endings.groupBy("final", "lang", "gram").agg(F.sum("uses").alias("uses"), weight.alias("weight"))
-    grams = stage(grams.withColumn("magnitude", F.length(F.bin("uses"))), "character-grams")
+    return stage(endings.groupBy("final", "lang", "gram").agg(weight.alias("weight")), "character-grams")
 
-    kept = F.when(F.col("magnitude") >= _least_magnitude(grams.where("final"), max_grams), F.struct("gram", "weight"))
-    contexts = grams.groupBy("final", "lang", F.expr("left(gram, length(gram) - 1)"))
-    contexts = contexts.agg(F.sum("weight").alias("total"), F.collect_list(kept).alias("followers"))
-    followers = contexts.select("final", "lang", "total", F.inline("followers"))
-    return followers.select("final", "lang", "gram", ((F.col("weight") - discount) / F.col("total")).alias("share"))
 
-
-def _least_magnitude(grams: DataFrame, max_grams: int) -> Column:
-    """For a row's language, the fewest binary digits of uses at which its n-grams fit its share of ``max_grams``."""
-    histogram = grams.groupBy("lang", "magnitude").count().limit(64 * MAX_LANGUAGES + 1).collect()
-    languages = {row.lang for row in histogram}
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    least, kept = {}, Counter()
-    for language, magnitude, count in sorted(histogram, key=lambda row: -row.magnitude):
-        kept[language] += count
-        if language not in least or kept[language] <= max_grams / len(languages):
-            least[language] = magnitude
-    by_language = F.map_from_arrays(F.lit(list(least)), F.lit(list(least.values())))
-    return by_language.cast("map<string, int>")[F.col("lang")]
+def _discounted_shares(grams: DataFrame, discount: float) -> DataFrame:
+    """``(lang, gram, share, backoff)``: each n-gram's share of its context, and what that context hands on."""
+    contexts = grams.groupBy("lang", F.expr("left(gram, length(gram) - 1)")).agg(
+        F.sum("weight").alias("total"), F.collect_list(F.struct("gram", "weight")).alias("followers")
+    )
+    backoff = F.greatest(discount * F.size("followers") / F.col("total"), F.lit(1e-15))
+    followers = contexts.withColumn("backoff", backoff).select("lang", "total", "backoff", F.inline("followers"))
+    return followers.select("lang", "gram", ((F.col("weight") - discount) / F.col("total")).alias("share"), "backoff")
 
 
 def _models(shares: pa.Table, order: int) -> dict[str, CharacterModel]:
     models = {}
     for language in sorted(shares["lang"].unique().to_pylist()):
         own = shares.filter(pc.equal(shares["lang"], language))
-        padded = "".join(pc.utf8_lpad(own["gram"], order, "\0").to_pylist())
-        grams = np.frombuffer(padded.encode("utf-32-le"), np.uint32).reshape(-1, order)
-        models[language] = CharacterModel.from_shares(grams, own["share"].to_numpy())
+        models[language] = CharacterModel.from_shares(code_points(own["gram"], order), own["share"].to_numpy())
     return models
 
 
 def _calibrate(unseen: DataFrame, trial: LanguageIdentifier) -> dict[str, Calibration]:
     """Score each text that ``trial`` has not seen by its own language, and gather a histogram of their surprise."""
-    shared, languages = share(unseen.sparkSession, trial), list(trial.models)
+    languages = trial.languages
 
-    def score(texts: pa.Array, labels: pa.Array) -> list:
-        fit = shared.value.fit(texts)
-        return [fit.entropies[np.arange(len(texts)), pc.index_in(labels, pa.array(languages)).to_numpy()], fit.symbols]
+    def score(fit: Fit, labels: pa.Array) -> list:
+        return [fit.entropies[np.arange(len(labels)), pc.index_in(labels, pa.array(languages)).to_numpy()], fit.symbols]
 
-    own_fit = computed(score, "entropy double, symbols bigint", F.col("text"), F.col("lang"))
-    scored = with_fields(unseen.where(F.col("lang").isin(languages)), own_fit).where("symbols > 0")
+    known = unseen.where(F.col("lang").isin(languages))
+    scored = _judged(known, trial, score, "entropy double, symbols bigint", F.col("lang")).where("symbols > 0")
     scored = stage(scored.select("lang", "entropy", "symbols"), "calibration")
     means = scored.groupBy("lang").agg(F.expr("round(sum(entropy * symbols) / sum(symbols), 6) AS mean"))
 
