@@ -206,8 +206,10 @@ def test_the_weights_do_not_depend_on_the_partitioning(spark, shops):
 def test_the_item_table_follows_the_catalogue_and_must_fit(spark):
     examples = spark.range(10_000).selectExpr("array(id, -id - 1) AS action_items", "array(id) AS items")
     assert transformer.network_for(examples).item_bits == 17
-    with pytest.raises(ValueError, match="can be broadcast"):
-        transformer.train(examples, network=Network(item_bits=23))
+    labelled = examples.selectExpr("*", "array(1, 1) AS action_types", "array(0) AS labels")
+    model, curve = transformer.train(labelled, network=Network(item_bits=23))
+    assert len(model.weights) <= transformer.MAX_BROADCAST_WEIGHTS
+    assert model.vectors.count() == 20_000 and [epoch.training_rows for epoch in curve] == [10_000] * 3
 
 
 @pytest.mark.parametrize("history", [[], [5, 0, 9, 5, -1, 2**40, 5]], ids=["empty", "filled"])
