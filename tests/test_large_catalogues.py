@@ -41,3 +41,11 @@ def test_saved_joined_vectors_score_like_a_broadcast_table(spark, models, tmp_pa
     )
     np.testing.assert_allclose(scores, expected, atol=1e-5)
     assert loaded.rerank(partly_unseen.limit(0)).isEmpty()
+
+
+def test_training_gives_each_of_many_products_a_vector_outside_the_weights(spark):
+    examples = carousels(spark, 600, "sequence(id * 1000, id * 1000 + 999)")
+    model, (epoch,) = transformer.train(examples, epochs=1)
+    assert epoch.training_rows == 1200 and np.isfinite(epoch.training_loss)
+    assert rows_of(model.vectors.selectExpr("count(*)", "count(DISTINCT item_id)")) == [(600_005, 600_005)]
+    assert len(model.weights) < 600_005
