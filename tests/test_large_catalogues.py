@@ -6,6 +6,7 @@ import pytest
 from tests.comparison import rows_of
 from trailset.models import transformer
 from trailset.models.attention import Network
+from trailset.reports.labels import compare_rankers
 
 
 def carousels(spark, count, history, first_item=0):
@@ -49,3 +50,11 @@ def test_training_gives_each_of_many_products_a_vector_outside_the_weights(spark
     assert epoch.training_rows == 1200 and np.isfinite(epoch.training_loss)
     assert rows_of(model.vectors.selectExpr("count(*)", "count(DISTINCT item_id)")) == [(600_005, 600_005)]
     assert len(model.weights) < 600_005
+
+
+def test_joined_vectors_reach_the_ranking_quality_of_a_broadcast_table(spark, models):
+    later = carousels(spark, 30, "sequence(id % 5, 6)")
+    expected, quality = (
+        compare_rankers(model.score(later), {"transformer": "-scores[place]"}).first() for model in models
+    )
+    assert quality.lists == 30 and quality.asDict() == pytest.approx(expected.asDict())
