@@ -84,9 +84,8 @@ def training_rows_by_file(
     """The training rows of ``shown_carousels`` and sequences of at most ``length``, one partition per planned file.
 
     Both sides are sent straight to their file's partition and joined there, so a history travels once per
-    file and is padded once per carousel, not once per row. The merge join leaves the rows ordered by ``dt``, and
-    ``dt`` stays a date, which together spare the partitioned writer its own sort. Equal histories lie side by
-    side and compress well.
+    file and is padded once per carousel, not once per row. A partition holds a single ``dt``, so it can be written
+    without a sort. The merge join leaves equal histories side by side, where they compress well.
     """
     carousels = carousels.select(*CUSTOMER_DAY, "ranking_id", "impressions")
     hot = hot_keys(carousels, CUSTOMER_DAY, WIDE_ROWS_PER_SALT)

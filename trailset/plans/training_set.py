@@ -22,10 +22,19 @@ from trailset.operators.actions import valid_actions
 from trailset.operators.histories import point_in_time_histories
 from trailset.operators.impressions import shown_carousels, shown_items
 from trailset.operators.training_rows import CUSTOMER_DAY, plan_files, training_rows_by_file
+from trailset.session import overridden
 from trailset.settings import ACTION_TYPES, DEFAULT_SPEC, Day, HistorySpec, as_date
 from trailset.sources.folders import Folder
 from trailset.sources.logs import ActionLogs, in_partitions
-from trailset.sources.parquet import PADDED_ROWS, count_rows, empty_days, no_rows, read_days, write_parquet
+from trailset.sources.parquet import (
+    PADDED_ROWS,
+    UNSORTED_WRITE,
+    count_rows,
+    empty_days,
+    no_rows,
+    read_days,
+    write_parquet,
+)
 from trailset.sources.schemas import TRAINING_SET, conform
 
 logger = logging.getLogger(__name__)
@@ -200,7 +209,8 @@ def write_joined(
     files_by_day = plan_files(rows_by_day, spark.sparkContext.defaultParallelism)
     rows = training_rows_by_file(carousels, histories, length, files_by_day)
     batch = {} if batch_id is None else {"batch_id": F.lit(batch_id)}
-    write_parquet(rows.withColumns(batch), output, ["dt", *batch], replace, **PADDED_ROWS)
+    with overridden(rows.sparkSession, UNSORTED_WRITE):
+        write_parquet(rows.withColumns(batch), output, ["dt", *batch], replace, **PADDED_ROWS)
 
 
 def _write_counted(
