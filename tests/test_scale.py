@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, rows_of
 from tests.shops import click, four_inputs
+from trailset import session
 from trailset.operators import skew, training_rows
 from trailset.operators.actions import valid_actions
 from trailset.operators.audiences import top_shared_audiences
@@ -229,3 +230,12 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     first, second = (scratch_folder(spark, "label") for _ in range(2))
     assert first != second and first.startswith(shared)
+
+
+def test_a_step_makes_few_partial_sums_per_node_however_wide_the_shuffle(spark, nothing_fits_a_broadcast):
+    edges = spark.range(10_000).selectExpr("nullif(id % 100, 7) AS source", "id DIV 100 AS target")
+    values = spark.range(100).selectExpr("nullif(id, 7) AS node", "id AS value")
+    with session.overridden(spark, {"spark.sql.shuffle.partitions": "50"}), Links(edges, 100, 1) as links:
+        carried = links.carrying(values).withColumn("task", F.spark_partition_id())
+        sums = carried.groupBy("target").agg(F.sum("value"), F.count_distinct("task")).drop("target")
+        assert rows_of(sums) == [(4950, 3)] * 100

@@ -25,7 +25,7 @@ def item_vectors(histories: DataFrame, dimensions: int = 32, min_entries: int =
 
     vectors = items.select("node", _unit(_random_vector(dimensions)).alias("vector"))
     pulled = F.array(*[F.expr(f"sum(weight * vector[{axis}])") for axis in range(dimensions)])
-    with Links(_neighbour_edges(sequences, items, size), size, values_per_node=dimensions) as links:
+    with Links(_neighbour_edges(sequences, items, size), size, values_per_node=dimensions, steps=steps) as links:
         for _ in range(steps):
             summed = links.carrying(vectors).groupBy(F.col("target").alias("node")).agg(pulled.alias("vector"))
             vectors = _centred(stage(summed.withColumn("vector", _unit(F.col("vector"))), "vectors"), dimensions)
