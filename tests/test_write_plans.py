@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from trailset.plans import training_set
-from trailset.queries import feeds
+from trailset.queries import feeds, training_sets
 from trailset.sources.parquet import write_parquet
 
 
@@ -29,3 +29,9 @@ def sorted_writes(monkeypatch):
 def test_a_refresh_sorts_no_padded_rows(spark, shops, sorted_writes):
     feeds.training_set_feed_refresh(spark, shops["awkward"])
     assert sorted_writes == [False, False]
+
+
+def test_a_build_sorts_no_padded_rows_and_leaves_the_session_as_it_was(spark, shops, sorted_writes):
+    settings = spark.conf.getAll
+    training_sets.training_set_point_in_time(spark, shops["awkward"])
+    assert sorted_writes == [False] and spark.conf.getAll == settings
