@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from trailset.plans import training_set
-from trailset.queries import feeds, training_sets
+from trailset.queries import feeds, streams, training_sets
 from trailset.sources.parquet import write_parquet
 
 
@@ -35,3 +35,8 @@ def test_a_build_sorts_no_padded_rows_and_leaves_the_session_as_it_was(spark, sh
     settings = spark.conf.getAll
     training_sets.training_set_point_in_time(spark, shops["awkward"])
     assert sorted_writes == [False] and spark.conf.getAll == settings
+
+
+def test_a_stream_sorts_no_padded_rows(spark, shops, sorted_writes):
+    streams.stream_training_rows(spark, shops["awkward"])
+    assert sorted_writes == [False]
