@@ -17,6 +17,7 @@ from trailset.operators.audiences import top_shared_audiences
 from trailset.operators.graphs import Links, connected_components, page_rank
 from trailset.operators.histories import newest_actions, period_blocks, point_in_time_histories, salted_blocks
 from trailset.operators.impressions import customer_days
+from trailset.operators.timelines import sessions
 from trailset.plans.training_set import build_training_set
 from trailset.queries import behaviour, training_sets
 from trailset.queries.catalogue import all_queries, defining_sql
@@ -239,3 +240,12 @@ def test_a_step_makes_few_partial_sums_per_node_however_wide_the_shuffle(spark,
         carried = links.carrying(values).withColumn("task", F.spark_partition_id())
         sums = carried.groupBy("target").agg(F.sum("value"), F.count_distinct("task")).drop("target")
         assert rows_of(sums) == [(4950, 3)] * 100
+
+
+def test_more_actions_are_cut_into_sessions_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 200)
+    actions = spark.range(6000).selectExpr(
+        "id AS customer_id", "id AS item_id", "TIMESTAMP_NTZ'2025-01-01' AS action_time", "1 AS action_type"
+    )
+    by_task = [count for _, count in sessions(actions).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 6000 and max(by_task) < 300

@@ -14,6 +14,7 @@ from trailset.functions.clock import slot_start
 from trailset.functions.sequences import ENTRY_FIELDS
 from trailset.operators.actions import ACTION_COLUMNS, counts_by_type
 from trailset.operators.skew import lookup_join, split_hot
+from trailset.session import tasks_for
 from trailset.settings import ACTION_TYPES, DEFAULT_SPEC, ORDER
 from trailset.sources.pruning import prune_to
 from trailset.sources.scratch import stage
@@ -26,12 +27,15 @@ def sessions(actions: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """One row per visit: a customer's run of actions with no pause longer than ``gap_minutes``.
 
     Ordinary customers take a single shuffle. For hot ones the slots are as long as the gap, so a slot never
-    spans two sessions and sessions are runs of slots.
+    spans two sessions and sessions are runs of slots. The number of tasks follows the number of actions.
     """
+    spark = actions.sparkSession
     ordinary, hot = split_hot(actions.select(*ACTION_COLUMNS), ["customer_id"])
+    ordinary = ordinary.repartition(tasks_for(spark, actions.count()), "customer_id")
     slotted = stage(hot.withColumn("slot", slot_start("action_time", gap_minutes)), "hot-timelines")
     slots = _numbered(slotted.groupBy("customer_id", "slot").agg(*_first_and_last()), "first", "last", gap_minutes)
-    hot_sessions = _session_totals(lookup_join(slotted, slots, ["customer_id", "slot"]))
+    hot_tasks = tasks_for(spark, slotted.count())
+    hot_sessions = _session_totals(lookup_join(slotted, slots, ["customer_id", "slot"], partitions=hot_tasks))
     return _session_totals(_numbered(ordinary, "action_time", "action_time", gap_minutes)).union(hot_sessions)
 
 
