@@ -5,7 +5,9 @@ import uuid
 import pytest
 
 from trailset.plans import training_set
+from trailset.plans.monitored_run import run_in_stages
 from trailset.queries import feeds, streams, training_sets
+from trailset.sources.logs import LOG_TABLES, table_path
 from trailset.sources.parquet import write_parquet
 
 
@@ -40,3 +42,8 @@ def test_a_build_sorts_no_padded_rows_and_leaves_the_session_as_it_was(spark, sh
 def test_a_stream_sorts_no_padded_rows(spark, shops, sorted_writes):
     streams.stream_training_rows(spark, shops["awkward"])
     assert sorted_writes == [False]
+
+
+def test_a_monitored_run_sorts_no_padded_rows(spark, shops, sorted_writes, tmp_path):
+    run_in_stages(spark, *[table_path(shops["awkward"], table) for table in LOG_TABLES], f"{tmp_path}/set")
+    assert sorted_writes == [False]
