@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, rows_of
 from tests.shops import click, four_inputs
 from trailset import session
-from trailset.operators import skew, training_rows
+from trailset.operators import audiences, skew, training_rows
 from trailset.operators.actions import valid_actions
 from trailset.operators.audiences import top_shared_audiences
 from trailset.operators.graphs import Links, connected_components, page_rank
@@ -26,7 +26,7 @@ from trailset.reports import items
 from trailset.settings import HistorySpec
 from trailset.sources import pruning
 from trailset.sources.logs import ActionLogs, read_impressions
-from trailset.sources.scratch import scratch_folder
+from trailset.sources.scratch import scratch_folder, stage
 
 
 @pytest.fixture
@@ -249,3 +249,17 @@ def test_more_actions_are_cut_into_sessions_by_more_tasks(spark, monkeypatch):
     )
     by_task = [count for _, count in sessions(actions).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(by_task) == 6000 and max(by_task) < 300
+
+
+def test_more_candidates_for_shared_audiences_are_merged_by_more_tasks(spark, monkeypatch):
+    def counting_stage(rows, label):
+        if label == "partners":
+            by_task.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return stage(rows, label)
+
+    by_task = []
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(audiences, "stage", counting_stage)
+    entries = "transform(sequence(id * 20, id * 20 + 19), item_id -> named_struct('item_id', item_id)) AS entries"
+    top_shared_audiences(spark.range(100).selectExpr("id AS customer_id", entries))
+    assert sum(by_task) == 20_000 and max(by_task) < 1500

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trailset.operators import overlap_counts
 from trailset.operators.ranking import top_per_group
 from trailset.operators.skew import counted_join, hot_keys, scatter
-from trailset.session import ship_to_executors, shuffle_width
+from trailset.session import ship_to_executors, shuffle_width, tasks_for
 from trailset.sources.scratch import stage
 
 # Pairs that one task counts. It reads far fewer ids than that, and twice as many at the very most.
@@ -38,7 +38,8 @@ def top_shared_audiences(histories: DataFrame, k: int = 10, work_per_tile: int =
     of all pairs is cut into a square grid, and a tile gets just those items of a basket that lie in its rows or its
     columns, so the shuffle grows with the root of the number of tiles. A task counts its pairs in memory and
     returns each item's best ``k``. A bestseller is too much work for one row of tiles, so its audience is split
-    over several, and Spark adds up their complete counts.
+    over several, and Spark adds up their complete counts. The tiles' results are merged in as many tasks as their
+    number calls for.
     """
     spark = histories.sparkSession
     ship_to_executors(overlap_counts)
@@ -49,10 +50,10 @@ def top_shared_audiences(histories: DataFrame, k: int = 10, work_per_tile: int =
     catalogue_size, total_work = items.selectExpr("count(*)", "coalesce(sum(work), 1)").first()
     side = ceil(sqrt(max(total_work / work_per_tile, spark.sparkContext.defaultParallelism)))
 
-    parts = items.select("item_id", F.ceil(F.col("work") / (total_work / side / 4)).alias("parts"))
+    parts = items.select("item_id", "work", F.ceil(F.col("work") / (total_work / side / 4)).alias("parts"))
     tile_row = F.pmod(F.xxhash64("item_id", F.pmod(F.xxhash64("customer_id"), "parts")), F.lit(side))
     rows = (
-        counted_join(members.drop("work"), parts, catalogue_size, ["item_id"])
+        counted_join(members.drop("work"), parts.drop("work"), catalogue_size, ["item_id"])
         .groupBy("customer_id", tile_row.alias("tile_row"))
         .agg(
             F.expr("collect_list(item_id) FILTER (WHERE parts = 1) AS whole_items"),
@@ -65,10 +66,21 @@ def top_shared_audiences(histories: DataFrame, k: int = 10, work_per_tile: int =
         .selectExpr(f"int(tile_row * {side} + tile_column) AS tile", "whole_items", "split_items", "partners")
         .repartitionById(side * side, "tile")
         .groupBy("tile")
-        .applyInArrow(overlap_counts.tile_counter(k), "item_id bigint, other_item bigint, shared bigint")
+        .applyInArrow(overlap_counts.tile_counter(k), "item_id bigint, other_item bigint, shared bigint, split boolean")
     )
-    totals = counted.groupBy("item_id", "other_item").agg(F.sum("shared").alias("shared_customers"))
-    best = top_per_group(totals, ["item_id"], [F.desc("shared_customers"), "other_item"], k, "neighbour_rank")
+    # A whole item's few candidates meet in one task. Those of a split item, which has many, stay apart by column.
+    lane = F.when(F.col("split"), F.pmod(F.xxhash64("other_item"), F.lit(side))).alias("lane")
+    most_counts = f"sum(least(work, if(parts = 1, {side * k}, parts * {catalogue_size})))"
+    totals = (
+        counted.select("item_id", lane, "other_item", "shared")
+        .repartition(tasks_for(spark, parts.selectExpr(most_counts).first()[0] or 0), "item_id", "lane")
+        .groupBy("item_id", "lane", "other_item")
+        .agg(F.sum("shared").alias("shared_customers"))
+    )
+    most_shared = [F.desc("shared_customers"), "other_item"]
+    leading = top_per_group(totals, ["item_id", "lane"], most_shared, k, "place").drop("lane", "place")
+    leading = leading.repartition(tasks_for(spark, catalogue_size * k), "item_id")
+    best = top_per_group(leading, ["item_id"], most_shared, k, "neighbour_rank")
     others = items.selectExpr("item_id AS other_item", "audience AS other_audience")
     return (
         counted_join(stage(best, "partners"), others, catalogue_size, ["other_item"])

@@ -7,20 +7,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PAIRS_AT_A_TIME = 1_000_000
-COUNTS = pa.schema(dict.fromkeys(("item_id", "other_item", "shared"), pa.int64()))
+COUNTS = pa.schema(dict.fromkeys(("item_id", "other_item", "shared"), pa.int64()) | {"split": pa.bool_()})
 
 
 def tile_counter(k: int) -> Callable[[pa.Table], pa.Table]:
     """A function from a tile's rows ``(whole_items, split_items, partners)`` to ``(item_id, other_item, shared)``.
 
     The tile sees the entire audience of its whole items, so their counts are final and the best ``k`` suffice.
-    For split items it sees a part, and returns every count.
+    For split items it sees a part, and returns every count, marked as ``split``.
     """
 
     def count_tile(tile: pa.Table) -> pa.Table:
-        whole = [_best(counts, k) for counts in _pair_counts(tile["whole_items"], tile["partners"])]
-        found = [*whole, *_pair_counts(tile["split_items"], tile["partners"])]
-        return pa.Table.from_batches([pa.record_batch(list(counts), schema=COUNTS) for counts in found], COUNTS)
+        whole = [(_best(counts, k), False) for counts in _pair_counts(tile["whole_items"], tile["partners"])]
+        split = [(counts, True) for counts in _pair_counts(tile["split_items"], tile["partners"])]
+        found = [[*counts, np.full(counts.shape[1], is_split)] for counts, is_split in whole + split]
+        return pa.Table.from_batches([pa.record_batch(columns, schema=COUNTS) for columns in found], COUNTS)
 
     return count_tile
 
