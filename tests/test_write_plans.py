@@ -47,3 +47,8 @@ def test_a_stream_sorts_no_padded_rows(spark, shops, sorted_writes):
 def test_a_monitored_run_sorts_no_padded_rows(spark, shops, sorted_writes, tmp_path):
     run_in_stages(spark, *[table_path(shops["awkward"], table) for table in LOG_TABLES], f"{tmp_path}/set")
     assert sorted_writes == [False]
+
+
+def test_a_resumed_backfill_sorts_no_padded_rows(spark, shops, sorted_writes):
+    training_sets.training_set_backfill_resume(spark, shops["awkward"])
+    assert sorted_writes == [False, False]
