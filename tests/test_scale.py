@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, rows_of
 from tests.shops import click, four_inputs
 from trailset import session
-from trailset.operators import audiences, skew, training_rows
+from trailset.operators import audiences, graphs, skew, training_rows
 from trailset.operators.actions import valid_actions
 from trailset.operators.audiences import top_shared_audiences
 from trailset.operators.graphs import Links, connected_components, page_rank
@@ -263,3 +263,17 @@ def test_more_candidates_for_shared_audiences_are_merged_by_more_tasks(spark, mo
     entries = "transform(sequence(id * 20, id * 20 + 19), item_id -> named_struct('item_id', item_id)) AS entries"
     top_shared_audiences(spark.range(100).selectExpr("id AS customer_id", entries))
     assert sum(by_task) == 20_000 and max(by_task) < 1500
+
+
+def test_page_rank_broadcasts_scores_only_if_those_of_all_steps_fit(spark, monkeypatch, plan_of):
+    def explaining_stage(rows, label):
+        plans[label] = plan_of(rows)
+        return stage(rows, label)
+
+    plans = {}
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 2000)
+    monkeypatch.setattr(graphs, "stage", explaining_stage)
+    ring = spark.range(100).selectExpr("id AS source", "(id + 1) % 100 AS target", "1L AS weight")
+    scores = page_rank(spark.range(100).toDF("node"), ring, steps=3)
+    np.testing.assert_allclose([score for _, score in rows_of(scores)], [0.01] * 100)
+    assert "Broadcast" not in plans["scores"]
