@@ -1,5 +1,7 @@
 """The transformer on catalogues whose item vectors are too many to broadcast."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -58,3 +60,20 @@ def test_joined_vectors_reach_the_ranking_quality_of_a_broadcast_table(spark, mo
         compare_rankers(model.score(later), {"transformer": "-scores[place]"}).first() for model in models
     )
     assert quality.lists == 30 and quality.asDict() == pytest.approx(expected.asDict())
+
+
+def test_the_shuffle_files_of_finished_steps_do_not_pile_up(spark, monkeypatch):
+    def shuffle_files():
+        folders = spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def watched_step(*arguments):
+        before = shuffle_files()
+        result = train_step(*arguments)
+        left_behind.append(len(shuffle_files() - before))
+        return result
+
+    left_behind, train_step, settings = [], transformer._train_joined_step, spark.conf.getAll
+    monkeypatch.setattr(transformer, "_train_joined_step", watched_step)
+    transformer.train(carousels(spark, 20, "sequence(id, 30)"), network=Network(item_bits=30), epochs=2)
+    assert left_behind == [0, 0] and spark.conf.getAll == settings
