@@ -22,7 +22,7 @@ from trailset.operators.actions import valid_actions
 from trailset.operators.histories import point_in_time_histories
 from trailset.operators.impressions import shown_carousels, shown_items
 from trailset.operators.training_rows import CUSTOMER_DAY, plan_files, training_rows_by_file
-from trailset.session import overridden
+from trailset.session import overridden, sized_for
 from trailset.settings import ACTION_TYPES, DEFAULT_SPEC, Day, HistorySpec, as_date
 from trailset.sources.folders import Folder
 from trailset.sources.logs import ActionLogs, in_partitions
@@ -224,7 +224,8 @@ def _write_counted(
 ) -> None:
     carousels = shown_carousels(impressions)
     histories = histories_for(carousels, rows_by_day, actions, spec)
-    write_joined(carousels, histories, rows_by_day, output, spec.max_actions, replace, batch_id)
+    with sized_for(impressions.sparkSession, actions.count()):
+        write_joined(carousels, histories, rows_by_day, output, spec.max_actions, replace, batch_id)
 
 
 def _run(
