@@ -48,3 +48,20 @@ def test_a_build_makes_histories_in_more_tasks_for_more_actions(spark, busy_shop
     settings = spark.conf.getAll
     assert training_sets.training_set_point_in_time(spark, busy_shop).count() == len(DAYS) * CUSTOMERS
     assert history_tasks == [20] and spark.conf.getAll == settings
+
+
+def test_a_stream_sorts_more_actions_in_more_tasks(spark, busy_shop, history_tasks, monkeypatch):
+    def counted_write(rows, *arguments, **options):
+        copying_tasks.append(tasks_of(rows))
+        write_parquet(rows, *arguments, **options)
+
+    copying_tasks, write_parquet = [], versioned.write_parquet
+    monkeypatch.setattr(versioned, "write_parquet", counted_write)
+    assert streams.stream_training_rows(spark, busy_shop).count() == len(DAYS) * CUSTOMERS
+    assert copying_tasks[0] > 8 and history_tasks == [20]
+
+
+def test_a_micro_batch_scans_the_actions_with_its_own_settings(spark, busy_shop):
+    actions, own = ActionsByCustomer(read_action_logs(spark, busy_shop)), spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    assert tasks_of(actions.near(read_impressions(own, busy_shop))) == 16

@@ -11,6 +11,7 @@ from trailset.operators.actions import ACTION_COLUMNS, unified_actions, valid_ac
 from trailset.operators.feeds import accepted_lines, rejected_lines, type_action_feed
 from trailset.plans.text_feeds import SortedLines
 from trailset.plans.training_set import write_training_rows
+from trailset.session import sized_for
 from trailset.settings import DEFAULT_SPEC, HistorySpec
 from trailset.sources.keyed import BUCKETS, customer_bucket
 from trailset.sources.logs import ActionLogs
@@ -75,11 +76,16 @@ class ActionsByCustomer:
         actions = valid_actions(logs).select(*ACTION_COLUMNS, self._bucket.alias("bucket"))
         spark, order = actions.sparkSession, ["customer_id", "action_time"]
         self._table = VersionedTable(spark, scratch_folder(spark, "actions"), actions.schema, "bucket", order)
-        self._table.append(actions)
+        with sized_for(spark, actions.count()):
+            self._table.append(actions)
 
     def near(self, rows: DataFrame) -> DataFrame:
-        """The actions in the buckets of the customers of ``rows``."""
-        return self._table.read_alongside(rows.withColumn("bucket", self._bucket))
+        """The actions in the buckets of the customers of ``rows``.
+
+        A micro-batch has a session of its own. They are read in that one, so that its settings size the scan.
+        """
+        table = VersionedTable(rows.sparkSession, self._table.path, self._table.schema, "bucket")
+        return table.read_alongside(rows.withColumn("bucket", self._bucket))
 
 
 def start_training_rows(
