@@ -65,3 +65,15 @@ def test_a_micro_batch_scans_the_actions_with_its_own_settings(spark, busy_shop)
     actions, own = ActionsByCustomer(read_action_logs(spark, busy_shop)), spark.newSession()
     own.conf.set("spark.sql.files.maxPartitionBytes", "1m")
     assert tasks_of(actions.near(read_impressions(own, busy_shop))) == 16
+
+
+def test_a_monitored_run_stages_more_histories_in_more_tasks(spark, busy_shop, monkeypatch, tmp_path):
+    def kept_stage(rows, label):
+        return staged.setdefault(label, stage(rows, label))
+
+    staged, stage = {}, monitored_run.stage
+    monkeypatch.setattr(monitored_run, "stage", kept_stage)
+    folders = [table_path(busy_shop, table) for table in LOG_TABLES]
+    reports = monitored_run.run_in_stages(spark, *folders, f"{tmp_path}/set")
+    assert [report.records_out for report in reports] == [4000, 800, 8000, 800]
+    assert len(staged["histories"].inputFiles()) == 20

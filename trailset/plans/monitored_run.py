@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from trailset.operators.actions import ACTION_COLUMNS, valid_actions
 from trailset.operators.impressions import shown_carousels
 from trailset.plans.training_set import count_by_day, histories_for, read_training_set, timed, write_joined
+from trailset.session import sized_for
 from trailset.settings import DEFAULT_SPEC, HistorySpec
 from trailset.sources.logs import LOG_TABLES, ActionLogs, read_folder
-from trailset.sources.parquet import count_rows
-from trailset.sources.scratch import stage
+from trailset.sources.parquet import count_rows, write_table
+from trailset.sources.scratch import scratch_folder, stage
 
 
 class StageReport(NamedTuple):
@@ -48,14 +49,14 @@ def run_in_stages(
     logs, records, seconds = ActionLogs(*action_logs), [], {}
 
     with timed(seconds, "action_processing"):
-        actions = stage(valid_actions(logs).select(*ACTION_COLUMNS), "actions")
+        actions = write_table(valid_actions(logs).select(*ACTION_COLUMNS), scratch_folder(spark, "actions"))
         action_count = actions.count()
         records.append((sum(count_rows(logs.by_name()).values()), action_count))
     with timed(seconds, "impression_processing"):
         carousels = stage(shown_carousels(impressions), "carousels")
         rows_by_day = count_by_day(carousels)
         records.append((impressions.count(), sum(rows_by_day.values())))
-    with timed(seconds, "recent_actions"):
+    with timed(seconds, "recent_actions"), sized_for(spark, action_count):
         histories = stage(histories_for(carousels, rows_by_day, actions, spec).drop("action_times"), "histories")
         records.append((action_count, histories.agg(F.sum(F.size("action_types"))).first()[0] or 0))
     with timed(seconds, "training_data_creation"):
