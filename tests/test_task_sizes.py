@@ -77,3 +77,9 @@ def test_a_monitored_run_stages_more_histories_in_more_tasks(spark, busy_shop, m
     reports = monitored_run.run_in_stages(spark, *folders, f"{tmp_path}/set")
     assert [report.records_out for report in reports] == [4000, 800, 8000, 800]
     assert len(staged["histories"].inputFiles()) == 20
+
+
+def test_each_step_of_a_backfill_makes_histories_in_more_tasks_for_more_actions(spark, busy_shop, history_tasks):
+    summary = training_sets.training_set_backfill_resume(spark, busy_shop)
+    assert sorted((day.dt, day.click_slots) for day in summary.collect()) == [(day, 4000) for day in DAYS]
+    assert history_tasks == [20, 20]
